@@ -1,0 +1,77 @@
+"""Named Parquet tables in a data folder, read whole or as a stream of arriving files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from farebox import schemas
+from farebox.sources import filesystem
+
+# Tables with a declared schema. Any other table brings its own.
+_DECLARED = {
+    "yellow_trips": schemas.TRIPS_SCHEMA,
+    "yellow_reissues": schemas.TRIPS_SCHEMA,
+    "zone_lookup": schemas.LOOKUP_SCHEMA,
+    "queue_messages": schemas.QUEUE_SCHEMA,
+    "publish_receipts": schemas.RECEIPTS_SCHEMA,
+    "ingest_runs": schemas.RUNS_SCHEMA,
+    "landed_lines": schemas.LINES_SCHEMA,
+}
+
+_BYTES_PER_CORE_AND_TRIGGER = 128 * 2**20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a whole table."""
+    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet folder that counts as empty until it is first written."""
+    if not filesystem.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw yellow, green and for-hire trips, by dataset name."""
+    return {
+        dataset: read_table(spark, data_dir, f"{dataset}_trips")
+        for dataset in ("yellow", "green", "fhv")
+    }
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that arrive at ``path``.
+
+    A backlog is cut into micro-batches in proportion to the cluster's cores, unless
+    ``files_per_trigger`` says otherwise.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE_AND_TRIGGER)
+    if filesystem.is_file(spark, path):
+        # A file stream takes a folder or a pattern, but not the path of a single file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with a declared schema as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), _DECLARED[name])

@@ -1,0 +1,63 @@
+"""A log of the usable messages that a job has taken from the queue, one header row each.
+
+Nothing is ever too late, so this memory grows with the queue. It is therefore a table and not
+streaming state, cut into blocks of neighbouring batches so that a micro-batch touches few.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farebox.operators.envelopes import BATCH_KEY
+from farebox.session import materialize
+from farebox.sinks.partitions import Partition, PartitionedTable
+
+_HEADER = {
+    "queue_offset": "bigint",
+    "appended_at": "timestamp_ntz",
+    "dataset": "string",
+    "source_month": "string",
+    "batch_id": "bigint",
+    "run_id": "string",
+    "record_count": "bigint",
+    "payload_bytes": "int",
+}
+HEADER_COLUMNS = tuple(_HEADER)
+
+_BATCHES_PER_LOG_BLOCK = 100_000
+
+
+def batch_block(batches: int) -> Column:
+    """A partition name shared by ``batches`` consecutive batch ids of one month.
+
+    Envelope text is untrusted, so only its leading digits are kept. Names may collide harmlessly.
+    """
+    label = "regexp_extract(source_month, '^[0-9-]{0,7}', 0)"
+    return F.expr(f"concat({label}, '_', batch_id DIV {batches})")
+
+
+class DeliveryLog:
+    """The headers of all messages taken so far, repeated deliveries included."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = ", ".join(f"{name} {kind}" for name, kind in _HEADER.items())
+        self.table = PartitionedTable(spark, path, f"{schema}, block string", ["block"])
+
+    def record(self, messages: DataFrame) -> list[Partition]:
+        """Log decoded, usable messages, and return the blocks that changed."""
+        return self.table.upsert(self._headers(messages), ["queue_offset"])
+
+    def drop_superseded(self, messages: DataFrame) -> DataFrame:
+        """Keep the messages that no logged or fellow message of their batch comes after.
+
+        This is settled on headers. The few losers are then taken out by offset, so the records
+        need no shuffle.
+        """
+        headers = self._headers(messages)
+        known = self.table.read(self.table.partitions_of(headers)).unionByName(headers)
+        current = known.groupBy(*BATCH_KEY).agg(F.max("queue_offset").alias("queue_offset"))
+        superseded = headers.select("queue_offset").join(current, "queue_offset", "left_anti")
+        return messages.join(materialize(superseded), "queue_offset", "left_anti")
+
+    @staticmethod
+    def _headers(messages: DataFrame) -> DataFrame:
+        return messages.select(*HEADER_COLUMNS, batch_block(_BATCHES_PER_LOG_BLOCK).alias("block"))
