@@ -1,7 +1,8 @@
 """Strictly typed values from untrusted JSON, and the options for writing JSON without loss.
 
-``from_json`` turns any value into a string on request, so fields whose JSON type matters are
-parsed as ``variant`` and unwrapped here. A value of the wrong type gives null, never an error.
+``from_json`` is strict about integers but lenient elsewhere: it turns any value into a string on
+request, reads quoted "NaN" as a number and accepts partial dates. These functions close the gaps.
+A value of the wrong type gives null, never an error.
 """
 
 from pyspark.sql import Column
@@ -25,28 +26,11 @@ _ISO_TIME = (
 _BEFORE_OFFSET = r"^.{10}[^Z+-]*"
 
 
-def is_filled(variant: str) -> Column:
-    """Whether a value exists and is neither JSON null nor empty text."""
-    return F.expr(f"coalesce(try_cast({variant} AS STRING) <> '', false)")
-
-
 def text(variant: str) -> Column:
     """The value if it is JSON text."""
     return F.expr(f"if(schema_of_variant({variant}) = 'STRING', CAST({variant} AS STRING), NULL)")
 
 
-def integer(variant: str) -> Column:
-    """The value if it is a JSON integer; ``5.0`` and ``"5"`` are not."""
-    value = f"try_cast({variant} AS BIGINT)"
-    return F.expr(f"if(schema_of_variant({variant}) = 'BIGINT', {value}, NULL)")
-
-
-def number(variant: str) -> Column:
-    """The value if it is any JSON number."""
-    value = f"try_cast({variant} AS DOUBLE)"
-    return F.expr(f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, {value})")
-
-
 def finite(double: str) -> Column:
     """A double, with NaN and the infinities turned into null."""
     return F.expr(f"if(abs({double}) < double('Infinity'), {double}, NULL)")
@@ -54,8 +38,5 @@ def finite(double: str) -> Column:
 
 def iso_time(string: str) -> Column:
     """The wall-clock time in ISO 8601 text. A bare date is midnight; an offset is ignored."""
-    value = f"CAST({string} AS STRING)"
-    reading = f"replace(regexp_extract({value}, r'{_BEFORE_OFFSET}', 0), ',', '.')"
-    return F.expr(
-        f"CASE WHEN {value} RLIKE r'{_ISO_TIME}' THEN try_cast({reading} AS TIMESTAMP_NTZ) END"
-    )
+    reading = f"replace(regexp_extract({string}, r'{_BEFORE_OFFSET}', 0), ',', '.')"
+    return F.expr(f"if({string} RLIKE r'{_ISO_TIME}', try_cast({reading} AS TIMESTAMP_NTZ), NULL)")

@@ -85,63 +85,48 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMN
     )
 
 
-def _record_fields(lines: DataFrame) -> DataFrame:
-    """One row per record and top-level key, and one with a null key for an empty record.
-
-    ``is_last`` marks one row of every record. Of a repeated key, the last value counts.
-    """
-    return (
-        parse_lines(lines, "map<string, variant>")
-        .where("line_kind = 'record'")
-        .selectExpr("*", "map_keys(record) AS keys")
-        .selectExpr("*", "size(keys) AS width", "size(array_distinct(keys)) AS different")
-        .selectExpr("*", "posexplode_outer(record) AS (index, field_name, value)")
-        .where("width = different OR NOT array_contains(slice(keys, index + 2, width), field_name)")
-        .withColumn("is_last", F.expr("width = 0 OR index + 1 = width"))
-    )
+def _records_as_maps(lines: DataFrame) -> DataFrame:
+    return parse_lines(lines, "map<string, variant>").where("line_kind = 'record'")
 
 
 def schema_conformance(lines: DataFrame, declared: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """Count landed records by month, top-level key and the JSON type found under that key.
 
-    A declared key is ``missing`` from all of a month's records but those counted with a type.
+    Records are first counted by shape, their keys and types, and only the shapes are taken apart.
+    A declared key that a shape lacks is ``missing``. Of a repeated key, the last value counts.
     """
-    is_declared = F.col("field_name").isin(*declared)
-    found = (
-        _record_fields(lines)
-        .groupBy("source_month", "field_name", F.expr(_JSON_KIND).alias("json_kind"))
-        .agg(F.count("*").alias("records"), F.count_if("is_last").alias("records_ended"))
-    )
-
-    def missing(field, records):
-        kind = F.lit("missing").alias("json_kind")
-        return F.struct(field.alias("field_name"), kind, records.alias("records"))
-
-    entries = F.concat(
-        F.array(F.struct("field_name", "json_kind", "records")),
-        F.array(missing(F.col("field_name"), -F.col("records"))),
-        F.transform(F.lit(list(declared)), lambda key: missing(key, F.col("records_ended"))),
+    kinds = f"map_values(transform_values(record, (field_name, value) -> {_JSON_KIND})) AS kinds"
+    shapes = (
+        _records_as_maps(lines)
+        .groupBy("source_month", F.map_keys("record").alias("keys"), F.expr(kinds))
+        .count()
+        .withColumn("keys", F.concat("keys", F.array_except(F.lit(list(declared)), "keys")))
     )
     return (
-        found.select("source_month", F.inline(entries))
-        .groupBy("source_month", "field_name", "json_kind", is_declared.alias("declared"))
-        .agg(F.sum("records").alias("records"))
-        .where("records > 0 AND field_name IS NOT NULL")
+        shapes.selectExpr("*", "posexplode(keys) AS (index, field_name)")
+        .where("NOT array_contains(slice(keys, index + 2, size(keys)), field_name)")
+        .groupBy(
+            "source_month",
+            "field_name",
+            F.expr("coalesce(get(kinds, index), 'missing') AS json_kind"),
+            F.col("field_name").isin(*declared).alias("declared"),
+        )
+        .agg(F.sum("count").alias("records"))
     )
 
 
 def profile_landed_fields(lines: DataFrame, by: Sequence[str] = ("source_month",)) -> DataFrame:
     """For landed records of any layout: how often each key occurs, is filled, and differs."""
-    value = F.expr("nullif(to_json(value), 'null') AS value")
     return (
-        _record_fields(lines)
-        .where("field_name IS NOT NULL")
-        .groupBy(*by, F.lower("field_name").alias("column_name"), value)
-        .agg(F.count("*").alias("n"))
+        _records_as_maps(lines)
+        .select(*by, F.explode("record"))
+        .selectExpr(*by, "lower(key) AS column_name", "to_json(value) AS value")
+        .groupBy(*by, "column_name", "value")
+        .count()
         .groupBy(*by, "column_name")
         .agg(
-            F.expr("sum(n) AS landed_rows"),
-            F.expr("sum(if(value IS NULL, 0, n)) AS filled_values"),
-            F.expr("count(value) AS distinct_values"),
+            F.expr("sum(count) AS landed_rows"),
+            F.expr("sum(if(value = 'null', 0, count)) AS filled_values"),
+            F.expr("count_if(value <> 'null') AS distinct_values"),
         )
     )

@@ -10,8 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import clock, json_values, money
-from farebox.operators.records import parse_lines
+from farebox.functions import clock, money
+from farebox.operators.records import parse_trip_lines
 from farebox.schemas import DROPOFF, JSON_KEYS, PICKUP, ZONE_ID_RANGE
 
 _ZONES = ("pulocationid", "dolocationid")
@@ -43,6 +43,10 @@ class Thresholds:
 RULES = ("complete", "valid_amount", "valid_zone", "in_month")
 
 
+def _no_gaps() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in KEY_COLUMNS))
+
+
 def _with_rules(typed: DataFrame, complete: Column) -> DataFrame:
     low, high = ZONE_ID_RANGE
     return typed.withColumns(
@@ -57,24 +61,21 @@ def _with_rules(typed: DataFrame, complete: Column) -> DataFrame:
 
 def check_trips(raw: DataFrame) -> DataFrame:
     """Add one column per rule to typed trips. Null means that the rule fails."""
-    return _with_rules(raw, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in KEY_COLUMNS)))
+    return _with_rules(raw, _no_gaps())
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` and one column per rule to landed lines, going by the JSON types.
 
-    A quoted number is present but no number, and ``5.0`` is a number but no zone id.
+    A quoted number is present but no number, and ``5.0`` is a number but no zone id. The typed
+    parse cannot tell such values from absent ones, so the few records in which it finds a gap
+    are read again as text.
     """
-    fields = {name: f"record.{JSON_KEYS[name]}" for name in KEY_COLUMNS}
-    record_type = f"struct<{', '.join(f'{JSON_KEYS[name]}: variant' for name in fields)}>"
-    typed = parse_lines(lines, record_type).withColumns(
-        {
-            PICKUP: json_values.iso_time(fields[PICKUP]),
-            **{name: json_values.integer(fields[name]) for name in _ZONES},
-            **{name: json_values.number(fields[name]) for name in _AMOUNTS},
-        }
-    )
-    return _with_rules(typed, reduce(and_, map(json_values.is_filled, fields.values())))
+    keys = [JSON_KEYS[name] for name in KEY_COLUMNS]
+    as_text = F.from_json("line_text", ", ".join(f"{key} string" for key in keys))
+    filled = F.forall(F.array(as_text), lambda texts: reduce(and_, (texts[key] != "" for key in keys)))
+    complete = F.when(_no_gaps(), True).when(F.col("line_kind") == "record", filled)
+    return _with_rules(parse_trip_lines(lines, KEY_COLUMNS), complete)
 
 
 def rule_counts() -> list[Column]:

@@ -18,6 +18,9 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.jsonl,*.json,pa
 
 _WHOLE_FILE_BYTES = 32 * 2**20
 
+# The lines of a whole file. A final line break ends the last line and starts no new one.
+_FILE_LINES = r"split(if(endswith(value, '\n'), left(value, length(value) - 1), value), '\n')"
+
 
 def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -60,10 +63,8 @@ def read_landed_lines(
         spark.read.options(**_LISTING)
         .text(location, wholetext=True)
         .where(~is_large)
-        .select(*_origin(), F.split("value", "\n").alias("lines"))
-        .selectExpr("*", "size(lines) AS pieces", "posexplode(lines) AS (preceding, line_text)")
-        .where("preceding + 1 < pieces OR line_text <> ''")
-        .drop("lines", "pieces")
+        .select(*_origin(), "value")
+        .selectExpr("* EXCEPT (value)", f"posexplode({_FILE_LINES}) AS (preceding, line_text)")
     )
     if not large_files.isEmpty():
         splits = large_files.select(
