@@ -144,7 +144,10 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .withColumn("minute", clock.period_number("instant", clock.MINUTE))
         .withColumn("level", F.sum("change").over(minute_so_far))
         .groupBy("minute")
-        .agg(F.sum("change").alias("change"), F.expr("min(struct(-level AS depth, instant)) AS top"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.expr("min(struct(-level AS depth, instant)) AS top"),
+        )
         .withColumn("hour", F.floor(F.col("minute") / 60))
     )
     carried = F.sum("change").over(Window.partitionBy("hour").orderBy("minute")) - F.col("change")

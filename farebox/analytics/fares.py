@@ -37,7 +37,7 @@ def revenue_by_grain(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def fares_by_band(trips: DataFrame, last_band: int = 30) -> DataFrame:
     """Mean, exact median and exact 90th percentile of fares per tariff and whole mile."""
     band = ["ratecodeid", "mile_band"]
-    banded = trips.withColumn("mile_band", F.expr(f"CAST(least(trip_distance, {last_band}) AS INT)"))
+    banded = trips.withColumn("mile_band", F.least("trip_distance", F.lit(last_band)).cast("int"))
     shares = {"median_fare": Fraction(1, 2), "p90_fare": Fraction(9, 10)}
     sums = ["fare_amount", "fare_per_mile"]
     return exact_quantiles(banded, band, "fare_amount", shares, sums).selectExpr(
@@ -95,7 +95,7 @@ def bridge_charges(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: int = 3) -> DataFrame:
-    """Trips whose fare lies over ``spreads`` interquartile ranges outside their route's quartiles."""
+    """Trips with a fare over ``spreads`` interquartile ranges beyond their route's quartiles."""
     fares = trips.select("record_id", *ROUTE, money.cents("fare_amount").alias("fare_cents"))
     quartiles = {"q1_cents": Fraction(1, 4), "q3_cents": Fraction(3, 4)}
     routes = exact_quantiles(fares, ROUTE, "fare_cents", quartiles).where(f"size >= {min_trips}")
@@ -108,7 +108,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: int = 3) -> Dat
 
 
 def fare_lines(trips: DataFrame, min_trips: int = 10) -> DataFrame:
-    """The least-squares base fare and price per mile of each pickup zone, on the standard tariff."""
+    """The least-squares base fare and price per mile of each pickup zone's standard trips."""
     return (
         trips.where(F.col("ratecodeid") == money.STANDARD_RATE)
         .groupBy("pulocationid")

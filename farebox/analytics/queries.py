@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.analytics import demand, fares, network, sketches
+from farebox.data_folder import read_clean_trips, read_datasets, read_zones
 from farebox.operators.datasets import all_pickups
-from farebox.operators.queries import read_clean_trips, read_zones
-from farebox.sources.tables import read_datasets
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:

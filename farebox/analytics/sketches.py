@@ -68,4 +68,5 @@ def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     """
     routes = checkpoint(trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
     total = routes.agg(F.sum("estimated_trips")).scalar()
-    return routes.withColumn("total_trips", total).where(f"estimated_trips * {one_in} >= total_trips")
+    is_heavy = F.col("estimated_trips") * one_in >= F.col("total_trips")
+    return routes.withColumn("total_trips", total).where(is_heavy)

@@ -1,4 +1,4 @@
-"""What this package's queries return, stated plainly in DuckDB SQL for the tests to compare with."""
+"""What this package's queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from farebox.operators.sql import CLEAN, PICKUPS, ZONES
 
@@ -136,7 +136,8 @@ routes AS (
            list(fare_cents ORDER BY fare_cents)[(count(*) + 3) // 4] AS q1_cents,
            list(fare_cents ORDER BY fare_cents)[(3 * count(*) + 3) // 4] AS q3_cents
     FROM fares GROUP BY 1, 2 HAVING count(*) >= 8)
-SELECT fares.*, q1_cents, q3_cents, CASE WHEN fare_cents > q3_cents THEN 'high' ELSE 'low' END AS side
+SELECT fares.*, q1_cents, q3_cents,
+       CASE WHEN fare_cents > q3_cents THEN 'high' ELSE 'low' END AS side
 FROM fares JOIN routes USING (pulocationid, dolocationid)
 WHERE greatest(q1_cents - fare_cents, fare_cents - q3_cents) > 3 * (q3_cents - q1_cents)
 """

@@ -23,6 +23,12 @@ _LEAST_SPREAD = 0.1
 _NORMAL_INTERDECILE = 2.563
 
 
+def _clipped(measure: str) -> Column:
+    """NaN counts as the upper limit, and null stays null."""
+    limit = f"{_LIMIT} * nanvl(signum({measure}), 1)"
+    return F.expr(f"if(abs({measure}) > {_LIMIT}, {limit}, {measure})")
+
+
 def _aspects() -> dict[str, tuple[Column, Column]]:
     """For each aspect: the key of a trip's peer group, and the measure compared within it."""
     length = F.expr("floor(log2(least(trip_distance, 64)) * 3)")
@@ -37,11 +43,7 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
         "total": (("vendorid",), f"asinh(try_divide(total_amount, {charges}) - 1)"),
     }
     return {
-        name: (
-            F.xxhash64(*peers),
-            F.expr(f"if(abs({measure}) > {_LIMIT}, {_LIMIT} * nanvl(signum({measure}), 1), {measure})"),
-        )
-        for name, (peers, measure) in compared.items()
+        name: (F.xxhash64(*peers), _clipped(measure)) for name, (peers, measure) in compared.items()
     }
 
 
@@ -94,11 +96,11 @@ def score_anomalies(trips: DataFrame, norms: DataFrame | None = None) -> DataFra
             .drop(*norms.columns)
         )
     deviations = [f"{name}_deviation" for name in aspects]
-    sizes = ", ".join(f"struct(abs({name}_deviation) AS size, '{name}' AS name)" for name in aspects)
+    sizes = [f"struct(abs({name}_deviation) AS size, '{name}' AS name)" for name in aspects]
     return trips.selectExpr(
         "record_id",
         "source_month",
         f"sqrt({' + '.join(f'{name} * {name}' for name in deviations)}) AS anomaly_score",
-        f"greatest({sizes}).name AS main_reason",
+        f"greatest({', '.join(sizes)}).name AS main_reason",
         *deviations,
     )

@@ -24,7 +24,8 @@ def _daily_level(history: DataFrame, first_hour: int) -> Column:
     """Recent trips per day. Days count by their trips too, so stray dates do not dilute it."""
     days = history.groupBy(F.expr("floor(hour / 24) AS day")).agg(F.sum("trips").alias("trips"))
     weight = f"trips * power(0.5, ({first_hour // 24} - day) / {_LEVEL_HALF_LIFE_DAYS})"
-    return days.selectExpr(f"coalesce(try_divide(sum(trips * {weight}), sum({weight})), 0)").scalar()
+    level = f"coalesce(try_divide(sum(trips * {weight}), sum({weight})), 0)"
+    return days.selectExpr(level).scalar()
 
 
 def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
@@ -35,7 +36,9 @@ def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
     first_hour = (first_day - date(1970, 1, 1)).days * 24
     hours = checkpoint(hourly_pickups(trips))
     history = hours.where(F.col("hour") < first_hour)
-    slots = checkpoint(history.groupBy("pulocationid", _slot("hour")).agg(F.expr("sum(trips) AS own")))
+    slots = checkpoint(
+        history.groupBy("pulocationid", _slot("hour")).agg(F.sum("trips").alias("own"))
+    )
     zones = slots.groupBy("pulocationid").agg(F.sum("own").alias("zone_trips"))
     city = (
         slots.groupBy("slot")
@@ -43,7 +46,8 @@ def forecast_week(trips: DataFrame, first_day: date) -> DataFrame:
         .withColumn("all_trips", slots.agg(F.sum("own")).scalar())
     )
 
-    rhythm = f"(coalesce(own, 0) + {_PRIOR_TRIPS} * slot_trips / all_trips) / (zone_trips + {_PRIOR_TRIPS})"
+    prior = f"{_PRIOR_TRIPS} * slot_trips / all_trips"
+    rhythm = f"(coalesce(own, 0) + {prior}) / (zone_trips + {_PRIOR_TRIPS})"
     share_of_week = F.expr(f"zone_trips / all_trips * {rhythm} / if(slot < 24, 5, 2)")
     forecast = F.coalesce(7 * _daily_level(history, first_hour) * share_of_week, F.lit(0.0))
     last_hour = first_hour + clock.HOURS_PER_WEEK - 1

@@ -35,7 +35,7 @@ class Predictor:
     result: Callable[[], Column]
 
     def train(self, trips: DataFrame, path: str) -> bool:
-        """Fit a model and save it over ``path``. Returns false if there is nothing to learn from."""
+        """Fit a model and save it over ``path``. Returns false if there are no trips."""
         model = self.fit(self.features(), trips)
         if model is not None:
             model.write().overwrite().save(path)
@@ -54,6 +54,7 @@ class Predictor:
 
 
 def _duration_features() -> Features:
+    log_miles = F.expr("if(trip_distance BETWEEN 0.125 AND 64, ln(trip_distance), 0)")
     return Features(
         categories={
             "origin": zone("pulocationid"),
@@ -62,7 +63,7 @@ def _duration_features() -> Features:
             "band": distance_band(),
             "tariff": Category(F.col("ratecodeid"), _TARIFFS),
         },
-        numbers={"log_miles": F.expr("if(trip_distance BETWEEN 0.125 AND 64, ln(trip_distance), 0)")},
+        numbers={"log_miles": log_miles},
     )
 
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.data_folder import read_clean_trips
 from farebox.functions import money
 from farebox.models import anomalies, forecast, predictions, rhythms
-from farebox.operators.queries import read_clean_trips
 from farebox.session import scratch_folder
 
 HELD_OUT_FROM = "2025-08"

@@ -38,7 +38,7 @@ def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
 def cluster_zones(
     trips: DataFrame, clusters: int = 4, min_trips: int = 20, starts: int = 3
 ) -> DataFrame:
-    """Each zone's cluster, named by its smallest zone id, and its distance from that mean profile."""
+    """Each zone's cluster, named by its smallest zone id, and its distance from the centre."""
     assigned = _assign(checkpoint(zone_profiles(trips, min_trips)), clusters, starts)
     centres = assigned.groupBy("prediction").agg(
         F.min("pulocationid").alias("cluster_id"),

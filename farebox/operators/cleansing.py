@@ -17,6 +17,10 @@ from farebox.schemas import DROPOFF, LINEAGE_COLUMNS, PICKUP, TRIP_TYPES
 _DURATIONS = {"boundary": clock.boundary_minutes, "elapsed": clock.elapsed_minutes}
 
 
+def _within(column: str, low: int, high: int) -> str:
+    return f"{column} >= {low} AND {column} <= {high}"
+
+
 @dataclass(frozen=True)
 class TripRules:
     """What a plausible trip looks like. Ranges include their ends.
@@ -42,8 +46,8 @@ class TripRules:
         return {
             "distance": "trip_distance > 0",
             "fare": "fare_amount > 0",
-            "passengers": "passenger_count >= {} AND passenger_count <= {}".format(*self.passengers),
-            "minutes": "trip_minutes >= {} AND trip_minutes <= {}".format(*self.minutes),
+            "passengers": _within("passenger_count", *self.passengers),
+            "minutes": _within("trip_minutes", *self.minutes),
             "pickup_zone": "pulocationid IS NOT NULL",
             "dropoff_zone": "dolocationid IS NOT NULL",
         }

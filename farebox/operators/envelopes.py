@@ -100,9 +100,21 @@ def decode_trip_envelopes(messages: DataFrame, columns: Sequence[str] = TRIP_COL
     return _decode(messages, record_type, F.coalesce("envelope.records", one_by_one))
 
 
-def usable_messages(messages: DataFrame) -> DataFrame:
-    """The usable messages, decoded."""
-    return decode_envelopes(messages).where("usable")
+def decode_headers(messages: DataFrame) -> DataFrame:
+    """Like :func:`decode_envelopes`, but the records are only checked and counted, not kept."""
+    return decode_trip_envelopes(messages, columns=()).drop("records")
+
+
+def usable_headers(messages: DataFrame) -> DataFrame:
+    """The headers of the usable messages."""
+    return decode_headers(messages).where("usable")
+
+
+def from_offset(messages: DataFrame, start_offset: int | None) -> DataFrame:
+    """The messages from ``start_offset`` on, inclusive, or all of them for ``None``."""
+    if start_offset is None:
+        return messages
+    return messages.where(F.col("queue_offset") >= start_offset)
 
 
 def select_run(
@@ -112,8 +124,7 @@ def select_run(
     decode: Callable[[DataFrame], DataFrame] = decode_envelopes,
 ) -> DataFrame:
     """Decode the messages of one run from ``start_offset`` on. ``None`` lifts either limit."""
-    if start_offset is not None:
-        messages = messages.where(F.col("queue_offset") >= start_offset)
+    messages = from_offset(messages, start_offset)
     if run_id is None:
         return decode(messages)
     # A payload of the run spells its id out or uses escapes. All others are spared the parse.

@@ -47,7 +47,8 @@ def pair_reversals(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFra
     identified = " AND ".join(f"ride.{name} IS NOT NULL" for name in _RIDE)
     reversals = materialize(charges.where("fare_amount < 0 AND total_amount < 0"))
     originals = charges.where(f"fare_amount > 0 AND total_amount > 0 AND {identified}")
-    candidates = reversals.unionByName(originals.join(reversals, "ride", "left_semi"))
+    reversed_rides = reversals.select("ride").distinct()
+    candidates = reversals.unionByName(originals.join(reversed_rides, "ride", "left_semi"))
     sides = candidates.selectExpr("record_id", "ride", "is_clean", "fare_amount < 0 AS reverses")
     return (
         with_position(checkpoint(sides), ["ride", "reverses"], "record_id")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.session import materialize
+from farebox.session import checkpoint, materialize
 
 # Unique 64-bit ids, however they are spread, give at most 2**16 rows per block, 2**24 blocks per
 # coarse block and 2**24 coarse blocks per group.
@@ -39,17 +39,11 @@ def _block_starts(
     start = _total_before(F.col("_weight"), [*group, *coarser], block)
     if not coarser:
         return sizes.withColumn("_start", start)
+    sizes = checkpoint(sizes)
     outer = _block_starts(sizes, group, F.col("_weight"), coarser)
     outer = outer.select(*group, *coarser, F.col("_start").alias("_outer"))
-    starts = sizes.join(outer, [*group, *coarser]).withColumn("_start", start + F.col("_outer"))
-    return starts.drop("_outer")
-
-
-def _add_starts(
-    rows: DataFrame, starts: DataFrame, keys: list[str], order: str, weight: Column, name: str
-) -> DataFrame:
-    total = F.col("_start") + _total_before(weight, keys, order)
-    return rows.join(starts, keys).withColumn(name, total).drop("_start", "_weight")
+    placed = sizes.join(outer, [*group, *coarser], "left")
+    return placed.withColumn("_start", start + F.col("_outer")).drop("_outer")
 
 
 def with_preceding_total(
@@ -68,7 +62,13 @@ def with_preceding_total(
     """
     blocked, names = _name_blocks(rows, blocks)
     starts = _block_starts(blocked, group, weight, names)
-    return _add_starts(blocked, starts, [*group, *names], order, weight, name).drop(*names)
+    keys = [*group, *names]
+    # A left join can never broadcast the rows, and the window reuses its shuffle.
+    return (
+        blocked.join(starts, keys, "left")
+        .withColumn(name, F.col("_start") + _total_before(weight, keys, order))
+        .drop("_start", "_weight", *names)
+    )
 
 
 def with_position(
@@ -78,6 +78,17 @@ def with_position(
     return with_preceding_total(rows, group, order, F.lit(1), _id_blocks(order), name)
 
 
+def with_count_rank(groups: DataFrame, count: str, name: str) -> DataFrame:
+    """Rank groups by their ``count`` of rows, greatest first. Ties share a rank.
+
+    Only the different counts are sorted, and n rows cannot give more than sqrt(2n) of those.
+    """
+    ties = groups.groupBy(count).agg(F.count("*").alias("_ties"))
+    ahead = F.sum("_ties").over(Window.orderBy(F.desc(count))) - F.col("_ties")
+    ranks = ties.select(count, (ahead + 1).cast("int").alias(name))
+    return groups.join(ranks, count).select(*groups.columns, name)
+
+
 def page_rows(
     rows: DataFrame, group: Sequence[str], order: str, offset: int, limit: int
 ) -> DataFrame:
@@ -91,5 +102,10 @@ def page_rows(
     blocked, names = _name_blocks(rows, _id_blocks(order))
     starts = _block_starts(blocked, group, F.lit(1), names)
     needed = materialize(starts.where(f"_start < {end} AND _start + _weight > {offset}"))
-    numbered = _add_starts(blocked, needed, [*group, *names], order, F.lit(1), "row_position")
-    return numbered.where(f"row_position >= {offset} AND row_position < {end}").drop(*names)
+    keys = [*group, *names]
+    return (
+        blocked.join(needed, keys)
+        .withColumn("row_position", F.col("_start") + _total_before(F.lit(1), keys, order))
+        .where(f"row_position >= {offset} AND row_position < {end}")
+        .drop("_start", "_weight", *names)
+    )

@@ -3,28 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.data_folder import (
+    read_clean_trips,
+    read_datasets,
+    read_raw_trips,
+    read_table,
+    read_zones,
+)
 from farebox.functions import clock, money
 from farebox.operators import batching, cleansing, matching, ordering, sampling, zones
 from farebox.operators.datasets import all_pickups
 from farebox.schemas import PICKUP, TRIP_COLUMNS
 from farebox.session import materialize, scratch_folder
 from farebox.sinks.folders import replace_parquet
-from farebox.sources.tables import read_datasets, read_table
-
-
-def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow trips as the source files have them."""
-    return read_table(spark, data_dir, "yellow_trips")
-
-
-def read_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver trips, derived on the fly so that a query reads only the columns it needs."""
-    return cleansing.clean_trips(read_raw_trips(spark, data_dir))
-
-
-def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed and trimmed zones."""
-    return zones.normalize_zones(read_table(spark, data_dir, "zone_lookup"))
 
 
 def flag_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +65,9 @@ def assign_batches(
 ) -> DataFrame:
     """For every source row, the message that carries it and its place in that message."""
     rows = read_raw_trips(spark, data_dir).select("record_id", "source_month")
-    plan = batching.plan_batches(batching.count_months(rows.withColumn("dataset", F.lit("yellow"))), sizes)
+    counts = batching.count_months(rows.withColumn("dataset", F.lit("yellow")))
     numbered = ordering.with_position(rows, ["source_month"], "record_id")
-    placed = numbered.join(materialize(plan), "source_month")
+    placed = numbered.join(materialize(batching.plan_batches(counts, sizes)), "source_month")
     return batching.assign_batches(placed, sizes).select(
         "record_id", "source_month", "batch_id", "row_offset", "line_no"
     )
@@ -105,5 +96,6 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted one-percent sample that covers every month and pickup zone."""
     strata = ["source_month", "pulocationid"]
-    trips = read_clean_trips(spark, data_dir).select("record_id", *strata, "pickup_ts", "fare_amount")
+    columns = ["record_id", *strata, "pickup_ts", "fare_amount"]
+    trips = read_clean_trips(spark, data_dir).select(columns)
     return sampling.stratified_sample(trips, strata, "record_id", one_in=100, seed=seed)

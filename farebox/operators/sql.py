@@ -1,4 +1,4 @@
-"""What this package's queries return, stated plainly in DuckDB SQL for the tests to compare with.
+"""What this package's queries return, stated in DuckDB SQL for the tests to compare with.
 
 The first part holds the subqueries that the statements of all packages share.
 """
@@ -21,7 +21,8 @@ def derived(raw: str) -> str:
                    AS gross_revenue,
                CASE WHEN trip_distance <> 0 THEN fare_amount / trip_distance END AS fare_per_mile,
                CASE WHEN payment_type BETWEEN 1 AND 6 THEN
-                   ['Credit Card', 'Cash', 'No Charge', 'Dispute', 'Unknown', 'Voided'][payment_type]
+                   ['Credit Card', 'Cash', 'No Charge', 'Dispute', 'Unknown', 'Voided']
+                   [payment_type]
                END AS description,
                trip_distance > 0 AND fare_amount > 0 AND passenger_count BETWEEN 1 AND 6
                    AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL AS plausible
@@ -49,7 +50,8 @@ def json_value(document: str, key: str, kind: str) -> str:
 
 def json_object(text: str) -> str:
     """``text`` as JSON if it is one object, else null."""
-    return f"CASE WHEN json_valid({text}) AND ltrim({text}, E' \\t') LIKE '{{%' THEN {text}::JSON END"
+    opens_object = f"ltrim({text}, E' \\t') LIKE '{{%'"
+    return f"CASE WHEN json_valid({text}) AND {opens_object} THEN {text}::JSON END"
 
 
 TRIP_VALUES = ", ".join(

@@ -66,9 +66,10 @@ def run_batch_flow(
     staging = f"{target}/staging"
     inputs = (staging, f"{staging}/{ZONE_FILE_NAME}")
     tables = LayerTables(spark, f"{target}/tables", schema_prefix)
+    folders = LayerFolders(spark, f"{target}/folders")
     builds = {"tables": partial(build_tables, tables, *inputs, refresh)}
     if with_folders:
-        builds["folders"] = partial(build_folders, LayerFolders(spark, f"{target}/folders"), *inputs)
+        builds["folders"] = partial(build_folders, folders, *inputs)
 
     retry.run("staging", partial(stage_files, spark, source, staging, dataset, months))
     payments = [

@@ -109,8 +109,8 @@ def build_folders(
 def count_relations(tables: LayerTables) -> DataFrame:
     """The ``row_count`` of each relation that :func:`build_tables` publishes."""
     counts = [
-        tables.read(relation).agg(F.lit(relation).alias("relation"), F.count("*").alias("row_count"))
-        for relation in (*TABLES, GOLD_LATEST_HOURS)
+        tables.read(name).agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
+        for name in (*TABLES, GOLD_LATEST_HOURS)
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -29,7 +29,7 @@ from farebox.session import run_together
 from farebox.sinks.layers import LayerFolders
 from farebox.sinks.partitions import PartitionedTable, replace_partitions
 from farebox.sources import filesystem
-from farebox.sources.tables import no_rows
+from farebox.sources.parquet import no_rows
 
 _LOADS_SCHEMA = "source_month string, state string, changed_at timestamp"
 
@@ -65,11 +65,15 @@ def months_in(raw: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class MonthlyLayers:
-    """Layers that are maintained month by month. Gold rows list their ``source_months``."""
+    """Layers that are maintained month by month. Gold rows list their ``source_months``.
+
+    Without ``keeps_bronze``, the monthly files themselves serve as the raw layer.
+    """
 
     folders: LayerFolders
     marts: Sequence[Mart]
     rules: TripRules = BOUNDARY_RULES
+    keeps_bronze: bool = True
 
     def load(self, raw: DataFrame, months: Sequence[str]) -> dict[str, DataFrame]:
         """Make the rows that ``raw`` has for ``months`` the whole of those months in every layer.
@@ -79,12 +83,12 @@ class MonthlyLayers:
         """
         raw = raw.where(F.col("source_month").isin(list(months)))
         silver = clean_trips(raw, self.rules)
+        trips = {SILVER_TRIPS: silver} | ({BRONZE_TRIPS: raw} if self.keeps_bronze else {})
         self._note(months, "loading")
-        _, _, *gold = run_together(
+        gold = run_together(
             self.folders.spark,
-            partial(self._replace_months, BRONZE_TRIPS, raw, months),
-            partial(self._replace_months, SILVER_TRIPS, silver, months),
             *(partial(self._refresh, mart, silver, months) for mart in self.marts),
+            *(partial(self._replace_months, name, rows, months) for name, rows in trips.items()),
         )
         self._note(months, "loaded")
         return {mart.relation: stored for mart, stored in zip(self.marts, gold)}

@@ -7,7 +7,7 @@ ones behind. The product avoids that: each month comes from exactly one reconcil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.envelopes import BATCH_KEY, current_batches, usable_messages
+from farebox.operators.envelopes import BATCH_KEY, current_batches, decode_envelopes, usable_headers
 from farebox.session import checkpoint, materialize
 from farebox.sinks.batch_files import record_lines
 from farebox.sinks.folders import LINES_PER_FILE
@@ -37,15 +37,18 @@ def promote_complete_runs(
     ``messages`` are the undecoded queue. A month without a complete run stays as it is. Returns,
     per month replaced, the run and its numbers of batches and records.
     """
-    usable = usable_messages(messages)
-    headers = checkpoint(usable.select(*BATCH_KEY, "run_id", "queue_offset", "record_count"))
+    headers = checkpoint(
+        usable_headers(messages).select(*BATCH_KEY, "run_id", "queue_offset", "record_count")
+    )
     suppliers = materialize(_suppliers(runs, receipts, headers))
     offered = headers.join(suppliers, _SUPPLY)
     kept = current_batches(offered)
     repeats = materialize(offered.select("queue_offset").join(kept, "queue_offset", "left_anti"))
 
     lines = (
-        usable.join(suppliers, _SUPPLY)
+        decode_envelopes(messages)
+        .where("usable")
+        .join(suppliers, _SUPPLY)
         .join(repeats, "queue_offset", "left_anti")
         .select(*_MONTH, F.explode(record_lines()).alias("value"))
     )

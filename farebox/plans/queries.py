@@ -1,28 +1,25 @@
 """Layer jobs as queries over a data folder. Each writes to a new scratch folder and reads back."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.data_folder import (
+    landed_location,
+    open_queue,
+    read_clean_trips,
+    read_raw_trips,
+    read_table,
+    read_zones,
+)
 from farebox.operators import marts
 from farebox.operators.cleansing import cleaning_summary
-from farebox.operators.queries import read_clean_trips, read_raw_trips, read_zones
 from farebox.plans import landed, layers, monthly_loads, promotion
 from farebox.session import checkpoint, scratch_folder
-from farebox.sinks.layers import LayerFolders, LayerTables
-from farebox.sources.queues import table_queue
-from farebox.sources.tables import read_table, table_path
-
+from farebox.sinks.layers import scratch_layers, scratch_tables
 
-def scratch_layers(spark: SparkSession) -> LayerFolders:
-    """Empty layer folders."""
-    return LayerFolders(spark, scratch_folder(spark, "layers"))
 
-
-def scratch_tables(spark: SparkSession) -> LayerTables:
-    """Empty layer tables, under schema names that leave a deployment's own tables alone."""
-    return LayerTables(spark, scratch_folder(spark, "tables"), f"scratch_{uuid.uuid4().hex[:12]}_")
+def _zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zone_hourly_metrics(read_clean_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def silver_trips_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +36,7 @@ def silver_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, passengers, miles, revenue, fees and tips for each pickup zone and hour."""
-    hourly = marts.zone_hourly_metrics(read_clean_trips(spark, data_dir), read_zones(spark, data_dir))
-    return scratch_layers(spark).replace(layers.GOLD_ZONE_HOURS, hourly)
+    return scratch_layers(spark).replace(layers.GOLD_ZONE_HOURS, _zone_hours(spark, data_dir))
 
 
 def gold_payment_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +47,22 @@ def gold_payment_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_latest_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog view of the last seven days of the zone-hour table."""
-    hourly = marts.zone_hourly_metrics(read_clean_trips(spark, data_dir), read_zones(spark, data_dir))
     tables = scratch_tables(spark)
-    tables.replace(layers.GOLD_ZONE_HOURS, hourly)
+    tables.replace(layers.GOLD_ZONE_HOURS, _zone_hours(spark, data_dir))
     return layers.publish_latest_hours(tables)
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw trips into silver and a quarantine, and say why each row was rejected."""
-    quarantine = layers.split_off_rejects(scratch_layers(spark), read_raw_trips(spark, data_dir))
-    return quarantine.select("record_id", "source_month", "verdict", "failed_rules", "unknown_rules")
+    rejects = layers.split_off_rejects(scratch_layers(spark), read_raw_trips(spark, data_dir))
+    return rejects.select("record_id", "source_month", "verdict", "failed_rules", "unknown_rules")
 
 
 def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment metrics after loading the months one by one, and then the last one again."""
     raw = read_raw_trips(spark, data_dir)
     mart = monthly_loads.payment_mart()
-    warehouse = monthly_loads.MonthlyLayers(scratch_layers(spark), [mart])
+    warehouse = monthly_loads.MonthlyLayers(scratch_layers(spark), [mart], keeps_bronze=False)
     months = monthly_loads.months_in(raw)
     for month in months:
         warehouse.load(raw, [month])
@@ -95,15 +90,17 @@ def reissue_refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_landed_to_parquet(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def compact_landed_to_parquet(
+    spark: SparkSession, data_dir: str, strict: bool = False
+) -> DataFrame:
     """The landed records as a typed Parquet table laid out by month."""
-    bronze = table_path(data_dir, "landed_lines")
+    bronze = landed_location(data_dir)
     return landed.compact_landed(spark, bronze, scratch_folder(spark, "compacted"), strict)
 
 
 def landed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the landed lines into silver and gold, and return the zone-hour volumes."""
-    bronze = table_path(data_dir, "landed_lines")
+    bronze = landed_location(data_dir)
     gold = landed.refine_landed(scratch_layers(spark), bronze, read_zones(spark, data_dir))
     hourly = gold[layers.GOLD_ZONE_HOURS]
     return hourly.select(*marts.ZONE_HOUR_KEY, "trips", "passengers", "total_miles")
@@ -112,7 +109,7 @@ def landed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_month_from_complete_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each month of bronze from its latest fully reconciled run."""
     return promotion.promote_complete_runs(
-        table_queue(spark, data_dir).read(),
+        open_queue(spark, data_dir).read(),
         read_table(spark, data_dir, "ingest_runs"),
         read_table(spark, data_dir, "publish_receipts"),
         scratch_folder(spark, "product"),

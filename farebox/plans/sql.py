@@ -1,4 +1,4 @@
-"""What this package's queries return, stated plainly in DuckDB SQL for the tests to compare with."""
+"""What this package's queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from farebox.operators.sql import CLEAN, DERIVED, LANDED_TRIPS, clean, payment_days, zone_hours
 from farebox.schemas import TRIP_COLUMNS

@@ -53,7 +53,7 @@ def _rows_per_id(zones: DataFrame) -> DataFrame:
 
 
 def explain_layer_totals(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per pickup day: bronze rows, silver rows, and what the zone join drops from and adds to them."""
+    """Per pickup day: bronze rows, silver rows, and what the zone join drops and adds."""
     clean = BOUNDARY_RULES.verdict()
     return (
         derive_trips(raw)

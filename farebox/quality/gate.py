@@ -16,8 +16,8 @@ def score_months(raw: DataFrame, thresholds: Thresholds = Thresholds()) -> DataF
 
     Too few rows show in ``volume_ok`` but block nothing.
     """
-    counts = check_trips(raw).groupBy("source_month").agg(F.count("*").alias("records"), *rule_counts())
-    return counts.select(
+    months = check_trips(raw).groupBy("source_month")
+    return months.agg(F.count("*").alias("records"), *rule_counts()).select(
         "source_month",
         F.col("records").alias("row_count"),
         passing_percent("complete").alias("complete_pct"),

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.ordering import with_count_rank
 from farebox.operators.records import landed_trips, parse_lines
 from farebox.schemas import TRIP_FIELDS, TRIP_TYPES
 from farebox.session import checkpoint
@@ -51,8 +52,7 @@ def landed_payment_mix(lines: DataFrame, strict: bool = False) -> DataFrame:
                 F.count("*").alias("trips"), F.avg("total_amount").alias("avg_total_amount")
             )
         )
-    ranked = codes.withColumn("trips_rank", F.rank().over(Window.orderBy(F.desc("trips"))))
-    return ranked.orderBy(F.desc("trips"), "payment_type")
+    return with_count_rank(codes, "trips", "trips_rank").orderBy("trips_rank", "payment_type")
 
 
 def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMNS) -> DataFrame:

@@ -4,23 +4,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.data_folder import landed_location, read_datasets, read_raw_trips, read_zones
 from farebox.operators.datasets import all_pickups
-from farebox.operators.queries import read_raw_trips, read_zones
 from farebox.quality import audits, gate, profiles, report, rules
 from farebox.session import scratch_folder
 from farebox.sources.landed import read_landed_lines
-from farebox.sources.tables import read_datasets, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed_lines(spark, table_path(data_dir, "landed_lines"))
+    return read_landed_lines(spark, landed_location(data_dir))
 
 
 def bronze_quality_report(
     spark: SparkSession, data_dir: str, generated_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Score each landed month against the product's thresholds, and save the report."""
-    bronze, output = table_path(data_dir, "landed_lines"), scratch_folder(spark, "report")
+    bronze, output = landed_location(data_dir), scratch_folder(spark, "report")
     saved = report.report_on_bronze(spark, bronze, output, write=True, generated_at=generated_at)
     return saved.metrics
 

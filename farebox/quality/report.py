@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import clock
 from farebox.operators.records import first_broken_line
-from farebox.quality.rules import Thresholds, check_lines, line_counts, passing_percent
+from farebox.quality.rules import LINE_COUNTS, Thresholds, check_lines, line_counts, passing_percent
 from farebox.schemas import ZONE_ID_RANGE
 from farebox.session import checkpoint
 from farebox.sinks.folders import replace_json_lines
@@ -84,24 +84,38 @@ def _metrics(thresholds: Thresholds, generated_at: datetime) -> list[Column]:
         "Advances with every ingest run",
         None,
     )
-    now = F.lit(generated_at.astimezone(UTC).isoformat(timespec="seconds"))
-    generated = _metric("Metrics generated at", "When this report was made, in UTC.", now, "N/A", None)
+    generated = _metric(
+        "Metrics generated at",
+        "When this report was made, in UTC.",
+        F.lit(generated_at.astimezone(UTC).isoformat(timespec="seconds")),
+        "N/A",
+        None,
+    )
     return [volume, *shares, freshness, generated]
 
 
+def _count_months(lines: DataFrame) -> DataFrame:
+    """Broken files are a grouping key at first, as a minimum over text would sort every line."""
+    latest = F.max("modified_at").alias("modified_at")
+    broken_file = F.expr("if(line_kind = 'broken', file_path, NULL) AS file_path")
+    return (
+        check_lines(lines)
+        .groupBy("source_month", "line_kind", broken_file)
+        .agg(*line_counts(), latest, F.min("line_no").alias("line_no"))
+        .groupBy("source_month")
+        .agg(*(F.sum(name).alias(name) for name in LINE_COUNTS), latest, first_broken_line())
+    )
+
+
 def quality_report(
     lines: DataFrame, thresholds: Thresholds = Thresholds(), generated_at: datetime | None = None
 ) -> QualityReport:
     """Score each month of landed lines. One broken line cancels its month, but no other."""
-    months = checkpoint(
-        check_lines(lines)
-        .groupBy("source_month")
-        .agg(*line_counts(), F.max("modified_at").alias("modified_at"), first_broken_line())
-    )
-    cancelled = months.where("broken_lines > 0").select("source_month", "first_broken")
+    months = checkpoint(_count_months(lines))
+    broken = months.where("broken_lines > 0").select("source_month", "first_broken")
     metrics = F.array(*_metrics(thresholds, generated_at or datetime.now(UTC)))
     scored = months.where("broken_lines = 0").coalesce(1).sortWithinPartitions("source_month")
-    return QualityReport(scored.select("source_month", F.inline(metrics)), dict(cancelled.collect()))
+    return QualityReport(scored.select("source_month", F.inline(metrics)), dict(broken.collect()))
 
 
 def report_on_bronze(

@@ -3,6 +3,7 @@
 They are looser than the cleansing rules: a zero fare is valid here, though silver drops it.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -20,6 +21,11 @@ _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
 # The columns without which a trip record is incomplete.
 KEY_COLUMNS = ("vendorid", PICKUP, DROPOFF, *_ZONES, *_AMOUNTS)
 
+RULES = ("complete", "valid_amount", "valid_zone", "in_month")
+
+_LINE_KINDS = {"records": "record", "blank_lines": "blank", "broken_lines": "broken"}
+LINE_COUNTS = (*_LINE_KINDS, *(f"{rule}_rows" for rule in RULES))
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -37,23 +43,23 @@ class Thresholds:
 
     def all_reached(self) -> Column:
         """Whether all four percentages are enough. The number of rows plays no part."""
-        return reduce(and_, map(self.reached, RULES))
+        return _all(map(self.reached, RULES))
 
 
-RULES = ("complete", "valid_amount", "valid_zone", "in_month")
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
 
 
 def _no_gaps() -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in KEY_COLUMNS))
+    return _all(F.isnotnull(name) for name in KEY_COLUMNS)
 
 
 def _with_rules(typed: DataFrame, complete: Column) -> DataFrame:
-    low, high = ZONE_ID_RANGE
     return typed.withColumns(
         {
             "complete": complete,
-            "valid_amount": F.expr(" AND ".join(f"nanvl({name}, -1) >= 0" for name in _AMOUNTS)),
-            "valid_zone": F.expr(" AND ".join(f"{name} BETWEEN {low} AND {high}" for name in _ZONES)),
+            "valid_amount": _all(F.nanvl(name, F.lit(-1)) >= 0 for name in _AMOUNTS),
+            "valid_zone": _all(F.col(name).between(*ZONE_ID_RANGE) for name in _ZONES),
             "in_month": clock.month_label(PICKUP) == F.col("source_month"),
         }
     )
@@ -73,7 +79,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     keys = [JSON_KEYS[name] for name in KEY_COLUMNS]
     as_text = F.from_json("line_text", ", ".join(f"{key} string" for key in keys))
-    filled = F.forall(F.array(as_text), lambda texts: reduce(and_, (texts[key] != "" for key in keys)))
+    filled = F.forall(F.array(as_text), lambda texts: _all(texts[key] != "" for key in keys))
     complete = F.when(_no_gaps(), True).when(F.col("line_kind") == "record", filled)
     return _with_rules(parse_trip_lines(lines, KEY_COLUMNS), complete)
 
@@ -85,8 +91,8 @@ def rule_counts() -> list[Column]:
 
 def line_counts() -> list[Column]:
     """Aggregates over checked lines: how many there are of each kind, then the rule counts."""
-    kinds = {"records": "record", "blank_lines": "blank", "broken_lines": "broken"}
-    counts = [F.expr(f"count_if(line_kind = '{kind}') AS {name}") for name, kind in kinds.items()]
+    kind = F.col("line_kind")
+    counts = [F.count_if(kind == value).alias(name) for name, value in _LINE_KINDS.items()]
     return counts + rule_counts()
 
 

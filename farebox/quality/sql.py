@@ -1,4 +1,4 @@
-"""What this package's queries return, stated plainly in DuckDB SQL for the tests to compare with."""
+"""What this package's queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from farebox.operators.sql import CLEAN, DERIVED, LANDED_TRIPS, LINES, PICKUPS, TRIP_VALUES
 from farebox.quality.profiles import NUMERIC_TRIP_COLUMNS
@@ -13,7 +13,8 @@ def percent(part: str, whole: str = "records") -> str:
 
 _VALUE_COUNTS = """
     count(*) FILTER (trip_distance >= 0 AND fare_amount >= 0 AND total_amount >= 0
-                     AND NOT isnan(trip_distance + fare_amount + total_amount)) AS valid_amount_rows,
+                     AND NOT isnan(trip_distance + fare_amount + total_amount))
+        AS valid_amount_rows,
     count(*) FILTER (pulocationid BETWEEN 1 AND 265 AND dolocationid BETWEEN 1 AND 265)
         AS valid_zone_rows,
     count(*) FILTER (strftime(tpep_pickup_datetime, '%Y-%m') = source_month) AS in_month_rows

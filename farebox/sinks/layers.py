@@ -1,11 +1,13 @@
 """Where the bronze, silver and gold layers live. Relations are named ``layer.name``."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import scratch_folder
 from farebox.sinks.folders import replace_parquet, replacing_writer
 
 
@@ -73,3 +75,13 @@ class LayerTables(LayerFolders):
         for kind, relations in (("VIEW", views), ("TABLE", tables)):
             for relation in relations:
                 self.spark.sql(f"DROP {kind} IF EXISTS {self.name(relation)}")
+
+
+def scratch_layers(spark: SparkSession) -> LayerFolders:
+    """Empty layer folders in the shared scratch space."""
+    return LayerFolders(spark, scratch_folder(spark, "layers"))
+
+
+def scratch_tables(spark: SparkSession) -> LayerTables:
+    """Empty layer tables, under schema names that leave a deployment's own tables alone."""
+    return LayerTables(spark, scratch_folder(spark, "tables"), f"scratch_{uuid.uuid4().hex[:12]}_")

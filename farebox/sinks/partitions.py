@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farebox.sources import filesystem
-from farebox.sources.tables import no_rows
+from farebox.sources.parquet import no_rows
 
 Partition = tuple
 """The values of a table's partition columns, in order."""
@@ -91,12 +91,16 @@ class PartitionedTable:
             self.replace(self.spark.read.schema(self.schema).parquet(pending), partitions)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        keys: DataFrame | None = None,
+        touched: list[Partition] | None = None,
     ) -> list[Partition]:
         """Replace the stored rows that share a ``key`` with ``rows``; null keys match.
 
         Pass ``keys``, with the key and partition columns, to also clear keys that have no rows.
-        Returns the partitions that were touched.
+        Returns the ``touched`` partitions, which are looked up unless the caller knows them.
         """
         keys = rows if keys is None else keys
         replaced = keys.selectExpr(*(f"{name} AS new_{name}" for name in key))
@@ -105,7 +109,7 @@ class PartitionedTable:
             same = [stored[name].eqNullSafe(replaced[f"new_{name}"]) for name in key]
             return stored.join(replaced, same, "left_anti").unionByName(rows)
 
-        touched = self.partitions_of(keys)
+        touched = self.partitions_of(keys) if touched is None else touched
         self.rewrite(touched, change)
         return touched
 

@@ -11,21 +11,33 @@ from farebox.functions import clock, json_values
 from farebox.operators.ordering import with_preceding_total
 from farebox.schemas import LINES_SCHEMA
 from farebox.sources import filesystem
-from farebox.sources.tables import stream_parquet
+from farebox.sources.parquet import spread, stream_parquet
 
 # Batch files, and the part files of months that Spark wrote.
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.jsonl,*.json,part-*.txt}"}
 
 _WHOLE_FILE_BYTES = 32 * 2**20
 
-# The lines of a whole file. A final line break ends the last line and starts no new one.
-_FILE_LINES = r"split(if(endswith(value, '\n'), left(value, length(value) - 1), value), '\n')"
-
 
 def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _scan_packed(spark: SparkSession, table: str) -> DataFrame:
+    if not filesystem.exists(spark, table):
+        raise FileNotFoundError(f"No table of landed lines at {table}")
+    return spark.read.schema(LINES_SCHEMA).parquet(table)
+
+
+def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder`` that is not empty. Having no files at all is an error."""
+    if filesystem.exists(spark, folder):
+        files = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+        if not files.isEmpty() or files.inputFiles():
+            return files
+    raise FileNotFoundError(f"No JSON Lines files under {folder}")
+
+
 def _origin() -> list[Column]:
     """The path of the file being scanned, the month its folder is named after, and its age."""
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
@@ -37,13 +49,28 @@ def _origin() -> list[Column]:
     ]
 
 
-def _open_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan the files under ``folder`` line by line, insisting that there is at least one."""
-    if filesystem.exists(spark, folder):
-        lines = spark.read.options(**_LISTING).text(folder)
-        if not lines.isEmpty() or lines.inputFiles():
-            return lines
-    raise FileNotFoundError(f"No JSON Lines files under {folder}")
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """A final line break ends the last line and starts no new one."""
+    pieces = F.split(F.col("content").cast("string"), "\n").alias("pieces")
+    return (
+        files.select(F.inline(F.array(F.struct(*_origin(), pieces))))
+        .withColumn("last", F.size("pieces") - 1)
+        .selectExpr("* EXCEPT (pieces)", "posexplode(pieces) AS (preceding, line_text)")
+        .where("preceding < last OR line_text <> ''")
+        .drop("last")
+    )
+
+
+def _lines_of_split_files(text: DataFrame) -> DataFrame:
+    """Each split knows the order of its own lines, and is told how many came before it."""
+    lines = text.select(
+        *_origin(),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    numbered = with_preceding_total(lines, ["file_path"], "read_order", F.lit(1), [F.col("split")])
+    return numbered.drop("split", "read_order")
 
 
 def read_landed_lines(
@@ -54,29 +81,15 @@ def read_landed_lines(
     Files of up to ``whole_file_bytes``, which all batch files are, are numbered where they are
     read. Larger ones are split over many tasks and numbered with a shuffle.
     """
-    if _is_packed(location) and filesystem.exists(spark, location):
-        return spark.read.schema(LINES_SCHEMA).parquet(location)
+    if _is_packed(location):
+        return spread(_scan_packed(spark, location), "file_path", "line_no")
 
+    files = _scan_files(spark, location)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    large_files = _open_files(spark, location).where(is_large)
-    lines = (
-        spark.read.options(**_LISTING)
-        .text(location, wholetext=True)
-        .where(~is_large)
-        .select(*_origin(), "value")
-        .selectExpr("* EXCEPT (value)", f"posexplode({_FILE_LINES}) AS (preceding, line_text)")
-    )
-    if not large_files.isEmpty():
-        splits = large_files.select(
-            *_origin(),
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-        numbered = with_preceding_total(
-            splits, ["file_path"], "read_order", F.lit(1), [F.col("split")]
-        )
-        lines = lines.unionByName(numbered.drop("split", "read_order"))
+    lines = _lines_of_whole_files(files.where(~is_large))
+    if not files.where(is_large).isEmpty():
+        text = spark.read.options(lineSep="\n", **_LISTING).text(location).where(is_large)
+        lines = lines.unionByName(_lines_of_split_files(text))
     return lines.selectExpr(
         "file_path",
         "CAST(preceding + 1 AS BIGINT) AS line_no",
@@ -92,7 +105,9 @@ def stream_landed_lines(spark: SparkSession, location: str) -> DataFrame:
     A file is read once, when it first appears.
     """
     if _is_packed(location):
-        lines = stream_parquet(spark, location, LINES_SCHEMA)
+        so_far = _scan_packed(spark, location)
+        arriving = stream_parquet(spark, location, LINES_SCHEMA)
+        lines = spread(arriving, "file_path", "line_no", judged_by=so_far)
     else:
         files = spark.readStream.options(**_LISTING).text(location)
         lines = files.select(*_origin(), F.col("value").alias("line_text"))
@@ -104,6 +119,6 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None)
 
     Blank lines are skipped. Any other line that does not fit fails the job.
     """
-    _open_files(spark, folder)
+    _scan_files(spark, folder)
     reader = spark.read.options(mode="FAILFAST", **_LISTING, **json_values.READ_OPTIONS)
     return reader.json(folder, schema=schema)

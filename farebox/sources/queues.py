@@ -7,12 +7,13 @@ Both deliver ``queue_offset`` (unique, and rising among the messages of one batc
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farebox.functions import clock
 from farebox.schemas import QUEUE_SCHEMA
-from farebox.sources.tables import read_stored, stream_parquet, table_path
+from farebox.sources.parquet import read_stored, spread, stream_parquet
 
 # Payloads reach half a megabyte and compress well. Small row groups keep the batches that a
 # reader holds in memory small, and let many tasks share one file.
@@ -23,6 +24,9 @@ _MESSAGE_FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Unpacked, this is about 250 MB of JSON, which a core can keep cached during a micro-batch.
+_MEGABYTES_PER_CORE = 16
+
 _MAX_TOPIC_PARTITIONS = 2**16
 
 
@@ -50,13 +54,16 @@ class FolderQueue:
     files_per_trigger: int | None = None
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, self.path, QUEUE_SCHEMA)
+        return spread(self._scan(), "queue_offset")
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, QUEUE_SCHEMA, self.files_per_trigger)
+        arriving = stream_parquet(
+            self.spark, self.path, QUEUE_SCHEMA, self.files_per_trigger, _MEGABYTES_PER_CORE
+        )
+        return spread(arriving, "queue_offset", judged_by=self._scan())
 
     def append(self, envelopes: DataFrame) -> int:
-        first = self.read().selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
+        first = self._scan().selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
         messages = envelopes.select(
             (F.col("batch_id") + (first - 1)).alias("queue_offset"),
             clock.utc_reading(F.current_timestamp()).alias("appended_at"),
@@ -65,6 +72,9 @@ class FolderQueue:
         messages.write.mode("append").options(**_MESSAGE_FILE_OPTIONS).parquet(self.path)
         return first
 
+    def _scan(self) -> DataFrame:
+        return read_stored(self.spark, self.path, QUEUE_SCHEMA)
+
 
 @dataclass(frozen=True)
 class KafkaQueue:
@@ -79,25 +89,25 @@ class KafkaQueue:
     messages_per_trigger: int = 100_000
     options: dict[str, str] = field(default_factory=dict)
 
-    def _connect(self, endpoint):
-        settings = {"kafka.bootstrap.servers": self.servers, **self.options}
-        return endpoint.format("kafka").options(**settings)
-
     def read(self) -> DataFrame:
-        reader = self.spark.read.option("subscribe", self.topic)
-        return from_kafka_records(self._connect(reader).load())
+        return self._subscribe(self.spark.read)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.options(
-            subscribe=self.topic,
-            startingOffsets="earliest",
-            maxOffsetsPerTrigger=self.messages_per_trigger,
-        )
-        return from_kafka_records(self._connect(reader).load())
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_trigger)
+        return self._subscribe(reader)
 
     def append(self, envelopes: DataFrame) -> None:
         writer = to_kafka_records(envelopes).write.option("kafka.compression.type", "gzip")
-        self._connect(writer).option("topic", self.topic).save()
+        writer.format("kafka").options(topic=self.topic, **self._settings()).save()
+
+    def _settings(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """``minPartitions`` has all cores share the reading, even of a single partition."""
+        cores = self.spark.sparkContext.defaultParallelism
+        reader.options(subscribe=self.topic, startingOffsets="earliest", minPartitions=cores)
+        return from_kafka_records(reader.format("kafka").options(**self._settings()).load())
 
 
 def to_kafka_records(envelopes: DataFrame) -> DataFrame:
@@ -116,6 +126,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def table_queue(spark: SparkSession, data_dir: str) -> FolderQueue:
-    """The ``queue_messages`` table of a data folder as a queue."""
-    return FolderQueue(spark, table_path(data_dir, "queue_messages"))
+def queue_at(spark: SparkSession, address: str) -> Queue:
+    """The topic at ``kafka://SERVERS/TOPIC``; any other address is a folder."""
+    if not address.startswith("kafka://"):
+        return FolderQueue(spark, address)
+    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    if not servers or not topic:
+        raise ValueError(f"A topic is written kafka://SERVERS/TOPIC, got {address!r}")
+    return KafkaQueue(spark, servers, topic)

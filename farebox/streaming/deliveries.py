@@ -4,6 +4,9 @@ Nothing is ever too late, so this memory grows with the queue. It is therefore a
 streaming state, cut into blocks of neighbouring batches so that a micro-batch touches few.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,29 +38,36 @@ def batch_block(batches: int) -> Column:
     return F.expr(f"concat({label}, '_', batch_id DIV {batches})")
 
 
+def _headers(messages: DataFrame) -> DataFrame:
+    return messages.select(*HEADER_COLUMNS, batch_block(_BATCHES_PER_LOG_BLOCK).alias("block"))
+
+
 class DeliveryLog:
     """The headers of all messages taken so far, repeated deliveries included."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in _HEADER.items())
-        self.table = PartitionedTable(spark, path, f"{schema}, block string", ["block"])
+        self._table = PartitionedTable(spark, path, f"{schema}, block string", ["block"])
+
+    def read(self, blocks: list[Partition] | None = None) -> DataFrame:
+        """The logged headers with their ``block``: all, or those of some blocks."""
+        return self._table.read(blocks)
 
     def record(self, messages: DataFrame) -> list[Partition]:
-        """Log decoded, usable messages, and return the blocks that changed."""
-        return self.table.upsert(self._headers(messages), ["queue_offset"])
+        """Log decoded, usable messages, each offset once. Returns the blocks that changed."""
+        return self._table.upsert(_headers(messages), ["queue_offset"])
 
-    def drop_superseded(self, messages: DataFrame) -> DataFrame:
-        """Keep the messages that no logged or fellow message of their batch comes after.
+    @contextmanager
+    def taking(self, messages: DataFrame) -> Iterator[DataFrame]:
+        """Give a ``with`` block the messages to write, and log all of them once it has succeeded.
 
-        This is settled on headers. The few losers are then taken out by offset, so the records
-        need no shuffle.
+        A message is written unless a logged or fellow message of its batch comes after it. That
+        is settled on headers, and the few losers are taken out by offset.
         """
-        headers = self._headers(messages)
-        known = self.table.read(self.table.partitions_of(headers)).unionByName(headers)
+        headers = _headers(messages)
+        blocks = self._table.partitions_of(headers)
+        known = self.read(blocks).unionByName(headers)
         current = known.groupBy(*BATCH_KEY).agg(F.max("queue_offset").alias("queue_offset"))
         superseded = headers.select("queue_offset").join(current, "queue_offset", "left_anti")
-        return messages.join(materialize(superseded), "queue_offset", "left_anti")
-
-    @staticmethod
-    def _headers(messages: DataFrame) -> DataFrame:
-        return messages.select(*HEADER_COLUMNS, batch_block(_BATCHES_PER_LOG_BLOCK).alias("block"))
+        yield messages.join(materialize(superseded), "queue_offset", "left_anti")
+        self._table.upsert(headers, ["queue_offset"], touched=blocks)

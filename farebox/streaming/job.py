@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.sinks.folders import replacing_writer
+from farebox.sources.parquet import read_stored
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -40,6 +41,10 @@ class StreamJob:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{name}"
 
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        """One of the job's tables, with the columns of ``like``; empty until it is written."""
+        return read_stored(like.sparkSession, self.path(name), like.schema).select(like.columns)
+
     def append(self, name: str, rows: DataFrame, epoch: int) -> None:
         """Add a micro-batch to an append-only table. A replay replaces its first attempt."""
         replacing_writer(rows).parquet(f"{self.path(name)}/epoch={epoch}")

@@ -50,12 +50,10 @@ def _follow_batches(
     table = PartitionedTable(spark, job.path(name), rows_of(yellow).schema, ["block"])
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(batch) as messages:
-            current = log.drop_superseded(messages)
+        with cached(batch) as messages, log.taking(messages) as current:
             touched = table.upsert(rows_of(current), _BATCH, current.select(*_BATCH, block))
             if on_change:
                 on_change(table.read(touched), touched)
-            log.record(messages)
 
     job.run(yellow, write)
     return table.read().drop("block")
@@ -128,8 +126,9 @@ def follow_zone_demand(
         .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
         .selectExpr("window.start AS step_start", "pulocationid", "trips", "passengers")
     )
+    key = ["step_start", "pulocationid"]
     return (
-        _upsert_changes(steps, job, "zone_demand_steps", ["step_start", "pulocationid"], "step_start")
+        _upsert_changes(steps, job, "zone_demand_steps", key, "step_start")
         .groupBy(F.window("step_start", f"{window_minutes} minutes", step), "pulocationid")
         .agg(F.sum("trips").alias("trips"), F.sum("passengers").alias("passengers"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")

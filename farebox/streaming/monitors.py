@@ -13,7 +13,6 @@ from farebox.session import cached
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.partitions import PartitionedTable
 from farebox.sources.queues import Queue
-from farebox.sources.tables import read_stored
 from farebox.streaming.deliveries import HEADER_COLUMNS, DeliveryLog
 from farebox.streaming.job import StreamJob
 from farebox.streaming.totals import BlockTotals
@@ -25,7 +24,7 @@ def validate_envelopes(queue: Queue, job: StreamJob) -> DataFrame:
     """Index every message's header with a verdict, and keep faulty payloads in ``dead_letters``."""
     header = ["dataset", "source_month", "run_id", "batch_id", "row_offset", "row_count"]
     checked = (
-        envelopes.decode_envelopes(queue.stream())
+        envelopes.decode_headers(queue.stream())
         .withColumn("verdict", envelopes.verdict())
         .withColumn("payload", F.expr("if(verdict = 'ok', NULL, payload)"))
         .select("queue_offset", "verdict", *header, "record_count", "payload")
@@ -37,7 +36,7 @@ def validate_envelopes(queue: Queue, job: StreamJob) -> DataFrame:
             job.append("dead_letters", messages.where("verdict <> 'ok'"), epoch)
 
     job.run(checked, write)
-    return read_stored(queue.spark, job.path("headers"), checked.drop("payload").schema).drop("epoch")
+    return job.read("headers", like=checked.drop("payload"))
 
 
 def _throughput_amounts(deliveries: DataFrame) -> DataFrame:
@@ -45,7 +44,11 @@ def _throughput_amounts(deliveries: DataFrame) -> DataFrame:
     timed = deliveries.withColumn("minute_start", clock.truncate("appended_at", clock.MINUTE))
     place = ["block", "run_id", "minute_start"]
     every = timed.selectExpr(
-        *place, "1 AS messages", "record_count AS records", "payload_bytes", "1 AS repeated_messages"
+        *place,
+        "1 AS messages",
+        "record_count AS records",
+        "payload_bytes",
+        "1 AS repeated_messages",
     )
     firsts = (
         timed.groupBy("block", "run_id", *envelopes.BATCH_KEY)
@@ -58,19 +61,20 @@ def _throughput_amounts(deliveries: DataFrame) -> DataFrame:
 def follow_throughput(queue: Queue, job: StreamJob) -> DataFrame:
     """Messages, records, bytes and repeated deliveries per run and minute."""
     log = DeliveryLog(queue.spark, job.path("deliveries"))
+    amounts = ["messages", "records", "payload_bytes", "repeated_messages"]
     totals = BlockTotals(
         queue.spark,
         job,
         key={"run_id": "string", "minute_start": "timestamp_ntz"},
-        amounts=dict.fromkeys(["messages", "records", "payload_bytes", "repeated_messages"], "bigint"),
+        amounts=dict.fromkeys(amounts, "bigint"),
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
         with cached(batch) as headers:
             touched = log.record(headers)
-        totals.update(_throughput_amounts(log.table.read(touched)), touched)
+        totals.update(_throughput_amounts(log.read(touched)), touched)
 
-    job.run(envelopes.usable_messages(queue.stream()).select(*HEADER_COLUMNS), write)
+    job.run(envelopes.usable_headers(queue.stream()).select(*HEADER_COLUMNS), write)
     return totals.read()
 
 
@@ -98,7 +102,7 @@ def follow_idle_sessions(queue: Queue, job: StreamJob, idle_seconds: int = 60) -
     of ``idle_seconds``, so the state holds one span per run and slot, and only spans are chained.
     """
     spans = (
-        envelopes.usable_messages(queue.stream())
+        envelopes.usable_headers(queue.stream())
         .groupBy("run_id", clock.period_number("appended_at", idle_seconds).alias("slot"))
         .agg(
             F.min("appended_at").alias("first_at"),
@@ -112,7 +116,7 @@ def follow_idle_sessions(queue: Queue, job: StreamJob, idle_seconds: int = 60) -
         replace_parquet(_chain_sessions(all_spans, idle_seconds), job.path("sessions"))
 
     job.run(spans, write, "complete")
-    return read_stored(queue.spark, job.path("sessions"), _chain_sessions(spans, idle_seconds).schema)
+    return job.read("sessions", like=_chain_sessions(spans, idle_seconds))
 
 
 def match_receipts(
@@ -136,10 +140,10 @@ def match_receipts(
     """
 
     def matched(sides: DataFrame) -> DataFrame:
-        facts = [F.max(name).alias(name) for name in ("run_id", "batch_id", "acked_at", "appended_at")]
+        facts = ("run_id", "batch_id", "acked_at", "appended_at")
         return (
             sides.groupBy("queue_offset", "block")
-            .agg(*facts)
+            .agg(*(F.max(name).alias(name) for name in facts))
             .withColumn("ack_micros", F.timestamp_diff("MICROSECOND", "appended_at", "acked_at"))
             .withColumn("status", F.expr(status))
         )
@@ -172,4 +176,4 @@ def follow_quality(
         replace_parquet(all_months, job.path("quality"))
 
     job.run(months, write, "complete")
-    return read_stored(lines.sparkSession, job.path("quality"), months.schema)
+    return job.read("quality", like=months)

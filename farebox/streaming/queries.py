@@ -6,13 +6,11 @@ Each job streams the folder's tables until it has caught up, into a new scratch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.envelopes import usable_messages
-from farebox.operators.queries import read_zones
+from farebox.data_folder import landed_location, open_queue, read_table, read_zones, stream_table
+from farebox.operators.envelopes import usable_headers
 from farebox.schemas import TRIP_COLUMNS
 from farebox.session import scratch_folder
 from farebox.sources.landed import stream_landed_lines
-from farebox.sources.queues import table_queue
-from farebox.sources.tables import read_table, stream_table, table_path
 from farebox.streaming import landing, live_tables, monitors, reconciliation
 from farebox.streaming.job import StreamJob
 
@@ -21,15 +19,15 @@ def _new_job(spark: SparkSession) -> StreamJob:
     return StreamJob(scratch_folder(spark, "stream"))
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_messages(table_queue(spark, data_dir).read())
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_headers(open_queue(spark, data_dir).read())
 
 
 def land_queue_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the whole queue into bronze JSON Lines, and list the batches landed."""
     job = _new_job(spark)
     bronze = landing.Bronze(spark, job.path("bronze"))
-    landing.land_queue(table_queue(spark, data_dir), bronze, job)
+    landing.land_queue(open_queue(spark, data_dir), bronze, job)
     return bronze.batches()
 
 
@@ -38,7 +36,7 @@ def drain_bounded(spark: SparkSession, data_dir: str, max_batches: int = 25) ->
     job = _new_job(spark)
     bronze = landing.Bronze(spark, job.path("bronze"))
     runs = read_table(spark, data_dir, "ingest_runs")
-    return landing.land_first_messages(table_queue(spark, data_dir), bronze, job, runs, max_batches)
+    return landing.land_first_messages(open_queue(spark, data_dir), bronze, job, max_batches, runs)
 
 
 def consume_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ def consume_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = runs.agg(F.max_by("run_id", F.struct("started_at", "run_id"))).first()[0]
     receipts = read_table(spark, data_dir, "publish_receipts").where(F.col("run_id") == run_id)
     start = receipts.agg(F.min("queue_offset")).first()[0]
-    trips = landing.replay_run(table_queue(spark, data_dir), _new_job(spark), run_id or "", start)
+    trips = landing.replay_run(open_queue(spark, data_dir), _new_job(spark), run_id or "", start)
     return trips.where(F.lit(run_id is not None)).select(
         "queue_offset", "line_no", "batch_id", "source_month", *TRIP_COLUMNS
     )
@@ -57,30 +55,30 @@ def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, whether as many batches were consumed as were published."""
     runs = read_table(spark, data_dir, "ingest_runs")
     receipts = read_table(spark, data_dir, "publish_receipts")
-    return reconciliation.run_statuses(runs, receipts, _messages(spark, data_dir))
+    return reconciliation.run_statuses(runs, receipts, _headers(spark, data_dir))
 
 
 def missing_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of published batches that have to be sent again."""
     receipts = read_table(spark, data_dir, "publish_receipts")
-    return reconciliation.missing_ranges(receipts, _messages(spark, data_dir))
+    return reconciliation.missing_ranges(receipts, _headers(spark, data_dir))
 
 
 def stale_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that earlier runs leave behind in months that were landed again."""
-    return reconciliation.stale_batches(_messages(spark, data_dir))
+    return reconciliation.stale_batches(_headers(spark, data_dir))
 
 
 def stream_queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips of every yellow batch's current message."""
-    silver = live_tables.follow_silver(table_queue(spark, data_dir), _new_job(spark))
+    silver = live_tables.follow_silver(open_queue(spark, data_dir), _new_job(spark))
     place = ["source_month", "batch_id", "line_no"]
     return silver.select(*place, "pickup_ts", "pulocationid", "trip_minutes", "gross_revenue")
 
 
 def stream_queue_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily payment mix of the queue, not inflated by repeats and resent months."""
-    return live_tables.follow_payment_mix(table_queue(spark, data_dir), _new_job(spark))
+    return live_tables.follow_payment_mix(open_queue(spark, data_dir), _new_job(spark))
 
 
 def stream_zone_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,26 +95,26 @@ def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and verdict of every queue message."""
-    return monitors.validate_envelopes(table_queue(spark, data_dir), _new_job(spark))
+    return monitors.validate_envelopes(open_queue(spark, data_dir), _new_job(spark))
 
 
 def stream_ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's progress, minute by minute."""
-    return monitors.follow_throughput(table_queue(spark, data_dir), _new_job(spark))
+    return monitors.follow_throughput(open_queue(spark, data_dir), _new_job(spark))
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's messages, split at silences of over a minute."""
-    return monitors.follow_idle_sessions(table_queue(spark, data_dir), _new_job(spark))
+    return monitors.follow_idle_sessions(open_queue(spark, data_dir), _new_job(spark))
 
 
 def stream_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queue offset with the outcome of matching its receipt to its message."""
     receipts = stream_table(spark, data_dir, "publish_receipts")
-    return monitors.match_receipts(receipts, table_queue(spark, data_dir), _new_job(spark))
+    return monitors.match_receipts(receipts, open_queue(spark, data_dir), _new_job(spark))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed month's quality counts and alert flag."""
-    lines = stream_landed_lines(spark, table_path(data_dir, "landed_lines"))
+    lines = stream_landed_lines(spark, landed_location(data_dir))
     return monitors.follow_quality(lines, _new_job(spark))

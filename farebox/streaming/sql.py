@@ -1,6 +1,14 @@
-"""What this package's queries return, stated plainly in DuckDB SQL for the tests to compare with."""
-
-from farebox.operators.sql import CLEAN, TRIP_LIST, TRIP_VALUES, clean, json_object, json_value, zone_hours
+"""What this package's queries return, stated in DuckDB SQL for the tests to compare with."""
+
+from farebox.operators.sql import (
+    CLEAN,
+    TRIP_LIST,
+    TRIP_VALUES,
+    clean,
+    json_object,
+    json_value,
+    zone_hours,
+)
 from farebox.quality.sql import line_counts, percent
 
 _DECODED = f"""(
@@ -57,8 +65,8 @@ WITH chosen AS (
     ORDER BY started_at DESC, run_id DESC LIMIT 1),
 replayed AS (
     SELECT * FROM {USABLE} JOIN chosen USING (run_id)
-    WHERE (queue_offset < (SELECT min(queue_offset) FROM publish_receipts JOIN chosen USING (run_id)))
-          IS NOT TRUE)
+    WHERE (queue_offset < (SELECT min(queue_offset)
+                           FROM publish_receipts JOIN chosen USING (run_id))) IS NOT TRUE)
 SELECT queue_offset, line_no, batch_id, source_month, {TRIP_LIST} FROM {queue_trips("replayed")}
 """
 
@@ -67,7 +75,8 @@ WITH sent AS (
     SELECT run_id, count(DISTINCT batch_id) AS batches, min(queue_offset) AS first_offset
     FROM publish_receipts GROUP BY 1),
 got AS (
-    SELECT run_id, count(DISTINCT batch_id) AS batches, count(*) AS messages FROM {USABLE} GROUP BY 1)
+    SELECT run_id, count(DISTINCT batch_id) AS batches, count(*) AS messages
+    FROM {USABLE} GROUP BY 1)
 SELECT run_id, dataset, ifnull(sent.batches, 0) AS published, first_offset,
        ifnull(messages, 0) AS deliveries, ifnull(got.batches, 0) AS consumed,
        if(consumed = published, 'ok', 'mismatch') AS status

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.partitions import Partition, PartitionedTable
-from farebox.sources.tables import read_stored
+from farebox.sources.parquet import read_stored
 from farebox.streaming.job import StreamJob
 
 
