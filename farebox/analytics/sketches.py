@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import clock
@@ -43,6 +43,11 @@ def monthly_quantiles(
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its rows, so it is merged once."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_routes(trips: DataFrame) -> DataFrame:
     """Estimated different routes per day and in the seven days up to it, from daily sketches."""
     days = trips.groupBy(clock.day("pickup_ts").alias("day")).agg(
@@ -53,8 +58,8 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
         .groupBy(F.date_add("day", "days_ago").alias("pickup_day"))
         .agg(
             F.expr("max(n) FILTER (WHERE days_ago = 0) AS trips"),
-            F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE days_ago = 0) AS routes"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS routes_7day"),
+            F.max(F.when(F.col("days_ago") == 0, _estimate(F.col("sketch")))).alias("routes"),
+            _estimate(F.hll_union_agg("sketch")).alias("routes_7day"),
         )
         .where("trips IS NOT NULL")
     )

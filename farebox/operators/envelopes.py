@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import json_values
-from farebox.operators.records import parse_alone, trip_record_type, trip_values, with_json_object
+from farebox.operators.records import trip_record_type, trip_values, with_json_object
 from farebox.schemas import DATASETS, JSON_KEYS, TRIP_COLUMNS
 from farebox.sources.monthly_files import monthly_file_name
 
@@ -92,7 +92,7 @@ def decode_trip_envelopes(messages: DataFrame, columns: Sequence[str] = TRIP_COL
     record by record.
     """
     record_type = trip_record_type(columns)
-    texts = F.get(parse_alone("payload", "struct<records: array<string>>"), 0)["records"]
+    texts = F.from_json("payload", "records array<string>", json_values.READ_OPTIONS)["records"]
     one_by_one = F.transform(
         F.when(F.col("envelope").isNotNull(), texts),
         lambda record: F.from_json(record, record_type, json_values.READ_OPTIONS),

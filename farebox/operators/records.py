@@ -1,14 +1,15 @@
 """From untrusted JSON text to typed trip columns, parsing every text once."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from farebox.functions import json_values
 from farebox.schemas import JSON_KEYS, TRIP_COLUMNS, TRIP_TYPES
+from farebox.session import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -21,20 +22,24 @@ _DECODERS = {
     "timestamp_ntz": ("string", json_values.iso_time),
 }
 
+_END_MARK = "farebox_end_of_text"
+
 
 class BrokenLineError(ValueError):
     """A landed line is neither blank nor a JSON object."""
 
 
-def parse_alone(text: str, object_type: str) -> Column:
-    """Parse ``text`` into an array that is ``[object, null]`` if it is exactly one JSON object.
+def _parse_with_end_mark(text: str, object_type: str) -> Column:
+    """Parse ``text`` into an array that is ``[object, mark]`` if it is exactly one JSON object.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns the fields
-    it has seen of a text that is cut short. Inside brackets, before a closing ``null``, both
-    faults break the parse.
+    it has seen of a text that is cut short. Either fault keeps the mark from coming second.
     """
-    bracketed = F.expr(f"concat('[', {text}, ',null]')")
-    return F.from_json(bracketed, f"array<{object_type}>", json_values.READ_OPTIONS)
+    element = DataType.fromDDL(object_type)
+    if isinstance(element, StructType):
+        element.add(_END_MARK, "boolean")
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    return F.from_json(marked, ArrayType(element), json_values.READ_OPTIONS)
 
 
 def with_json_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
@@ -43,8 +48,9 @@ def with_json_object(rows: DataFrame, text: str, object_type: str, name: str) ->
     A field whose value does not fit its type is null. The parse goes through a one-row
     generator, which stops Spark from copying it into every filter that looks at the result.
     """
-    parsed = rows.withColumn(name, F.explode(F.array(parse_alone(text, object_type))))
-    return parsed.withColumn(name, F.expr(f"if(size({name}) = 2, get({name}, 0), NULL)"))
+    parsed = rows.withColumn(name, F.explode(F.array(_parse_with_end_mark(text, object_type))))
+    is_whole = F.get(name, 1)[_END_MARK].isNotNull()
+    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
 def trip_record_type(columns: Sequence[str] = TRIP_COLUMNS) -> str:
@@ -83,25 +89,32 @@ def first_broken_line() -> Column:
     return F.expr(f"concat({first}.file_path, ', line ', {first}.line_no) AS first_broken")
 
 
-@contextmanager
-def landed_trips(
-    lines: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, strict: bool = False
-) -> Iterator[DataFrame]:
-    """The typed records among ``lines``, for a ``with`` block that reads all of them once.
+def report_broken_lines(broken: int | None, first_broken: str | None, strict: bool = False) -> None:
+    """Log broken lines if there are any, or with ``strict`` raise :class:`BrokenLineError`."""
+    if not broken:
+        return
+    message = f"{broken} lines are neither blank nor a JSON object, first {first_broken}"
+    if strict:
+        raise BrokenLineError(message)
+    log.warning(message)
+
+
+def tally_lines(parsed: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Count parsed ``lines`` per group and ``line_kind``, noting each file's first broken line.
 
-    Broken lines are counted during that same pass and logged afterwards. With ``strict`` they
-    are looked for first, and raise :class:`BrokenLineError` before the block can write anything.
+    Broken files become a grouping key, because a minimum over text would sort every line.
     """
-    parsed = parse_trip_lines(lines, columns)
-    if strict:
-        place = parsed.agg(first_broken_line()).first()[0]
-        if place:
-            raise BrokenLineError(f"Not a JSON object: {place}")
-    seen = Observation()
-    broken = F.expr("count_if(line_kind = 'broken') AS broken")
-    observed = parsed.observe(seen, broken, first_broken_line())
-    yield observed.where("line_kind = 'record'").select(
-        "file_path", "line_no", "source_month", *columns
+    broken_file = F.expr("if(line_kind = 'broken', file_path, NULL) AS file_path")
+    return parsed.groupBy(*by, "line_kind", broken_file).agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("line_no"), *aggregates
     )
-    if seen.get["broken"]:
-        log.warning("Skipped %(broken)d broken lines, first %(first_broken)s", seen.get)
+
+
+def aggregate_records(
+    parsed: DataFrame, by: Sequence[str], *aggregates: Column, strict: bool = False
+) -> DataFrame:
+    """Count and aggregate the records among parsed lines, and report broken lines, in one pass."""
+    tally = checkpoint(tally_lines(parsed, by, *aggregates))
+    broken = tally.where("line_kind = 'broken'").agg(F.sum("lines"), first_broken_line())
+    report_broken_lines(*broken.first(), strict)
+    return tally.where("line_kind = 'record'").drop("line_kind", "file_path", "line_no")

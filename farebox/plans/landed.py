@@ -1,10 +1,11 @@
 """Jobs that start from landed JSON Lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.records import landed_trips, parse_trip_lines
+from farebox.operators import records
 from farebox.plans.layers import BY_MONTH, refine
+from farebox.schemas import TRIP_COLUMNS
 from farebox.session import run_together
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.layers import LayerFolders
@@ -19,8 +20,20 @@ def compact_landed(spark: SparkSession, bronze: str, table: str, strict: bool =
 
     Broken lines are left out and logged, or with ``strict`` fail the job before it writes.
     """
-    with landed_trips(read_landed_lines(spark, bronze), strict=strict) as trips:
-        return replace_parquet(trips, table, BY_MONTH)
+    lines = read_landed_lines(spark, bronze)
+    if strict:
+        records.aggregate_records(records.parse_trip_lines(lines, columns=()), [], strict=True)
+    seen = Observation()
+    broken = F.expr("count_if(line_kind = 'broken') AS broken")
+    trips = (
+        records.parse_trip_lines(lines)
+        .observe(seen, broken, records.first_broken_line())
+        .where("line_kind = 'record'")
+        .select("file_path", "line_no", "source_month", *TRIP_COLUMNS)
+    )
+    stored = replace_parquet(trips, table, BY_MONTH)
+    records.report_broken_lines(**seen.get)
+    return stored
 
 
 def refine_landed(layers: LayerFolders, bronze: str, zones: DataFrame) -> dict[str, DataFrame]:
@@ -29,7 +42,7 @@ def refine_landed(layers: LayerFolders, bronze: str, zones: DataFrame) -> dict[s
     The lines are parsed once into Parquet. Those that are no JSON object are set aside in a
     table of their own, with their file, line number and text.
     """
-    parsed = parse_trip_lines(read_landed_lines(layers.spark, bronze))
+    parsed = records.parse_trip_lines(read_landed_lines(layers.spark, bronze))
     parsed = parsed.withColumn("line_text", F.expr("if(line_kind = 'broken', line_text, NULL)"))
     stored = layers.replace(PARSED_LINES, parsed)
     broken = stored.where("line_kind = 'broken'").select("file_path", "line_no", "line_text")

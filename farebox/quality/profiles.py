@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.ordering import with_count_rank
-from farebox.operators.records import landed_trips, parse_lines
+from farebox.operators.records import aggregate_records, parse_lines, parse_trip_lines
 from farebox.schemas import TRIP_FIELDS, TRIP_TYPES
-from farebox.session import checkpoint
 
 NUMERIC_TRIP_COLUMNS = tuple(
     name for name, kind in TRIP_TYPES.items() if kind in ("int", "bigint", "double")
@@ -32,27 +31,25 @@ _JSON_KIND = r"""
 """
 
 
+def _means(*columns: str) -> list[Column]:
+    return [F.avg(name).alias(f"avg_{name}") for name in columns]
+
+
 def landed_overview(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """One row: the number of landed records, and their mean distance and total."""
-    with landed_trips(lines, ["trip_distance", "total_amount"], strict) as trips:
-        return checkpoint(
-            trips.agg(
-                F.count("*").alias("trips"),
-                F.avg("trip_distance").alias("avg_trip_distance"),
-                F.avg("total_amount").alias("avg_total_amount"),
-            )
-        )
+    """Always one row: the number of landed records, and their mean distance and total."""
+    columns = ["trip_distance", "total_amount"]
+    parsed = parse_trip_lines(lines, columns)
+    found = aggregate_records(parsed, [], *_means(*columns), strict=strict)
+    means = [F.first(f"avg_{name}").alias(f"avg_{name}") for name in columns]
+    return found.agg(F.zeroifnull(F.first("lines")).alias("trips"), *means)
 
 
 def landed_payment_mix(lines: DataFrame, strict: bool = False) -> DataFrame:
     """The raw payment codes of landed records with their mean totals, most used first."""
-    with landed_trips(lines, ["payment_type", "total_amount"], strict) as trips:
-        codes = checkpoint(
-            trips.groupBy("payment_type").agg(
-                F.count("*").alias("trips"), F.avg("total_amount").alias("avg_total_amount")
-            )
-        )
-    return with_count_rank(codes, "trips", "trips_rank").orderBy("trips_rank", "payment_type")
+    parsed = parse_trip_lines(lines, ["payment_type", "total_amount"])
+    codes = aggregate_records(parsed, ["payment_type"], *_means("total_amount"), strict=strict)
+    ranked = with_count_rank(codes.withColumnRenamed("lines", "trips"), "trips", "trips_rank")
+    return ranked.orderBy("trips_rank", "payment_type")
 
 
 def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMNS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import clock
-from farebox.operators.records import first_broken_line
+from farebox.operators.records import first_broken_line, tally_lines
 from farebox.quality.rules import LINE_COUNTS, Thresholds, check_lines, line_counts, passing_percent
 from farebox.schemas import ZONE_ID_RANGE
 from farebox.session import checkpoint
@@ -95,13 +95,9 @@ def _metrics(thresholds: Thresholds, generated_at: datetime) -> list[Column]:
 
 
 def _count_months(lines: DataFrame) -> DataFrame:
-    """Broken files are a grouping key at first, as a minimum over text would sort every line."""
     latest = F.max("modified_at").alias("modified_at")
-    broken_file = F.expr("if(line_kind = 'broken', file_path, NULL) AS file_path")
     return (
-        check_lines(lines)
-        .groupBy("source_month", "line_kind", broken_file)
-        .agg(*line_counts(), latest, F.min("line_no").alias("line_no"))
+        tally_lines(check_lines(lines), ["source_month"], *line_counts(), latest)
         .groupBy("source_month")
         .agg(*(F.sum(name).alias(name) for name in LINE_COUNTS), latest, first_broken_line())
     )
