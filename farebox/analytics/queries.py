@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.analytics import demand, fares, network, sketches
-from farebox.data_folder import read_clean_trips, read_datasets, read_zones
+from farebox.analytics import demand, fares, for_hire, network, sketches
+from farebox.data_folder import read_clean_trips, read_datasets, read_table, read_zones
 from farebox.operators.datasets import all_pickups
 
 
@@ -42,6 +42,11 @@ def dataset_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.dataset_shares(all_pickups(read_datasets(spark, data_dir)))
 
 
+def fhv_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each for-hire company's monthly trips, and how many lack a zone or a plausible length."""
+    return for_hire.base_activity(read_table(spark, data_dir, "fhv_trips"))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month, borough and zone, with subtotals."""
     return fares.revenue_by_grain(read_clean_trips(spark, data_dir), read_zones(spark, data_dir))

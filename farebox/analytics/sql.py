@@ -88,6 +88,19 @@ SELECT strftime(pickup_ts, '%Y-%m') AS pickup_month, pulocationid,
 FROM {PICKUPS} WHERE pickup_ts IS NOT NULL GROUP BY 1, 2
 """
 
+FHV_BASE_ACTIVITY = """
+SELECT source_month, base, count(*) AS trips, count(*) FILTER (sr_flag = 1) AS shared_trips,
+       count(*) FILTER (upper(trim(affiliated_base_number, ' ')) NOT IN (base, ''))
+           AS borrowed_trips,
+       count(*) - count(pulocationid) AS unlocated_trips,
+       count(*) - count(*) FILTER (length BETWEEN 1 AND 240) AS untimed_trips,
+       avg(length) FILTER (length BETWEEN 1 AND 240) AS avg_minutes
+FROM (SELECT *, nullif(upper(trim(dispatching_base_num, ' ')), '') AS base,
+             date_diff('minute', pickup_datetime, dropoff_datetime) AS length
+      FROM fhv_trips)
+GROUP BY 1, 2
+"""
+
 REVENUE_ROLLUP = f"""
 SELECT CASE grouping(pickup_month, pickup_borough, pickup_zone)
            WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' WHEN 3 THEN 'month' ELSE 'all' END AS grain,

@@ -27,7 +27,9 @@ def zone_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
 
 def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     """Run k-means to convergence from several starts, and keep the tightest outcome."""
-    if clusters < 2 or profiles.select("profile").distinct().count() < 2:
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     attempts = [KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-9) for seed in range(starts)]

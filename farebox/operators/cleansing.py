@@ -5,6 +5,7 @@ true and *invalid* if any is false. The rest are *undecided*: left out of silver
 as invalid. Every job takes its predicates from :class:`TripRules`, so they cannot drift apart.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -73,8 +74,8 @@ BOUNDARY_RULES = TripRules()
 ELAPSED_RULES = TripRules(duration="elapsed")
 
 
-def project_trips(raw: DataFrame) -> DataFrame:
-    """The lineage columns and the twenty trip columns, with the times under their silver names.
+def project_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lineage columns, ``keep`` and the twenty trip columns, with silver's names for the times.
 
     Older files predate some fees: an absent column is null. Only the district fee has a default.
     """
@@ -86,24 +87,29 @@ def project_trips(raw: DataFrame) -> DataFrame:
     renamed = {PICKUP: "pickup_ts", DROPOFF: "dropoff_ts"}
     return raw.selectExpr(
         *(name for name in LINEAGE_COLUMNS if name in raw.columns),
+        *keep,
         *(f"{value} AS {renamed.get(name, name)}" for name, value in values.items()),
     )
 
 
-def derive_trips(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFrame:
+def derive_trips(
+    raw: DataFrame, rules: TripRules = BOUNDARY_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every raw trip with the silver columns: minutes, revenue, fare per mile and invalid flag."""
     measures = {
         "trip_minutes": rules.trip_minutes("pickup_ts", "dropoff_ts"),
         "gross_revenue": money.gross_revenue(),
         "fare_per_mile": money.fare_per_mile(),
     }
-    trips = project_trips(raw).withColumns(measures)
+    trips = project_trips(raw, keep).withColumns(measures)
     return trips.withColumn("invalid_trip_flag", rules.is_invalid())
 
 
-def clean_trips(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFrame:
+def clean_trips(
+    raw: DataFrame, rules: TripRules = BOUNDARY_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The silver trips: those that pass every rule. Repeated trips stay."""
-    return derive_trips(raw, rules).where(rules.verdict())
+    return derive_trips(raw, rules, keep).where(rules.verdict())
 
 
 def rejected_trips(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.schemas import PICKUP_COLUMNS
+from farebox.schemas import DROPOFF, PICKUP, PICKUP_COLUMNS
 
 
 def all_pickups(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,3 +21,10 @@ def all_pickups(datasets: Mapping[str, DataFrame]) -> DataFrame:
         for dataset, trips in datasets.items()
     ]
     return reduce(DataFrame.unionByName, pickups)
+
+
+def green_as_yellow(green: DataFrame) -> DataFrame:
+    """Green trips under the yellow names of their times, so that they take the same cleansing."""
+    return green.withColumnsRenamed(
+        {"lpep_pickup_datetime": PICKUP, "lpep_dropoff_datetime": DROPOFF}
+    )

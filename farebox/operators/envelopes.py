@@ -29,7 +29,8 @@ def pack_envelopes(
     """One row per batch, with its key, its ``row_count`` and its JSON ``payload``.
 
     ``rows`` have been assigned to batches, so a group never exceeds the message cap. ``fields``
-    are the columns that make up a record. ``source_url`` is the folder that the files came from.
+    are the columns that make up a record; trip columns in lower case get their published spelling.
+    ``source_url`` is the folder that the files came from.
     """
     record = ", ".join(f"`{name}` AS `{JSON_KEYS.get(name, name)}`" for name in fields)
     batches = rows.groupBy(*BATCH_KEY, "row_offset").agg(
@@ -143,9 +144,9 @@ def verdict() -> Column:
     )
 
 
-def current_batches(messages: DataFrame) -> DataFrame:
-    """The offset, run and record count of each batch's current message. No payload is shuffled."""
-    latest = F.max(F.struct("queue_offset", "run_id", "record_count")).alias("latest")
+def current_batches(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The offset, run and record count of each batch's current message, and its fields ``also``."""
+    latest = F.max(F.struct("queue_offset", "run_id", "record_count", *also)).alias("latest")
     return messages.groupBy(*BATCH_KEY).agg(latest).select(*BATCH_KEY, "latest.*")
 
 

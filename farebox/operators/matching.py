@@ -34,29 +34,29 @@ def pair_reversals(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFra
     """One row per reversal, with the original it cancels, if there is one.
 
     A reversal repeats a ride with fare and total negated. Where several fit each other, the k-th
-    reversal by ``record_id`` takes the k-th original, so no original is used twice.
+    reversal by ``record_id`` takes the k-th original, so no original is used twice. A ride's only
+    reversal simply takes the first; rows are numbered only for rides reversed more than once.
     """
     ride = f"struct({', '.join(_RIDE)}, abs(fare_amount) AS fare, abs(total_amount) AS total)"
-    charges = raw.withColumn("trip_minutes", rules.trip_minutes()).select(
-        "record_id",
-        "fare_amount",
-        "total_amount",
-        F.expr(ride).alias("ride"),
-        rules.verdict().eqNullSafe(True).alias("is_clean"),
+    reverses = "fare_amount < 0 AND total_amount < 0"
+    identified = " AND ".join(f"{name} IS NOT NULL" for name in _RIDE)
+    charges = (
+        raw.where(f"{reverses} OR fare_amount > 0 AND total_amount > 0 AND {identified}")
+        .withColumn("trip_minutes", rules.trip_minutes())
+        .withColumn("is_clean", rules.verdict().eqNullSafe(True))
+        .selectExpr("record_id", "is_clean", f"{ride} AS ride", f"{reverses} AS reverses")
     )
-    identified = " AND ".join(f"ride.{name} IS NOT NULL" for name in _RIDE)
-    reversals = materialize(charges.where("fare_amount < 0 AND total_amount < 0"))
-    originals = charges.where(f"fare_amount > 0 AND total_amount > 0 AND {identified}")
-    reversed_rides = reversals.select("ride").distinct()
-    candidates = reversals.unionByName(originals.join(reversed_rides, "ride", "left_semi"))
-    sides = candidates.selectExpr("record_id", "ride", "is_clean", "fare_amount < 0 AS reverses")
+    reversed_rides = materialize(charges.where("reverses").groupBy("ride").count())
+    sides = checkpoint(charges.join(reversed_rides, "ride"))
+    once = sides.where("count = 1").withColumn("turn", F.lit(0))
+    repeatedly = with_position(sides.where("count > 1"), ["ride", "reverses"], "record_id", "turn")
     return (
-        with_position(checkpoint(sides), ["ride", "reverses"], "record_id")
-        .groupBy("ride", "row_position")
+        once.unionByName(repeatedly)
+        .groupBy("ride", "turn")
         .agg(
-            F.expr("max(record_id) FILTER (WHERE reverses) AS reversal_id"),
-            F.expr("max(record_id) FILTER (WHERE NOT reverses) AS original_id"),
-            F.expr("max(is_clean) FILTER (WHERE NOT reverses) AS original_is_clean"),
+            F.expr("min(record_id) FILTER (WHERE reverses) AS reversal_id"),
+            F.expr("min(record_id) FILTER (WHERE NOT reverses) AS original_id"),
+            F.expr("min_by(is_clean, record_id) FILTER (WHERE NOT reverses) AS original_is_clean"),
         )
         .where("reversal_id IS NOT NULL")
         .selectExpr("reversal_id", "original_id", "ride.total AS refund", "original_is_clean")

@@ -65,9 +65,9 @@ def assign_batches(
 ) -> DataFrame:
     """For every source row, the message that carries it and its place in that message."""
     rows = read_raw_trips(spark, data_dir).select("record_id", "source_month")
-    counts = batching.count_months(rows.withColumn("dataset", F.lit("yellow")))
+    counts = materialize(batching.count_months(rows.withColumn("dataset", F.lit("yellow"))))
     numbered = ordering.with_position(rows, ["source_month"], "record_id")
-    placed = numbered.join(materialize(batching.plan_batches(counts, sizes)), "source_month")
+    placed = numbered.join(batching.plan_batches(counts, sizes), "source_month")
     return batching.assign_batches(placed, sizes).select(
         "record_id", "source_month", "batch_id", "row_offset", "line_no"
     )

@@ -93,7 +93,7 @@ def report_broken_lines(broken: int | None, first_broken: str | None, strict: bo
     """Log broken lines if there are any, or with ``strict`` raise :class:`BrokenLineError`."""
     if not broken:
         return
-    message = f"{broken} lines are neither blank nor a JSON object, first {first_broken}"
+    message = f"Neither blank nor a JSON object: {first_broken} ({broken} in all)"
     if strict:
         raise BrokenLineError(message)
     log.warning(message)

@@ -58,6 +58,7 @@ TRIP_VALUES = ", ".join(
     f"{json_value('record', key, kind)} AS {key.lower()}" for key, kind in TRIP_FIELDS.items()
 )
 TRIP_LIST = ", ".join(TRIP_COLUMNS)
+RIDE = "vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid"
 
 DERIVED = derived("yellow_trips")
 CLEAN = clean("yellow_trips")
@@ -162,9 +163,7 @@ FROM yellow_trips GROUP BY {TRIP_LIST}
 MATCH_FARE_REVERSALS = f"""
 WITH turns AS (
     SELECT *, row_number() OVER (
-        PARTITION BY vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, fare_amount,
-                     total_amount
-        ORDER BY record_id) AS turn
+        PARTITION BY {RIDE}, fare_amount, total_amount ORDER BY record_id) AS turn
     FROM {DERIVED})
 SELECT r.record_id AS reversal_id, o.record_id AS original_id, -r.total_amount AS refund,
        CASE WHEN o.record_id IS NOT NULL

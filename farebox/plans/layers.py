@@ -30,6 +30,7 @@ SILVER_ZONES = "silver.taxi_zones"
 SILVER_TRIPS = "silver.yellow_tripdata_clean"
 SILVER_SUMMARY = "silver.data_quality_summary"
 GOLD_ZONE_HOURS = "gold.zone_hourly_metrics"
+GOLD_GREEN_ZONE_HOURS = "gold.green_zone_hourly_metrics"
 GOLD_PAYMENTS = "gold.payment_type_metrics"
 GOLD_LATEST_HOURS = "gold.latest_hourly_view"
 QUARANTINE = "silver.yellow_tripdata_rejected"

@@ -81,6 +81,7 @@ class MonthlyLayers:
         Every write replaces, so loading again, also after a stop midway, counts nothing twice.
         Returns the marts as stored.
         """
+        self._refuse_full_rebuild()
         raw = raw.where(F.col("source_month").isin(list(months)))
         silver = clean_trips(raw, self.rules)
         trips = {SILVER_TRIPS: silver} | ({BRONZE_TRIPS: raw} if self.keeps_bronze else {})
@@ -100,6 +101,12 @@ class MonthlyLayers:
             return no_rows(spark, _LOADS_SCHEMA)
         return spark.read.json(folder, schema=_LOADS_SCHEMA)
 
+    def _refuse_full_rebuild(self) -> None:
+        """A full rebuild keeps no shares, so a load on top of it would lose the other months."""
+        for path in (self.folders.path(mart.relation) for mart in self.marts):
+            if filesystem.glob(self.folders.spark, f"{path}/part-*"):
+                raise ValueError(f"{path} comes from a full rebuild; load into another target")
+
     def _note(self, months: Sequence[str], state: str) -> None:
         now = datetime.now(UTC).isoformat()
         for month in months:

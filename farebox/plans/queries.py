@@ -12,7 +12,8 @@ from farebox.data_folder import (
     read_zones,
 )
 from farebox.operators import marts
-from farebox.operators.cleansing import cleaning_summary
+from farebox.operators.cleansing import clean_trips, cleaning_summary
+from farebox.operators.datasets import green_as_yellow
 from farebox.plans import landed, layers, monthly_loads, promotion
 from farebox.session import checkpoint, scratch_folder
 from farebox.sinks.layers import scratch_layers, scratch_tables
@@ -39,6 +40,13 @@ def gold_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_layers(spark).replace(layers.GOLD_ZONE_HOURS, _zone_hours(spark, data_dir))
 
 
+def gold_green_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hour metrics of green trips, by the rules that hold for yellow ones."""
+    trips = clean_trips(green_as_yellow(read_table(spark, data_dir, "green_trips")))
+    hourly = marts.zone_hourly_metrics(trips, read_zones(spark, data_dir))
+    return scratch_layers(spark).replace(layers.GOLD_GREEN_ZONE_HOURS, hourly)
+
+
 def gold_payment_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean fare per mile for each day and payment label."""
     payments = marts.payment_type_metrics(read_clean_trips(spark, data_dir))

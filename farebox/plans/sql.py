@@ -20,6 +20,14 @@ FROM (SELECT plausible AND trip_minutes BETWEEN 1 AND 240 AS kept FROM {DERIVED}
 
 GOLD_ZONE_HOURLY_METRICS = zone_hours(CLEAN)
 
+_GREEN = """(
+    SELECT *, lpep_pickup_datetime AS tpep_pickup_datetime,
+           lpep_dropoff_datetime AS tpep_dropoff_datetime
+    FROM green_trips
+)"""
+
+GOLD_GREEN_ZONE_HOURLY_METRICS = zone_hours(clean(_GREEN))
+
 GOLD_PAYMENT_TYPE_METRICS = payment_days(CLEAN)
 
 GOLD_LATEST_HOURLY_VIEW = f"""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from farebox.functions import clock
 from farebox.operators.cleansing import BOUNDARY_RULES, TripRules, clean_trips, derive_trips
+from farebox.operators.matching import drop_copies, pair_reversals
 from farebox.operators.records import parse_trip_lines
 from farebox.schemas import DROPOFF, PICKUP, ZONE_ID_RANGE
+from farebox.session import materialize
 
 # What identifies a trip well enough to look for it in the landed files.
 _SIGNATURE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid", "total_amount")
@@ -140,3 +142,27 @@ def compare_source_with_landed(raw: DataFrame, lines: DataFrame) -> DataFrame:
             F.expr("sum(greatest(landed - sent, 0)) AS surplus_rows"),
         )
     )
+
+
+def overstated_revenue(raw: DataFrame) -> DataFrame:
+    """Per pickup day: how much of silver's trips and revenue are repeated rows or were refunded.
+
+    Copies are dropped first, so that a repeated reversal refunds nothing twice. What remains is
+    ``net_revenue``. Revenue that is null or NaN counts as 0.
+    """
+    unique = materialize(drop_copies(raw))
+    refunded = pair_reversals(unique).where("original_is_clean").select("original_id")
+    trips = (
+        clean_trips(unique, keep=["copies"])
+        .join(materialize(refunded), F.col("record_id") == F.col("original_id"), "left")
+        .fillna(0, "gross_revenue")
+    )
+    return trips.groupBy(clock.day("pickup_ts").alias("pickup_day")).agg(
+        F.expr("sum(copies) AS silver_trips"),
+        F.expr("sum(copies - 1) AS repeated_trips"),
+        F.expr("count(original_id) AS refunded_trips"),
+        F.expr("sum(copies * gross_revenue) AS silver_revenue"),
+        F.expr("sum((copies - 1) * gross_revenue) AS repeated_revenue"),
+        F.expr("sum(if(original_id IS NULL, 0, gross_revenue)) AS refunded_revenue"),
+        F.expr("sum(if(original_id IS NULL, gross_revenue, 0)) AS net_revenue"),
+    )

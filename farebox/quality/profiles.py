@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.ordering import with_count_rank
 from farebox.operators.records import aggregate_records, parse_lines, parse_trip_lines
 from farebox.schemas import TRIP_FIELDS, TRIP_TYPES
+from farebox.session import checkpoint
 
 NUMERIC_TRIP_COLUMNS = tuple(
     name for name, kind in TRIP_TYPES.items() if kind in ("int", "bigint", "double")
 )
 
+_FRACTIONAL = ("float", "double")
+_BINS_PER_UNIT = 10
+
 # The JSON type of a field's ``value``. Integers beyond 64 bits are told by their spelling.
 _JSON_KIND = r"""
     CASE substr(schema_of_variant(value), 1, 4)
@@ -52,6 +56,10 @@ def landed_payment_mix(lines: DataFrame, strict: bool = False) -> DataFrame:
     return ranked.orderBy("trips_rank", "payment_type")
 
 
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.lit(list(columns))[F.col("index")].alias("column_name")
+
+
 def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMNS) -> DataFrame:
     """Missing, zero, negative and distinct values, range and mean, per month and numeric column.
 
@@ -61,14 +69,14 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMN
     types = dict(raw.dtypes)
     cells = ", ".join(
         f"{index}, nanvl(CAST({name} AS DOUBLE), NULL), "
-        + ("0L" if types[name] in ("float", "double") else f"CAST({name} AS BIGINT)")
+        + ("0L" if types[name] in _FRACTIONAL else f"CAST({name} AS BIGINT)")
         for index, name in enumerate(columns)
     )
     return (
         raw.selectExpr("source_month", f"stack({len(columns)}, {cells}) AS (index, value, exact)")
         .groupBy("source_month", "index", "value", "exact")
         .agg(F.count("*").alias("n"))
-        .groupBy("source_month", F.lit(list(columns))[F.col("index")].alias("column_name"))
+        .groupBy("source_month", _column_name(columns))
         .agg(
             F.expr("sum(n) AS row_count"),
             F.expr("sum(if(value IS NULL, n, 0)) AS missing_values"),
@@ -82,6 +90,43 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMN
     )
 
 
+def measure_drift(raw: DataFrame, columns: Sequence[str] = NUMERIC_TRIP_COLUMNS) -> DataFrame:
+    """Per month and numeric column: how far its distribution is from that of the month before.
+
+    ``drift`` is the share of rows that would have to change bins to make the two equal, from 0
+    to 1. Each code is a bin, amounts fall into bins about a tenth wide, and missing values have a
+    bin of their own. The first month has no rows.
+    """
+    types = dict(raw.dtypes)
+    bins = [
+        F.floor(F.asinh(F.nanvl(name, F.lit(None))) * _BINS_PER_UNIT)
+        if types[name] in _FRACTIONAL
+        else F.col(name).cast("bigint")
+        for name in columns
+    ]
+    counts = checkpoint(
+        raw.select("source_month", F.posexplode(F.array(*bins)).alias("index", "bin"))
+        .groupBy("source_month", "index", "bin")
+        .count()
+    )
+    in_order = Window.partitionBy("index").orderBy("source_month")
+    months = (
+        counts.groupBy("source_month", "index")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("following", F.lead("source_month").over(in_order))
+    )
+    sides = "stack(2, source_month, count / size, following, -count / size) AS (month, share)"
+    return (
+        counts.join(months, ["source_month", "index"])
+        .selectExpr("source_month", "index", "bin", sides)
+        .groupBy("month", "index", "bin")
+        .agg(F.sum("share").alias("change"), F.min("source_month").alias("earlier"))
+        .groupBy(F.col("month").alias("source_month"), _column_name(columns))
+        .agg(F.min("earlier").alias("previous_month"), F.expr("sum(abs(change)) / 2 AS drift"))
+        .where("previous_month < source_month")
+    )
+
+
 def _records_as_maps(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, "map<string, variant>").where("line_kind = 'record'")
 

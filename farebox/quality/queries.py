@@ -56,6 +56,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_columns(read_raw_trips(spark, data_dir))
 
 
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric column's distribution moved from one monthly file to the next."""
+    return profiles.measure_drift(read_raw_trips(spark, data_dir))
+
+
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue without the repeated rows and refunded trips that cleansing keeps."""
+    return audits.overstated_revenue(read_raw_trips(spark, data_dir))
+
+
 def rule_failures_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vendors and months lose trips to which cleansing rule."""
     return audits.rule_failures(read_raw_trips(spark, data_dir))

@@ -1,9 +1,19 @@
 """What this package's queries return, stated in DuckDB SQL for the tests to compare with."""
 
-from farebox.operators.sql import CLEAN, DERIVED, LANDED_TRIPS, LINES, PICKUPS, TRIP_VALUES
+from farebox.operators.sql import (
+    CLEAN,
+    DERIVED,
+    LANDED_TRIPS,
+    LINES,
+    PICKUPS,
+    RIDE,
+    TRIP_LIST,
+    TRIP_VALUES,
+    derived,
+)
 from farebox.quality.profiles import NUMERIC_TRIP_COLUMNS
 from farebox.quality.rules import KEY_COLUMNS
-from farebox.schemas import JSON_KEYS, TRIP_FIELDS
+from farebox.schemas import JSON_KEYS, TRIP_FIELDS, TRIP_TYPES
 
 
 def percent(part: str, whole: str = "records") -> str:
@@ -105,6 +115,52 @@ FROM (SELECT source_month, unnest({list(NUMERIC_TRIP_COLUMNS)}) AS column_name,
 GROUP BY 1, 2
 """
 
+_BINS = ", ".join(
+    f"floor(asinh(nullif({name}, 'NaN'::DOUBLE)) * 10)" if TRIP_TYPES[name] == "double" else name
+    for name in NUMERIC_TRIP_COLUMNS
+)
+
+COLUMN_DRIFT = f"""
+WITH shares AS (
+    SELECT source_month, column_name, bin,
+           count(*) / sum(count(*)) OVER (PARTITION BY source_month, column_name) AS part
+    FROM (SELECT source_month, unnest({list(NUMERIC_TRIP_COLUMNS)}) AS column_name,
+                 unnest([{_BINS}]) AS bin
+          FROM yellow_trips)
+    GROUP BY 1, 2, 3),
+months AS (
+    SELECT source_month, lag(source_month) OVER (ORDER BY source_month) AS previous_month
+    FROM yellow_trips GROUP BY 1 QUALIFY previous_month IS NOT NULL)
+SELECT now.source_month, now.column_name, previous_month,
+       1 - sum(least(now.part, ifnull(past.part, 0))) AS drift
+FROM shares now JOIN months USING (source_month)
+LEFT JOIN shares past ON past.source_month = previous_month AND past.column_name = now.column_name
+                     AND past.bin IS NOT DISTINCT FROM now.bin
+GROUP BY 1, 2, 3
+"""
+
+_UNIQUE = f"""(
+    SELECT {TRIP_LIST}, count(*) AS copies, min(record_id) AS record_id
+    FROM yellow_trips GROUP BY ALL
+)"""
+
+DAILY_NET_REVENUE = f"""
+WITH trips AS {derived(_UNIQUE)},
+judged AS (
+    SELECT *, ifnull(nullif(gross_revenue, 'NaN'::DOUBLE), 0) AS revenue,
+           total_amount > 0 AND vendorid IS NOT NULL
+               AND count(*) FILTER (fare_amount > 0 AND total_amount > 0)
+                   OVER (ride ORDER BY record_id)
+                <= count(*) FILTER (fare_amount < 0 AND total_amount < 0) OVER ride AS refunded
+    FROM trips WINDOW ride AS (PARTITION BY {RIDE}, abs(fare_amount), abs(total_amount)))
+SELECT pickup_ts::DATE AS pickup_day, sum(copies)::BIGINT AS silver_trips,
+       silver_trips - count(*) AS repeated_trips, count(*) FILTER (refunded) AS refunded_trips,
+       sum(copies * revenue) AS silver_revenue, silver_revenue - sum(revenue) AS repeated_revenue,
+       sum(if(refunded, revenue, 0)) AS refunded_revenue,
+       silver_revenue - repeated_revenue - refunded_revenue AS net_revenue
+FROM judged WHERE plausible AND trip_minutes BETWEEN 1 AND 240 GROUP BY 1
+"""
+
 RULE_FAILURES_BY_VENDOR = f"""
 SELECT source_month, vendorid, count(*) AS trips,
        count(*) FILTER (trip_distance <= 0) AS bad_distance,

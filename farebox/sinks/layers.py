@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import scratch_folder
 from farebox.sinks.folders import replace_parquet, replacing_writer
+from farebox.sources import filesystem
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class LayerTables(LayerFolders):
         if not re.fullmatch(r"[A-Za-z0-9_]*", self.prefix):
             raise ValueError(f"A schema prefix takes letters, digits and _, got {self.prefix!r}")
 
+    def path(self, relation: str) -> str:
+        """The folder in full, as the catalog would resolve a relative one against its warehouse."""
+        return filesystem.qualify(self.spark, super().path(relation))
+
     def name(self, relation: str) -> str:
         """The name of a relation in SQL."""
         return self.prefix + relation

@@ -25,9 +25,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same thing on every executor."""
+    """``path`` in full, with its file system, so that it means the same thing everywhere."""
     store, location = _locate(spark, path)
-    return store.makeQualified(location).toUri().toASCIIString()
+    return store.makeQualified(location).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -18,6 +18,9 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.jsonl,*.json,pa
 
 _WHOLE_FILE_BYTES = 32 * 2**20
 
+# Spark puts only about thirty files into a split, however small they are.
+_SPLITS_PER_TASK = 8
+
 
 def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -33,7 +36,7 @@ def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder`` that is not empty. Having no files at all is an error."""
     if filesystem.exists(spark, folder):
         files = spark.read.format("binaryFile").options(**_LISTING).load(folder)
-        if not files.isEmpty() or files.inputFiles():
+        if files.select("length").take(1) or files.inputFiles():
             return files
     raise FileNotFoundError(f"No JSON Lines files under {folder}")
 
@@ -52,8 +55,10 @@ def _origin() -> list[Column]:
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     """A final line break ends the last line and starts no new one."""
     pieces = F.split(F.col("content").cast("string"), "\n").alias("pieces")
+    cores = files.sparkSession.sparkContext.defaultParallelism
     return (
-        files.select(F.inline(F.array(F.struct(*_origin(), pieces))))
+        files.select(*_origin(), pieces)
+        .coalesce(max(2 * cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
         .withColumn("last", F.size("pieces") - 1)
         .selectExpr("* EXCEPT (pieces)", "posexplode(pieces) AS (preceding, line_text)")
         .where("preceding < last OR line_text <> ''")
@@ -87,7 +92,7 @@ def read_landed_lines(
     files = _scan_files(spark, location)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     lines = _lines_of_whole_files(files.where(~is_large))
-    if not files.where(is_large).isEmpty():
+    if files.where(is_large).select("length").take(1):
         text = spark.read.options(lineSep="\n", **_LISTING).text(location).where(is_large)
         lines = lines.unionByName(_lines_of_split_files(text))
     return lines.selectExpr(

@@ -4,7 +4,7 @@ A monthly file is one Parquet file, or a folder of that name whose parts are in
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,25 +53,32 @@ def find_monthly_files(
     return chosen
 
 
-def read_monthly_files(
-    spark: SparkSession, files: Mapping[str, str], with_place: bool = False
+def _union_months(
+    spark: SparkSession, files: Mapping[str, str], shape: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
+    def read_month(month: str) -> DataFrame:
+        return shape(spark.read.parquet(files[month])).withColumn("source_month", F.lit(month))
+
+    frames = run_together(spark, *(partial(read_month, month) for month in sorted(files)))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def read_monthly_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     """Read monthly files as one table, with ``source_month`` taken from the file names.
 
     Layouts drift over the years, so columns are matched by lower-cased name: a column that a
-    month lacks is null there, and differing widths become the wider one. ``with_place`` adds
-    ``part_file`` and ``part_row``, each row's physical position.
+    month lacks is null there, and differing widths become the wider one.
     """
+    return _union_months(spark, files, lambda rows: rows.toDF(*map(str.lower, rows.columns)))
 
-    def read_month(month: str) -> DataFrame:
-        rows = spark.read.parquet(files[month])
-        columns = [f"`{name}` AS `{name.lower()}`" for name in rows.columns]
-        if with_place:
-            columns += ["_metadata.file_name AS part_file", "_metadata.row_index AS part_row"]
-        return rows.selectExpr(*columns).withColumn("source_month", F.lit(month))
 
-    frames = run_together(spark, *(partial(read_month, month) for month in sorted(files)))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def read_as_published(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_monthly_files`, but with the columns spelled as in the files.
+
+    Adds each row's physical position, as ``part_file`` and ``part_row``.
+    """
+    place = ["_metadata.file_name AS part_file", "_metadata.row_index AS part_row"]
+    return _union_months(spark, files, lambda rows: rows.selectExpr("*", *place))
 
 
 def scan_months(

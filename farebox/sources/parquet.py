@@ -30,6 +30,8 @@ def stream_parquet(
     A backlog is cut into micro-batches in proportion to the cluster's cores, unless
     ``files_per_trigger`` says otherwise.
     """
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"Nothing to stream at {path}")
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

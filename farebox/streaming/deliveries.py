@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.envelopes import BATCH_KEY
-from farebox.session import materialize
+from farebox.sinks.folders import replace_parquet
 from farebox.sinks.partitions import Partition, PartitionedTable
+from farebox.sources.filesystem import working_folder
 
 _HEADER = {
     "queue_offset": "bigint",
@@ -69,5 +70,7 @@ class DeliveryLog:
         known = self.read(blocks).unionByName(headers)
         current = known.groupBy(*BATCH_KEY).agg(F.max("queue_offset").alias("queue_offset"))
         superseded = headers.select("queue_offset").join(current, "queue_offset", "left_anti")
-        yield messages.join(materialize(superseded), "queue_offset", "left_anti")
+        # Once stored, the losers have a known size, which spares the records a shuffle.
+        with working_folder(self._table.spark, f"{self._table.path}/_superseded") as folder:
+            yield messages.join(replace_parquet(superseded, folder), "queue_offset", "left_anti")
         self._table.upsert(headers, ["queue_offset"], touched=blocks)

@@ -69,6 +69,11 @@ def stale_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.stale_batches(_headers(spark, data_dir))
 
 
+def landed_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many source rows each month's landed batches leave out or hold twice."""
+    return reconciliation.row_coverage(_headers(spark, data_dir))
+
+
 def stream_queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips of every yellow batch's current message."""
     silver = live_tables.follow_silver(open_queue(spark, data_dir), _new_job(spark))

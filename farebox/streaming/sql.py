@@ -101,6 +101,14 @@ SELECT dataset, source_month, batch_id, run_id AS stale_run_id,
 FROM {CURRENT} QUALIFY stale_run_id IS DISTINCT FROM current_run_id
 """
 
+LANDED_ROW_COVERAGE = f"""
+SELECT dataset, source_month, count(*) AS landed_rows, count(DISTINCT place) AS covered_rows,
+       max(place) + 1 - covered_rows AS missing_rows, landed_rows - covered_rows AS surplus_rows
+FROM (SELECT dataset, source_month, row_offset + unnest(range(record_count)) AS place
+      FROM {CURRENT} WHERE row_offset >= 0)
+GROUP BY 1, 2
+"""
+
 STREAM_QUEUE_TO_SILVER = f"""
 SELECT source_month, batch_id, line_no, pickup_ts, pulocationid, trip_minutes, gross_revenue
 FROM {clean(_CURRENT_YELLOW_TRIPS)}

@@ -1,5 +1,8 @@
 """The commands, chained the way an operator would run them."""
 
+from os.path import relpath
+from pathlib import Path
+
 import pytest
 
 from farebox.cli import main
@@ -7,12 +10,19 @@ from tests.builders import rows_of, trip, write_source
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
-    """Run a command line in which ``~`` stands for a folder with a source; give what it printed."""
-    write_source(tmp_path / "source", {"2025-01": [trip(vendorid=number) for number in range(3)]})
+def home(tmp_path) -> Path:
+    """A folder whose name needs care in a URI."""
+    (tmp_path / "my trips").mkdir()
+    return tmp_path / "my trips"
+
+
+@pytest.fixture
+def run(spark, home, capsys):
+    """Run a command line in which ``~`` is the relative path of ``home``; give what it printed."""
+    write_source(home / "source", {"2025-01": [trip(vendorid=number) for number in range(3)]})
 
     def command(line: str, status: int = 0) -> str:
-        assert main([word.replace("~", str(tmp_path)) for word in line.split()]) == status
+        assert main([word.replace("~", relpath(home)) for word in line.split()]) == status
         return "".join(capsys.readouterr())
 
     return command
@@ -22,7 +32,7 @@ def payments_in(spark, layers) -> list[tuple]:
     return rows_of(spark.read.parquet(f"{layers}/gold/payment_type_metrics"), "trips", "revenue")
 
 
-def test_from_source_files_through_the_queue_to_gold(run, spark, tmp_path):
+def test_from_source_files_through_the_queue_to_gold(run, spark, home):
     ingest = "ingest --source ~/source --queue ~/queue --bronze ~/bronze --log ~/log"
     assert "2 messages published and consumed" in run(f"{ingest} --max-records 2")
     assert "|ok" in run("reconcile --queue ~/queue --data ~/log")
@@ -32,44 +42,45 @@ def test_from_source_files_through_the_queue_to_gold(run, spark, tmp_path):
     run("compact --bronze ~/bronze/yellow --target ~/compacted --strict")
     run("refine-landed --bronze ~/bronze --zones ~/source/taxi_zone_lookup.csv --target ~/layers")
 
-    assert spark.read.parquet(str(tmp_path / "compacted")).count() == 3
-    assert payments_in(spark, tmp_path / "layers") == [(3, 45.75)]
+    assert spark.read.parquet(str(home / "compacted")).count() == 3
+    assert payments_in(spark, home / "layers") == [(3, 45.75)]
 
 
-def test_publishing_landing_and_following_as_separate_steps(run, spark, tmp_path):
+def test_publishing_landing_and_following_as_separate_steps(run, spark, home):
     land = "land --queue ~/queue --bronze ~/bronze --run-id r"
     publish = "publish --source ~/source --queue ~/queue --run-id r"
     assert "3 messages" in run(f"{publish} --chunk-size 1")
     assert "holds 1 batches" in run(f"{land} --state ~/trial --max-batches 1")
     assert "holds 3 batches" in run(f"{land} --state ~/landing")
     run("follow envelopes --queue ~/queue --state ~/index")
-    assert rows_of(spark.read.parquet(str(tmp_path / "index/headers")), "verdict") == [("ok",)] * 3
+    assert rows_of(spark.read.parquet(str(home / "index/headers")), "verdict") == [("ok",)] * 3
 
 
 @pytest.mark.parametrize(
     "command", ["build-tables --refresh --schema-prefix cli_", "build-folders", "load-months"]
 )
-def test_layer_builds(run, spark, tmp_path, command):
+def test_layer_builds(run, spark, home, command):
     run(f"{command} --source ~/source --zones ~/source/taxi_zone_lookup.csv --target ~/layers")
-    assert payments_in(spark, tmp_path / "layers") == [(3, 45.75)]
+    assert payments_in(spark, home / "layers") == [(3, 45.75)]
 
 
-def test_the_batch_flow_can_skip_the_folders(run, spark, tmp_path):
+def test_the_batch_flow_can_skip_the_folders(run, spark, home):
     run("batch --source ~/source --target ~/out --months 2025-01 --skip-folders")
     assert rows_of(spark.table("gold.latest_hourly_view"), "pickup_zone") == [("Harbour",)]
-    assert not (tmp_path / "out/folders").exists()
+    assert not (home / "out/folders").exists()
 
 
-def test_the_gate_saves_its_scores(run, spark, tmp_path):
+def test_the_gate_saves_its_scores(run, spark, home):
     run("gate --source ~/source --product ~/product --target ~/scores")
-    assert rows_of(spark.read.parquet(str(tmp_path / "scores")), "published_rows") == [(3,)]
+    assert rows_of(spark.read.parquet(str(home / "scores")), "published_rows") == [(3,)]
 
 
-def test_queries_are_listed_and_saved(run, spark, tmp_path, sample_data):
+def test_queries_are_listed_and_saved(run, spark, home, sample_data):
     assert "source_row_counts" in run("queries")
     run(f"query source_row_counts --data {sample_data} --output ~/counts")
-    assert "first_batch_id" in spark.read.parquet(str(tmp_path / "counts")).columns
+    assert "first_batch_id" in spark.read.parquet(str(home / "counts")).columns
 
 
 def test_missing_input_ends_with_a_message_and_a_failing_status(run):
     assert "No JSON Lines files" in run("quality --bronze ~/absent", status=1)
+    assert "Nothing to stream" in run("follow silver --queue ~/absent --state ~/job", status=1)

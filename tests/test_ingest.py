@@ -4,6 +4,8 @@ import json
 import math
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from farebox.data_folder import read_table
@@ -20,7 +22,17 @@ from farebox.streaming import reconciliation
 from farebox.streaming.landing import Bronze
 from farebox.streaming.publisher import publish_months
 from farebox.streaming.reconciliation import ReconciliationError
-from tests.builders import at, column_of, envelope, frame, messages, rows_of, trip, write_source
+from tests.builders import (
+    at,
+    column_of,
+    deliver,
+    envelope,
+    frame,
+    messages,
+    rows_of,
+    trip,
+    write_source,
+)
 
 
 class LosingQueue(FolderQueue):
@@ -73,6 +85,14 @@ def test_envelopes_follow_the_months_as_given_and_the_rows_as_stored(queue, tmp_
     assert datetime.fromisoformat(read[0]["emitted_at"]).tzinfo == UTC
 
 
+def test_records_of_other_datasets_keep_their_own_spelling(queue, tmp_path):
+    sent = {"PUlocationID": 7, "SR_Flag": None, "base.name": "x"}
+    table = pa.Table.from_pylist([sent, sent | {"SR_Flag": 1}])
+    pq.write_table(table, tmp_path / "fhv_tripdata_2025-01.parquet")
+    publish_months(queue, str(tmp_path), "fhv")
+    assert json.loads(queue.read().first().payload)["records"][0] == sent
+
+
 def test_an_empty_month_sends_nothing(queue, bronze, tmp_path):
     source = write_source(tmp_path / "source", {"2025-01": []})
     assert publish_months(queue, source, "yellow") == (0, None)
@@ -103,6 +123,14 @@ def test_a_failed_send_is_repeated_without_doubling(spark, queue, bronze, tmp_pa
     assert column_of(bronze.published_trips(), "vendorid", by="batch_id") == [0, 1, 2]
 
 
+def test_a_run_fails_if_its_queue_has_started_over(spark, queue, bronze, tmp_path):
+    deliver(tmp_path / "queue", {50: None})
+    source = write_source(tmp_path / "source", {"2025-01": vendors(1)})
+    ingest_months(queue, source, bronze)
+    with pytest.raises(ReconciliationError, match="1 batches published, 0 consumed"):
+        ingest_months(FolderQueue(spark, str(tmp_path / "new-queue")), source, bronze)
+
+
 def test_the_product_holds_only_the_latest_run_that_reconciles(spark, queue, bronze, tmp_path):
     log, product = str(tmp_path / "log"), str(tmp_path / "product")
 

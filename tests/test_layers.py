@@ -147,3 +147,10 @@ def test_a_load_that_stopped_before_gold_is_finished_by_the_next(spark, warehous
     assert states == {"2025-01": "loaded", "2025-02": "loading"}
     assert rows_of(gold, "pickup_hour", "trips") == [(MORNING, 1)]
     assert rows_of(warehouse.loads(), "state") == [("loaded",)] * 2
+
+
+def test_months_cannot_be_loaded_on_top_of_a_full_rebuild(spark, warehouse):
+    raw = raw_trips(spark, [trip()])
+    layers.refine(warehouse.folders, raw, zones(spark))
+    with pytest.raises(ValueError, match="full rebuild"):
+        warehouse.load(raw, ["2025-01"])
