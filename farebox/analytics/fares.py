@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import clock, money
+from farebox.operators.joins import join_lookup
 from farebox.operators.quantiles import exact_quantiles
 from farebox.operators.zones import join_zone
 from farebox.schemas import ROUTE
-from farebox.session import materialize
 
 
 def revenue_by_grain(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: int = 3) -> Dat
     routes = exact_quantiles(fares, ROUTE, "fare_cents", quartiles).where(f"size >= {min_trips}")
     margin = f"{spreads} * (q3_cents - q1_cents)"
     return (
-        fares.join(materialize(routes), list(ROUTE))
+        join_lookup(fares, routes, ROUTE, "record_id")
         .where(f"fare_cents < q1_cents - {margin} OR fare_cents > q3_cents + {margin}")
         .selectExpr(*fares.columns, *quartiles, "if(fare_cents < q1_cents, 'low', 'high') AS side")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import json_values
+from farebox.operators.joins import skip_outside
 from farebox.operators.records import trip_record_type, trip_values, with_json_object
 from farebox.schemas import DATASETS, JSON_KEYS, TRIP_COLUMNS
 from farebox.sources.monthly_files import monthly_file_name
@@ -118,6 +119,12 @@ def from_offset(messages: DataFrame, start_offset: int | None) -> DataFrame:
     return messages.where(F.col("queue_offset") >= start_offset)
 
 
+def near_offsets(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare the reading of messages that lie outside the stretch of any run among ``wanted``."""
+    stretches = wanted.groupBy("run_id").agg(F.min("queue_offset"), F.max("queue_offset"))
+    return skip_outside(messages, "queue_offset", stretches.drop("run_id"))
+
+
 def select_run(
     messages: DataFrame,
     run_id: str | None = None,

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import checkpoint
+from farebox.session import checkpoint, materialize
 
 _WALK_STEPS_PER_PASS = 6
 
@@ -81,10 +81,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     cost = f"shiftleft(CAST(length AS BIGINT), {_LEG_BITS}) + 1 AS cost"
     paths = checkpoint(edges.selectExpr("source", "target", cost, "true AS improved"))
-    legs = paths.selectExpr("source AS target", "target AS beyond", "cost AS leg_cost")
+    legs = materialize(paths.selectExpr("source AS target", "target AS beyond", "cost AS leg_cost"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while not (frontier := paths.where("improved")).isEmpty():
+        # The join multiplies a small frontier, so the frontier is dealt to all cores first.
         longer = (
-            frontier.join(legs, "target")
+            frontier.repartition(cores, "source")
+            .join(legs, "target")
             .where("source <> beyond")
             .selectExpr("source", "beyond AS target", "cost + leg_cost AS cost", "true AS new")
         )

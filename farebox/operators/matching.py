@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.cleansing import BOUNDARY_RULES, TripRules
+from farebox.operators.joins import join_lookup
 from farebox.operators.ordering import with_position
 from farebox.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
-from farebox.session import checkpoint, materialize
+from farebox.session import checkpoint
 
 _RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
@@ -46,8 +47,8 @@ def pair_reversals(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFra
         .withColumn("is_clean", rules.verdict().eqNullSafe(True))
         .selectExpr("record_id", "is_clean", f"{ride} AS ride", f"{reverses} AS reverses")
     )
-    reversed_rides = materialize(charges.where("reverses").groupBy("ride").count())
-    sides = checkpoint(charges.join(reversed_rides, "ride"))
+    reversed_rides = charges.where("reverses").groupBy("ride").count()
+    sides = checkpoint(join_lookup(charges, reversed_rides, ["ride"], "record_id"))
     once = sides.where("count = 1").withColumn("turn", F.lit(0))
     repeatedly = with_position(sides.where("count > 1"), ["ride", "reverses"], "record_id", "turn")
     return (
@@ -92,7 +93,7 @@ def diff_editions(current: DataFrame, reissued: DataFrame) -> DataFrame:
     )
     several = uneven.where("abs(surplus) > 1").select("trip", "side", "pairs")
     if not several.isEmpty():
-        copies = checkpoint(rows.join(materialize(several), ["trip", "side"]))
+        copies = checkpoint(join_lookup(rows, several, ["trip", "side"], "record_id"))
         last = with_position(copies, ["trip"], "record_id").where("row_position >= pairs")
         unpaired = unpaired.unionByName(last.select(*unpaired.columns))
     return unpaired.selectExpr(

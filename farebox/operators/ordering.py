@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import skip_outside
 from farebox.session import checkpoint, materialize
 
 # Unique 64-bit ids, however they are spread, give at most 2**16 rows per block, 2**24 blocks per
@@ -94,7 +95,7 @@ def page_rows(
 ) -> DataFrame:
     """The ``limit`` rows of each group from position ``offset`` on, with their ``row_position``.
 
-    Blocks are counted from the id column alone, and only those that overlap the page are sorted.
+    Blocks are counted from the id column alone, and only those that overlap the page are read.
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
@@ -103,8 +104,11 @@ def page_rows(
     starts = _block_starts(blocked, group, F.lit(1), names)
     needed = materialize(starts.where(f"_start < {end} AND _start + _weight > {offset}"))
     keys = [*group, *names]
+    first_id = F.shiftleft(names[0], _ID_BLOCK_BITS[0])
+    spans = needed.select(first_id, first_id + (2 ** _ID_BLOCK_BITS[0] - 1))
     return (
-        blocked.join(needed, keys)
+        skip_outside(blocked, order, spans)
+        .join(needed, keys)
         .withColumn("row_position", F.col("_start") + _total_before(F.lit(1), keys, order))
         .where(f"row_position >= {offset} AND row_position < {end}")
         .drop("_start", "_weight", *names)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.session import materialize
+from farebox.operators.joins import join_lookup
 
 _BANDS = 1024
 
@@ -51,7 +51,7 @@ def stratified_sample(
     )
     draw = F.row_number().over(Window.partitionBy("stratum", "band").orderBy("lot", key))
     return (
-        banded.join(materialize(cuts), "stratum")
+        join_lookup(banded, cuts, ["stratum"], key)
         .where("band <= last_band")
         .withColumn("draw", draw)
         .where("band < last_band OR draw <= from_last_band")

@@ -7,7 +7,13 @@ ones behind. The product avoids that: each month comes from exactly one reconcil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.envelopes import BATCH_KEY, current_batches, decode_envelopes, usable_headers
+from farebox.operators.envelopes import (
+    BATCH_KEY,
+    current_batches,
+    decode_envelopes,
+    near_offsets,
+    usable_headers,
+)
 from farebox.session import checkpoint, materialize
 from farebox.sinks.batch_files import record_lines
 from farebox.sinks.folders import LINES_PER_FILE
@@ -46,7 +52,7 @@ def promote_complete_runs(
     repeats = materialize(offered.select("queue_offset").join(kept, "queue_offset", "left_anti"))
 
     lines = (
-        decode_envelopes(messages)
+        decode_envelopes(near_offsets(messages, offered))
         .where("usable")
         .join(suppliers, _SUPPLY)
         .join(repeats, "queue_offset", "left_anti")

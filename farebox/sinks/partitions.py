@@ -75,10 +75,10 @@ class PartitionedTable:
         """Replace ``partitions`` with ``change(their stored rows)``.
 
         Swapping folders is not atomic, so stored rows are only given up once their successors
-        are complete under ``_pending``; the next call finishes a swap that was interrupted.
+        are complete under ``_pending``; the next call begins with :meth:`recover`.
         Applying ``change`` twice must equal applying it once, as the caller will then repeat it.
         """
-        self._finish_interrupted_swap()
+        self.recover()
         if not partitions:
             return
         folders = self._existing(partitions)
@@ -113,6 +113,14 @@ class PartitionedTable:
         self.rewrite(touched, change)
         return touched
 
+    def recover(self) -> None:
+        """Finish a swap that was interrupted. A writer calls this before it relies on a read."""
+        for marker in filesystem.glob(self.spark, f"{self.path}/_pending/*/_SUCCESS"):
+            pending = marker.removesuffix("/_SUCCESS")
+            if not filesystem.exists(self.spark, f"{pending}/_APPLIED"):
+                self.replace(self.spark.read.schema(self.schema).parquet(pending), [])
+                filesystem.write_text(self.spark, f"{pending}/_APPLIED")
+
     def _existing(self, partitions: Sequence[Partition] | None) -> list[str]:
         if not filesystem.exists(self.spark, self.path):
             return []
@@ -125,10 +133,3 @@ class PartitionedTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-
-    def _finish_interrupted_swap(self) -> None:
-        for marker in filesystem.glob(self.spark, f"{self.path}/_pending/*/_SUCCESS"):
-            pending = marker.removesuffix("/_SUCCESS")
-            if not filesystem.exists(self.spark, f"{pending}/_APPLIED"):
-                self.replace(self.spark.read.schema(self.schema).parquet(pending), [])
-                filesystem.write_text(self.spark, f"{pending}/_APPLIED")

@@ -65,6 +65,7 @@ class DeliveryLog:
         A message is written unless a logged or fellow message of its batch comes after it. That
         is settled on headers, and the few losers are taken out by offset.
         """
+        self._table.recover()
         headers = _headers(messages)
         blocks = self._table.partitions_of(headers)
         known = self.read(blocks).unionByName(headers)

@@ -1,16 +1,18 @@
-"""Stopping a streaming job at its most awkward moment: after a write, before progress is saved."""
+"""Stopping jobs at their most awkward moments."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farebox.sinks.partitions import PartitionedTable
 from farebox.streaming.job import StreamJob
 
 
 def run_with_a_stop[Result](folder: Path, start: Callable[[StreamJob], Result]) -> Result:
-    """Stop a job of three micro-batches in its second one, and return what the restart gives."""
+    """Stop after the second of three micro-batches is written but not saved, then restart."""
     written = []
 
     def stop_once(epoch: int) -> None:
@@ -24,3 +26,17 @@ def run_with_a_stop[Result](folder: Path, start: Callable[[StreamJob], Result])
     result = start(job)
     assert written == [0, 1, 1, 2]
     return result
+
+
+@contextmanager
+def stopping_in_mid_swap() -> Iterator[None]:
+    """Make partitioned tables stop once their old rows are gone and the new ones are not there."""
+    replace = PartitionedTable.replace
+
+    def clear_and_stop(table, rows, partitions):
+        replace(table, rows.limit(0), partitions)
+        raise InterruptedError("a stop made up for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "replace", clear_and_stop)
+        yield

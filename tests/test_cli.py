@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from farebox.catalog import named_queries
 from farebox.cli import main
 from tests.builders import rows_of, trip, write_source
 
@@ -81,6 +82,11 @@ def test_queries_are_listed_and_saved(run, spark, home, sample_data):
     assert "first_batch_id" in spark.read.parquet(str(home / "counts")).columns
 
 
+def test_the_guide_lists_every_named_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in named_queries() if f"`{name}`" not in guide] == []
+
+
 def test_missing_input_ends_with_a_message_and_a_failing_status(run):
     assert "No JSON Lines files" in run("quality --bronze ~/absent", status=1)
     assert "Nothing to stream" in run("follow silver --queue ~/absent --state ~/job", status=1)

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from farebox.schemas import QUEUE_SCHEMA
 from farebox.sources.queues import FolderQueue
 from farebox.streaming import landing, live_tables, monitors
 from farebox.streaming.job import StreamJob
 from tests.builders import MORNING, arrive, arrow_table, deliver, envelope, frame, record, rows_of
+from tests.stops import stopping_in_mid_swap
 
 
 @pytest.fixture
@@ -87,6 +89,18 @@ def test_a_start_without_new_messages_writes_nothing(topic, queue, bronze, job):
     assert written == []
 
 
+def test_a_stop_inside_the_log_does_not_revive_an_old_message(topic, queue, bronze, job):
+    deliver(topic, {5: envelope(1, [{"v": 5}])})
+    landing.land_queue(queue, bronze, job)
+    deliver(topic, {1: envelope(1, [{"v": 1}])})
+
+    with stopping_in_mid_swap(), pytest.raises(StreamingQueryException):
+        landing.land_queue(queue, bronze, job)
+    landing.land_queue(queue, bronze, job)
+
+    assert files_in(bronze) == {"yellow/2025-01/batch_00001.jsonl": [{"v": 5}]}
+
+
 def test_one_run_is_landed_from_its_start_offset(topic, queue, bronze, job):
     deliver(topic, {0: envelope(1), 1: envelope(2), 2: envelope(3, run_id="b")})
     landing.land_queue(queue, bronze, job, run_id="a", start_offset=1)

@@ -8,6 +8,7 @@ from farebox.sinks.folders import replace_json_lines, replace_parquet
 from farebox.sinks.layers import LayerTables
 from farebox.sinks.partitions import PartitionedTable
 from tests.builders import at, frame, rows_of
+from tests.stops import stopping_in_mid_swap
 
 SCHEMA = "key int, value int, part string"
 
@@ -46,15 +47,10 @@ def test_a_partition_can_be_left_without_rows(spark, table):
     assert rows_of(table.read(), "key") == [(None,), (1,)]
 
 
-def test_stored_rows_survive_a_stop_in_the_middle_of_a_swap(spark, table, monkeypatch):
-    replace, change = PartitionedTable.replace, frame(spark, SCHEMA, [(3, 5, "a")])
+def test_stored_rows_survive_a_stop_in_the_middle_of_a_swap(spark, table):
+    change = frame(spark, SCHEMA, [(3, 5, "a")])
 
-    def clear_and_stop(self, rows, partitions):
-        replace(self, rows.limit(0), partitions)
-        raise InterruptedError("a stop made up for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", clear_and_stop)
+    with stopping_in_mid_swap(), pytest.raises(InterruptedError):
         table.upsert(change, ["key"])
     table.upsert(change, ["key"])
     table.upsert(frame(spark, SCHEMA, [(1, 6, "a")]), ["key"])
