@@ -1,5 +1,6 @@
 """Summaries from mergeable sketches: one scan, and only the sketches are shuffled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,14 @@ from farebox.session import checkpoint
 _HLL_BITS = 14
 
 
+def _percentiles(measure: str, shares: Sequence[float], rank_error: float) -> Column:
+    """NaN would upset the order inside the sketch, so it goes through as infinity."""
+    value = F.col(measure).cast("double")
+    found = F.percentile_approx(F.nanvl(value, F.lit(math.inf)), shares, round(1 / rank_error))
+    restored = F.transform(found, lambda one: F.when(one < math.inf, one).otherwise(F.max(value)))
+    return restored.alias("estimates")
+
+
 def monthly_quantiles(
     trips: DataFrame,
     measures: Sequence[str] = ("fare_amount", "trip_distance", "trip_minutes"),
@@ -25,12 +34,7 @@ def monthly_quantiles(
     """
     shares = [percent / 100 for percent in percents]
     estimates = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.percentile_approx(F.col(name).cast("double"), shares, round(1 / rank_error)).alias(
-                "estimates"
-            ),
-        )
+        F.struct(F.lit(name).alias("measure_name"), _percentiles(name, shares, rank_error))
         for name in measures
     ]
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))

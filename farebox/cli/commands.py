@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farebox.catalog import named_queries, purpose
 from farebox.cli.options import FOLLOWERS
-from farebox.data_folder import read_table
+from farebox.data_folder import read_table, stream_table
 from farebox.operators.batching import BatchSizes
 from farebox.operators.envelopes import usable_headers
 from farebox.plans import batch_flow, ingest, landed, layers, monthly_loads, promotion
@@ -15,9 +15,15 @@ from farebox.quality.rules import Thresholds
 from farebox.session import open_session
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.layers import LayerFolders, LayerTables
-from farebox.sources.monthly_files import find_monthly_files, read_monthly_files, scan_months
+from farebox.sources.landed import stream_landed_lines
+from farebox.sources.monthly_files import (
+    find_monthly_files,
+    read_monthly_files,
+    scan_months,
+    stream_monthly_files,
+)
 from farebox.sources.queues import Queue, queue_at
-from farebox.streaming import landing, publisher, reconciliation
+from farebox.streaming import landing, live_tables, monitors, publisher, reconciliation
 from farebox.streaming.job import StreamJob
 
 
@@ -25,6 +31,10 @@ def _queue(args: Namespace) -> Queue:
     return queue_at(open_session(), args.queue)
 
 
+def _job(args: Namespace) -> StreamJob:
+    return StreamJob(args.state, args.every)
+
+
 def _folders(args: Namespace) -> LayerFolders:
     return LayerFolders(open_session(), args.target)
 
@@ -99,7 +109,7 @@ def publish(args: Namespace) -> None:
 
 def land(args: Namespace) -> None:
     """Land the queue, or one run, as bronze JSON Lines."""
-    queue, job = _queue(args), StreamJob(args.state, args.every)
+    queue, job = _queue(args), _job(args)
     bronze = landing.Bronze(queue.spark, args.bronze)
     if args.max_batches is None:
         landing.land_queue(queue, bronze, job, args.run_id, args.start_offset)
@@ -112,7 +122,32 @@ def land(args: Namespace) -> None:
 
 def follow(args: Namespace) -> None:
     """Keep a table current from the queue."""
-    FOLLOWERS[args.table](_queue(args), StreamJob(args.state, args.every))
+    FOLLOWERS[args.table](_queue(args), _job(args))
+
+
+def follow_zone_hours(args: Namespace) -> None:
+    """Keep the zone-hour metrics current as yellow monthly files arrive."""
+    spark = open_session()
+    raw, zones = stream_monthly_files(spark, args.source), layers.load_zones(spark, args.zones)
+    live_tables.follow_zone_hours(raw, zones, _job(args))
+
+
+def follow_demand(args: Namespace) -> None:
+    """Keep each zone's pickups per quarter of an hour current as yellow monthly files arrive."""
+    live_tables.follow_zone_demand(stream_monthly_files(open_session(), args.source), _job(args))
+
+
+def follow_quality(args: Namespace) -> None:
+    """Keep each month's quality counts and alert flag current as JSON Lines land."""
+    lines = stream_landed_lines(open_session(), args.bronze)
+    monitors.follow_quality(lines, _job(args), _thresholds(args))
+
+
+def follow_receipts(args: Namespace) -> None:
+    """Match the logged receipts with the queue, to spot lost messages and slow sends."""
+    queue = _queue(args)
+    receipts = stream_table(queue.spark, args.data, "publish_receipts")
+    monitors.match_receipts(receipts, queue, _job(args))
 
 
 def reconcile(args: Namespace) -> None:
@@ -190,6 +225,10 @@ COMMANDS = {
     "publish": (publish, f"{_SENDING} --run-id"),
     "land": (land, "--queue --bronze --state --run-id --start-offset --max-batches --every"),
     "follow": (follow, "table --queue --state --every"),
+    "follow-zone-hours": (follow_zone_hours, "--source --zones --state --every"),
+    "follow-demand": (follow_demand, "--source --state --every"),
+    "follow-quality": (follow_quality, f"--bronze --state --every {_THRESHOLDS}"),
+    "follow-receipts": (follow_receipts, "--queue --data --state --every"),
     "reconcile": (reconcile, "--queue --data --run-id"),
     "promote": (promote, "--queue --data --product"),
     "quality": (report_quality, f"--bronze --output --write {_THRESHOLDS}"),

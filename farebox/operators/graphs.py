@@ -49,8 +49,9 @@ def stationary_distribution(
         arriving = F.sum(F.col("score") * F.col("share")) + (1 - followed / total) / count
         walked = scores
         for _ in range(_WALK_STEPS_PER_PASS):
-            moved = links.join(walked, "node").groupBy(F.col("target").alias("node"))
-            walked = moved.agg(arriving.alias("score"))
+            # Scores leave each step partitioned by node, so this join needs no further exchange.
+            moved = links.join(walked.hint("shuffle_hash"), "node")
+            walked = moved.groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
         scores = checkpoint(scores.withColumnRenamed("score", "previous").join(walked, "node"))
 
 

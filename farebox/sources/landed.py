@@ -11,7 +11,7 @@ from farebox.functions import clock, json_values
 from farebox.operators.ordering import with_preceding_total
 from farebox.schemas import LINES_SCHEMA
 from farebox.sources import filesystem
-from farebox.sources.parquet import spread, stream_parquet
+from farebox.sources.parquet import NO_FILE_TOO_OLD, spread, stream_parquet
 
 # Batch files, and the part files of months that Spark wrote.
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.jsonl,*.json,part-*.txt}"}
@@ -114,7 +114,7 @@ def stream_landed_lines(spark: SparkSession, location: str) -> DataFrame:
         arriving = stream_parquet(spark, location, LINES_SCHEMA)
         lines = spread(arriving, "file_path", "line_no", judged_by=so_far)
     else:
-        files = spark.readStream.options(**_LISTING).text(location)
+        files = spark.readStream.options(**_LISTING, **NO_FILE_TOO_OLD).text(location)
         lines = files.select(*_origin(), F.col("value").alias("line_text"))
     return lines.select("source_month", "line_text")
 

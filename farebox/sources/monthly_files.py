@@ -10,9 +10,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.schemas import DATASETS
+from farebox.schemas import DATASETS, TRIP_TYPES
 from farebox.session import run_together
 from farebox.sources import filesystem
+from farebox.sources.parquet import stream_parquet
 
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
 
@@ -87,3 +88,9 @@ def scan_months(
     """Read the named months of a dataset, or all of them, tagged with dataset and month."""
     files = find_monthly_files(spark, folder, dataset, months)
     return read_monthly_files(spark, files).withColumn("dataset", F.lit(dataset))
+
+
+def stream_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow trips as their files arrive, each file once. Widths drift, so integers get 64 bits."""
+    fields = [f"{name} {'bigint' if kind == 'int' else kind}" for name, kind in TRIP_TYPES.items()]
+    return stream_parquet(spark, f"{folder}/{monthly_file_name('yellow', '*')}", ", ".join(fields))

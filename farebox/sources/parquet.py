@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from farebox.sources import filesystem
 
+# By default a file stream ignores a file that is dated a week before the newest one it has seen.
+NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -25,14 +28,14 @@ def stream_parquet(
     files_per_trigger: int | None = None,
     megabytes_per_core: int = 128,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive at ``path``.
+    """Stream the Parquet files that arrive at ``path``, which may be a pattern.
 
     A backlog is cut into micro-batches in proportion to the cluster's cores, unless
     ``files_per_trigger`` says otherwise.
     """
-    if not filesystem.exists(spark, path):
+    if not filesystem.glob(spark, path):
         raise FileNotFoundError(f"Nothing to stream at {path}")
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**NO_FILE_TOO_OLD)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:

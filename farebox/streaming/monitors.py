@@ -3,6 +3,8 @@
 No input stops a monitor, nothing is dropped as late, and arrival order does not matter.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from farebox.streaming.deliveries import HEADER_COLUMNS, DeliveryLog
 from farebox.streaming.job import StreamJob
 from farebox.streaming.totals import BlockTotals
 
+log = logging.getLogger(__name__)
+
 _OFFSETS_PER_BLOCK = 2**22
 
 
@@ -60,7 +64,7 @@ def _throughput_amounts(deliveries: DataFrame) -> DataFrame:
 
 def follow_throughput(queue: Queue, job: StreamJob) -> DataFrame:
     """Messages, records, bytes and repeated deliveries per run and minute."""
-    log = DeliveryLog(queue.spark, job.path("deliveries"))
+    deliveries = DeliveryLog(queue.spark, job.path("deliveries"))
     amounts = ["messages", "records", "payload_bytes", "repeated_messages"]
     totals = BlockTotals(
         queue.spark,
@@ -71,8 +75,8 @@ def follow_throughput(queue: Queue, job: StreamJob) -> DataFrame:
 
     def write(batch: DataFrame, epoch: int) -> None:
         with cached(batch) as headers:
-            touched = log.record(headers)
-        totals.update(_throughput_amounts(log.read(touched)), touched)
+            touched = deliveries.record(headers)
+        totals.update(_throughput_amounts(deliveries.read(touched)), touched)
 
     job.run(envelopes.usable_headers(queue.stream()).select(*HEADER_COLUMNS), write)
     return totals.read()
@@ -166,14 +170,17 @@ def follow_quality(
 ) -> DataFrame:
     """Each month's quality counts over a stream of landed lines, with an ``alert`` flag.
 
-    A month is in alert if it has a broken line, has no records, or misses a percentage.
+    A month is in alert if it has a broken line, has no records, or misses a percentage. Alerts
+    are also logged after every micro-batch.
     """
     alert = F.expr("broken_lines > 0 OR records = 0") | ~thresholds.all_reached()
     counts = check_lines(lines).groupBy("source_month").agg(*line_counts())
     months = counts.drop("blank_lines").withColumn("alert", alert)
 
     def write(all_months: DataFrame, epoch: int) -> None:
-        replace_parquet(all_months, job.path("quality"))
+        stored = replace_parquet(all_months, job.path("quality"))
+        for month in stored.where("alert").drop("alert").collect():
+            log.warning("Quality alert: %s", month.asDict())
 
     job.run(months, write, "complete")
     return job.read("quality", like=months)

@@ -1,13 +1,13 @@
 """The commands, chained the way an operator would run them."""
 
-from os.path import relpath
+import os
 from pathlib import Path
 
 import pytest
 
 from farebox.catalog import named_queries
 from farebox.cli import main
-from tests.builders import rows_of, trip, write_source
+from tests.builders import record, rows_of, trip, write_landed, write_source
 
 
 @pytest.fixture
@@ -21,9 +21,10 @@ def home(tmp_path) -> Path:
 def run(spark, home, capsys):
     """Run a command line in which ``~`` is the relative path of ``home``; give what it printed."""
     write_source(home / "source", {"2025-01": [trip(vendorid=number) for number in range(3)]})
+    folder = os.path.relpath(home)
 
     def command(line: str, status: int = 0) -> str:
-        assert main([word.replace("~", relpath(home)) for word in line.split()]) == status
+        assert main([word.replace("~", folder) for word in line.split()]) == status
         return "".join(capsys.readouterr())
 
     return command
@@ -40,9 +41,11 @@ def test_from_source_files_through_the_queue_to_gold(run, spark, home):
     assert "2025-01" in run("promote --queue ~/queue --data ~/log --product ~/product")
     assert run("quality --bronze ~/product --min-rows 3").count("pass") == 5
 
+    run("follow-receipts --queue ~/queue --data ~/log --state ~/receipts")
     run("compact --bronze ~/bronze/yellow --target ~/compacted --strict")
     run("refine-landed --bronze ~/bronze --zones ~/source/taxi_zone_lookup.csv --target ~/layers")
 
+    assert rows_of(spark.read.parquet(str(home / "receipts/matches")), "batch_id") == [(1,), (2,)]
     assert spark.read.parquet(str(home / "compacted")).count() == 3
     assert payments_in(spark, home / "layers") == [(3, 45.75)]
 
@@ -65,6 +68,25 @@ def test_layer_builds(run, spark, home, command):
     assert payments_in(spark, home / "layers") == [(3, 45.75)]
 
 
+def test_streams_take_a_file_that_arrives_with_an_old_date(run, spark, home):
+    zone_hours = "follow-zone-hours --source ~/source --zones ~/source/taxi_zone_lookup.csv"
+    run(f"{zone_hours} --state ~/hours")
+    write_source(home / "source", {"2024-12": [trip()]})
+    os.utime(home / "source/yellow_tripdata_2024-12.parquet", (1e9, 1e9))
+
+    run(f"{zone_hours} --state ~/hours")
+    run("follow-demand --source ~/source --state ~/demand")
+
+    for table in ("hours/zone_hourly_metrics", "demand/zone_demand_steps"):
+        assert rows_of(spark.read.parquet(str(home / table)), "trips") == [(4,)]
+
+
+def test_a_quality_alert_is_logged_and_does_not_fail_the_monitor(run, home, caplog):
+    write_landed(home / "bronze", "2025-01", [record(fare_amount=-1)])
+    run("follow-quality --bronze ~/bronze --state ~/monitor")
+    assert "Quality alert: {'source_month': '2025-01'" in caplog.text
+
+
 def test_the_batch_flow_can_skip_the_folders(run, spark, home):
     run("batch --source ~/source --target ~/out --months 2025-01 --skip-folders")
     assert rows_of(spark.table("gold.latest_hourly_view"), "pickup_zone") == [("Harbour",)]

@@ -81,6 +81,12 @@ def test_envelope_text_cannot_leave_the_bronze_folder(topic, queue, bronze, job)
     assert rows_of(bronze.lines(), "dataset", "source_month") == names
 
 
+def test_an_endless_name_does_not_stop_the_landing(topic, queue, bronze, job):
+    deliver(topic, {0: envelope(month="é" * 300)})
+    landing.land_queue(queue, bronze, job)
+    assert list(files_in(bronze).values()) == [[record()]]
+
+
 def test_a_start_without_new_messages_writes_nothing(topic, queue, bronze, job):
     deliver(topic, {0: envelope()})
     landing.land_queue(queue, bronze, job)

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from farebox.analytics import sketches
-from tests.builders import MORNING, rows_of, silver_trips, trip
+from tests.builders import MORNING, column_of, rows_of, silver_trips, trip
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,14 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_rank(trips):
         assert values[first - 1] <= estimate <= values[last - 1]
 
 
+def test_nan_ranks_above_every_number(spark):
+    fares = [*map(float, range(1, 81)), *[math.nan] * 20]
+    trips = silver_trips(spark, [trip(fare_amount=fare) for fare in fares]).repartition(20)
+    found = sketches.monthly_quantiles(trips, ["fare_amount"]).where("source_month IS NULL")
+    expected = pytest.approx([25, 50, 75, math.nan, math.nan], abs=1, nan_ok=True)
+    assert column_of(found, "estimate", by="pct") == expected
+
+
 def test_route_estimates_are_within_five_percent(trips):
     by_day = defaultdict(list)
     for pickup, *route in trips.select("pickup_ts", "pulocationid", "dolocationid").collect():
