@@ -14,7 +14,9 @@ _CONCURRENT_ACTIONS = 8
 
 
 def open_session(name: str = "farebox", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Sizing is left to ``spark-submit``."""
+    """The running session as it is, or else a new one. Sizing is left to ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",

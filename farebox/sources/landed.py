@@ -113,6 +113,8 @@ def stream_landed_lines(spark: SparkSession, location: str) -> DataFrame:
         so_far = _scan_packed(spark, location)
         arriving = stream_parquet(spark, location, LINES_SCHEMA)
         lines = spread(arriving, "file_path", "line_no", judged_by=so_far)
+    elif not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"Nothing to stream at {location}")
     else:
         files = spark.readStream.options(**_LISTING, **NO_FILE_TOO_OLD).text(location)
         lines = files.select(*_origin(), F.col("value").alias("line_text"))

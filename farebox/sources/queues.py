@@ -80,7 +80,8 @@ class FolderQueue:
 class KafkaQueue:
     """A Kafka topic with any number of partitions. Needs Spark's Kafka connector.
 
-    Spark's Kafka sink reports no offsets, so a run is found by its run id and not by position.
+    Spark's Kafka sink reports no offsets, so a run is found by its run id and not by position,
+    and its receipts cannot be matched with the topic by offset.
     """
 
     spark: SparkSession

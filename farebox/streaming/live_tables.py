@@ -16,8 +16,8 @@ from farebox.schemas import PICKUP, TRIP_COLUMNS
 from farebox.session import cached
 from farebox.sinks.partitions import Partition, PartitionedTable
 from farebox.sources.queues import Queue
-from farebox.streaming.deliveries import HEADER_COLUMNS, DeliveryLog, batch_block
 from farebox.streaming.job import StreamJob
+from farebox.streaming.ledger import HEADER_COLUMNS, BatchLedger, batch_block
 from farebox.streaming.totals import BlockTotals
 
 _BATCH = ["source_month", "batch_id"]
@@ -41,16 +41,16 @@ def _follow_batches(
     spark = queue.spark
     decoded = envelopes.decode_trip_envelopes(queue.stream(), columns)
     yellow = decoded.where("usable AND dataset = 'yellow'").select(*HEADER_COLUMNS, "records")
-    block = batch_block(_BATCHES_PER_BLOCK).alias("block")
+    block = batch_block(_BATCHES_PER_BLOCK)
 
     def rows_of(messages: DataFrame) -> DataFrame:
         return derive(envelopes.unpack_trips(messages, _BATCH, columns)).select("*", block)
 
-    log = DeliveryLog(spark, job.path("deliveries"))
+    ledger = BatchLedger(spark, job.path("ledger"))
     table = PartitionedTable(spark, job.path(name), rows_of(yellow).schema, ["block"])
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(batch) as messages, log.taking(messages) as current:
+        with cached(batch) as messages, ledger.taking(messages) as current:
             touched = table.upsert(rows_of(current), _BATCH, current.select(*_BATCH, block))
             if on_change:
                 on_change(table.read(touched), touched)

@@ -15,14 +15,20 @@ from farebox.session import cached
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.partitions import PartitionedTable
 from farebox.sources.queues import Queue
-from farebox.streaming.deliveries import HEADER_COLUMNS, DeliveryLog
 from farebox.streaming.job import StreamJob
+from farebox.streaming.ledger import HEADER_COLUMNS, batch_block
 from farebox.streaming.totals import BlockTotals
 
 log = logging.getLogger(__name__)
 
 _OFFSETS_PER_BLOCK = 2**22
 
+# Messages that agree in these columns repeat each other.
+_DELIVERY = ("block", "run_id", *envelopes.BATCH_KEY)
+
+# What one message adds to each measure of throughput.
+_VOLUMES = {"messages": "1", "records": "record_count", "payload_bytes": "payload_bytes"}
+
 
 def validate_envelopes(queue: Queue, job: StreamJob) -> DataFrame:
     """Index every message's header with a verdict, and keep faulty payloads in ``dead_letters``."""
@@ -43,42 +49,53 @@ def validate_envelopes(queue: Queue, job: StreamJob) -> DataFrame:
     return job.read("headers", like=checked.drop("payload"))
 
 
-def _throughput_amounts(deliveries: DataFrame) -> DataFrame:
-    """Every delivery counts as a repeat, and the first of each run and batch takes one back."""
-    timed = deliveries.withColumn("minute_start", clock.truncate("appended_at", clock.MINUTE))
-    place = ["block", "run_id", "minute_start"]
-    every = timed.selectExpr(
-        *place,
-        "1 AS messages",
-        "record_count AS records",
-        "payload_bytes",
-        "1 AS repeated_messages",
+def _merge_deliveries(stored: DataFrame, arrived: DataFrame, epoch: int) -> DataFrame:
+    """Add a micro-batch to the tallies. One that bears its ``epoch`` has it in already."""
+    replayed = F.min("epoch") == epoch
+    sums = [F.when(replayed, F.max(name)).otherwise(F.sum(name)).alias(name) for name in _VOLUMES]
+    return (
+        stored.unionByName(arrived.withColumn("epoch", F.lit(epoch)))
+        .groupBy(*_DELIVERY, "minute_start")
+        .agg(F.min("first_offset").alias("first_offset"), *sums, F.max("epoch").alias("epoch"))
     )
-    firsts = (
-        timed.groupBy("block", "run_id", *envelopes.BATCH_KEY)
-        .agg(F.min_by("minute_start", "queue_offset").alias("minute_start"))
-        .selectExpr(*place, "-1 AS repeated_messages")
+
+
+def _tally_deliveries(headers: DataFrame) -> DataFrame:
+    """One row per run, batch and minute, so that endless repeats of a batch take little room."""
+    minute_start = clock.truncate("appended_at", clock.MINUTE).alias("minute_start")
+    return (
+        headers.select("*", batch_block())
+        .groupBy(*_DELIVERY, minute_start)
+        .agg(
+            F.min("queue_offset").alias("first_offset"),
+            *(F.expr(f"sum({amount}) AS {name}") for name, amount in _VOLUMES.items()),
+        )
     )
-    return every.unionByName(firsts, allowMissingColumns=True)
 
 
 def follow_throughput(queue: Queue, job: StreamJob) -> DataFrame:
     """Messages, records, bytes and repeated deliveries per run and minute."""
-    deliveries = DeliveryLog(queue.spark, job.path("deliveries"))
-    amounts = ["messages", "records", "payload_bytes", "repeated_messages"]
+    headers = envelopes.usable_headers(queue.stream()).select(
+        *HEADER_COLUMNS, "appended_at", "payload_bytes"
+    )
+    schema = _tally_deliveries(headers).schema.add("epoch", "long")
+    tallies = PartitionedTable(queue.spark, job.path("deliveries"), schema, ["block"])
     totals = BlockTotals(
         queue.spark,
         job,
         key={"run_id": "string", "minute_start": "timestamp_ntz"},
-        amounts=dict.fromkeys(amounts, "bigint"),
+        amounts=dict.fromkeys([*_VOLUMES, "repeated_messages"], "bigint"),
     )
+    has_first = F.col("first_offset") == F.min("first_offset").over(Window.partitionBy(*_DELIVERY))
+    repeats = F.col("messages") - has_first.cast("int")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(batch) as headers:
-            touched = deliveries.record(headers)
-        totals.update(_throughput_amounts(deliveries.read(touched)), touched)
+        with cached(_tally_deliveries(batch)) as arrived:
+            touched = tallies.partitions_of(arrived)
+            tallies.rewrite(touched, lambda stored: _merge_deliveries(stored, arrived, epoch))
+        totals.update(tallies.read(touched).withColumn("repeated_messages", repeats), touched)
 
-    job.run(envelopes.usable_headers(queue.stream()).select(*HEADER_COLUMNS), write)
+    job.run(headers, write)
     return totals.read()
 
 

@@ -12,7 +12,7 @@ from farebox.sources.queues import FolderQueue
 from farebox.streaming import landing, live_tables, monitors
 from farebox.streaming.job import StreamJob
 from tests.builders import MORNING, arrive, arrow_table, deliver, envelope, frame, record, rows_of
-from tests.stops import stopping_in_mid_swap
+from tests.stops import run_with_a_stop, stopping_in_mid_swap
 
 
 @pytest.fixture
@@ -95,7 +95,7 @@ def test_a_start_without_new_messages_writes_nothing(topic, queue, bronze, job):
     assert written == []
 
 
-def test_a_stop_inside_the_log_does_not_revive_an_old_message(topic, queue, bronze, job):
+def test_a_stop_inside_the_ledger_does_not_revive_an_old_message(topic, queue, bronze, job):
     deliver(topic, {5: envelope(1, [{"v": 5}])})
     landing.land_queue(queue, bronze, job)
     deliver(topic, {1: envelope(1, [{"v": 1}])})
@@ -145,6 +145,17 @@ def test_a_batch_resent_without_records_leaves_no_trace(topic, queue, job, follo
     assert follow(queue, job).isEmpty()
 
 
+def test_a_repeat_is_counted_in_its_own_minute_whatever_arrives_first(topic, queue, tmp_path):
+    later = MORNING + timedelta(minutes=1)
+    for sent in ([(5, later), (6, later)], [(7, later)], [(1, MORNING)]):
+        arrive(topic, arrow_table(QUEUE_SCHEMA, [(*message, envelope()) for message in sent]))
+
+    minutes = run_with_a_stop(tmp_path / "job", lambda job: monitors.follow_throughput(queue, job))
+
+    counts = rows_of(minutes, "minute_start", "messages", "repeated_messages")
+    assert counts == [(MORNING, 1, 0), (later, 3, 3)]
+
+
 def test_a_late_message_joins_two_sessions(topic, queue, job):
     def send(*seconds: int) -> list[tuple]:
         sent = [(second, MORNING + timedelta(seconds=second), envelope()) for second in seconds]
