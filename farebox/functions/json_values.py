@@ -38,5 +38,7 @@ def finite(double: str) -> Column:
 
 def iso_time(string: str) -> Column:
     """The wall-clock time in ISO 8601 text. A bare date is midnight; an offset is ignored."""
-    reading = f"replace(regexp_extract({string}, r'{_BEFORE_OFFSET}', 0), ',', '.')"
-    return F.expr(f"if({string} RLIKE r'{_ISO_TIME}', try_cast({reading} AS TIMESTAMP_NTZ), NULL)")
+    # The cast ignores an offset itself, and needs help only with the rarer spellings.
+    plainer = f"replace(regexp_extract({string}, r'{_BEFORE_OFFSET}', 0), ',', '.')"
+    time = f"coalesce(try_cast({string} AS TIMESTAMP_NTZ), try_cast({plainer} AS TIMESTAMP_NTZ))"
+    return F.expr(f"if({string} RLIKE r'{_ISO_TIME}', {time}, NULL)")

@@ -39,6 +39,8 @@ VALUES = {
     PICKUP: {
         '"2025-08-31T23:30:00.000001-04:00"': datetime(2025, 8, 31, 23, 30, 0, 1),
         '"2025-03-09 02:30:00Z"': datetime(2025, 3, 9, 2, 30),
+        '"2025-08-05T10:00:00,5+0530"': datetime(2025, 8, 5, 10, 0, 0, 500000),
+        '"2025-08-05T10:15+02:00"': datetime(2025, 8, 5, 10, 15),
         '"2025-08-05"': datetime(2025, 8, 5),
         '"2025-08"': None,
         '"2025-08-32T00:00:00"': None,
