@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import clock, money
+from farebox.operators.joins import join_lookup
 from farebox.schemas import ROUTE
-from farebox.session import materialize
+from farebox.session import checkpoint
 
 # Measures are logarithms, clipped to this magnitude and counted in this many bins per unit.
 _LIMIT = 12
@@ -85,13 +86,13 @@ def score_anomalies(trips: DataFrame, norms: DataFrame | None = None) -> DataFra
     ``ASPECT_deviation`` is in spreads from the usual, and 0 where a trip has too few peers or
     lacks the value. ``anomaly_score`` is their Euclidean length, and ``main_reason`` the largest.
     """
-    norms = materialize(learn_norms(trips)) if norms is None else norms
+    norms = checkpoint(learn_norms(trips)) if norms is None else norms
     aspects = _aspects()
     for name, (peers, measure) in aspects.items():
         deviation = F.coalesce((measure - F.col("usual")) / F.col("spread"), F.lit(0.0))
+        of_aspect = norms.where(F.col("aspect") == name)
         trips = (
-            trips.withColumn("peers", peers)
-            .join(norms.where(F.col("aspect") == name), "peers", "left")
+            join_lookup(trips.withColumn("peers", peers), of_aspect, ["peers"], "record_id", "left")
             .withColumn(f"{name}_deviation", deviation)
             .drop(*norms.columns)
         )

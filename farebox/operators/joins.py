@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import checkpoint, materialize
+from farebox.session import checkpoint
 
 # Lookups here are no wider than a trip, so this is about 100 MB at most.
 BROADCAST_ROWS = 400_000
@@ -44,24 +45,22 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     row_id: str,
+    how: Literal["inner", "left"] = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """The inner join of ``rows``, each with a unique ``row_id``, and a ``lookup`` of their keys.
+    """Join ``rows`` to a ``lookup`` of their keys. ``row_id`` tells the rows of one key apart.
 
     The lookup is computed once and counted. Up to ``broadcast_rows`` it is broadcast. Beyond that
     both sides are shuffled, and the rows of a hot key are dealt to several tasks by their id.
     """
-    on, lookup = list(on), materialize(lookup)
+    on, lookup = list(on), checkpoint(lookup)
     if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), on)
+        return rows.join(F.broadcast(lookup), on, how)
 
     hot = F.broadcast(_hot_keys(rows, on))
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(row_id), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        rows.join(hot, on, "left")
-        .withColumn("_salt", own_salt)
-        .join(lookup.join(hot, on, "left").withColumn("_salt", every_salt), [*on, "_salt"])
-        .drop("_salt", "_salts")
-    )
+    dealt = rows.join(hot, on, "left").withColumn("_salt", own_salt)
+    repeated = lookup.join(hot, on, "left").withColumn("_salt", every_salt)
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")

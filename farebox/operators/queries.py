@@ -13,8 +13,9 @@ from farebox.data_folder import (
 from farebox.functions import clock, money
 from farebox.operators import batching, cleansing, matching, ordering, sampling, zones
 from farebox.operators.datasets import all_pickups
+from farebox.operators.joins import join_lookup
 from farebox.schemas import PICKUP, TRIP_COLUMNS
-from farebox.session import materialize, scratch_folder
+from farebox.session import checkpoint, scratch_folder
 from farebox.sinks.folders import replace_parquet
 
 
@@ -65,9 +66,10 @@ def assign_batches(
 ) -> DataFrame:
     """For every source row, the message that carries it and its place in that message."""
     rows = read_raw_trips(spark, data_dir).select("record_id", "source_month")
-    counts = materialize(batching.count_months(rows.withColumn("dataset", F.lit("yellow"))))
+    counts = checkpoint(batching.count_months(rows.withColumn("dataset", F.lit("yellow"))))
     numbered = ordering.with_position(rows, ["source_month"], "record_id")
-    placed = numbered.join(batching.plan_batches(counts, sizes), "source_month")
+    plan = batching.plan_batches(counts, sizes)
+    placed = join_lookup(numbered, plan, ["source_month"], "record_id")
     return batching.assign_batches(placed, sizes).select(
         "record_id", "source_month", "batch_id", "row_offset", "line_no"
     )

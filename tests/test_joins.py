@@ -21,10 +21,11 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["salted", "broadcast"])
-def test_the_result_is_that_of_a_plain_join(sides, broadcast_rows):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_result_is_that_of_a_plain_join(sides, how, broadcast_rows):
     rows, lookup = sides
-    joined = join_lookup(rows, lookup, ["key"], "id", broadcast_rows)
-    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+    joined = join_lookup(rows, lookup, ["key"], "id", how, broadcast_rows)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_no_task_gets_all_rows_of_the_hot_key(sides):
