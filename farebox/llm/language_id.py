@@ -69,7 +69,7 @@ def fit_language_centroids(
 
     Document frequencies and typical scores cover all labelled rows. Only the clustering works on
     a sample, of at most ``texts_per_language`` different texts. A centroid is named after the
-    commonest label of the rows nearest to it, so a cluster of mislabelled texts does no harm.
+    commonest label of all rows nearest to it, which can outvote a cluster of mislabelled texts.
     More than ``max_languages`` labels are an error.
     """
     rows = labelled.select("lang", "text").dropna()
