@@ -5,6 +5,9 @@ its duration against like distances at that time of day, and so on. What is ordi
 a median and a spread per peer group, which the anomalies themselves hardly move.
 """
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,7 @@ from farebox.operators.joins import join_lookup
 from farebox.schemas import ROUTE
 from farebox.session import checkpoint
 
-# Measures are logarithms, clipped to this magnitude and counted in this many bins per unit.
-_LIMIT = 12
+# Measures are logarithms, and are counted in this many bins per unit.
 _BINS_PER_UNIT = 50
 
 # No peer group is taken to be tighter than about 10%, so a flat fare does not make a cent an alarm.
@@ -24,15 +26,15 @@ _LEAST_SPREAD = 0.1
 _NORMAL_INTERDECILE = 2.563
 
 
-def _clipped(measure: str) -> Column:
-    """NaN counts as the upper limit, and null stays null."""
-    limit = f"{_LIMIT} * nanvl(signum({measure}), 1)"
-    return F.expr(f"if(abs({measure}) > {_LIMIT}, {limit}, {measure})")
+def _finite(measure: str) -> Column:
+    """NaN and the infinities count as the measure of the largest number, and null stays null."""
+    largest = f"{math.asinh(sys.float_info.max)}D * nanvl(signum({measure}), 1)"
+    return F.expr(f"if(abs({measure}) >= double('Infinity'), {largest}, {measure})")
 
 
 def _aspects() -> dict[str, tuple[Column, Column]]:
     """For each aspect: the key of a trip's peer group, and the measure compared within it."""
-    length = F.expr("floor(log2(least(trip_distance, 64)) * 3)")
+    length = F.floor(_finite("log2(trip_distance)") * 3)
     charges = " + ".join(
         f"coalesce({name}, 0)" for name in (*money.REVENUE_CHARGES, *money.OTHER_CHARGES)
     )
@@ -44,7 +46,7 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
         "total": (("vendorid",), f"asinh(try_divide(total_amount, {charges}) - 1)"),
     }
     return {
-        name: (F.xxhash64(*peers), _clipped(measure)) for name, (peers, measure) in compared.items()
+        name: (F.xxhash64(*peers), _finite(measure)) for name, (peers, measure) in compared.items()
     }
 
 

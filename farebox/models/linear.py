@@ -1,102 +1,137 @@
 """Regularised linear models over categories and numbers, fitted with Spark ML.
 
-Categories have a fixed number of slots, so encoding them needs no pass over the data and a value
-never seen in training simply adds nothing. Either kind of model scans the trips once.
+The values of a category and the usual range of a number are learnt from the training trips and
+saved with the model. A value never seen in training simply adds nothing. Either kind of model
+scans the trips once.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import clock
-from farebox.schemas import ZONE_ID_RANGE
+from farebox.functions import clock, json_values
 from farebox.session import checkpoint
 
 # A category's effect is pulled towards zero as if this many average trips were added to it.
 _PRIOR_TRIPS = 5
 
+# Ranges are learnt from counts in bins of about 3% of a value.
+_BINS_PER_UNIT = 32
 
-@dataclass(frozen=True)
-class Category:
-    """A whole number from 1 to ``highest``. Null and all other values share slot 0."""
 
-    value: Column
-    highest: int
+def time_of_week() -> Column:
+    """The pickup hour, on a working day or at the weekend."""
+    weekend = (clock.iso_weekday("pickup_ts") >= 6).cast("int")
+    return clock.hour_of_day("pickup_ts") + weekend * 24
 
-    def slot(self) -> Column:
-        """The position of the value in the category's one-hot vector."""
-        return F.when(self.value.between(1, self.highest), self.value).otherwise(0).cast("int")
 
+def distance_band() -> Column:
+    """Bands of distance, each twice as long as the one before."""
+    return F.floor(F.log2(json_values.finite("trip_distance")))
 
-def zone(column: str) -> Category:
-    """A pickup or dropoff zone."""
-    return Category(F.col(column), ZONE_ID_RANGE[1])
 
+class _Range(NamedTuple):
+    """The middle 98% of a number in training, widened by half on either side, and its median."""
 
-def time_of_week() -> Category:
-    """The pickup hour, on a working day or at the weekend."""
-    weekend = (clock.iso_weekday("pickup_ts") >= 6).cast("int")
-    return Category(clock.hour_of_day("pickup_ts") + weekend * 24 + 1, 48)
-
+    low: float
+    median: float
+    high: float
 
-def distance_band() -> Category:
-    """Bands that double from an eighth of a mile up to 64 miles."""
-    return Category(F.expr("floor(log2(least(trip_distance, 1000))) + 4"), 9)
+    @classmethod
+    def from_bins(cls, first: float, middle: float, last: float) -> "_Range":
+        low, median, high = (math.sinh(at / _BINS_PER_UNIT) for at in (first - 1, middle, last + 1))
+        return cls(low - (high - low) / 2, median, high + (high - low) / 2)
 
 
 @dataclass(frozen=True)
 class Features:
-    """What a model may look at. Numbers must be finite and not null."""
+    """What a model may look at.
+
+    Trips whose numbers or target lie beyond the usual range are mostly keying errors, and are not
+    learnt from. In scoring, a model that ``extrapolates`` follows its line beyond that range, and
+    any other stays at its end. A number that is null or not finite counts as the median.
+    """
 
-    categories: dict[str, Category]
+    categories: dict[str, Column]
     numbers: dict[str, Column] = field(default_factory=dict)
+    extrapolates: bool = True
 
-    def encode(self, trips: DataFrame) -> DataFrame:
-        """Add the ``features`` vector to each trip."""
-        return self._vectorize(self._extract(trips))
+    def extract(self, trips: DataFrame) -> DataFrame:
+        """Add the columns that a fitted model reads."""
+        categories = {
+            name: F.coalesce(value.cast("string"), F.lit("null"))
+            for name, value in self.categories.items()
+        }
+        return trips.withColumns(categories | self.numbers)
 
-    def fit_regression(self, trips: DataFrame, target: Column) -> LinearRegressionModel | None:
-        """Ridge regression by the normal equations; ``None`` if there are no trips."""
-        cells, size = self._cells(trips.withColumn("label", target), means=["label"], apart=[])
-        if not size:
-            return None
-        return LinearRegression(
-            weightCol="trips", solver="normal", standardization=False, regParam=_PRIOR_TRIPS / size
-        ).fit(cells)
+    def fit_regression(self, trips: DataFrame, target: Column) -> PipelineModel | None:
+        """Ridge regression; ``None`` if there are no trips."""
+
+        def ridge(size: int) -> Estimator:
+            penalty = _PRIOR_TRIPS / size
+            return LinearRegression(weightCol="trips", standardization=False, regParam=penalty)
 
-    def fit_classifier(self, trips: DataFrame, target: Column) -> LogisticRegressionModel | None:
+        return self._fit(trips.withColumn("label", target), ridge, [*self.numbers, "label"])
+
+    def fit_classifier(self, trips: DataFrame, target: Column) -> PipelineModel | None:
         """Logistic regression on a boolean target; ``None`` if there are no trips."""
+
+        def logistic(size: int) -> Estimator:
+            # One trip carries at most a quarter of the information about a log-odds.
+            return LogisticRegression(
+                weightCol="trips", standardization=False, regParam=_PRIOR_TRIPS / 4 / size, tol=1e-4
+            )
+
         labelled = trips.withColumn("label", target.cast("double"))
-        cells, size = self._cells(labelled, means=[], apart=["label"])
+        return self._fit(labelled, logistic, [*self.numbers])
+
+    def _fit(
+        self, trips: DataFrame, estimator: Callable[[int], Estimator], ranged: list[str]
+    ) -> PipelineModel | None:
+        cells = self._cells(trips)
+        bins = (F.rint(F.asinh(name) * _BINS_PER_UNIT) for name in ranged)
+        percentiles = (F.percentile(value, [0.01, 0.5, 0.99], F.col("trips")) for value in bins)
+        size, *found = cells.agg(F.sum("trips"), *percentiles).first()
         if not size:
             return None
-        # One trip carries at most a quarter of the information about a log-odds.
-        return LogisticRegression(
-            weightCol="trips", standardization=False, regParam=_PRIOR_TRIPS / 4 / size, tol=1e-4
-        ).fit(cells)
-
-    def _extract(self, trips: DataFrame) -> DataFrame:
-        slots = {name: category.slot() for name, category in self.categories.items()}
-        return trips.withColumns(slots | self.numbers)
-
-    def _cells(
-        self, trips: DataFrame, means: list[str], apart: list[str]
-    ) -> tuple[DataFrame, int | None]:
-        """Trips with equal categories as one weighted row, so fitting does not grow with them."""
-        averages = [F.avg(name).alias(name) for name in (*self.numbers, *means)]
-        grouped = self._extract(trips).groupBy(*self.categories, *apart)
-        cells = checkpoint(grouped.agg(F.count("*").alias("trips"), *averages))
-        return self._vectorize(cells), cells.agg(F.sum("trips")).first()[0]
-
-    def _vectorize(self, rows: DataFrame) -> DataFrame:
-        for name, category in self.categories.items():
-            slots = {"type": "nominal", "num_vals": category.highest + 1}
-            rows = rows.withMetadata(name, {"ml_attr": slots})
-        vectors = [f"{name}_vector" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=vectors, dropLast=False)
-        assembler = VectorAssembler(inputCols=[*vectors, *self.numbers], outputCol="features")
-        return assembler.transform(encoder.fit(rows).transform(rows))
+        ranges = {name: _Range.from_bins(*bins) for name, bins in zip(ranged, found)}
+        for name, usual in ranges.items():
+            cells = cells.where(F.col(name).between(usual.low, usual.high))
+
+        slots, vectors = ([f"{name}_{as_}" for name in self.categories] for as_ in ("slot", "hot"))
+        inputs = ["*", *(self._input(name, ranges[name]) for name in self.numbers)]
+        assembled = [*vectors, *(f"{name}_input" for name in self.numbers)]
+        stages = [
+            SQLTransformer(statement=f"SELECT {', '.join(inputs)} FROM __THIS__"),
+            StringIndexer(inputCols=list(self.categories), outputCols=slots, handleInvalid="keep"),
+            OneHotEncoder(inputCols=slots, outputCols=vectors),
+            VectorAssembler(inputCols=assembled, outputCol="features"),
+            estimator(size),
+        ]
+        return Pipeline(stages=stages).fit(cells)
+
+    def _cells(self, trips: DataFrame) -> DataFrame:
+        """Trips with equal categories and like numbers as one weighted row."""
+        values = [*self.numbers, "label"]
+        magnitudes = [F.rint(F.asinh(name) * 2) for name in values]
+        return checkpoint(
+            self.extract(trips)
+            .withColumns({name: json_values.finite(name) for name in values})
+            .dropna(subset=values)
+            .groupBy(*self.categories, F.struct(*magnitudes).alias("magnitudes"))
+            .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in values))
+        )
+
+    def _input(self, name: str, usual: _Range) -> str:
+        value = f"if(abs({name}) < double('Infinity'), {name}, {usual.median}D)"
+        if not self.extrapolates:
+            value = f"least(greatest({value}, {usual.low}D), {usual.high}D)"
+        return f"{value} AS {name}_input"

@@ -6,23 +6,15 @@ Training saves a model, and scoring loads it, so the two can run as separate job
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import money
-from farebox.models.linear import Category, Features, distance_band, time_of_week, zone
+from farebox.models.linear import Features, distance_band, time_of_week
 from farebox.operators.cleansing import BOUNDARY_RULES
 
-_TARIFFS = 6
-
-# Fares and additions beyond these amounts are keying errors, and are clipped for learning.
-_PLAUSIBLE_FARE = 200
-_PLAUSIBLE_ADDITIONS = 60
-
 
 @dataclass(frozen=True)
 class Predictor:
@@ -30,8 +22,7 @@ class Predictor:
 
     column: str
     features: Callable[[], Features]
-    fit: Callable[[Features, DataFrame], Model | None]
-    model_class: type
+    fit: Callable[[Features, DataFrame], PipelineModel | None]
     result: Callable[[], Column]
 
     def train(self, trips: DataFrame, path: str) -> bool:
@@ -43,7 +34,7 @@ class Predictor:
 
     def score(self, trips: DataFrame, path: str) -> DataFrame:
         """Add the prediction of the model saved at ``path`` to each trip."""
-        scored = self.model_class.load(path).transform(self.features().encode(trips))
+        scored = PipelineModel.load(path).transform(self.features().extract(trips))
         return scored.select(*trips.columns, self.result().alias(self.column))
 
     def train_and_score(self, training: DataFrame, others: DataFrame, path: str) -> DataFrame:
@@ -54,16 +45,14 @@ class Predictor:
 
 
 def _duration_features() -> Features:
-    log_miles = F.expr("if(trip_distance BETWEEN 0.125 AND 64, ln(trip_distance), 0)")
     return Features(
         categories={
-            "origin": zone("pulocationid"),
-            "destination": zone("dolocationid"),
+            "origin": F.col("pulocationid"),
+            "destination": F.col("dolocationid"),
             "time_of_week": time_of_week(),
-            "band": distance_band(),
-            "tariff": Category(F.col("ratecodeid"), _TARIFFS),
+            "tariff": F.col("ratecodeid"),
         },
-        numbers={"log_miles": log_miles},
+        numbers={"log_miles": F.log("trip_distance")},
     )
 
 
@@ -77,14 +66,13 @@ TRIP_MINUTES = Predictor(
     column="predicted_minutes",
     features=_duration_features,
     fit=lambda features, trips: features.fit_regression(trips, F.log("trip_minutes")),
-    model_class=LinearRegressionModel,
     result=_bounded_minutes,
 )
 
 
 def _cash_features() -> Features:
     return Features(
-        {"origin": zone("pulocationid"), "time_of_week": time_of_week(), "band": distance_band()}
+        {"origin": F.col("pulocationid"), "time_of_week": time_of_week(), "band": distance_band()}
     )
 
 
@@ -98,29 +86,29 @@ CASH_PAYMENT = Predictor(
     column="cash_probability",
     features=_cash_features,
     fit=lambda features, trips: features.fit_classifier(trips, is_cash()),
-    model_class=LogisticRegressionModel,
     result=lambda: vector_to_array(F.col("probability"))[1],
 )
 
 
 def _revenue_features() -> Features:
-    fare = F.least("fare_amount", F.lit(_PLAUSIBLE_FARE))
+    """Tips follow ordinary card fares, but nobody tips on a fare that was keyed in wrongly."""
+    card_fare = F.when(F.col("payment_type") == money.CARD, F.col("fare_amount")).otherwise(0)
     return Features(
         categories={
-            "origin": zone("pulocationid"),
-            "destination": zone("dolocationid"),
+            "origin": F.col("pulocationid"),
+            "destination": F.col("dolocationid"),
             "band": distance_band(),
-            "tariff": Category(F.col("ratecodeid"), _TARIFFS),
-            "payment": Category(F.col("payment_type"), max(money.PAYMENT_LABELS)),
-            "in_district": Category((F.col("cbd_congestion_fee") > 0).cast("int"), 1),
+            "tariff": F.col("ratecodeid"),
+            "payment": F.col("payment_type"),
+            "in_district": F.col("cbd_congestion_fee") > 0,
         },
-        numbers={"card_fare": F.when(F.col("payment_type") == money.CARD, fare).otherwise(0)},
+        numbers={"card_fare": card_fare},
+        extrapolates=False,
     )
 
 
-def _fit_additions(features: Features, trips: DataFrame) -> LinearRegressionModel | None:
-    additions = f"least(greatest(nanvl(gross_revenue - fare_amount, 0), 0), {_PLAUSIBLE_ADDITIONS})"
-    return features.fit_regression(trips.where("gross_revenue IS NOT NULL"), F.expr(additions))
+def _fit_additions(features: Features, trips: DataFrame) -> PipelineModel | None:
+    return features.fit_regression(trips, F.col("gross_revenue") - F.col("fare_amount"))
 
 
 # The fare is known, so only what comes on top of it is learnt: tip, tolls and surcharges.
@@ -128,6 +116,5 @@ GROSS_REVENUE = Predictor(
     column="estimated_revenue",
     features=_revenue_features,
     fit=_fit_additions,
-    model_class=LinearRegressionModel,
     result=lambda: F.expr("fare_amount + greatest(prediction, 0)"),
 )

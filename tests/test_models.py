@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -123,6 +124,29 @@ def test_a_saved_model_scores_odd_trips_without_seeing_the_answer(spark, tmp_pat
     assert np.isfinite(values).all()
 
 
+def test_predicted_minutes_rise_with_distance_far_beyond_the_usual(spark, sample_data, tmp_path):
+    miles = [0.05, 0.1, 0.125, 0.5, 2, 8, 30, 63, 64, 65, 90, 100]
+    asked = silver_trips(spark, [trip(trip_distance=float(distance)) for distance in miles])
+    known = read_clean_trips(spark, sample_data)
+    scored = predictions.TRIP_MINUTES.train_and_score(known, asked, str(tmp_path))
+
+    minutes = column_of(scored, "predicted_minutes", by="record_id")
+    assert all(one < later or one == later in (1, 240) for one, later in pairwise(minutes))
+    assert minutes[0] < 3 and minutes[-1] > 120
+
+
+def test_zone_ids_and_usual_fares_are_learnt_and_not_assumed(spark, tmp_path):
+    def costly(zone: int, fare: float) -> dict:
+        tolls = 100.0 * (zone == 9001)
+        return trip(pulocationid=zone, fare_amount=fare, tip_amount=fare / 5, tolls_amount=tolls)
+
+    known = [costly(zone, float(fare)) for zone in (9000, 9001) for fare in range(300, 900)]
+    asked = silver_trips(spark, [costly(9000, 400.0), costly(9001, 800.0)])
+    model = predictions.GROSS_REVENUE
+    scored = model.train_and_score(silver_trips(spark, known), asked, str(tmp_path))
+    assert column_of(scored, model.column, "record_id") == pytest.approx([483.25, 1063.25], abs=1)
+
+
 def test_predictions_are_null_without_training_trips(spark, tmp_path):
     nothing, one = silver_trips(spark, []), silver_trips(spark, [trip()])
     for predictor in PREDICTORS:
@@ -165,3 +189,11 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     worst = scored.orderBy(F.desc("anomaly_score")).limit(len(planted))
     assert column_of(worst, "main_reason", by="record_id") == list(planted)
     assert scored.where("anomaly_score >= 0").count() == len(trips)
+
+
+def test_very_long_trips_are_judged_among_trips_of_their_own_length(spark):
+    usual = [trip(trip_distance=miles, fare_amount=3 * miles) for miles in (70.0, 700.0)] * 20
+    overcharged = [trip(trip_distance=70.0, fare_amount=fare) for fare in (2100.0, 1e6, 1e9)]
+    scored = anomalies.score_anomalies(silver_trips(spark, overcharged + usual))
+    deviations = column_of(scored, "fare_deviation", by="record_id")
+    assert max(deviations[3:]) < 1 < deviations[0] < deviations[1] < deviations[2]
