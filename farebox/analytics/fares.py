@@ -95,15 +95,22 @@ def bridge_charges(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: int = 3) -> DataFrame:
-    """Trips with a fare over ``spreads`` interquartile ranges beyond their route's quartiles."""
-    fares = trips.select("record_id", *ROUTE, money.cents("fare_amount").alias("fare_cents"))
+    """Trips with a fare over ``spreads`` interquartile ranges beyond their route's quartiles.
+
+    A fare that is NaN or too large for cents ranks above all others, and has null cents.
+    """
+    last = 2**63 - 1
+    fare_cents = F.coalesce(money.cents("fare_amount"), F.lit(last))
+    fares = trips.select("record_id", *ROUTE, fare_cents.alias("fare_cents"))
     quartiles = {"q1_cents": Fraction(1, 4), "q3_cents": Fraction(3, 4)}
     routes = exact_quantiles(fares, ROUTE, "fare_cents", quartiles).where(f"size >= {min_trips}")
-    margin = f"{spreads} * (q3_cents - q1_cents)"
+    margin = f"try_multiply(q3_cents - q1_cents, {spreads})"
+    amounts = [f"nullif({name}, {last}) AS {name}" for name in ("fare_cents", *quartiles)]
     return (
         join_lookup(fares, routes, ROUTE, "record_id")
-        .where(f"fare_cents < q1_cents - {margin} OR fare_cents > q3_cents + {margin}")
-        .selectExpr(*fares.columns, *quartiles, "if(fare_cents < q1_cents, 'low', 'high') AS side")
+        .where(f"greatest(q1_cents - fare_cents, fare_cents - q3_cents) > {margin}")
+        .withColumn("side", F.expr("if(fare_cents < q1_cents, 'low', 'high')"))
+        .selectExpr("record_id", *ROUTE, *amounts, "side")
     )
 
 

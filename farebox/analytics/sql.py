@@ -142,17 +142,19 @@ GROUP BY 1, 2
 
 ROUTE_FARE_OUTLIERS = f"""
 WITH fares AS (
-    SELECT record_id, pulocationid, dolocationid, {_cents("fare_amount")} AS fare_cents
-    FROM {CLEAN} WHERE isfinite(fare_amount)),
+    SELECT record_id, pulocationid, dolocationid,
+           CASE WHEN fare_amount < 9e16 THEN {_cents("fare_amount")} END AS fare_cents
+    FROM {CLEAN}),
 routes AS (
     SELECT pulocationid, dolocationid,
-           list(fare_cents ORDER BY fare_cents)[(count(*) + 3) // 4] AS q1_cents,
-           list(fare_cents ORDER BY fare_cents)[(3 * count(*) + 3) // 4] AS q3_cents
+           list(fare_cents ORDER BY fare_cents NULLS LAST)[(count(*) + 3) // 4] AS q1_cents,
+           list(fare_cents ORDER BY fare_cents NULLS LAST)[(3 * count(*) + 3) // 4] AS q3_cents
     FROM fares GROUP BY 1, 2 HAVING count(*) >= 8)
 SELECT fares.*, q1_cents, q3_cents,
-       CASE WHEN fare_cents > q3_cents THEN 'high' ELSE 'low' END AS side
+       CASE WHEN fare_cents < q1_cents THEN 'low' ELSE 'high' END AS side
 FROM fares JOIN routes USING (pulocationid, dolocationid)
 WHERE greatest(q1_cents - fare_cents, fare_cents - q3_cents) > 3 * (q3_cents - q1_cents)
+   OR fare_cents IS NULL AND q3_cents IS NOT NULL
 """
 
 FARE_LINE_BY_ZONE = f"""

@@ -48,8 +48,13 @@ def payment_label(code: str = "payment_type") -> Column:
 
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero; null unless it is finite and fits."""
-    return F.expr(f"try_cast({amount} * 100 + signum({amount}) / 2 AS BIGINT)")
+    """An amount in whole cents, halves away from zero; null unless it is finite and fits.
+
+    Halves are those of the amount as it is written, so 1.005 gives 101. Rounding it as a decimal
+    is slow, and is done only near a half.
+    """
+    near_half = f"abs({amount} * 100 - rint({amount} * 100)) > 0.25"
+    return F.expr(f"try_cast(rint(if({near_half}, round({amount}, 2), {amount}) * 100) AS BIGINT)")
 
 
 def percent(part: str, whole: str) -> Column:

@@ -1,6 +1,7 @@
 """From untrusted JSON text to typed trip columns, parsing every text once."""
 
 import logging
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,8 @@ _DECODERS = {
     "timestamp_ntz": ("string", json_values.iso_time),
 }
 
-_END_MARK = "farebox_end_of_text"
+# Drawn anew in every process, so that no input can hold it.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 class BrokenLineError(ValueError):
@@ -67,9 +69,10 @@ def trip_values(columns: Sequence[str] = TRIP_COLUMNS) -> list[Column]:
 
 
 def parse_lines(lines: DataFrame, object_type: str) -> DataFrame:
-    """Add each line's ``record`` and its ``line_kind``: record, blank or broken."""
+    """Add each line's ``record`` and its ``line_kind``: record, blank, broken or none."""
     kind = r"""
         CASE WHEN record IS NOT NULL THEN 'record'
+             WHEN line_text IS NULL THEN 'none'
              WHEN line_text RLIKE r'(?U)\S' THEN 'broken'
              ELSE 'blank' END
     """

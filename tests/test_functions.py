@@ -58,3 +58,9 @@ def test_cents_round_halves_away_from_zero_and_skip_non_numbers(spark):
     rows = frame(spark, "turn int, amount double", enumerate(amounts))
     cents = column_of(rows.withColumn("cents", money.cents("amount")), "cents", by="turn")
     assert cents == [13, -13, 1788, 0, None, None, None, None]
+
+
+def test_half_cents_are_those_of_the_amount_as_written(spark):
+    amounts = spark.range(-3000, 3000).selectExpr("id", "id / 1000 AS amount")
+    expected = [int(math.copysign((abs(mills) + 5) // 10, mills)) for mills in range(-3000, 3000)]
+    assert column_of(amounts.withColumn("cents", money.cents("amount")), "cents", "id") == expected
