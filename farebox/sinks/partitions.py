@@ -1,10 +1,11 @@
 """Tables that change a few partitions at a time, so a write costs what it touches."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.sources import filesystem
@@ -65,6 +66,11 @@ class PartitionedTable:
         """The whole table, or some partitions without listing the rest. Absent means empty."""
         return self._scan(self._existing(partitions))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in files of their own."""
+        dealt = rows.hint("rebalance", *self.partition_by)
+        dealt.write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
+
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows``, which must not be read from this table, the contents of partitions."""
         replace_partitions(rows, self.path, self.partition_by, partitions)
@@ -95,18 +101,25 @@ class PartitionedTable:
     ) -> list[Partition]:
         """Replace the stored rows that share a ``key`` with ``rows``; null keys match.
 
-        Pass ``keys``, with the key and partition columns, to also clear keys that have no rows.
+        Only partitions that hold one of the keys are rewritten; the others just gain a file. Pass
+        ``keys``, with the key and partition columns, to also clear keys that have no rows.
         Returns the partitions that were touched.
         """
         keys = rows if keys is None else keys
-        replaced = keys.selectExpr(*(f"{name} AS new_{name}" for name in key))
+        arriving = keys.selectExpr(*(f"{name} AS new_{name}" for name in key))
 
-        def change(stored: DataFrame) -> DataFrame:
-            same = [stored[name].eqNullSafe(replaced[f"new_{name}"]) for name in key]
-            return stored.join(replaced, same, "left_anti").unionByName(rows)
+        def match(stored: DataFrame, how: str) -> DataFrame:
+            same = [stored[name].eqNullSafe(arriving[f"new_{name}"]) for name in key]
+            return stored.join(arriving, same, how)
 
+        self.recover()
         touched = self.partitions_of(keys)
-        self.rewrite(touched, change)
+        folders = self._existing(touched)
+        clashing = self.partitions_of(match(self._scan(folders), "left_semi")) if folders else []
+        replacing = rows.where(self._lies_in(clashing))
+        self.rewrite(clashing, lambda stored: match(stored, "left_anti").unionByName(replacing))
+        if len(clashing) < len(touched):
+            self.append(rows.where(~self._lies_in(clashing)))
         return touched
 
     def recover(self) -> None:
@@ -117,6 +130,13 @@ class PartitionedTable:
                 self.replace(self.spark.read.schema(self.schema).parquet(pending), [])
                 filesystem.write_text(self.spark, f"{pending}/_APPLIED")
 
+    def _lies_in(self, partitions: Sequence[Partition]) -> Column:
+        def spelled(values: Iterable[Column]) -> Column:
+            return F.array(*(value.cast("string") for value in values))
+
+        own = spelled(map(F.col, self.partition_by))
+        return own.isin([spelled(map(F.lit, partition)) for partition in partitions])
+
     def _existing(self, partitions: Sequence[Partition] | None) -> list[str]:
         if not filesystem.exists(self.spark, self.path):
             return []

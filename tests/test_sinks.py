@@ -42,6 +42,13 @@ def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, ta
     assert table.read([("b/c=%",)]).inputFiles() == untouched != []
 
 
+def test_new_keys_leave_the_stored_files_of_their_partition_untouched(spark, table):
+    before = set(table.read([("a",)]).inputFiles())
+    table.upsert(frame(spark, SCHEMA, [(3, 5, "a"), (2, 5, "b/c=%"), (4, 5, None)]), ["key"])
+    assert rows_of(table.read(), "key", "value") == [(None, 0), (1, 0), (2, 5), (3, 5), (4, 5)]
+    assert set(table.read([("a",)]).inputFiles()) > before
+
+
 def test_a_partition_can_be_left_without_rows(spark, table):
     table.upsert(frame(spark, SCHEMA, []), ["key"], keys=frame(spark, SCHEMA, [(2, 0, "b/c=%")]))
     assert rows_of(table.read(), "key") == [(None,), (1,)]
@@ -49,6 +56,7 @@ def test_a_partition_can_be_left_without_rows(spark, table):
 
 def test_stored_rows_survive_a_stop_in_the_middle_of_a_swap(spark, table):
     change = frame(spark, SCHEMA, [(3, 5, "a")])
+    table.upsert(frame(spark, SCHEMA, [(3, 4, "a")]), ["key"])
 
     with stopping_in_mid_swap(), pytest.raises(InterruptedError):
         table.upsert(change, ["key"])
