@@ -13,12 +13,15 @@ from farebox.session import checkpoint
 # 2**14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
 
+# The sketches of a month's scan tasks are first merged in this many groups.
+_MERGE_LANES = 256
 
-def _percentiles(measure: str, shares: Sequence[float], rank_error: float) -> Column:
-    """NaN would upset the order inside the sketch, so it goes through as infinity."""
-    value = F.col(measure).cast("double")
-    found = F.percentile_approx(F.nanvl(value, F.lit(math.inf)), shares, round(1 / rank_error))
-    restored = F.transform(found, lambda one: F.when(one < math.inf, one).otherwise(F.max(value)))
+
+def _percentiles(measure: str, shares: Sequence[float]) -> Column:
+    """NaN went through the sketch as infinity, so the greatest value stands for either."""
+    found = F.kll_sketch_get_quantile_double(measure, F.lit(list(shares)))
+    greatest = F.col(f"{measure}_max")
+    restored = F.transform(found, lambda one: F.when(one < math.inf, one).otherwise(greatest))
     return restored.alias("estimates")
 
 
@@ -30,18 +33,29 @@ def monthly_quantiles(
 ) -> DataFrame:
     """Percentiles per source month, and under a null month for all trips together.
 
-    An estimate's rank is off by at most ``rank_error`` of its group's size.
+    Each trip enters one KLL sketch per measure. The sketches are merged in lanes, and the lanes
+    into months and the total. An estimate's rank is almost never off by more than ``rank_error``
+    of its group's size.
     """
-    shares = [percent / 100 for percent in percents]
+    size, shares = math.ceil(3 / rank_error), [percent / 100 for percent in percents]
+    sketched, merged = [F.count("*").alias("trips")], [F.sum("trips").alias("trips")]
+    for name in measures:
+        value, greatest = F.col(name).cast("double"), f"{name}_max"
+        sketch = F.kll_sketch_agg_double(F.nanvl(value, F.lit(math.inf)), size)
+        sketched += [sketch.alias(name), F.max(value).alias(greatest)]
+        merged += [F.kll_merge_agg_double(name, size).alias(name), F.max(greatest).alias(greatest)]
     estimates = [
-        F.struct(F.lit(name).alias("measure_name"), _percentiles(name, shares, rank_error))
-        for name in measures
+        F.struct(F.lit(name).alias("measure_name"), _percentiles(name, shares)) for name in measures
     ]
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     return (
-        trips.rollup("source_month")
-        .agg(F.count("*").alias("trips"), F.array(*estimates).alias("measures"))
-        .select("*", F.inline("measures"))
+        trips.select("source_month", *measures)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("source_month", "lane")
+        .agg(*sketched)
+        .rollup("source_month")
+        .agg(*merged)
+        .select("source_month", "trips", F.inline(F.array(*estimates)))
         .select("*", by_percent.alias("pct", "estimate"))
         .select("source_month", "measure_name", "pct", "trips", "estimate")
     )

@@ -1,6 +1,6 @@
 """Finding the same trip twice, although trips have no key: copies, reversals and reissues."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.cleansing import BOUNDARY_RULES, TripRules
@@ -12,11 +12,27 @@ from farebox.session import checkpoint
 _RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
 
-def drop_copies(raw: DataFrame) -> DataFrame:
-    """Keep the first of all rows whose twenty trip columns are equal, nulls included.
+def _with_namesakes(raw: DataFrame, digest: Column) -> DataFrame:
+    """Add ``namesakes``: how many rows share a row's ``digest``, or null if it is alone.
+
+    Only the digests are shuffled to find that out.
+    """
+    rows = raw.withColumn("digest", digest)
+    shared = rows.groupBy("digest").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
+    return join_lookup(rows, shared, ["digest"], "record_id", "left").drop("digest")
+
+
+def repeated_rides(raw: DataFrame) -> DataFrame:
+    """The few rows that may be a copy or a reversal of another row, or have one."""
+    digest = F.xxhash64(*_RIDE, F.abs("fare_amount"), F.abs("total_amount"))
+    return _with_namesakes(raw, digest).where("namesakes > 1").drop("namesakes")
+
+
+def merge_copies(raw: DataFrame) -> DataFrame:
+    """Like :func:`drop_copies`, for rows most of which have copies.
 
-    Adds the number of ``copies`` and of months they were seen in. It is one aggregation with a
-    map-side step, so a trip with a huge number of copies shrinks before the shuffle.
+    It is one aggregation with a map-side step, so a trip with a huge number of copies shrinks
+    before the shuffle.
     """
     # The leading hash lets the sort behind this aggregation compare one number, not 20 columns.
     trip = [F.xxhash64(*TRIP_COLUMNS), *TRIP_COLUMNS]
@@ -31,6 +47,19 @@ def drop_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+def drop_copies(raw: DataFrame) -> DataFrame:
+    """Keep the first of all rows whose twenty trip columns are equal, nulls included.
+
+    Adds the number of ``copies`` and of months they were seen in. A row with a hash of its own
+    passes straight through, and only the others are compared column by column.
+    """
+    rows = _with_namesakes(raw, F.xxhash64(*TRIP_COLUMNS))
+    alone = rows.where("namesakes IS NULL").selectExpr(
+        "record_id", "source_month", *TRIP_COLUMNS, "1L AS copies", "1L AS months_seen"
+    )
+    return alone.unionByName(merge_copies(rows.where("namesakes > 1")))
+
+
 def pair_reversals(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFrame:
     """One row per reversal, with the original it cancels, if there is one.
 

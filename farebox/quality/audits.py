@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import clock
 from farebox.operators.cleansing import BOUNDARY_RULES, TripRules, clean_trips, derive_trips
-from farebox.operators.matching import drop_copies, pair_reversals
+from farebox.operators.matching import merge_copies, pair_reversals, repeated_rides
 from farebox.operators.records import parse_trip_lines
 from farebox.schemas import DROPOFF, PICKUP, ZONE_ID_RANGE
 from farebox.session import materialize
@@ -148,21 +148,34 @@ def overstated_revenue(raw: DataFrame) -> DataFrame:
     """Per pickup day: how much of silver's trips and revenue are repeated rows or were refunded.
 
     Copies are dropped first, so that a repeated reversal refunds nothing twice. What remains is
-    ``net_revenue``. Revenue that is null or NaN counts as 0.
+    ``net_revenue``. Revenue that is null or NaN counts as 0. Silver is summed where it is read,
+    and only the few rows that share a ride are matched and subtracted.
     """
-    unique = materialize(drop_copies(raw))
-    refunded = pair_reversals(unique).where("original_is_clean").select("original_id")
-    trips = (
-        clean_trips(unique, keep=["copies"])
+    day = clock.day("pickup_ts").alias("pickup_day")
+    shared = materialize(merge_copies(repeated_rides(raw)))
+    refunded = pair_reversals(shared).where("original_is_clean").select("original_id")
+    surplus = (
+        clean_trips(shared, keep=["copies"])
         .join(materialize(refunded), F.col("record_id") == F.col("original_id"), "left")
         .fillna(0, "gross_revenue")
+        .groupBy(day)
+        .agg(
+            F.expr("sum(copies - 1) AS repeated_trips"),
+            F.expr("count(original_id) AS refunded_trips"),
+            F.expr("sum((copies - 1) * gross_revenue) AS repeated_revenue"),
+            F.expr("sum(if(original_id IS NULL, 0, gross_revenue)) AS refunded_revenue"),
+        )
     )
-    return trips.groupBy(clock.day("pickup_ts").alias("pickup_day")).agg(
-        F.expr("sum(copies) AS silver_trips"),
-        F.expr("sum(copies - 1) AS repeated_trips"),
-        F.expr("count(original_id) AS refunded_trips"),
-        F.expr("sum(copies * gross_revenue) AS silver_revenue"),
-        F.expr("sum((copies - 1) * gross_revenue) AS repeated_revenue"),
-        F.expr("sum(if(original_id IS NULL, 0, gross_revenue)) AS refunded_revenue"),
-        F.expr("sum(if(original_id IS NULL, gross_revenue, 0)) AS net_revenue"),
+    silver = clean_trips(raw).fillna(0, "gross_revenue").groupBy(day)
+    return (
+        silver.agg(F.count("*"), F.sum("gross_revenue"))
+        .toDF("pickup_day", "silver_trips", "silver_revenue")
+        .join(surplus, "pickup_day", "left")
+        .fillna(0)
+        .selectExpr(
+            "pickup_day",
+            *(f"{part}_trips" for part in ("silver", "repeated", "refunded")),
+            *(f"{part}_revenue" for part in ("silver", "repeated", "refunded")),
+            "silver_revenue - repeated_revenue - refunded_revenue AS net_revenue",
+        )
     )
