@@ -2,7 +2,8 @@
 
 A monthly file holds stray trips of other months, so gold rows have several contributors. Each
 month's *shares* of a mart are therefore kept. A load replaces its own shares and recombines the
-gold partitions that the old or the new edition touches; no other month's trips are read.
+gold partitions that the old or the new edition touches. Which those are is noted with the shares,
+so a load reads no other month's trips, and no shares or gold beyond those partitions.
 """
 
 import json
@@ -12,7 +13,7 @@ from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import clock
@@ -83,16 +84,17 @@ class MonthlyLayers:
         """
         self._refuse_full_rebuild()
         raw = raw.where(F.col("source_month").isin(list(months)))
-        silver = clean_trips(raw, self.rules)
-        trips = {SILVER_TRIPS: silver} | ({BRONZE_TRIPS: raw} if self.keeps_bronze else {})
+        spark, cleaned = self.folders.spark, clean_trips(raw, self.rules)
+        trips = {SILVER_TRIPS: cleaned} | ({BRONZE_TRIPS: raw} if self.keeps_bronze else {})
         self._note(months, "loading")
-        gold = run_together(
-            self.folders.spark,
-            *(partial(self._refresh, mart, silver, months) for mart in self.marts),
-            *(partial(self._replace_months, name, rows, months) for name, rows in trips.items()),
-        )
+        writes = (partial(self._replace_months, name, rows, months) for name, rows in trips.items())
+        run_together(spark, *writes)
+        stored = PartitionedTable(spark, self.folders.path(SILVER_TRIPS), cleaned.schema, BY_MONTH)
+        silver = stored.read([(month,) for month in months])
+        refreshes = (partial(self._refresh, mart, silver, months) for mart in self.marts)
+        gold = run_together(spark, *refreshes)
         self._note(months, "loaded")
-        return {mart.relation: stored for mart, stored in zip(self.marts, gold)}
+        return {mart.relation: rows for mart, rows in zip(self.marts, gold)}
 
     def loads(self) -> DataFrame:
         """Each month's ``state``: loaded, or still loading if its last load did not finish."""
@@ -136,10 +138,37 @@ class MonthlyLayers:
         )
         self._replace_months(relation, fresh, months)
 
-        # Gold itself says what the old edition touched, so this holds after an interrupted load.
-        cited = gold.read().where(F.exists("source_months", lambda month: month.isin(list(months))))
+        reach = _Reach(spark, f"{shares.path}/_reach")
+        before, now = reach.read(), {month: set() for month in months}
         loaded = shares.read([(month,) for month in months])
-        touched = gold.partitions_of(cited.select("month").unionByName(loaded.select("month")))
-        affected = shares.read().where(F.col("month").isin([month for (month,) in touched]))
-        gold.replace(combine(affected).hint("rebalance", "month"), touched)
+        for source_month, month in loaded.select(*BY_MONTH, "month").distinct().collect():
+            now[source_month].add(month)
+        # Both editions stay noted until gold is right, so this holds after an interrupted load.
+        either = {month: now[month] | before.get(month, set()) for month in months}
+        reach.note(either)
+
+        touched = set().union(*either.values())
+        sources = [(month,) for month, reached in (before | now).items() if reached & touched]
+        affected = shares.read(sources).where(F.col("month").isin(touched))
+        gold.replace(combine(affected).hint("rebalance", "month"), [(one,) for one in touched])
+        reach.note(now)
         return gold.read().drop("month")
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """A note for each source month of the gold months that it has shares in."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> dict[str, set[str]]:
+        paths = filesystem.glob(self.spark, f"{self.folder}/month-*.json")
+        notes = (json.loads(filesystem.read_text(self.spark, path)) for path in paths)
+        return {note["source_month"]: set(note["gold_months"]) for note in notes}
+
+    def note(self, reach: dict[str, set[str]]) -> None:
+        for month, gold_months in reach.items():
+            entry = json.dumps({"source_month": month, "gold_months": sorted(gold_months)})
+            path = f"{self.folder}/month-{quote(month, safe='')}.json"
+            filesystem.write_text(self.spark, path, entry)

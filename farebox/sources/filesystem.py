@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +31,38 @@ def qualify(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as tasks must spell it to reach it through ``pyarrow.fs``."""
+    return quote(qualify(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in ascending order."""
     store, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in store.globStatus(location) or [])
 
 
+def stat_parts(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and modification time of a file, or of each entry of a folder."""
+    store, location = _locate(spark, path)
+    return sorted(
+        (part.getPath().getName(), part.getLen(), part.getModificationTime())
+        for part in store.listStatus(location)
+    )
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small marker file; empty if there is none."""
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return ""
+    stream = store.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, content: str = "") -> None:
     """Write a small marker file, creating its folder if needed."""
     store, location = _locate(spark, path)

@@ -1,9 +1,11 @@
 """Full rebuilds, the batch flow around them, and loads of single months."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators import marts
 from farebox.plans import batch_flow, layers, monthly_loads
@@ -133,6 +135,21 @@ def test_a_reissue_corrects_gold_and_leaves_other_months_alone(spark, warehouse,
     assert spark.read.parquet(warehouse.folders.path(layers.BRONZE_TRIPS)).count() == 2
 
 
+def test_a_load_reads_its_trips_once_and_no_untouched_month(spark, warehouse, tmp_path):
+    # This damage is made up for the test.
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"no Parquet")
+    scans = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda fare: scans.add(1) or fare, "double").asNondeterministic()
+    march = raw_trips(spark, [trip(datetime(2025, 3, 3), source_month="2025-03")])
+    without_bronze = replace(warehouse, keeps_bronze=False)
+
+    without_bronze.load(march.withColumn("fare_amount", counted("fare_amount")), ["2025-03"])
+
+    gold = spark.read.parquet(f"{warehouse.folders.path(layers.GOLD_ZONE_HOURS)}/month=2025-03")
+    assert (scans.value, rows_of(gold, "trips")) == (1, [(1,)])
+
+
 def test_a_load_that_stopped_before_gold_is_finished_by_the_next(spark, warehouse, monkeypatch):
     def stop(*arguments):
         raise InterruptedError("a stop made up for the test")
