@@ -1,21 +1,24 @@
 """The commands: each turns its options into one call of the library."""
 
+import uuid
 from argparse import Namespace
 
 from pyspark.sql import functions as F
 
 from farebox.catalog import named_queries, purpose
 from farebox.cli.options import FOLLOWERS
-from farebox.data_folder import read_table, stream_table
+from farebox.data_folder import read_datasets, read_table, stream_table
 from farebox.operators.batching import BatchSizes
 from farebox.operators.envelopes import usable_headers
 from farebox.plans import batch_flow, ingest, landed, layers, monthly_loads, promotion
+from farebox.plans.bronze_catalog import refresh_catalog
+from farebox.plans.resend import resend_missing
+from farebox.plans.typed_tables import profile_typed_tables, publish_typed_tables
 from farebox.quality import gate, report
 from farebox.quality.rules import Thresholds
 from farebox.session import open_session
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.layers import LayerFolders, LayerTables
-from farebox.sources.landed import stream_landed_lines
 from farebox.sources.monthly_files import (
     find_monthly_files,
     read_monthly_files,
@@ -99,17 +102,38 @@ def run_ingest(args: Namespace) -> None:
     print(f"Run {run.run_id}: {run.messages} messages published and consumed")
 
 
+def sync(args: Namespace) -> None:
+    """Ingest the monthly files that are new or were rewritten since the last sync."""
+    queue = _queue(args)
+    bronze = landing.Bronze(queue.spark, args.bronze)
+    run = ingest.sync_months(queue, args.source, bronze, args.dataset, _sizes(args), args.log)
+    print(f"Run {run.run_id}: {run.messages} messages" if run else "Bronze is up to date")
+
+
 def publish(args: Namespace) -> None:
-    """Cut monthly files into envelopes and append them to the queue."""
+    """Cut monthly files into envelopes and append them to the queue. A logged run gets an id."""
+    run_id = args.run_id or (uuid.uuid4().hex if args.log else None)
     sent = publisher.publish_months(
-        _queue(args), args.source, args.dataset, args.months, args.run_id, _sizes(args)
+        _queue(args), args.source, args.dataset, args.months, run_id, _sizes(args), None, args.log
     )
-    print(f"{sent.messages} messages published, first offset {sent.first_offset}")
+    print(f"Run {run_id}: {sent.messages} messages published, first offset {sent.first_offset}")
+
+
+def resend(args: Namespace) -> None:
+    """Rebuild the published batches that never arrived in usable form, and send them again."""
+    queue = _queue(args)
+    manifest = read_table(queue.spark, args.data, "batch_manifest")
+    datasets = read_datasets(queue.spark, args.data)
+    resent = resend_missing(queue, args.data, manifest, datasets, source_url=args.data)
+    print(f"{resent.messages} batches sent again; these cannot be rebuilt:")
+    resent.unsent.groupBy("run_id", "reason").count().show(truncate=False)
+    if args.output:
+        replace_parquet(resent.unsent, args.output)
 
 
 def land(args: Namespace) -> None:
     """Land the queue, or one run, as bronze JSON Lines."""
-    queue, job = _queue(args), _job(args)
+    queue, job = _queue(args), StreamJob(args.state, args.every, args.idle_seconds)
     bronze = landing.Bronze(queue.spark, args.bronze)
     if args.max_batches is None:
         landing.land_queue(queue, bronze, job, args.run_id, args.start_offset)
@@ -139,8 +163,8 @@ def follow_demand(args: Namespace) -> None:
 
 def follow_quality(args: Namespace) -> None:
     """Keep each month's quality counts and alert flag current as JSON Lines land."""
-    lines = stream_landed_lines(open_session(), args.bronze)
-    monitors.follow_quality(lines, _job(args), _thresholds(args))
+    spark, thresholds = open_session(), _thresholds(args)
+    monitors.follow_bronze_quality(spark, args.bronze, _job(args), thresholds, args.months)
 
 
 def follow_receipts(args: Namespace) -> None:
@@ -173,7 +197,9 @@ def promote(args: Namespace) -> None:
 
 def report_quality(args: Namespace) -> None:
     """Score each landed month against the quality thresholds."""
-    report.report_on_bronze(open_session(), args.bronze, args.output, args.write, _thresholds(args))
+    report.report_on_bronze(
+        open_session(), args.bronze, args.output, args.write, _thresholds(args), months=args.months
+    )
 
 
 def publish_passing(args: Namespace) -> None:
@@ -185,7 +211,20 @@ def publish_passing(args: Namespace) -> None:
 
 def compact(args: Namespace) -> None:
     """Rewrite landed JSON Lines as a typed Parquet table laid out by month."""
-    landed.compact_landed(open_session(), args.bronze, args.target, args.strict)
+    landed.compact_landed(open_session(), args.bronze, args.target, args.strict, args.months)
+
+
+def catalog_bronze(args: Namespace) -> None:
+    """Refresh one dataset's entries in the catalog of a bronze folder."""
+    entries = refresh_catalog(open_session(), args.bronze, args.target, args.dataset, args.months)
+    entries.orderBy(F.desc("source_month"), "dataset").show(truncate=False)
+
+
+def infer_tables(args: Namespace) -> None:
+    """Publish a typed table for each dataset in the queue, with its schema inferred."""
+    queue = _queue(args)
+    fields = profile_typed_tables(queue.spark, publish_typed_tables(queue.read(), args.target))
+    fields.show(100, truncate=False)
 
 
 def refine_landed(args: Namespace) -> None:
@@ -209,7 +248,7 @@ def list_queries(args: Namespace) -> None:
         print(f"{name:<33}{purpose(query)}")
 
 
-_SENDING = "--queue --source --dataset --months --chunk-size --max-records"
+_SENDING = "--queue --source --dataset --chunk-size --max-records --log"
 _THRESHOLDS = "--min-rows --min-complete --min-valid-amount --min-valid-zone --min-in-month"
 
 # Each command's function and the options that it takes.
@@ -221,19 +260,26 @@ COMMANDS = {
         "--source --target --dataset --months --refresh --skip-folders --schema-prefix",
     ),
     "load-months": (load_months, "--source --zones --target --months"),
-    "ingest": (run_ingest, f"{_SENDING} --bronze --log"),
-    "publish": (publish, f"{_SENDING} --run-id"),
-    "land": (land, "--queue --bronze --state --run-id --start-offset --max-batches --every"),
+    "ingest": (run_ingest, f"{_SENDING} --months --bronze"),
+    "sync": (sync, f"{_SENDING} --bronze"),
+    "publish": (publish, f"{_SENDING} --months --run-id"),
+    "resend": (resend, "--queue --data --output"),
+    "land": (
+        land,
+        "--queue --bronze --state --run-id --start-offset --max-batches --every --idle-seconds",
+    ),
     "follow": (follow, "table --queue --state --every"),
     "follow-zone-hours": (follow_zone_hours, "--source --zones --state --every"),
     "follow-demand": (follow_demand, "--source --state --every"),
-    "follow-quality": (follow_quality, f"--bronze --state --every {_THRESHOLDS}"),
+    "follow-quality": (follow_quality, f"--bronze --months --state --every {_THRESHOLDS}"),
     "follow-receipts": (follow_receipts, "--queue --data --state --every"),
     "reconcile": (reconcile, "--queue --data --run-id"),
     "promote": (promote, "--queue --data --product"),
-    "quality": (report_quality, f"--bronze --output --write {_THRESHOLDS}"),
+    "quality": (report_quality, f"--bronze --months --output --write {_THRESHOLDS}"),
     "gate": (publish_passing, f"--source --months --product --target {_THRESHOLDS}"),
-    "compact": (compact, "--bronze --target --strict"),
+    "compact": (compact, "--bronze --months --target --strict"),
+    "catalog": (catalog_bronze, "--bronze --dataset --months --target"),
+    "infer-tables": (infer_tables, "--queue --target"),
     "refine-landed": (refine_landed, "--bronze --zones --target"),
     "query": (run_query, "name --data --output"),
     "queries": (list_queries, ""),

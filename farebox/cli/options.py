@@ -47,7 +47,7 @@ OPTIONS = {
     "--output": _path("folder that the result replaces", required=False),
     "--queue": {"required": True, "help": "kafka://SERVERS/TOPIC, or a folder standing in for it"},
     "--dataset": {"choices": DATASETS, "default": "yellow", "help": "default: yellow"},
-    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "default: all in the source folder"},
+    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "default: all that are there"},
     "--schema-prefix": {"default": "", "help": "goes before the names bronze, silver and gold"},
     "--run-id": {"help": "the id that tags the messages of one run"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, at an interval like '30 seconds'"},
@@ -57,7 +57,8 @@ OPTIONS = {
     "--write": _switch("save the report over --output instead of printing it"),
     "--chunk-size": _number("rows per page", BatchSizes.chunk_size),
     "--max-records": _number("most rows per message", BatchSizes.max_records),
-    "--start-offset": _number("first queue position to read"),
+    "--start-offset": _number("first offset to read, in a folder or a topic of one partition"),
+    "--idle-seconds": _number("with --every, stop after this long without a message"),
     "--max-batches": _number("stop after this many messages"),
     "--min-rows": _number("least number of rows in a month", Thresholds.rows),
     "--min-complete": _percent("with all key columns", Thresholds.complete),

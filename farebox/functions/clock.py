@@ -74,6 +74,11 @@ def elapsed_minutes(start: str, end: str) -> Column:
     return F.expr(f"({_period_sql(end, SECOND)} - {_period_sql(start, SECOND)}) / {MINUTE}")
 
 
+def this_moment() -> Column:
+    """The instant at which each row is computed; ``current_timestamp`` is fixed for a query."""
+    return F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+
+
 def utc_reading(instant: Column) -> Column:
     """What a clock on UTC shows at a zoned ``instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

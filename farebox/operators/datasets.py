@@ -1,12 +1,19 @@
 """Lining up datasets whose layouts differ."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.schemas import DROPOFF, PICKUP, PICKUP_COLUMNS
+from farebox.operators.cleansing import BOUNDARY_RULES, TripRules, clean_trips
+from farebox.schemas import DROPOFF, PICKUP, PICKUP_COLUMNS, ROUTE
+
+_CONFORMED = (
+    *("dataset", "record_id", "source_month", "vendorid", "dispatching_base_num"),
+    *("pickup_ts", "dropoff_ts", *ROUTE, "trip_minutes", "passenger_count", "trip_distance"),
+    *("payment_type", "fare_amount", "total_amount", "gross_revenue"),
+)
 
 
 def all_pickups(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,3 +35,23 @@ def green_as_yellow(green: DataFrame) -> DataFrame:
     return green.withColumnsRenamed(
         {"lpep_pickup_datetime": PICKUP, "lpep_dropoff_datetime": DROPOFF}
     )
+
+
+def conform_trips(
+    yellow: DataFrame, green: DataFrame, fhv: DataFrame, rules: TripRules = BOUNDARY_RULES
+) -> DataFrame:
+    """The plausible trips of all three services under common columns, null where one lacks them.
+
+    Metered trips must be clean. For-hire trips have no fare and often no zone, so only their
+    length is judged.
+    """
+    times = {"pickup_datetime": "pickup_ts", "dropoff_datetime": "dropoff_ts"}
+    hired = fhv.withColumn("trip_minutes", rules.trip_minutes(*times)).withColumnsRenamed(times)
+    kept = {
+        "yellow": clean_trips(yellow, rules),
+        "green": clean_trips(green_as_yellow(green), rules),
+        "fhv": hired.where(rules.conditions()["minutes"]),
+    }
+    tagged = (trips.withColumn("dataset", F.lit(dataset)) for dataset, trips in kept.items())
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, tagged).select(*_CONFORMED)

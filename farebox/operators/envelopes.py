@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import json_values
+from farebox.functions import clock, json_values
 from farebox.operators.joins import skip_outside
 from farebox.operators.records import trip_record_type, trip_values, with_json_object
 from farebox.schemas import DATASETS, JSON_KEYS, TRIP_COLUMNS
@@ -24,17 +24,16 @@ _HEADER_FIELDS = (
 )
 
 
-def pack_envelopes(
-    rows: DataFrame, fields: Sequence[str], run_id: str | None, source_url: str
-) -> DataFrame:
+def pack_envelopes(rows: DataFrame, fields: Sequence[str], source_url: str) -> DataFrame:
     """One row per batch, with its key, its ``row_count`` and its JSON ``payload``.
 
-    ``rows`` have been assigned to batches, so a group never exceeds the message cap. ``fields``
-    are the columns that make up a record; trip columns in lower case get their published spelling.
-    ``source_url`` is the folder that the files came from.
+    ``rows`` have been assigned to batches, so a group never exceeds the message cap, and have the
+    ``run_id`` and ``message_no`` to send them under. ``fields`` are the columns that make up a
+    record; trip columns in lower case get their published spelling. ``source_url`` is the folder
+    that the files came from. Each envelope is stamped at the moment when it is sent.
     """
     record = ", ".join(f"`{name}` AS `{JSON_KEYS.get(name, name)}`" for name in fields)
-    batches = rows.groupBy(*BATCH_KEY, "row_offset").agg(
+    batches = rows.groupBy("message_no", "run_id", *BATCH_KEY, "row_offset").agg(
         F.expr(f"sort_array(collect_list(struct(line_no, struct({record}) AS record))) AS lines")
     )
     file_name = F.format_string(monthly_file_name("%s", "%s"), "dataset", "source_month")
@@ -42,16 +41,16 @@ def pack_envelopes(
     envelope = F.struct(
         "dataset",
         F.col("source_month").alias("month"),
-        F.lit(run_id).cast("string").alias("run_id"),
+        "run_id",
         F.concat(F.lit(source_url.rstrip("/") + "/"), file_name).alias("source_url"),
         "batch_id",
         F.col("row_offset").alias("offset"),
         row_count,
-        F.current_timestamp().alias("emitted_at"),
+        clock.this_moment().alias("emitted_at"),
         F.col("lines.record").alias("records"),
     )
     payload = F.to_json(envelope, json_values.WRITE_OPTIONS).alias("payload")
-    return batches.select(*BATCH_KEY, row_count, payload)
+    return batches.select("message_no", "run_id", *BATCH_KEY, row_count, payload)
 
 
 def _decode(messages: DataFrame, record_type: str, records: Column) -> DataFrame:
@@ -79,12 +78,12 @@ def _decode(messages: DataFrame, record_type: str, records: Column) -> DataFrame
     )
 
 
-def decode_envelopes(messages: DataFrame) -> DataFrame:
-    """Add the header fields, ``record_count``, ``usable`` and the ``records`` as JSON text.
+def decode_envelopes(messages: DataFrame, record_type: str = "string") -> DataFrame:
+    """Add the header fields, ``record_count``, ``usable`` and ``records``, by default as JSON text.
 
     Fields that are missing or of the wrong JSON type are null. No payload raises an error.
     """
-    return _decode(messages, "string", F.col("envelope.records"))
+    return _decode(messages, record_type, F.col("envelope.records"))
 
 
 def decode_trip_envelopes(messages: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
@@ -112,13 +111,6 @@ def usable_headers(messages: DataFrame) -> DataFrame:
     return decode_headers(messages).where("usable")
 
 
-def from_offset(messages: DataFrame, start_offset: int | None) -> DataFrame:
-    """The messages from ``start_offset`` on, inclusive, or all of them for ``None``."""
-    if start_offset is None:
-        return messages
-    return messages.where(F.col("queue_offset") >= start_offset)
-
-
 def near_offsets(messages: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare the reading of messages that lie outside the stretch of any run among ``wanted``."""
     stretches = wanted.groupBy("run_id").agg(F.min("queue_offset"), F.max("queue_offset"))
@@ -128,16 +120,18 @@ def near_offsets(messages: DataFrame, wanted: DataFrame) -> DataFrame:
 def select_run(
     messages: DataFrame,
     run_id: str | None = None,
-    start_offset: int | None = None,
     decode: Callable[[DataFrame], DataFrame] = decode_envelopes,
 ) -> DataFrame:
-    """Decode the messages of one run from ``start_offset`` on. ``None`` lifts either limit."""
-    messages = from_offset(messages, start_offset)
+    """Decode the messages of one run, or all for ``None``.
+
+    An unreadable message stays if it may be the run's, so that it can be set aside.
+    """
     if run_id is None:
         return decode(messages)
     # A payload of the run spells its id out or uses escapes. All others are spared the parse.
-    candidates = messages.where(F.col("payload").contains(run_id) | F.col("payload").contains("\\"))
-    return decode(candidates).where(F.col("run_id") == run_id)
+    names_run = F.col("payload").contains(f'"{run_id}"')
+    candidates = messages.where(names_run | F.col("payload").contains("\\"))
+    return decode(candidates).where((F.col("run_id") == run_id) | ~F.col("readable"))
 
 
 def verdict() -> Column:

@@ -1,5 +1,7 @@
 """Jobs that start from landed JSON Lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,27 @@ from farebox.schemas import TRIP_COLUMNS
 from farebox.session import run_together
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.layers import LayerFolders
+from farebox.sinks.partitions import replace_partitions
 from farebox.sources.landed import read_landed_lines
+from farebox.sources.parquet import read_stored
 
 PARSED_LINES = "bronze.landed_lines_parsed"
 BROKEN_LINES = "bronze.landed_lines_broken"
 
 
-def compact_landed(spark: SparkSession, bronze: str, table: str, strict: bool = False) -> DataFrame:
+def compact_landed(
+    spark: SparkSession,
+    bronze: str,
+    table: str,
+    strict: bool = False,
+    months: Sequence[str] | None = None,
+) -> DataFrame:
     """Rewrite many small JSON Lines files as a typed Parquet table laid out by month.
 
-    Broken lines are left out and logged, or with ``strict`` fail the job before it writes.
+    Broken lines are left out and logged, or with ``strict`` fail the job before it writes. With
+    ``months``, only those are listed, read and replaced.
     """
-    lines = read_landed_lines(spark, bronze)
+    lines = read_landed_lines(spark, bronze, months=months)
     if strict:
         records.aggregate_records(records.parse_trip_lines(lines, columns=()), [], strict=True)
     seen = Observation()
@@ -31,7 +42,11 @@ def compact_landed(spark: SparkSession, bronze: str, table: str, strict: bool =
         .where("line_kind = 'record'")
         .select("file_path", "line_no", "source_month", *TRIP_COLUMNS)
     )
-    stored = replace_parquet(trips, table, BY_MONTH)
+    if months is None:
+        stored = replace_parquet(trips, table, BY_MONTH)
+    else:
+        replace_partitions(trips, table, BY_MONTH, [(month,) for month in months])
+        stored = read_stored(spark, table, trips.schema).select(trips.columns)
     records.report_broken_lines(**seen.get)
     return stored
 

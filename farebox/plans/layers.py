@@ -28,6 +28,7 @@ from farebox.sources.zone_csv import read_zone_csv
 BRONZE_TRIPS = "bronze.yellow_tripdata"
 SILVER_ZONES = "silver.taxi_zones"
 SILVER_TRIPS = "silver.yellow_tripdata_clean"
+SILVER_ALL_TRIPS = "silver.all_trips"
 SILVER_SUMMARY = "silver.data_quality_summary"
 GOLD_ZONE_HOURS = "gold.zone_hourly_metrics"
 GOLD_GREEN_ZONE_HOURS = "gold.green_zone_hourly_metrics"

@@ -7,14 +7,15 @@ from farebox.data_folder import (
     landed_location,
     open_queue,
     read_clean_trips,
+    read_datasets,
     read_raw_trips,
     read_table,
     read_zones,
 )
 from farebox.operators import marts
 from farebox.operators.cleansing import clean_trips, cleaning_summary
-from farebox.operators.datasets import green_as_yellow
-from farebox.plans import landed, layers, monthly_loads, promotion
+from farebox.operators.datasets import conform_trips, green_as_yellow
+from farebox.plans import landed, layers, monthly_loads, promotion, typed_tables
 from farebox.session import checkpoint, scratch_folder
 from farebox.sinks.layers import scratch_layers, scratch_tables
 
@@ -122,3 +123,17 @@ def replace_month_from_complete_run(spark: SparkSession, data_dir: str) -> DataF
         read_table(spark, data_dir, "publish_receipts"),
         scratch_folder(spark, "product"),
     )
+
+
+def conform_trip_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow, green and for-hire trips in one silver table, laid out by dataset and month."""
+    trips = conform_trips(**read_datasets(spark, data_dir))
+    layout = ["dataset", *layers.BY_MONTH]
+    return scratch_layers(spark).replace(layers.SILVER_ALL_TRIPS, trips, layout)
+
+
+def infer_bronze_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a typed table for each dataset in the queue, and describe the fields found."""
+    messages, target = open_queue(spark, data_dir).read(), scratch_folder(spark, "typed")
+    tables = typed_tables.publish_typed_tables(messages, target)
+    return typed_tables.profile_typed_tables(spark, tables)

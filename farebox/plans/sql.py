@@ -2,7 +2,7 @@
 
 from farebox.operators.sql import CLEAN, DERIVED, LANDED_TRIPS, clean, payment_days, zone_hours
 from farebox.schemas import TRIP_COLUMNS
-from farebox.streaming.sql import RECONCILE_RUNS, USABLE
+from farebox.streaming.sql import CURRENT, RECONCILE_RUNS, USABLE
 
 SILVER_TRIPS_CLEAN = f"""
 SELECT record_id, source_month, vendorid, pickup_ts, dropoff_ts, {", ".join(TRIP_COLUMNS[3:-1])},
@@ -85,3 +85,48 @@ SELECT dataset, source_month, run_id, count(batch_id) AS batches,
        ifnull(sum(size), 0)::BIGINT AS records
 FROM suppliers LEFT JOIN kept USING (dataset, source_month, run_id) GROUP BY 1, 2, 3
 """
+
+_METERED = """
+    record_id, source_month, vendorid, NULL AS dispatching_base_num, pickup_ts, dropoff_ts,
+    pulocationid, dolocationid, trip_minutes, passenger_count, trip_distance, payment_type,
+    fare_amount, total_amount, gross_revenue"""
+
+CONFORM_TRIP_DATASETS = f"""
+SELECT 'yellow' AS dataset, {_METERED} FROM {CLEAN}
+UNION ALL BY NAME
+SELECT 'fhv' AS dataset, record_id, source_month, dispatching_base_num, pulocationid, dolocationid,
+       pickup_datetime AS pickup_ts, dropoff_datetime AS dropoff_ts,
+       date_sub('minute', date_trunc('minute', pickup_ts), date_trunc('minute', dropoff_ts))
+           AS trip_minutes
+FROM fhv_trips WHERE trip_minutes BETWEEN 1 AND 240
+UNION ALL BY NAME
+SELECT 'green' AS dataset, {_METERED} FROM {clean(_GREEN)}
+"""
+
+INFER_BRONZE_SCHEMAS = rf"""
+WITH records AS (
+    SELECT dataset, record, count(*) OVER (PARTITION BY dataset) AS row_count
+    FROM (SELECT dataset, unnest(json_extract(envelope, '$.records[*]')) AS record FROM {CURRENT})
+    WHERE json_type(record) = 'OBJECT'),
+cells AS (
+    SELECT dataset, row_count, field_name, json_type(record -> field_name) AS kind,
+           record ->> field_name AS spelled,
+           CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN spelled::DOUBLE END AS number,
+           CASE WHEN regexp_full_match(spelled, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?')
+                THEN try_cast(spelled AS TIMESTAMP) END AS moment,
+           spelled IS NOT NULL AND isnan(number) IS NOT TRUE AS filled
+    FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM records))
+SELECT dataset, field_name,
+       CASE WHEN bool_and(kind LIKE '%BIGINT' AND try_cast(spelled AS BIGINT) IS NOT NULL)
+                 FILTER (filled) THEN 'bigint'
+            WHEN bool_and(number IS NOT NULL) FILTER (filled) THEN 'double'
+            WHEN bool_and(kind = 'BOOLEAN') FILTER (filled) THEN 'boolean'
+            WHEN bool_and(moment IS NOT NULL) FILTER (filled) THEN 'timestamp'
+            ELSE 'string' END AS inferred_type,
+       row_count, count(*) FILTER (filled) AS filled_values,
+       if(inferred_type <> 'string', min(number) FILTER (filled), NULL) AS min_value,
+       if(inferred_type <> 'string', max(number) FILTER (filled), NULL) AS max_value,
+       if(inferred_type <> 'string', min(moment), NULL) AS earliest,
+       if(inferred_type <> 'string', max(moment), NULL) AS latest
+FROM cells GROUP BY dataset, field_name, row_count
+"""

@@ -26,7 +26,8 @@ def bronze_quality_report(
 
 def quality_by_landed_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts of every landed file."""
-    return rules.score_files(_lines(spark, data_dir))
+    lines = read_landed_lines(spark, landed_location(data_dir), with_empty_files=True)
+    return rules.score_files(lines)
 
 
 def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The quality report on landed months: seven metrics each, from one scan of the lines."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -121,14 +122,17 @@ def report_on_bronze(
     write: bool = False,
     thresholds: Thresholds = Thresholds(),
     generated_at: datetime | None = None,
+    months: Sequence[str] | None = None,
 ) -> QualityReport:
     """Score a bronze location and print the report, or with ``write`` save it over ``output``.
 
-    A missed threshold is reported and does not fail the job; having no files at all does.
+    A missed threshold is reported and does not fail the job; having no files at all does. With
+    ``months``, only their folders are listed. Empty files count for freshness.
     """
     if write and not output:
         raise ValueError("Writing the report needs an output path")
-    metrics, cancelled = quality_report(read_landed_lines(spark, bronze), thresholds, generated_at)
+    lines = read_landed_lines(spark, bronze, months=months, with_empty_files=True)
+    metrics, cancelled = quality_report(lines, thresholds, generated_at)
     for month, place in sorted(cancelled.items()):
         log.warning("No report for %s: not a JSON object at %s", month, place)
     if write:

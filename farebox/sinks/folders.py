@@ -20,7 +20,7 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     """Replace a Parquet folder with ``rows``, and return what is now stored there."""
     replacing_writer(rows, partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.selectExpr(*(f"`{name}`" for name in rows.columns))
+    return stored.selectExpr(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
 def replace_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -2,19 +2,31 @@
 
 A bronze location is either a folder tree in which each file lies in a folder named after its
 month, or a ``.parquet`` table into which such files were packed, one row per line.
+
+Files of any size are decoded by one rule. A byte-order mark at the start is dropped. A line feed
+ends a line and starts no new one, and carriage returns before it are dropped.
 """
 
+from collections.abc import Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import clock, json_values
+from farebox.operators.joins import join_lookup
 from farebox.operators.ordering import with_preceding_total
 from farebox.schemas import LINES_SCHEMA
 from farebox.sources import filesystem
-from farebox.sources.parquet import NO_FILE_TOO_OLD, spread, stream_parquet
+from farebox.sources.monthly_files import check_months
+from farebox.sources.parquet import no_rows, spread, stream_parquet
+
+FILES_SCHEMA = "file_path string, source_month string, bytes bigint, modified_at timestamp_ntz"
 
 # Batch files, and the part files of months that Spark wrote.
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.jsonl,*.json,part-*.txt}"}
+_LANDED_NAME = r"(\.jsonl?|/part-[^/]*\.txt)$"
 
 _WHOLE_FILE_BYTES = 32 * 2**20
 
@@ -22,39 +34,55 @@ _WHOLE_FILE_BYTES = 32 * 2**20
 _SPLITS_PER_TASK = 8
 
 
-def _is_packed(location: str) -> bool:
+def is_packed(location: str) -> bool:
+    """Whether a bronze location is a table of lines and not a folder of files."""
     return location.rstrip("/").endswith(".parquet")
 
 
+def _of_months(lines: DataFrame, months: Sequence[str] | None) -> DataFrame:
+    return lines if months is None else lines.where(F.col("source_month").isin(list(months)))
+
+
 def _scan_packed(spark: SparkSession, table: str) -> DataFrame:
     if not filesystem.exists(spark, table):
         raise FileNotFoundError(f"No table of landed lines at {table}")
     return spark.read.schema(LINES_SCHEMA).parquet(table)
 
 
-def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder`` that is not empty. Having no files at all is an error."""
-    if filesystem.exists(spark, folder):
-        files = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+def _folders(spark: SparkSession, location: str, months: Sequence[str] | None) -> list[str]:
+    """The whole location, or the folders of ``months``, found without listing any month."""
+    if months is None:
+        return [filesystem.qualify(spark, location)] if filesystem.exists(spark, location) else []
+    check_months(months)
+    names = [f"{label}{month}" for month in sorted(set(months)) for label in ("", "source_month=")]
+    patterns = [f"{location}/{dataset}{name}" for dataset in ("", "*/") for name in names]
+    return [folder for pattern in patterns for folder in filesystem.glob(spark, pattern)]
+
+
+def _scan_files(spark: SparkSession, folders: list[str], location: str) -> DataFrame:
+    """One row per file in ``folders`` that is not empty. Having no files at all is an error."""
+    if folders:
+        files = spark.read.format("binaryFile").options(**_LISTING).load(folders)
         if files.select("length").take(1) or files.inputFiles():
             return files
-    raise FileNotFoundError(f"No JSON Lines files under {folder}")
+    raise FileNotFoundError(f"No JSON Lines files selected under {location}")
+
+
+def _month_of(path: str) -> Column:
+    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
+    return F.expr(f"try_url_decode(substring_index({folder}, '=', -1)) AS source_month")
 
 
 def _origin() -> list[Column]:
     """The path of the file being scanned, the month its folder is named after, and its age."""
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    return [
-        F.expr(f"{path} AS file_path"),
-        F.expr(f"try_url_decode(substring_index({folder}, '=', -1)) AS source_month"),
-        clock.utc_reading(F.col("_metadata.file_modification_time")).alias("modified_at"),
-    ]
+    modified_at = clock.utc_reading(F.col("_metadata.file_modification_time"))
+    return [F.expr(f"{path} AS file_path"), _month_of(path), modified_at.alias("modified_at")]
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    """A final line break ends the last line and starts no new one."""
-    pieces = F.split(F.col("content").cast("string"), "\n").alias("pieces")
+    unmarked = F.expr("if(startswith(content, X'EFBBBF'), substring(content, 4), content)")
+    pieces = F.split(unmarked.cast("string"), "\n").alias("pieces")
     cores = files.sparkSession.sparkContext.defaultParallelism
     return (
         files.select(*_origin(), pieces)
@@ -78,46 +106,107 @@ def _lines_of_split_files(text: DataFrame) -> DataFrame:
     return numbered.drop("split", "read_order")
 
 
-def read_landed_lines(
-    spark: SparkSession, location: str, whole_file_bytes: int = _WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every line with its ``file_path``, ``line_no``, ``source_month`` and ``modified_at``.
-
-    Files of up to ``whole_file_bytes``, which all batch files are, are numbered where they are
-    read. Larger ones are split over many tasks and numbered with a shuffle.
-    """
-    if _is_packed(location):
-        return spread(_scan_packed(spark, location), "file_path", "line_no")
-
-    files = _scan_files(spark, location)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = _lines_of_whole_files(files.where(~is_large))
-    if files.where(is_large).select("length").take(1):
-        text = spark.read.options(lineSep="\n", **_LISTING).text(location).where(is_large)
-        lines = lines.unionByName(_lines_of_split_files(text))
+def _lines(files: DataFrame, folders: list[str], wanted: Column, whole_bytes: int) -> DataFrame:
+    is_large = F.col("_metadata.file_size") > whole_bytes
+    lines = _lines_of_whole_files(files.where(wanted & ~is_large))
+    if files.where(wanted & is_large).select("length").take(1):
+        text = files.sparkSession.read.options(lineSep="\n", **_LISTING).text(folders)
+        lines = lines.unionByName(_lines_of_split_files(text.where(wanted & is_large)))
     return lines.selectExpr(
         "file_path",
         "CAST(preceding + 1 AS BIGINT) AS line_no",
         "source_month",
         "modified_at",
-        r"trim(TRAILING '\r' FROM line_text) AS line_text",
+        r"trim(TRAILING '\r' FROM make_valid_utf8(line_text)) AS line_text",
     )
 
 
-def stream_landed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The ``source_month`` and ``line_text`` of every line, as files land.
+def read_landed_lines(
+    spark: SparkSession,
+    location: str,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    months: Sequence[str] | None = None,
+    with_empty_files: bool = False,
+) -> DataFrame:
+    """Every line with its ``file_path``, ``line_no``, ``source_month`` and ``modified_at``.
+
+    With ``months``, no other month's folder is listed. ``with_empty_files`` adds a row with a null
+    line for each file of zero bytes. Files of up to ``whole_file_bytes``, which all batch files
+    are, are numbered where they are read. Larger ones are split over many tasks and numbered with
+    a shuffle, which gives the same lines.
+    """
+    if is_packed(location):
+        return spread(_of_months(_scan_packed(spark, location), months), "file_path", "line_no")
+
+    folders = _folders(spark, location, months)
+    lines = _lines(_scan_files(spark, folders, location), folders, F.lit(True), whole_file_bytes)
+    if with_empty_files:
+        empty = list_landed_files(spark, location, months).where("bytes = 0").drop("bytes")
+        lines = lines.unionByName(empty, allowMissingColumns=True)
+    return lines
+
+
+def list_landed_files(
+    spark: SparkSession, location: str, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Every file of a bronze folder with its month, ``bytes`` and ``modified_at``.
 
-    A file is read once, when it first appears.
+    Spark's scans pass over empty files, so tasks list the folders themselves.
     """
-    if _is_packed(location):
-        so_far = _scan_packed(spark, location)
-        arriving = stream_parquet(spark, location, LINES_SCHEMA)
-        lines = spread(arriving, "file_path", "line_no", judged_by=so_far)
-    elif not filesystem.exists(spark, location):
-        raise FileNotFoundError(f"Nothing to stream at {location}")
-    else:
-        files = spark.readStream.options(**_LISTING, **NO_FILE_TOO_OLD).text(location)
-        lines = files.select(*_origin(), F.col("value").alias("line_text"))
+
+    def list_entries(chunks, recursive: bool):
+        from pyarrow import fs
+
+        for chunk in chunks:
+            yield chunk.filter(chunk["bytes"].is_valid())
+            folders = chunk.filter(chunk["bytes"].is_null()).to_pydict()
+            for path, uri in zip(folders["file_path"], folders["uri"]):
+                store, base = fs.FileSystem.from_uri(uri)
+                entries = [
+                    (path + name, uri + quote(name), one.size, one.mtime_ns)
+                    for one in store.get_file_info(fs.FileSelector(base, True, recursive))
+                    if "/_" not in (name := one.path.removeprefix(base)) and "/." not in name
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(chunk.schema)))
+
+    folders = _folders(spark, location, months)
+    if not folders:
+        return no_rows(spark, FILES_SCHEMA)
+    uris = [filesystem.arrow_uri(spark, folder) for folder in folders]
+    roots = spark.createDataFrame(pa.table({"file_path": folders, "uri": uris}))
+    roots = roots.withColumns(dict.fromkeys(["bytes", "nanos"], F.lit(None).cast("bigint")))
+    modified_at = clock.utc_reading(F.expr("timestamp_millis(nanos DIV 1000000)"))
+    return (
+        roots.mapInArrow(lambda chunks: list_entries(chunks, recursive=False), roots.schema)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(lambda chunks: list_entries(chunks, recursive=True), roots.schema)
+        .where(F.col("bytes").isNotNull() & F.col("file_path").rlike(_LANDED_NAME))
+        .select("file_path", _month_of("file_path"), "bytes", modified_at.alias("modified_at"))
+    )
+
+
+def read_files(listed: DataFrame) -> DataFrame:
+    """The lines of some listed files. No older file and no other folder is opened."""
+    spark = listed.sparkSession
+    folder = F.regexp_extract("file_path", "^(.*)/", 1)
+    seconds = clock.period_number("modified_at", clock.SECOND)
+    oldest = dict(listed.groupBy(folder).agg(F.min(seconds)).collect())
+    if not oldest:
+        return no_rows(spark, LINES_SCHEMA)
+    folders = list(oldest)
+    since = F.timestamp_seconds(F.lit(min(oldest.values())))
+    recent = F.col("_metadata.file_modification_time") >= since
+    lines = _lines(_scan_files(spark, folders, folders[0]), folders, recent, _WHOLE_FILE_BYTES)
+    return join_lookup(lines, listed.select("file_path"), ["file_path"], "line_no")
+
+
+def stream_packed_lines(
+    spark: SparkSession, table: str, months: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``source_month`` and ``line_text`` of every line, as a packed table grows."""
+    so_far = _scan_packed(spark, table)
+    arriving = _of_months(stream_parquet(spark, table, LINES_SCHEMA), months)
+    lines = spread(arriving, "file_path", "line_no", judged_by=so_far)
     return lines.select("source_month", "line_text")
 
 
@@ -126,6 +215,6 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None)
 
     Blank lines are skipped. Any other line that does not fit fails the job.
     """
-    _scan_files(spark, folder)
+    _scan_files(spark, _folders(spark, folder, None), folder)
     reader = spark.read.options(mode="FAILFAST", **_LISTING, **json_values.READ_OPTIONS)
     return reader.json(folder, schema=schema)

@@ -27,6 +27,11 @@ def check_selection(dataset: str, months: Sequence[str]) -> None:
     """Reject unknown datasets and malformed months before they become part of a path."""
     if dataset not in DATASETS:
         raise ValueError(f"Unknown dataset {dataset!r}; choose from {', '.join(DATASETS)}")
+    check_months(months)
+
+
+def check_months(months: Sequence[str]) -> None:
+    """Reject months that are not written ``YYYY-MM``."""
     malformed = [month for month in months if not _MONTH.fullmatch(month)]
     if malformed:
         raise ValueError(f"Months must be written YYYY-MM, got {malformed}")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from farebox.sources import filesystem
 
 # By default a file stream ignores a file that is dated a week before the newest one it has seen.
-NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -27,6 +27,7 @@ def stream_parquet(
     schema: str,
     files_per_trigger: int | None = None,
     megabytes_per_core: int = 128,
+    recursive: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files that arrive at ``path``, which may be a pattern.
 
@@ -35,7 +36,7 @@ def stream_parquet(
     """
     if not filesystem.glob(spark, path):
         raise FileNotFoundError(f"Nothing to stream at {path}")
-    reader = spark.readStream.schema(schema).options(**NO_FILE_TOO_OLD)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=recursive, **_ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:

@@ -4,21 +4,31 @@ Both deliver ``queue_offset`` (unique, and rising among the messages of one batc
 ``appended_at`` and ``payload``.
 """
 
+import json
+import time
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from farebox.functions import clock
 from farebox.schemas import QUEUE_SCHEMA
-from farebox.sources.parquet import read_stored, spread, stream_parquet
+from farebox.session import materialize
+from farebox.sources import filesystem
+from farebox.sources.parquet import no_rows, spread, stream_parquet
+
+type Start = int | Mapping[int, int] | None
+"""Where reading begins: at an offset, at one offset per topic partition, or at the beginning."""
 
 # Payloads reach half a megabyte and compress well. Small row groups keep the batches that a
-# reader holds in memory small, and let many tasks share one file.
+# reader holds in memory small, and let many tasks share one file. A message is acknowledged when
+# its file is complete, so files are kept short.
 _MESSAGE_FILE_OPTIONS = {
     "compression": "zstd",
+    "maxRecordsPerFile": "256",
     "parquet.block.size": str(4 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
@@ -27,7 +37,19 @@ _MESSAGE_FILE_OPTIONS = {
 # Unpacked, this is about 250 MB of JSON, which a core can keep cached during a micro-batch.
 _MEGABYTES_PER_CORE = 16
 
+# What a message carries beside its payload, so that its receipt needs no parsing.
+_LABEL = ("run_id", "batch_id", "row_count")
+_LABEL_SCHEMA = "run_id string, batch_id bigint, row_count int"
+
 _MAX_TOPIC_PARTITIONS = 2**16
+_CLOCK_SKEW_SECONDS = 60
+
+
+class Sent(NamedTuple):
+    """Where the messages of one send begin, and a receipt for each."""
+
+    start: Start
+    receipts: DataFrame
 
 
 class Queue(Protocol):
@@ -35,53 +57,96 @@ class Queue(Protocol):
 
     spark: SparkSession
 
-    def read(self) -> DataFrame:
-        """All messages that the queue holds now."""
+    offset_step: ClassVar[int]
+    """How far apart in ``queue_offset`` two successive messages may lie."""
+
+    streams_in_order: ClassVar[bool]
+    """Whether a stream never delivers a message before an earlier one."""
 
-    def stream(self) -> DataFrame:
-        """All messages, present and future, as a stream."""
+    def read(self, start: Start = None) -> DataFrame:
+        """The messages that the queue holds now, from ``start`` on."""
 
-    def append(self, envelopes: DataFrame) -> int | None:
-        """Send one run's envelopes, and return the position of its first batch if it is known."""
+    def stream(self, start: Start = None) -> DataFrame:
+        """The messages from ``start`` on, present and future, as a stream."""
+
+    def append(self, envelopes: DataFrame, not_before: int = 0) -> Sent:
+        """Send envelopes that have a ``message_no`` from 1, to offsets from ``not_before`` on."""
 
 
 @dataclass(frozen=True)
 class FolderQueue:
-    """A queue kept as compressed Parquet files. One producer may append at a time."""
+    """A queue kept as compressed Parquet files. One producer may append at a time.
+
+    Each send gets a folder named after its first offset, so a reader that starts later never
+    looks into it. Files that lie directly in ``path`` may hold any offsets.
+    """
 
     spark: SparkSession
     path: str
     files_per_trigger: int | None = None
 
-    def read(self) -> DataFrame:
-        return spread(self._scan(), "queue_offset")
+    offset_step = 1
+    streams_in_order = False
 
-    def stream(self) -> DataFrame:
+    def read(self, start: int | None = None) -> DataFrame:
+        return spread(self._scan(start), "queue_offset")
+
+    def stream(self, start: int | None = None) -> DataFrame:
+        files = self._files_from(start)
         arriving = stream_parquet(
-            self.spark, self.path, QUEUE_SCHEMA, self.files_per_trigger, _MEGABYTES_PER_CORE
+            self.spark, files, QUEUE_SCHEMA, self.files_per_trigger, _MEGABYTES_PER_CORE, True
         )
-        return spread(arriving, "queue_offset", judged_by=self._scan())
+        return spread(_from_offset(arriving, start), "queue_offset", judged_by=self._scan(start))
 
-    def append(self, envelopes: DataFrame) -> int:
-        first = self._scan().selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
+    def append(self, envelopes: DataFrame, not_before: int = 0) -> Sent:
+        newest = max(self._first_offsets(), default=0)
+        end = self._scan(newest).selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
+        first = max(end, newest, not_before)
         messages = envelopes.select(
-            (F.col("batch_id") + (first - 1)).alias("queue_offset"),
-            clock.utc_reading(F.current_timestamp()).alias("appended_at"),
+            (F.col("message_no") + (first - 1)).alias("queue_offset"),
+            clock.utc_reading(clock.this_moment()).alias("appended_at"),
             "payload",
+            *_LABEL,
         )
-        messages.write.mode("append").options(**_MESSAGE_FILE_OPTIONS).parquet(self.path)
-        return first
+        folder = f"{self.path}/from-{first:019d}"
+        messages.write.mode("append").options(**_MESSAGE_FILE_OPTIONS).parquet(folder)
+
+        completed = clock.utc_reading(F.col("_metadata.file_modification_time"))
+        acked_at = F.greatest("appended_at", completed).alias("acked_at")
+        stored = self.spark.read.schema(messages.schema).parquet(folder)
+        return Sent(first, stored.select("queue_offset", *_LABEL, acked_at))
+
+    def _first_offsets(self) -> list[int]:
+        folders = filesystem.glob(self.spark, f"{self.path}/from-{'[0-9]' * 19}")
+        return [int(folder.rpartition("-")[2]) for folder in folders]
 
-    def _scan(self) -> DataFrame:
-        return read_stored(self.spark, self.path, QUEUE_SCHEMA)
+    def _files_from(self, start: int | None) -> str:
+        """A pattern for the send that holds ``start`` and all later ones, future sends too."""
+        begun = [] if start is None else [at for at in self._first_offsets() if at <= start]
+        if not begun:
+            return self.path
+        digits = f"{begun[-1]:019d}"
+        later = [f"{digits[:at]}[{int(one) + 1}-9]*" for at, one in enumerate(digits) if one < "9"]
+        return f"{self.path}/{{*.parquet,{','.join(f'from-{name}' for name in [digits, *later])}}}"
+
+    def _scan(self, start: int | None) -> DataFrame:
+        found = filesystem.glob(self.spark, self._files_from(start))
+        if not found:
+            return no_rows(self.spark, QUEUE_SCHEMA)
+        stored = self.spark.read.schema(QUEUE_SCHEMA).parquet(*found, recursiveFileLookup=True)
+        return _from_offset(stored, start)
+
+
+def _from_offset(messages: DataFrame, start: int | None) -> DataFrame:
+    return messages if start is None else messages.where(F.col("queue_offset") >= start)
 
 
 @dataclass(frozen=True)
 class KafkaQueue:
     """A Kafka topic with any number of partitions. Needs Spark's Kafka connector.
 
-    Spark's Kafka sink reports no offsets, so a run is found by its run id and not by position,
-    and its receipts cannot be matched with the topic by offset.
+    A start is given in Kafka's own offsets. A single number suits only a topic with one partition;
+    with a number for each partition, just those partitions are read.
     """
 
     spark: SparkSession
@@ -90,43 +155,79 @@ class KafkaQueue:
     messages_per_trigger: int = 100_000
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return self._subscribe(self.spark.read)
+    offset_step = _MAX_TOPIC_PARTITIONS
+    streams_in_order = True
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_trigger)
-        return self._subscribe(reader)
+    def read(self, start: Start = None) -> DataFrame:
+        return from_kafka_records(self.spark.read.load(**self.reader_options(start)))
 
-    def append(self, envelopes: DataFrame) -> None:
-        writer = to_kafka_records(envelopes).write.option("kafka.compression.type", "gzip")
-        writer.format("kafka").options(topic=self.topic, **self._settings()).save()
+    def stream(self, start: Start = None) -> DataFrame:
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_trigger)
+        return from_kafka_records(reader.load(**self.reader_options(start)))
+
+    def append(self, envelopes: DataFrame, not_before: int = 0) -> Sent:
+        """Spark's sink reports no offsets, so the send is tagged and read back from its start.
+
+        Kafka never uses an offset twice, which makes ``not_before`` needless.
+        """
+        tag, began = uuid.uuid4().hex, int(time.time() - _CLOCK_SKEW_SECONDS) * 1000
+        writer = to_kafka_records(envelopes, tag).write.option("kafka.compression.type", "gzip")
+        writer.save(topic=self.topic, **self._settings())
+
+        since = {"startingTimestamp": began, "startingOffsetsByTimestampStrategy": "latest"}
+        records = self.spark.read.load(includeHeaders=True, **since, **self.reader_options(None))
+        receipts = materialize(kafka_receipts(records, tag))
+        return Sent(kafka_start(receipts), receipts)
+
+    def reader_options(self, start: Start) -> dict[str, str | int]:
+        """The options that make the connector seek to ``start``, and share the work among cores."""
+        if isinstance(start, Mapping):
+            source = {"assign": json.dumps({self.topic: sorted(start)})}
+        else:
+            source, start = {"subscribe": self.topic}, None if start is None else {0: start}
+        offsets = "earliest" if start is None else json.dumps({self.topic: dict(start)})
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**source, "startingOffsets": offsets, "minPartitions": cores, **self._settings()}
 
     def _settings(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
-
-    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """``minPartitions`` has all cores share the reading, even of a single partition."""
-        cores = self.spark.sparkContext.defaultParallelism
-        reader.options(subscribe=self.topic, startingOffsets="earliest", minPartitions=cores)
-        return from_kafka_records(reader.format("kafka").options(**self._settings()).load())
+        return {"format": "kafka", "kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def to_kafka_records(envelopes: DataFrame) -> DataFrame:
+def to_kafka_records(envelopes: DataFrame, tag: str) -> DataFrame:
     """Key envelopes by batch, so that all versions of a batch share a partition and an order."""
-    return envelopes.selectExpr(
-        "concat_ws('/', dataset, source_month, batch_id) AS key", "payload AS value"
+    label = F.to_json(F.struct(*_LABEL)).cast("binary")
+    return envelopes.select(
+        F.concat_ws("/", "dataset", "source_month", "batch_id").alias("key"),
+        F.col("payload").alias("value"),
+        F.array(F.struct(F.lit(tag).alias("key"), label.alias("value"))).alias("headers"),
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, *also: str) -> DataFrame:
     """Kafka's columns as queue messages, with offset and partition folded into one position."""
     return records.select(
         (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("queue_offset"),
         clock.utc_reading(F.col("timestamp")).alias("appended_at"),
         F.col("value").cast("string").alias("payload"),
+        *also,
     )
 
 
+def kafka_receipts(records: DataFrame, tag: str) -> DataFrame:
+    """The receipts of the records that one send tagged. Each bears its record's own time."""
+    header = F.get(F.filter("headers", lambda header: header.key == tag), 0)
+    labelled = records.withColumn("label", F.from_json(header.value.cast("string"), _LABEL_SCHEMA))
+    own = from_kafka_records(labelled.where("label IS NOT NULL"), "label")
+    return own.selectExpr("queue_offset", "label.*", "appended_at AS acked_at")
+
+
+def kafka_start(receipts: DataFrame) -> dict[int, int]:
+    """The first offset among the receipts in each partition of the topic."""
+    partition = F.col("queue_offset") % _MAX_TOPIC_PARTITIONS
+    first = F.expr(f"min(queue_offset) DIV {_MAX_TOPIC_PARTITIONS}")
+    return dict(receipts.groupBy(partition).agg(first).collect())
+
+
 def queue_at(spark: SparkSession, address: str) -> Queue:
     """The topic at ``kafka://SERVERS/TOPIC``; any other address is a folder."""
     if not address.startswith("kafka://"):

@@ -1,6 +1,8 @@
 """Running a stream with saved progress."""
 
+import json
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.sinks.folders import replacing_writer
+from farebox.sources import filesystem
 from farebox.sources.parquet import read_stored
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -29,14 +32,24 @@ class StreamJob:
     """Where a streaming job keeps its progress and tables, and when it stops.
 
     Running a job again on the same ``folder`` resumes it. Without an ``interval``, such as
-    ``"30 seconds"``, it stops once it has caught up. ``after_write`` is called with the number
-    of each micro-batch, after its output is written and before its progress is saved.
+    ``"30 seconds"``, it stops once it has caught up. With one, it stops after ``idle_seconds``
+    without input, or never. ``after_write`` is called with the number of each micro-batch, after
+    its output is written and before its progress is saved.
     """
 
     folder: str
     interval: str | None = None
+    idle_seconds: float | None = None
     after_write: Callable[[int], None] | None = None
 
+    def pin(self, spark: SparkSession, **settings) -> None:
+        """Save the settings that the job's progress depends on, and refuse any others later."""
+        path, wanted = self.path("settings.json"), json.dumps(settings, sort_keys=True)
+        if not (saved := filesystem.read_text(spark, path)):
+            filesystem.write_text(spark, path, wanted)
+        elif saved != wanted:
+            raise ValueError(f"{self.folder} holds the progress of {saved}, not of {wanted}")
+
     def path(self, name: str) -> str:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{name}"
@@ -60,16 +73,24 @@ class StreamJob:
         A micro-batch whose progress was not saved is given to ``write`` again after a restart,
         so writing it twice must equal writing it once.
         """
-        finished = threading.Event()
+        finished, last_input = threading.Event(), time.monotonic()
 
         def step(rows: DataFrame, epoch: int) -> None:
+            nonlocal last_input
             with _adaptive_like(stream.sparkSession, rows.sparkSession):
                 is_last = write(rows, epoch)
             if self.after_write:
                 self.after_write(epoch)
+            last_input = time.monotonic()
             if is_last:
                 finished.set()
 
+        def has_idled() -> bool:
+            status = query.status
+            waiting = status["message"].startswith("Waiting") and not status["isDataAvailable"]
+            limit = self.idle_seconds
+            return waiting and limit is not None and time.monotonic() - last_input > limit
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(mode)
@@ -79,7 +100,7 @@ class StreamJob:
             .start()
         )
         try:
-            while not query.awaitTermination(1) and not finished.is_set():
+            while not query.awaitTermination(1) and not finished.is_set() and not has_idled():
                 continue
         finally:
             query.stop()

@@ -4,16 +4,19 @@ No input stops a monitor, nothing is dropped as late, and arrival order does not
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import clock
 from farebox.operators import envelopes
-from farebox.quality.rules import Thresholds, check_lines, line_counts
+from farebox.quality.rules import LINE_COUNTS, Thresholds, check_lines, line_counts
 from farebox.session import cached
 from farebox.sinks.folders import replace_parquet
 from farebox.sinks.partitions import PartitionedTable
+from farebox.sources import filesystem, landed
+from farebox.sources.filesystem import working_folder
 from farebox.sources.queues import Queue
 from farebox.streaming.job import StreamJob
 from farebox.streaming.ledger import HEADER_COLUMNS, batch_block
@@ -22,6 +25,7 @@ from farebox.streaming.totals import BlockTotals
 log = logging.getLogger(__name__)
 
 _OFFSETS_PER_BLOCK = 2**22
+_SLOTS_PER_BLOCK = 1440
 
 # Messages that agree in these columns repeat each other.
 _DELIVERY = ("block", "run_id", *envelopes.BATCH_KEY)
@@ -99,16 +103,17 @@ def follow_throughput(queue: Queue, job: StreamJob) -> DataFrame:
     return totals.read()
 
 
-def _chain_sessions(spans: DataFrame, idle_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy("run_id").orderBy("first_at")
-    deadline = F.lag("last_at").over(in_order) + F.expr(f"INTERVAL {idle_seconds} SECONDS")
+def _chain(spans: DataFrame, idle_seconds: int, *within: str) -> DataFrame:
+    """Join the spans of time that no silence separates."""
+    in_order = Window.partitionBy(*within).orderBy("session_start")
+    deadline = F.lag("session_end").over(in_order) + F.expr(f"INTERVAL {idle_seconds} SECONDS")
     return (
-        spans.withColumn("after_silence", F.col("first_at") > deadline)
+        spans.withColumn("after_silence", F.col("session_start") > deadline)
         .withColumn("session", F.count_if("after_silence").over(in_order))
-        .groupBy("run_id", "session")
+        .groupBy(*within, "session")
         .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
             F.sum("messages").alias("messages"),
             F.sum("records").alias("records"),
         )
@@ -120,24 +125,31 @@ def follow_idle_sessions(queue: Queue, job: StreamJob, idle_seconds: int = 60) -
     """Split each run's messages wherever more than ``idle_seconds`` pass without one.
 
     ``session_window`` would take a whole run through one task. But no silence fits inside a slot
-    of ``idle_seconds``, so the state holds one span per run and slot, and only spans are chained.
+    of ``idle_seconds``, so the state holds one span per run and slot. A micro-batch chains only the
+    blocks of slots that it changed, by default days, and the returned view joins those up.
     """
     spans = (
         envelopes.usable_headers(queue.stream())
         .groupBy("run_id", clock.period_number("appended_at", idle_seconds).alias("slot"))
         .agg(
-            F.min("appended_at").alias("first_at"),
-            F.max("appended_at").alias("last_at"),
+            F.min("appended_at").alias("session_start"),
+            F.max("appended_at").alias("session_end"),
             F.count("*").alias("messages"),
             F.sum("record_count").alias("records"),
         )
+        .withColumn("block", F.expr(f"slot DIV {_SLOTS_PER_BLOCK}"))
     )
+    spark = queue.spark
+    slots = PartitionedTable(spark, job.path("slots"), spans.schema, ["block"])
+    sessions = PartitionedTable(spark, job.path("sessions"), spans.drop("slot").schema, ["block"])
 
-    def write(all_spans: DataFrame, epoch: int) -> None:
-        replace_parquet(_chain_sessions(all_spans, idle_seconds), job.path("sessions"))
+    def write(batch: DataFrame, epoch: int) -> None:
+        with cached(batch) as changed:
+            touched = slots.upsert(changed, ["run_id", "slot"])
+        sessions.replace(_chain(slots.read(touched), idle_seconds, "run_id", "block"), touched)
 
-    job.run(spans, write, "complete")
-    return job.read("sessions", like=_chain_sessions(spans, idle_seconds))
+    job.run(spans, write, "update")
+    return _chain(sessions.read(), idle_seconds, "run_id")
 
 
 def match_receipts(
@@ -145,13 +157,14 @@ def match_receipts(
 ) -> DataFrame:
     """Match a stream of receipts with the queue by offset: ok, slow, lost or unacknowledged.
 
-    A stream-stream outer join needs a bound on how late a partner can be. There is none, so both
-    sides are merged into one stored row per offset, which a late partner corrects.
+    A stream-stream outer join needs a bound on how late a partner can be. There is none, so a row
+    without one is kept in the table ``waiting`` until it comes. Pairs are appended to ``matches``
+    and never written again.
     """
     arrivals = (
         receipts.select("queue_offset", "run_id", "batch_id", "acked_at")
         .unionByName(queue.stream().select("queue_offset", "appended_at"), allowMissingColumns=True)
-        .withColumn("block", F.expr(f"queue_offset DIV {_OFFSETS_PER_BLOCK}"))
+        .withColumn("block", F.expr(f"queue_offset DIV {_OFFSETS_PER_BLOCK * queue.offset_step}"))
     )
     status = f"""
         CASE WHEN appended_at IS NULL THEN 'lost'
@@ -169,17 +182,35 @@ def match_receipts(
             .withColumn("status", F.expr(status))
         )
 
-    table = PartitionedTable(queue.spark, job.path("matches"), matched(arrivals).schema, ["block"])
+    pairs, waiting = (
+        PartitionedTable(queue.spark, job.path(name), matched(arrivals).schema, ["block"])
+        for name in ("matches", "waiting")
+    )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        with cached(batch) as arrived:
-            table.rewrite(
-                table.partitions_of(arrived),
-                lambda stored: matched(arrived.unionByName(stored.select(*arrived.columns))),
-            )
+        waiting.recover()
+        with cached(batch) as arrived, working_folder(queue.spark, job.path("_merged")) as folder:
+            blocks = waiting.partitions_of(arrived)
+            partners = waiting.read(blocks).join(arrived, "queue_offset", "left_semi")
+            merged = matched(arrived.unionByName(partners.select(*arrived.columns)))
+            new = replace_parquet(merged.join(pairs.read(blocks), "queue_offset", "anti"), folder)
+            pairs.append(new.where("ack_micros IS NOT NULL"))
+            waiting.upsert(new.where("ack_micros IS NULL"), ["queue_offset"], keys=arrived)
 
     job.run(arrivals, write)
-    return table.read().select("queue_offset", "status", "run_id", "batch_id", "ack_micros")
+    both = pairs.read().unionByName(waiting.read())
+    return both.select("queue_offset", "status", "run_id", "batch_id", "ack_micros")
+
+
+def _with_alerts(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
+    alert = F.expr("broken_lines > 0 OR records = 0") | ~thresholds.all_reached()
+    return counts.drop("blank_lines").withColumn("alert", alert)
+
+
+def _publish_quality(months: DataFrame, job: StreamJob) -> None:
+    stored = replace_parquet(months, job.path("quality"))
+    for month in stored.where("alert").drop("alert").collect():
+        log.warning("Quality alert: %s", month.asDict())
 
 
 def follow_quality(
@@ -190,14 +221,53 @@ def follow_quality(
     A month is in alert if it has a broken line, has no records, or misses a percentage. Alerts
     are also logged after every micro-batch.
     """
-    alert = F.expr("broken_lines > 0 OR records = 0") | ~thresholds.all_reached()
     counts = check_lines(lines).groupBy("source_month").agg(*line_counts())
-    months = counts.drop("blank_lines").withColumn("alert", alert)
+    months = _with_alerts(counts, thresholds)
+    job.run(months, lambda all_months, epoch: _publish_quality(all_months, job), "complete")
+    return job.read("quality", like=months)
 
-    def write(all_months: DataFrame, epoch: int) -> None:
-        stored = replace_parquet(all_months, job.path("quality"))
-        for month in stored.where("alert").drop("alert").collect():
-            log.warning("Quality alert: %s", month.asDict())
 
-    job.run(months, write, "complete")
-    return job.read("quality", like=months)
+def follow_bronze_quality(
+    spark: SparkSession,
+    bronze: str,
+    job: StreamJob,
+    thresholds: Thresholds = Thresholds(),
+    months: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like :func:`follow_quality`, for all or some ``months`` of a bronze location.
+
+    A packed table only grows, and is streamed. In a folder, batches are replaced, which a file
+    stream would miss. There counts are stored per file, and each turn scores the files again
+    whose size or date has changed.
+    """
+    job.pin(spark, months=months)
+    if landed.is_packed(bronze):
+        return follow_quality(landed.stream_packed_lines(spark, bronze, months), job, thresholds)
+    if not filesystem.exists(spark, bronze):
+        raise FileNotFoundError(f"Nothing to follow at {bronze}")
+    schema = ", ".join([landed.FILES_SCHEMA, *(f"{name} bigint" for name in LINE_COUNTS)])
+    scores = PartitionedTable(spark, job.path("files"), schema, ["source_month"])
+
+    def refresh() -> None:
+        _score_changes(scores, bronze, months)
+        counts = scores.read().groupBy("source_month").sum(*LINE_COUNTS)
+        _publish_quality(_with_alerts(counts.toDF("source_month", *LINE_COUNTS), thresholds), job)
+
+    refresh()
+    if job.interval:
+        turns = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        job.run(turns, lambda turn, epoch: refresh())
+    return spark.read.parquet(job.path("quality"))
+
+
+def _score_changes(scores: PartitionedTable, bronze: str, months: Sequence[str] | None) -> None:
+    spark, edition = scores.spark, ["file_path", "bytes", "modified_at"]
+    scores.recover()
+    with working_folder(spark, f"{scores.path}/_changes") as folder:
+        files = replace_parquet(landed.list_landed_files(spark, bronze, months), f"{folder}/files")
+        stored = scores.read().select(files.columns)
+        changed = replace_parquet(files.join(stored, edition, "left_anti"), f"{folder}/changed")
+        gone = replace_parquet(stored.join(files, "file_path", "left_anti"), f"{folder}/gone")
+        counts = check_lines(landed.read_files(changed)).groupBy("file_path").agg(*line_counts())
+        with cached(changed.join(counts, "file_path", "left").fillna(0)) as scored:
+            scores.upsert(scored, ["file_path"], keys=changed.unionByName(gone))

@@ -10,7 +10,6 @@ from farebox.data_folder import landed_location, open_queue, read_table, read_zo
 from farebox.operators.envelopes import usable_headers
 from farebox.schemas import TRIP_COLUMNS
 from farebox.session import scratch_folder
-from farebox.sources.landed import stream_landed_lines
 from farebox.streaming import landing, live_tables, monitors, reconciliation
 from farebox.streaming.job import StreamJob
 
@@ -121,5 +120,4 @@ def stream_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed month's quality counts and alert flag."""
-    lines = stream_landed_lines(spark, landed_location(data_dir))
-    return monitors.follow_quality(lines, _new_job(spark))
+    return monitors.follow_bronze_quality(spark, landed_location(data_dir), _new_job(spark))

@@ -59,6 +59,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     names = [f"{dataset}_trips" for dataset in ("yellow", "green", "fhv")]
     names += ["yellow_reissues", "zone_lookup"]
     untouched = ["queue_messages", "publish_receipts", "ingest_runs", "landed_lines"]
+    untouched += ["batch_manifest"]
     given = {name: pq.read_table(source / f"{name}.parquet") for name in names + untouched}
     rows = {name: table.to_pylist() for name, table in given.items()}
 

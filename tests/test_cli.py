@@ -60,6 +60,21 @@ def test_publishing_landing_and_following_as_separate_steps(run, spark, home):
     assert rows_of(spark.read.parquet(str(home / "index/headers")), "verdict") == [("ok",)] * 3
 
 
+def test_a_logged_publish_can_be_landed_reconciled_and_promoted(run):
+    run("publish --source ~/source --queue ~/queue --log ~/log --run-id r --chunk-size 2")
+    assert "holds 2 batches" in run("land --queue ~/queue --bronze ~/bronze --state ~/landing")
+    run("reconcile --queue ~/queue --data ~/log --run-id r")
+    assert "|r " in run("promote --queue ~/queue --data ~/log --product ~/product")
+    assert run("quality --bronze ~/product --months 2025-01 --min-rows 3").count("pass") == 5
+
+
+def test_a_synced_bronze_is_catalogued_and_typed(run):
+    sync = "sync --source ~/source --queue ~/queue --bronze ~/bronze"
+    assert "1 messages" in run(sync) and "up to date" in run(sync)
+    assert "yellow_tripdata_2025_01_bronze" in run("catalog --bronze ~/bronze --target ~/catalog")
+    assert "VendorID" in run("infer-tables --queue ~/queue --target ~/typed")
+
+
 @pytest.mark.parametrize(
     "command", ["build-tables --refresh --schema-prefix cli_", "build-folders", "load-months"]
 )
@@ -84,7 +99,7 @@ def test_streams_take_a_file_that_arrives_with_an_old_date(run, spark, home):
 def test_a_quality_alert_is_logged_and_does_not_fail_the_monitor(run, home, caplog):
     write_landed(home / "bronze", "2025-01", [record(fare_amount=-1)])
     run("follow-quality --bronze ~/bronze --state ~/monitor")
-    assert "Quality alert: {'source_month': '2025-01'" in caplog.text
+    assert "Quality alert: {'source_month': '2025-01', 'records': 1" in caplog.text
 
 
 def test_the_batch_flow_can_skip_the_folders(run, spark, home):

@@ -7,20 +7,23 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.data_folder import read_table
 from farebox.operators.batching import BatchSizes
 from farebox.operators.envelopes import usable_headers
-from farebox.plans.ingest import ingest_months
+from farebox.plans.ingest import ingest_months, sync_months, synced_months
 from farebox.plans.promotion import promote_complete_runs
+from farebox.plans.resend import resend_missing
 from farebox.plans.retry import Retry
 from farebox.schemas import PICKUP, RECEIPTS_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS
 from farebox.sources import queues
 from farebox.sources.landed import read_json_lines
-from farebox.sources.queues import FolderQueue
+from farebox.sources.queues import FolderQueue, Sent
 from farebox.streaming import reconciliation
-from farebox.streaming.landing import Bronze
-from farebox.streaming.publisher import publish_months
+from farebox.streaming.job import StreamJob
+from farebox.streaming.landing import Bronze, land_queue
+from farebox.streaming.publisher import describe_sent, log_receipts, publish_months
 from farebox.streaming.reconciliation import ReconciliationError
 from tests.builders import (
     at,
@@ -29,6 +32,7 @@ from tests.builders import (
     envelope,
     frame,
     messages,
+    raw_trips,
     rows_of,
     trip,
     write_source,
@@ -39,7 +43,18 @@ class LosingQueue(FolderQueue):
     """Acknowledges batch 2 but drops it."""
 
     def append(self, envelopes):
-        return super().append(envelopes.where("batch_id <> 2"))
+        start, receipts = super().append(envelopes.where("batch_id <> 2"))
+        false_receipt = {"batch_id": F.lit(2), "queue_offset": F.lit(start + 1)}
+        return Sent(start, receipts.union(receipts.limit(1).withColumns(false_receipt)))
+
+
+class SlowQueue(FolderQueue):
+    """Takes a second over each message, as a large publish does over all of them."""
+
+    def append(self, envelopes):
+        pause = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.col("batch_id") * 1000)
+        alone = envelopes.repartitionByRange(3, "batch_id").withColumn("pause", pause)
+        return super().append(alone.withColumn("message_no", F.expr("if(pause = '', 0, batch_id)")))
 
 
 class StumblingQueue(FolderQueue):
@@ -116,6 +131,93 @@ def test_odd_trips_come_back_unchanged_also_after_a_second_run(queue, bronze, tm
     assert repr(landed) == repr([tuple(row[name] for name in TRIP_COLUMNS) for row in trips])
 
 
+def vendors_by_month(bronze: Bronze) -> dict[str, list[int]]:
+    trips = rows_of(bronze.published_trips(), "source_month", "vendorid")
+    return {month: [vendor for own, vendor in trips if own == month] for month, _ in trips}
+
+
+def test_a_month_ingested_again_holds_exactly_its_source_rows(queue, bronze, tmp_path):
+    source = write_source(tmp_path / "source", {"2025-01": vendors(4), "2025-02": vendors(4, 4)})
+    pq.write_table(pa.table({"base": ["x"]}), f"{source}/fhv_tripdata_2025-02.parquet")
+    ingest_months(queue, source, bronze, "fhv")
+    ingest_months(queue, source, bronze)
+
+    # Without January, then in other batch sizes and shorter, then empty.
+    for count, cap in [(4, 4), (4, 1), (3, 2), (0, 2)]:
+        write_source(tmp_path / "source", {"2025-02": vendors(count, 4)})
+        ingest_months(queue, source, bronze, months=["2025-02"], sizes=BatchSizes(cap, cap))
+        landed = {"2025-02": []} | vendors_by_month(bronze)
+        assert landed == {"2025-01": [0, 1, 2, 3], "2025-02": [4, 5, 6, 7][:count]}
+
+    land_queue(queue, bronze, StreamJob(str(tmp_path / "replay")))
+    kept = [("fhv", "2025-02"), ("yellow", "2025-01")]
+    assert rows_of(bronze.batches(), "dataset", "source_month") == kept
+    assert rows_of(bronze.lines().select("dataset", "source_month").distinct()) == kept
+
+
+def test_a_sync_takes_new_files_and_a_failed_one_retires_nothing(spark, queue, bronze, tmp_path):
+    source = write_source(tmp_path / "source", {"2025-01": vendors(2), "2025-02": vendors(1, 5)})
+    assert sync_months(queue, source, bronze, sizes=BatchSizes(1, 1)).messages == 3
+    write_source(tmp_path / "source", {"2025-02": vendors(2, 7)})
+
+    with pytest.raises(ReconciliationError):
+        sync_months(LosingQueue(spark, queue.path), source, bronze, sizes=BatchSizes(1, 1))
+    assert vendors_by_month(bronze) == {"2025-01": [0, 1], "2025-02": [5, 7]}
+
+    assert sync_months(queue, source, bronze).messages == 1
+    assert sync_months(queue, source, bronze) is None
+    assert vendors_by_month(bronze) == {"2025-01": [0, 1], "2025-02": [7, 8]}
+    assert column_of(synced_months(bronze), "sync_no", by="source_month") == [1, 2]
+
+
+def test_a_reader_opens_no_file_of_a_send_before_its_start(queue, bronze, tmp_path):
+    source = write_source(tmp_path / "source", {"2025-01": vendors(9)})
+    sends = [publish_months(queue, source, "yellow", None, run, BatchSizes(1, 1)) for run in "abc"]
+    # This damage is made up for the test.
+    for file in min((tmp_path / "queue").iterdir()).glob("*.parquet"):
+        file.write_bytes(b"no Parquet")
+
+    land_queue(queue, bronze, StreamJob(str(tmp_path / "job")), start_offset=12)
+
+    assert [sent.first_offset for sent in sends] == [0, 9, 18]
+    assert rows_of(queue.read(12), "queue_offset") == [(offset,) for offset in range(12, 27)]
+    assert rows_of(bronze.batches(), "run_id") == [("c",)] * 9
+
+
+def test_each_message_of_a_long_publish_has_its_own_times(spark, queue, tmp_path):
+    source, log = write_source(tmp_path / "source", {"2025-01": vendors(3)}), str(tmp_path / "log")
+    slow = SlowQueue(spark, queue.path)
+    publish_months(slow, source, "yellow", None, "r", BatchSizes(1, 1), log_dir=log)
+
+    both = queue.read().join(read_table(spark, log, "publish_receipts"), "queue_offset")
+    first, _, last = rows_of(both, "queue_offset", "appended_at", "acked_at")
+    assert first[1] <= first[2] < last[1] <= last[2]
+    assert describe_sent(queue.read()).select("emitted_at").distinct().count() == 3
+
+
+def test_only_missing_batches_are_sent_again_and_only_once(spark, queue, tmp_path):
+    # The cut message is made up for the test.
+    deliver(tmp_path / "queue", {1: envelope(1), 2: envelope(2)[:-1]})
+    acknowledged = [(batch, "a", batch, 2, at("10:00")) for batch in (1, 2, 2, 3, 4, 5)]
+    log = str(tmp_path / "log")
+    log_receipts(frame(spark, RECEIPTS_SCHEMA, acknowledged), log)
+    cuts = [(1, 0, 2), (2, 1, 2), (2, 1, 2), (3, 2, 2), (4, 0, 0)]
+    manifest = frame(spark, "batch_id long, row_offset long, row_count int", cuts).selectExpr(
+        "*", "'a' AS run_id", "'yellow' AS dataset", "'2025-01' AS source_month"
+    )
+    trips = {"yellow": raw_trips(spark, [trip(record_id=n, vendorid=n) for n in (90, 7, 30)])}
+
+    first, second = (resend_missing(queue, log, manifest, trips, "source") for _ in range(2))
+
+    assert (first[:2], second[:2]) == ((1, 6), (0, None))
+    reasons = column_of(first.unsent, "reason", by="batch_id")
+    assert reasons == ["source_rows_missing", "no_rows", "not_in_manifest"]
+    sent = json.loads(queue.read(6).first().payload)
+    assert (sent["run_id"], sent["batch_id"], sent["offset"]) == ("a", 2, 1)
+    assert [row["VendorID"] for row in sent["records"]] == [30, 90]
+    assert rows_of(read_table(spark, log, "publish_receipts"))[-1][:4] == (6, "a", 2, 2)
+
+
 def test_a_failed_send_is_repeated_without_doubling(spark, queue, bronze, tmp_path):
     source = write_source(tmp_path / "source", {"2025-01": vendors(3)})
     stumbling = StumblingQueue(spark, queue.path)
@@ -174,8 +276,9 @@ def test_missing_batches_fail_the_run_and_are_listed_as_ranges(spark):
 def test_kafka_records_are_keyed_by_batch_and_keep_their_order(spark):
     batch = [("yellow", "2025-01", 3, "é")]
     sent = frame(spark, "dataset string, source_month string, batch_id int, payload string", batch)
-    records = queues.to_kafka_records(sent)
+    records = queues.to_kafka_records(sent.selectExpr("*", "'r' run_id", "5 row_count"), "tag")
     stored = records.selectExpr(
+        "headers",
         "CAST(value AS BINARY) AS value",
         "timestamp_seconds(0) AS timestamp",
         "stack(3, 0, 7L, 1, 7L, 0, 8L) AS (partition, offset)",
@@ -187,6 +290,21 @@ def test_kafka_records_are_keyed_by_batch_and_keep_their_order(spark):
     assert received[0].queue_offset < received[1].queue_offset < received[2].queue_offset
     assert received[0][1:] == (datetime(1970, 1, 1), "é")
 
+    receipts = queues.kafka_receipts(stored, "tag")
+    assert rows_of(receipts) == [(one.queue_offset, "r", 3, 5, one.appended_at) for one in received]
+    assert queues.kafka_start(receipts) == {0: 7, 1: 7}
+    assert queues.kafka_receipts(stored, "another").isEmpty()
+
+
+def test_kafka_readers_seek_to_their_start(spark):
+    whole, single, several = map(
+        queues.KafkaQueue(spark, "a:1", "t").reader_options, [None, 100, {2: 7, 0: 9}]
+    )
+    assert (whole["subscribe"], whole["startingOffsets"]) == ("t", "earliest")
+    assert (single["subscribe"], single["startingOffsets"]) == ("t", '{"t": {"0": 100}}')
+    assert (several["assign"], "subscribe" in several) == ('{"t": [0, 2]}', False)
+    assert json.loads(several["startingOffsets"]) == {"t": {"0": 9, "2": 7}}
+
 
 def test_queue_addresses(spark):
     assert queues.queue_at(spark, "kafka://a:1,b:2/t") == queues.KafkaQueue(spark, "a:1,b:2", "t")

@@ -24,6 +24,7 @@ LINE_KINDS = {
     '{"VendorID": 1},{"VendorID": 2}': "broken",
     '{"VendorID": 1},null]': "broken",
     '{"VendorID": 1}]': "broken",
+    '{"a":1},{"farebox_end_of_text":true}] junk': "broken",
     '[{"VendorID": 1}]': "broken",
     "{'VendorID': 1}": "broken",
     "null": "broken",
@@ -151,4 +152,4 @@ def test_a_run_is_selected_by_its_decoded_id(spark):
     escaped = envelope(run_id="run").replace('"run"', '"\\u0072un"')
     mentioned = envelope(run_id="other", source_url="run")
     queue = messages(spark, [envelope(run_id="run"), envelope(run_id="run"), escaped, mentioned])
-    assert rows_of(envelopes.select_run(queue, "run", 1), "queue_offset") == [(1,), (2,)]
+    assert rows_of(envelopes.select_run(queue, "run"), "queue_offset") == [(0,), (1,), (2,)]

@@ -96,15 +96,18 @@ def test_a_start_without_new_messages_writes_nothing(topic, queue, bronze, job):
 
 
 def test_a_stop_inside_the_ledger_does_not_revive_an_old_message(topic, queue, bronze, job):
-    deliver(topic, {5: envelope(1, [{"v": 5}])})
+    deliver(topic, {5: envelope(1, [{"v": 5}]), 6: envelope(2)})
     landing.land_queue(queue, bronze, job)
-    deliver(topic, {1: envelope(1, [{"v": 1}])})
+    deliver(topic, {1: envelope(1, [{"v": 1}]), 7: envelope(2, [])})
 
     with stopping_in_mid_swap(), pytest.raises(StreamingQueryException):
         landing.land_queue(queue, bronze, job)
     landing.land_queue(queue, bronze, job)
 
-    assert files_in(bronze) == {"yellow/2025-01/batch_00001.jsonl": [{"v": 5}]}
+    assert files_in(bronze) == {
+        "yellow/2025-01/batch_00001.jsonl": [{"v": 5}],
+        "yellow/2025-01/batch_00002.jsonl": [],
+    }
 
 
 def test_one_run_is_landed_from_its_start_offset(topic, queue, bronze, job):
@@ -113,6 +116,29 @@ def test_one_run_is_landed_from_its_start_offset(topic, queue, bronze, job):
     assert list(files_in(bronze)) == ["yellow/2025-01/batch_00002.jsonl"]
 
 
+def test_a_runs_cut_message_is_set_aside_and_its_state_serves_no_other(topic, queue, bronze, job):
+    deliver(topic, {0: envelope(1)[:-9], 1: envelope(2, run_id="b")[:-9]})
+    landing.land_queue(queue, bronze, job, run_id="a")
+    assert rows_of(queue.spark.read.parquet(job.path("rejected")), "queue_offset") == [(0,)]
+    for other in ({"run_id": "b"}, {"run_id": "a", "start_offset": 1}):
+        with pytest.raises(ValueError, match="holds the progress of"):
+            landing.land_queue(queue, bronze, job, **other)
+
+
+def test_a_run_below_the_cap_lands_as_it_comes_and_ends_when_idle(topic, queue, bronze, job):
+    landed = []
+    patient = StreamJob(job.folder, "1 second", 1, lambda _: landed.append(len(files_in(bronze))))
+    deliver(topic, {0: envelope(1), 1: envelope(2)})
+    landing.land_first_messages(queue, bronze, patient, 5)
+    deliver(topic, {offset: envelope(offset + 1) for offset in range(2, 40)})
+
+    taken = landing.land_first_messages(queue, bronze, patient, 5)
+
+    assert landed == [2, 5]
+    assert rows_of(taken, "message_no", "batch_id") == [(n, n) for n in range(1, 6)]
+    assert queue.spark.read.parquet(job.folder + "/taken").count() == 5
+
+
 def test_a_cap_takes_the_smallest_offsets_and_lands_nothing_else(spark, topic, queue, bronze, job):
     deliver(topic, {7: envelope(7), 8: envelope(8), 0: envelope(9, run_id="b")})
     deliver(topic, {1: "{", 3: envelope(3)})
@@ -145,6 +171,15 @@ def test_a_batch_resent_without_records_leaves_no_trace(topic, queue, job, follo
     assert follow(queue, job).isEmpty()
 
 
+def test_a_new_batch_leaves_the_stored_files_of_a_live_table_untouched(topic, queue, job):
+    def follow(batch_id: int) -> set[Path]:
+        deliver(topic, {batch_id: envelope(batch_id)})
+        assert live_tables.follow_silver(queue, job).count() == batch_id
+        return set(Path(job.folder).rglob("*.parquet"))
+
+    assert follow(1) < follow(2)
+
+
 def test_a_repeat_is_counted_in_its_own_minute_whatever_arrives_first(topic, queue, tmp_path):
     later = MORNING + timedelta(minutes=1)
     for sent in ([(5, later), (6, later)], [(7, later)], [(1, MORNING)]):
@@ -164,3 +199,9 @@ def test_a_late_message_joins_two_sessions(topic, queue, job):
 
     assert send(0, 60, 180) == [(1,), (2,)]
     assert send(120) == [(4,)]
+
+    # A session across midnight stays one, and the first day is not written again.
+    first_day = set(Path(job.folder).rglob("*.parquet"))
+    midnight = 38 * 3600
+    assert send(midnight - 30, midnight + 30) == [(2,), (4,)]
+    assert first_day < set(Path(job.folder).rglob("*.parquet"))

@@ -1,10 +1,14 @@
 """The edges of the reports and audits, on trips small enough to work out by hand."""
 
+import math
 from datetime import timedelta
 
 import pytest
 
-from farebox.analytics import demand, fares
+from farebox.analytics import demand, fares, for_hire
+from farebox.operators import marts
+from farebox.operators.cleansing import clean_trips
+from farebox.operators.datasets import conform_trips, green_as_yellow
 from farebox.operators.envelopes import usable_headers
 from farebox.quality import audits, profiles
 from farebox.streaming.reconciliation import row_coverage
@@ -12,6 +16,7 @@ from tests.builders import (
     MORNING,
     at,
     envelope,
+    frame,
     messages,
     raw_trips,
     rows_of,
@@ -82,3 +87,56 @@ def test_coverage_sees_gaps_and_overlaps_between_batches(spark):
     sent = [envelope(turn, [{}] * size, offset=start) for turn, (start, size) in enumerate(places)]
     coverage = row_coverage(usable_headers(messages(spark, sent)))
     assert rows_of(coverage) == [("yellow", "2025-01", 9, 7, 3, 2)]
+
+
+def test_a_fare_without_cents_counts_for_its_route_and_ranks_last(spark):
+    trips = [trip(fare_amount=fare) for fare in [10.0] * 6 + [500.0, math.nan]]
+    assert rows_of(fares.fare_outliers(silver_trips(spark, trips))) == [
+        (7, 1, 2, 50_000, 1000, 1000, "high"),
+        (8, 1, 2, None, 1000, 1000, "high"),
+    ]
+
+
+@pytest.fixture
+def green(spark):
+    trips = [trip(), trip(at("10:59"), passenger_count=3, trip_distance=4.0), trip(minutes=241)]
+    times = {f"tpep_{end}_datetime": f"lpep_{end}_datetime" for end in ("pickup", "dropoff")}
+    return raw_trips(spark, trips).withColumnsRenamed(times).drop("airport_fee")
+
+
+@pytest.fixture
+def fhv(spark):
+    columns = (
+        "record_id long, dispatching_base_num string, affiliated_base_number string, sr_flag int, "
+        "pulocationid int, dropoff_datetime timestamp_ntz"
+    )
+    rows = [
+        (1, "B1", "b1 ", 1, 7, at("10:10")),
+        (2, " b1", "B2", None, None, at("10:30")),
+        (3, "B1", None, None, 7, at("09:00")),
+        (4, "", "B2", None, 7, None),
+    ]
+    pickup = f"TIMESTAMP_NTZ '{MORNING}' AS pickup_datetime"
+    return frame(spark, columns, rows).selectExpr("*", "'2025-01' AS source_month", pickup)
+
+
+def test_green_trips_take_the_yellow_rules(spark, green):
+    hourly = marts.zone_hourly_metrics(clean_trips(green_as_yellow(green)), zones(spark))
+    assert rows_of(hourly) == [(MORNING, "North", "Harbour", 2, 4, 6.0, 3.0, 30.5, 1.5, 4.0, 0)]
+
+
+def test_bases_are_counted_under_their_tidied_codes(fhv):
+    assert rows_of(for_hire.base_activity(fhv)) == [
+        ("2025-01", None, 1, 0, 0, 0, 1, None),
+        ("2025-01", "B1", 3, 1, 1, 1, 1, 20.0),
+    ]
+
+
+def test_conformed_trips_are_null_where_their_service_lacks_a_column(spark, green, fhv):
+    trips = conform_trips(raw_trips(spark, [trip()]), green, fhv)
+    assert rows_of(trips, "dataset", "dispatching_base_num", "trip_minutes", "gross_revenue") == [
+        ("fhv", " b1", 30, None),
+        ("fhv", "B1", 10, None),
+        *[("green", None, 10, 15.25)] * 2,
+        ("yellow", None, 10, 15.25),
+    ]

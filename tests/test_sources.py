@@ -12,9 +12,7 @@ from farebox.sources import landed
 from farebox.sources.monthly_files import scan_months
 from farebox.sources.parquet import spread
 from farebox.sources.zone_csv import read_csv, read_zone_csv
-from farebox.streaming.job import StreamJob
-from farebox.streaming.monitors import follow_quality
-from tests.builders import column_of, record, rows_of, trip, write_landed, write_source
+from tests.builders import column_of, rows_of, trip, write_landed, write_source
 
 
 def test_only_the_named_files_are_opened(spark, tmp_path):
@@ -89,12 +87,13 @@ def test_trusted_lines_may_be_blank_but_not_broken(spark, tmp_path):
         landed.read_json_lines(spark, str(tmp_path), "a bigint").collect()
 
 
-def test_a_stream_takes_each_landed_file_once(spark, tmp_path):
-    bronze, job = tmp_path / "bronze", StreamJob(str(tmp_path / "job"))
-    for batch_id, alert in [(1, False), (2, True)]:
-        write_landed(bronze, "2025-01", [record(VendorID=None if alert else 1)], batch_id)
-        months = follow_quality(landed.stream_landed_lines(spark, str(bronze)), job)
-        assert rows_of(months, "source_month", "records", "alert") == [("2025-01", batch_id, alert)]
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_the_same_bytes_give_the_same_lines_at_any_size(spark, tmp_path, whole_file_bytes):
+    # The broken byte and the stray marks are made up for the test.
+    mark = "\ufeff".encode()
+    write_landed(tmp_path, "2025-01", []).write_bytes(mark + b"a\r\nb\rc\n" + mark + b"d\n\xffe")
+    lines = landed.read_landed_lines(spark, str(tmp_path), whole_file_bytes)
+    assert column_of(lines, "line_text", by="line_no") == ["a", "b\rc", "\ufeffd", "\ufffde"]
 
 
 def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
