@@ -16,7 +16,8 @@ from farebox.llm.trigram_query import Query, derive_query, evaluate, trigrams_of
 from farebox.operators.joins import join_lookup
 
 # Texts are indexed in windows that overlap by two characters, which bounds the arrays of trigrams.
-_WINDOW = r"(?s)(?=(.{1,16386})).{1,16384}"
+# Java recurses wherever one- and two-unit characters alternate, so windows must stay short.
+_WINDOW = r"(?s)(?=(.{1,2050})).{1,2048}"
 _TRIGRAM = r"(?=(\p{ASCII}{3}))"
 
 

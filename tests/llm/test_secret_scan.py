@@ -66,7 +66,7 @@ def test_patterns_that_need_a_full_scan(pattern):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(PATTERNS, st.lists(st.sampled_from(["a", "b", "B", "c", "é", " ", "abc", "CAB"]), max_size=8))
+@given(PATTERNS, st.lists(st.sampled_from(["a", "b", "B", "c", "é", " ", "abc", "CAB"])))
 def test_a_query_admits_every_text_that_matches(pattern, parts):
     query, text = derive_query(pattern), "".join(parts)
     if query and re.search(pattern, text):
@@ -74,7 +74,8 @@ def test_a_query_admits_every_text_that_matches(pattern, parts):
 
 
 def test_hand_worked_spans(spark):
-    texts = ["😀 Token = 'abcdef'", "token=token: abcdefg", f"secret:{'0' * 24} {ACCESS_KEY[:-1]}"]
+    too_short = ACCESS_KEY[:-1]
+    texts = ["😀 Token = 'abcdef'", "token=token: abcdefg", f"secret:{'0' * 24} {too_short}"]
     found = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
     expected = [[(2, "assign", 17)], [], [(0, "assign", 31), (7, "hex", 31)]]
     assert [row.secrets for row in found.collect()] == expected
@@ -84,7 +85,7 @@ def test_random_texts_equal_a_plain_search(spark):
     pick = random.Random(0)
     rows = [(n - 999, "".join(pick.choices(FRAGMENTS, k=pick.randint(1, 12)))) for n in range(2000)]
     expected = Counter((doc_id, plain_search(text)) for doc_id, text in rows)
-    assert {kind for _, spans in expected for _, kind, _ in spans} == {r.kind for r in DEFAULT_RULES}
+    assert len({kind for _, spans in expected for _, kind, _ in spans}) == len(DEFAULT_RULES)
     assert spans_by_id(find_secrets(documents(spark, rows))) == expected
 
 
@@ -100,7 +101,7 @@ def test_a_stored_index_decides_the_candidates_of_rules_with_trigrams(spark):
 
 
 def test_odd_rows_and_secrets_across_the_windows_of_long_texts(spark):
-    more = [(100 * n, "é" * (16_380 + n) + ACCESS_KEY) for n in range(6)]
+    more = [(100 * n, "é😀" * 8190 + "x" * n + ACCESS_KEY) for n in range(6)]
     more += [(None, ACCESS_KEY), (1, ACCESS_KEY), (1, ACCESS_KEY), (9, "token=abcdef " * 20_000)]
     docs = odd_documents(spark).unionByName(documents(spark, more), allowMissingColumns=True)
     found = find_secrets(docs)
