@@ -7,13 +7,14 @@
 3. Each bucket joins the neighbourhood of a hub, a typical member, so that a text travels once
    and not once per bucket.
 4. Neighbourhoods are compared in blocks of bounded size: by Hamming distance first, and then by
-   their shingles. A task emits one link per text, never all pairs.
+   their shingles. For components a task emits one link per text, never all pairs.
 
 Texts with equal sets take part as one. Only the texts in a bucket are read a second time.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,22 @@ _SHINGLES_PER_SLOT = 2048
 _WITH_HUB = -1
 
 
+class Links(NamedTuple):
+    """Each row's ``doc_id`` and ``class_id``, and the linked ``class_id`` and ``other_id``."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """All rows, their different sets, the members of each hub, and those members' shingles."""
+
+    rows: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles reach a Jaccard ``threshold``.
@@ -69,6 +86,30 @@ class JaccardJoin:
             "component_size",
         )
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link between two different sets once, with its ``similarity``.
+
+        Rows with equal sets form a class, named by their smallest ``doc_id``. A group of near
+        copies has links in the square of its size, which :meth:`components` never produces.
+        """
+        rows, sets, members, texts = self._candidates(docs)
+        tiles = _pairs_of_blocks(members, self.block_size)
+        pairs = _list_links(tiles, texts, self._rule)
+        for end in ("one", "other"):
+            pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"address AS {end}_address"), end)
+        ends = "one_address", "other_address"
+        classes = sets.where("copies > 1").selectExpr("digest", "address AS first")
+        return Links(
+            join_lookup(rows, classes, ["digest"], "node", "left").select(
+                "address.doc_id", F.coalesce("first", "address").doc_id.alias("class_id")
+            ),
+            pairs.select(
+                F.least(*ends).doc_id.alias("class_id"),
+                F.greatest(*ends).doc_id.alias("other_id"),
+                "similarity",
+            ),
+        )
+
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """Keep the row with the smallest ``doc_id`` of each component, with all its columns.
 
@@ -90,6 +131,18 @@ class JaccardJoin:
 
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Every row's ``address``, and the smallest address of its component as ``leader``."""
+        rows, sets, members, texts = self._candidates(docs)
+        within = _merge_labels(_blocks_with_hub(members, self.block_size), texts, self._rule)
+        divided = within.where("divided").drop("divided").distinct()
+        unsettled = materialize(_hopeful(divided, texts, self._rule))
+        across = _merge_labels(_pairs_of_blocks(unsettled, self.block_size), texts, self._rule)
+
+        linked_with = F.when(F.col("label") == _WITH_HUB, F.col("hub")).otherwise(F.col("label"))
+        links = within.union(across).select("node", linked_with.alias("other"))
+        led = join_lookup(rows, _leaders(sets, links), ["digest"], "node", "left")
+        return led.withColumn("leader", F.coalesce("leader", "address")).fillna(1, "component_size")
+
+    def _candidates(self, docs: DataFrame) -> _Candidates:
         spark = docs.sparkSession
         with working_folder(spark, scratch_folder(spark, "sketches")) as folder:
             self._sketch(docs).write.parquet(folder)
@@ -97,9 +150,13 @@ class JaccardJoin:
             rows = materialize(sketched.drop("keys"))
             sets = materialize(_different_sets(rows))
             entries = materialize(_bucket_entries(_shared_parts(sketched), sets))
-        links = self._link(docs, sets, materialize(_neighbourhoods(entries)))
-        led = join_lookup(rows, _leaders(sets, links), ["digest"], "node", "left")
-        return led.withColumn("leader", F.coalesce("leader", "address")).fillna(1, "component_size")
+        label = F.when(F.col("node") == F.col("hub"), _WITH_HUB).otherwise(F.col("node"))
+        members = materialize(
+            _neighbourhoods(entries)
+            .join(sets, "node")
+            .select("hub", "node", "address", "n_shingles", label.alias("label"))
+        )
+        return _Candidates(rows, sets, members, self._read_again(docs, members))
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
         """Each row's set and sketches, under a ``node`` number that holds once it is written."""
@@ -127,27 +184,20 @@ class JaccardJoin:
             F.monotonically_increasing_id().alias("node"), "address", "sketch.*"
         )
 
-    def _link(self, docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """Enough links between nodes to connect whatever all links would connect."""
+    def _read_again(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """The ``shingles`` of every ``node`` that has neighbours."""
         shingle_words = self.shingle_words
 
         def shingles(texts: pa.Array) -> pa.Array:
-            return pa.array([found.tobytes() for found in _shingle_sets(texts, shingle_words)])
+            return pa.array([found.view(np.int64) for found in _shingle_sets(texts, shingle_words)])
 
-        wanted = sets.join(members, "node", "semi").select("address", "node", "n_shingles")
-        slots = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1.0)).alias("slots")
-        texts = materialize(
+        wanted = members.select("address", "node").distinct()
+        return materialize(
             join_lookup(docs.select(_address(), "text"), wanted, ["address"], "text")
-            .select("node", slots, map_texts(shingles, "binary").alias("shingles"))
-            .dropDuplicates(["node"])
+            .select("node", "text")
+            .distinct()
+            .select("node", map_texts(shingles, "array<long>").alias("shingles"))
         )
-        sizes = texts.select("node", "slots")
-        blocks = _blocks_with_hub(members.join(sizes, "node"), self.block_size)
-        within = _compare(blocks, texts, self._rule)
-        unsettled = within.where("divided").drop("divided").distinct().join(sizes, "node")
-        across = _compare(_pairs_of_blocks(unsettled, self.block_size), texts, self._rule)
-        linked_with = F.when(F.col("label") == _WITH_HUB, F.col("hub")).otherwise(F.col("label"))
-        return within.union(across).select("node", linked_with.alias("other"))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -214,23 +264,46 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     return members.select("hub", F.explode(F.array("node", "hub")).alias("node")).distinct()
 
 
-def _block_count(slots: Column, block_size: int) -> Column:
-    return F.ceil(F.sum(slots) / block_size)
+def _block_count(among: Column, block_size: int) -> Column:
+    slots = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1.0))
+    return F.ceil(F.sum(F.when(among, slots)) / block_size)
 
 
 def _blocks_with_hub(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each neighbourhood into blocks, all of which get the hub. Each block is a tile."""
-    counts = members.groupBy("hub").agg(_block_count(F.col("slots"), block_size).alias("blocks"))
-    is_hub = F.col("node") == F.col("hub")
-    tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    )
+    counts = members.groupBy("hub").agg(_block_count(F.lit(True), block_size).alias("blocks"))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    tiles = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
+    divided = (F.col("blocks") > 1).alias("divided")
     return members.join(materialize(counts), "hub").select(
-        "hub",
-        "node",
-        F.when(is_hub, _WITH_HUB).otherwise(F.col("node")).alias("label"),
-        (F.col("blocks") > 1).alias("divided"),
-        F.explode(tiles).alias("tile"),
+        "hub", "node", "label", divided, F.explode(tiles).alias("tile")
+    )
+
+
+def _hopeful(members: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Leave out the members with so many shingles of their own that no neighbour can link them.
+
+    Pages of one template end here, after one count and without meeting each other.
+    """
+    sized = members.join(texts, "node").withColumn("n_shingles", F.size("shingles").cast("long"))
+    private = (
+        sized.select("hub", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("hub", "node")
+        .agg(F.count("*").alias("private"))
+    )
+    smallest = materialize(sized.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
+    least, whole = rule.threshold.as_integer_ratio()
+    size, shareable = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("private")
+    may_link = shareable * (whole + least) >= (size + F.col("smallest")) * least
+    return (
+        sized.join(private, ["hub", "node"], "left")
+        .join(smallest, "hub")
+        .where(may_link | (F.col("node") == F.col("hub")))
+        .select("hub", "node", "n_shingles", "label")
     )
 
 
@@ -242,8 +315,8 @@ def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """
     apart = F.col("label") != _WITH_HUB
     counts = members.groupBy("hub").agg(
-        _block_count(F.when(apart, F.col("slots")), block_size).alias("outer"),
-        _block_count(F.when(~apart, F.col("slots")), block_size).alias("inner"),
+        _block_count(apart, block_size).alias("outer"),
+        _block_count(~apart, block_size).alias("inner"),
     )
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
     block = F.when(apart, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -257,17 +330,35 @@ def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _compare(tiles: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
+def _sets_of(tile: pa.Table) -> list[np.ndarray]:
+    return [shingles.view(np.uint64) for shingles in tile["shingles"].to_numpy()]
+
+
+def _merge_labels(tiles: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
     """Merge the labels of linked nodes within each tile of each neighbourhood."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        labels = rule.merge_linked(sets, tile["label"].to_numpy())
+    def merge(tile: pa.Table) -> pa.Table:
+        labels = rule.merge_linked(_sets_of(tile), tile["label"].to_numpy())
         return tile.select(["hub", "node", "divided"]).append_column("label", [labels])
 
-    grouped = tiles.join(texts.drop("slots"), "node").groupBy("hub", "tile")
+    grouped = tiles.join(texts, "node").groupBy("hub", "tile")
     columns = "hub long, node long, divided boolean, label long"
-    return materialize(grouped.applyInArrow(compare, columns))
+    return materialize(grouped.applyInArrow(merge, columns))
+
+
+def _list_links(tiles: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
+    """All different pairs of linked nodes that share a tile."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        nodes = tile["node"].to_numpy()
+        fields = [("one", int), ("other", int), ("similarity", float)]
+        found = np.fromiter(rule.links(_sets_of(tile), nodes), fields)
+        ends = {end: nodes[found[end]] for end in ("one", "other")}
+        return pa.table({**ends, "similarity": found["similarity"]})
+
+    grouped = tiles.join(texts, "node").groupBy("hub", "tile")
+    return grouped.applyInArrow(compare, "one long, other long, similarity double").distinct()
 
 
 def _leaders(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Every shingle flips the one bit of a sketch that its hash names. Shingles that t
 cancel, so the Hamming distance of two sketches is at most the sets' symmetric difference.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
@@ -75,12 +75,14 @@ class JaccardRule:
             sketches.append((self._reach(min(size, 2**band)), keys.view(np.int64)))
         return sketches
 
-    def merge_linked(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """Give linked sets, and all that share their ``labels``, the smallest of those labels.
+    def links(
+        self, sets: Sequence[np.ndarray], labels: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """The positions and the similarity of linked sets whose ``labels`` differ at that moment.
 
-        Only pairs that are not yet connected and whose sketches are near enough are verified.
+        Only pairs whose sketches are near enough are verified.
         """
-        labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
+        sizes = np.array([len(shingles) for shingles in sets])
         least, whole = self.threshold.as_integer_ratio()
         words = self._reach(int(sizes.max())) // 2 + 1
         sketches = np.stack([parity_bits(shingles, words) for shingles in sets])
@@ -89,16 +91,21 @@ class JaccardRule:
             allowed = (sizes[one] + sizes[others]) * (whole - least) // (whole + least)
             distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1)
             for other in others[distances <= allowed]:
-                low, high = sorted((labels[one], labels[other]))
-                if low != high and self._links(sets[one], sets[other]):
-                    labels[labels == high] = low
+                if labels[one] != labels[other]:
+                    shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                    either = sizes[one] + sizes[other] - shared
+                    if shared * whole >= least * either:
+                        yield one, other, shared / either
+
+    def merge_linked(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """Give linked sets, and all that share their ``labels``, the smallest of those labels."""
+        labels = labels.copy()
+        for one, other, _ in self.links(sets, labels):
+            low, high = sorted((labels[one], labels[other]))
+            labels[labels == high] = low
         return labels
 
     def _reach(self, size: int) -> int:
         """The largest symmetric difference between a set of this size and a linked one."""
         least, whole = self.threshold.as_integer_ratio()
         return size * (whole - least) // least
-
-    def _links(self, one: np.ndarray, other: np.ndarray) -> bool:
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return shared >= self.threshold * (len(one) + len(other) - shared)

@@ -84,11 +84,26 @@ def test_components_equal_brute_force(spark, join):
     assert Counter(join.components(documents(spark, rows)).collect()) == brute_force(rows, join)
 
 
+def test_links_between_classes_equal_brute_force(spark):
+    rows, first_of = [*tangled_corpus(), (1000, None), (1001, "")], {}
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in rows}
+    classes = {doc_id: first_of.setdefault(own or doc_id, doc_id) for doc_id, own in sets.items()}
+    expected = [
+        (one, other, len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(((at, sets[at]) for at in first_of.values()), 2)
+        if a and 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    members, pairs = JaccardJoin(block_size=30).links(documents(spark, rows))
+    assert dict(members.collect()) == classes
+    assert sorted(pairs.collect()) == expected
+
+
 def test_the_threshold_itself_links_also_across_size_bands(spark):
     # 119 of 140 is exactly 85%, and 118 of 140 is not.
     texts = [numbered(0, 140), numbered(0, 119), numbered(500, 640), numbered(500, 618)]
     found = JaccardJoin(1, 0.85).components(documents(spark, enumerate(texts)))
-    assert sorted(found.collect()) == [(0, 140, 0, 2), (1, 119, 0, 2), (2, 140, 2, 1), (3, 118, 3, 1)]
+    expected = [(0, 140, 0, 2), (1, 119, 0, 2), (2, 140, 2, 1), (3, 118, 3, 1)]
+    assert sorted(found.collect()) == expected
 
 
 def test_odd_rows(spark):
