@@ -27,7 +27,7 @@ class ChainCrf:
     def loss(
         self, features: np.ndarray, positions: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood of ``labels``, and its gradient by weights and transitions."""
+        """The negative log-likelihood of ``labels``, and its gradient: weights, transitions."""
         before, own, after = self._messages(features, positions)
         beliefs, later = before + own + after, np.flatnonzero(positions)
         pairs = (before + own)[later - 1, :, None] + (own + after)[later, None, :]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.chat import ChatTemplate, fold_events, render_messages
 
-EVENTS = "conv_id long, seq long, turn long, message_id string, kind string, role string, text string"
+EVENTS = "conv_id int, seq int, turn int, message_id string, kind string, role string, text string"
 
 LOG = [
     (1, 1, 0, "q1", "message", "user", "Helo"),

@@ -45,7 +45,8 @@ def test_a_fingerprint_is_the_smallest_hashes_and_merges_from_parts(spark):
     parts = [(None, numbered(start, start + 1004)) for start in range(0, 10_000, 1000)] * 2
     prints = documents(spark, [*parts, (1, None)]).withColumn("hashes", sketch.of("text"))
     merged = dict(sketch.merge_groups(prints, ["doc_id"], "hashes").collect())
-    own, every = spark.range(1).select(sketch.of(F.lit(whole)), BottomK(99_999).of(F.lit(whole))).first()
+    text = documents(spark, [(1, whole)])
+    own, every = text.select(sketch.of("text"), BottomK(k=99_999).of("text")).first()
     assert len(every) == 10_000
     assert merged == {None: own, 1: []} and own == sorted(every)[:50]
 

@@ -32,7 +32,7 @@ def test_held_out_texts_get_their_language_and_are_kept(spark, model):
 
 
 def test_unknown_languages_are_rejected_but_keep_their_nearest_label(spark, model):
-    strangers = [(1, prose(1, 80, "east")), (2, "Kuinka paljon jäätelö maksaa tuolla kaupassa " * 9)]
+    strangers = [(1, prose(1, 80, "east")), (2, "Kuinka paljon jäätelö maksaa kaupassa " * 9)]
     found = predict(spark, model, strangers)
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found)
 

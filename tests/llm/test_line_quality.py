@@ -47,7 +47,8 @@ def test_marginals_loss_and_gradient_equal_enumeration():
 
     loss, gradient = crf.loss(FEATURES, POSITIONS, SEEN)
     assert loss == pytest.approx(-np.log(chances[(paths == SEEN).all(axis=1)][0]))
-    nudged = [field(moved).loss(FEATURES, POSITIONS, SEEN)[0] for moved in parameters + 1e-6 * np.eye(7)]
+    nearby = map(field, parameters + 1e-6 * np.eye(7))
+    nudged = [other.loss(FEATURES, POSITIONS, SEEN)[0] for other in nearby]
     np.testing.assert_allclose((np.array(nudged) - loss) / 1e-6, gradient, atol=1e-4)
 
 

@@ -37,7 +37,8 @@ def chance(word: str) -> float:
 
 @pytest.fixture(scope="module")
 def given_model():
-    return PieceModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"), scores_are_ranks=True)
+    path = tokenizer_file("piece_bpe_32k.model")
+    return PieceModel.from_sentencepiece(path, scores_are_ranks=True)
 
 
 @settings(deadline=None)
@@ -78,9 +79,9 @@ def test_adapting_favours_held_out_text_like_the_corpus(spark, given_model):
 
 @pytest.mark.parametrize("broadcast_words", [0, 20, 10_000])
 def test_word_scores_of_odd_rows_equal_plain_counting(spark, broadcast_words):
-    docs = odd_documents(spark)
+    docs = odd_documents(spark).selectExpr("*", "text AS own")
     counts = lm_scoring.count_words(docs.where("source = 'web'"))
-    found = lm_scoring.score_by_word_counts(docs.selectExpr("*", "text AS own"), counts, broadcast_words)
+    found = lm_scoring.score_by_word_counts(docs, counts, broadcast_words)
 
     seen = Counter(token for row in ODD_ROWS if row[3] == "web" for token in [*words(row[1]), " "])
     assert (counts.tokens, counts.different_tokens) == (seen.total(), len(seen))

@@ -85,7 +85,8 @@ def test_too_many_pools_are_refused(spark):
 
 
 def test_odd_rows_are_each_decided_once_and_the_null_source_is_weighed_last(spark):
-    mixed = mix_by_source(odd_documents(spark).where("doc_id IS DISTINCT FROM 5"), word_count("text"))
+    docs = odd_documents(spark).where("doc_id IS DISTINCT FROM 5")
+    mixed = mix_by_source(docs, word_count("text"))
     found = mixed.decisions.select("document.doc_id", "size", F.size("drawn_for")).collect()
     expected = [(row[0], len(words(row[1]))) for row in ODD_ROWS if row[0] != 5]
     assert Counter(row[:2] for row in found) == Counter(expected)

@@ -67,8 +67,8 @@ def test_held_out_quality(spark, sample_data):
 def test_pieces_hold_the_tokenizers_ids_with_little_padding(spark, sample_data):
     tokenizer = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
     ids = {
-        row.doc_id: np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 2], ID_TYPE)
-        for row in read_table(spark, sample_data, "documents").collect()
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], ID_TYPE)
+        for doc_id, text, *_ in read_table(spark, sample_data, "documents").collect()
     }
     found, filled = queries.packed_pieces(spark, sample_data), Counter()
     assert_one_pass_without_shuffle(found)
