@@ -5,6 +5,8 @@ All but the last return rows of their input with every column unchanged, whateve
 text counts as empty, texts are processed whole, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from farebox.llm.expressions import word_count
 from farebox.llm.jaccard_join import JaccardJoin
 from farebox.llm.language_id import fit_language_centroids, identify_languages
 from farebox.llm.packing import list_pieces
-from farebox.session import materialize
+from farebox.session import materialize, open_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    arguments = ArgumentParser(description="Turn documents into packed training sequences.")
+    arguments.add_argument("data", help="folder that holds documents.parquet")
+    arguments.add_argument("output", help="new folder for the pieces of the sequences")
+    options = arguments.parse_args()
+    run(open_session("corpus-pipeline"), options.data).write.parquet(options.output)
