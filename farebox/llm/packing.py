@@ -8,7 +8,6 @@ other pieces, so every task packs the documents that it reads, and nothing is sh
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, batched
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.llm.batches import slices, valid_text
-from farebox.llm.tokenizing import ID_TYPE, TextEncoder, WordEncoder
+from farebox.llm.tokenizing import ID_TYPE, TextEncoder, WordEncoder, load_tokenizer
 
 _SEQUENCES = (
     "sequence_id long, size_class int, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
+_SLICE_BYTES = 2**22
 _TOKENS_PER_BATCH = 2**20
 _SEQUENCES_PER_TASK = 2**32
 
@@ -114,16 +114,16 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1:
         raise ValueError("capacity and classes must be positive")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(_SEQUENCES)))
-    end = np.array([end_id], ID_TYPE).tobytes()
+    end = np.array([end_id], ID_TYPE)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = (WordEncoder if drops_white_space else TextEncoder)(definition)
-        for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
-            for doc_id, encoded in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"])):
-                ids = np.frombuffer(encoded + end, ID_TYPE)
-                yield Piece(doc_id, len(ids), 0, ids)
+        encoder = (WordEncoder if drops_white_space else TextEncoder)(tokenizer.value)
+        for batch in batches:
+            for rows in (batch[run] for run in slices(batch["text"], _SLICE_BYTES)):
+                for doc_id, ids in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"])):
+                    yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK

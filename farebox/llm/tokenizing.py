@@ -1,18 +1,22 @@
 """Turning texts into token ids with an existing tokenizer file."""
 
 import os
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Token ids are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# The first words that a task meets include nearly all frequent ones.
 _REMEMBERED_WORDS = 2**19
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_MARK = " \x7f "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,41 +24,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a JSON file, set to neither cut nor pad texts."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TextEncoder:
-    """Encodes whole texts with a tokenizer, given as the content of its JSON file."""
+    """Encodes whole texts."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without any that the tokenizer would put around it."""
-        found = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found]
+        return self._encode_each(texts.tolist())
+
+    def _encode_each(self, texts: Sequence[str]) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in found]
 
 
 class WordEncoder(TextEncoder):
     """Encodes each different word once. Right only for tokenizers that drop white space."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._ids: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, put together from those of its words."""
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._ids.clear()
-        split = [text.split() for text in texts.cast(pa.large_binary()).tolist()]
-        new = list(set().union(*split).difference(self._ids))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._ids.update(zip(words, (ids[start:stop] for start, stop in pairwise(cuts.tolist()))))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        # The remembered words come first, so they keep their numbers and new ones follow.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        new = batched(numbered.dictionary[known:].tolist(), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+
+        by_word = ids.take(numbered.indices[known:])
+        cuts = by_word.offsets.take(split.offsets).to_numpy()
+        return np.split(by_word.values.to_numpy(), cuts[1:-1])
+
+    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        """Words go faster as one text, with a mark after each, unless one holds the mark itself."""
+        marked, mark = self._encode_each([_MARK.join([*words, ""]), _MARK])
+        ends = np.flatnonzero(np.isin(marked, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return pa.array(self._encode_each(words), self._ids.type)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets, np.delete(marked, ends))

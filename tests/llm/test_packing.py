@@ -51,8 +51,8 @@ def test_every_id_is_packed_once_with_bounded_padding(lengths, capacity, classes
 
 @pytest.fixture(scope="module")
 def encoders():
-    definition = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER)).to_str()
-    return TextEncoder(definition), WordEncoder(definition)
+    tokenizer = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
+    return TextEncoder(tokenizer), WordEncoder(tokenizer)
 
 
 @settings(deadline=None)
