@@ -100,22 +100,25 @@ class FolderQueue:
 
     def append(self, envelopes: DataFrame, not_before: int = 0) -> Sent:
         newest = max(self._first_offsets(), default=0)
-        end = self._scan(newest).selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
-        first = max(end, newest, not_before)
+        first = max(_end_of(self._scan(newest)), newest, not_before)
         messages = envelopes.select(
             (F.col("message_no") + (first - 1)).alias("queue_offset"),
             clock.utc_reading(clock.this_moment()).alias("appended_at"),
             "payload",
             *_LABEL,
         )
-        folder = f"{self.path}/from-{first:019d}"
-        messages.write.mode("append").options(**_MESSAGE_FILE_OPTIONS).parquet(folder)
+        messages.write.mode("append").options(**_MESSAGE_FILE_OPTIONS).parquet(self._folder(first))
+        stored = self.spark.read.schema(messages.schema).parquet(self._folder(first))
+        # Opening the next send's folder spares that send a look into this one.
+        filesystem.write_text(self.spark, f"{self._folder(max(_end_of(stored), first))}/_OPENED")
 
         completed = clock.utc_reading(F.col("_metadata.file_modification_time"))
         acked_at = F.greatest("appended_at", completed).alias("acked_at")
-        stored = self.spark.read.schema(messages.schema).parquet(folder)
         return Sent(first, stored.select("queue_offset", *_LABEL, acked_at))
 
+    def _folder(self, first: int) -> str:
+        return f"{self.path}/from-{first:019d}"
+
     def _first_offsets(self) -> list[int]:
         folders = filesystem.glob(self.spark, f"{self.path}/from-{'[0-9]' * 19}")
         return [int(folder.rpartition("-")[2]) for folder in folders]
@@ -137,6 +140,10 @@ class FolderQueue:
         return _from_offset(stored, start)
 
 
+def _end_of(messages: DataFrame) -> int:
+    return messages.selectExpr("coalesce(max(queue_offset) + 1, 0)").first()[0]
+
+
 def _from_offset(messages: DataFrame, start: int | None) -> DataFrame:
     return messages if start is None else messages.where(F.col("queue_offset") >= start)
 

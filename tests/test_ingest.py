@@ -170,6 +170,16 @@ def test_a_sync_takes_new_files_and_a_failed_one_retires_nothing(spark, queue, b
     assert column_of(synced_months(bronze), "sync_no", by="source_month") == [1, 2]
 
 
+def test_a_second_ingest_opens_no_queue_file_of_the_first(queue, bronze, tmp_path):
+    source = write_source(tmp_path / "source", {"2025-01": vendors(2)})
+    ingest_months(queue, source, bronze, sizes=BatchSizes(1, 1))
+    # This damage is made up for the test.
+    for file in (tmp_path / "queue").rglob("*.parquet"):
+        file.write_bytes(b"no Parquet")
+    ingest_months(queue, source, bronze, retry=Retry(0))
+    assert rows_of(bronze.batches(), "queue_offset") == [(2,)]
+
+
 def test_a_reader_opens_no_file_of_a_send_before_its_start(queue, bronze, tmp_path):
     source = write_source(tmp_path / "source", {"2025-01": vendors(9)})
     sends = [publish_months(queue, source, "yellow", None, run, BatchSizes(1, 1)) for run in "abc"]
