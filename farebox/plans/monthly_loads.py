@@ -136,13 +136,13 @@ class MonthlyLayers:
         gold = PartitionedTable(
             spark, self.folders.path(mart.relation), combine(fresh).schema, ["month"]
         )
+        reach = _Reach(spark, f"{shares.path}/_reach")
+        if not (before := reach.read()):
+            reach.note(before := _Reach.of(shares.read()))
         self._replace_months(relation, fresh, months)
 
-        reach = _Reach(spark, f"{shares.path}/_reach")
-        before, now = reach.read(), {month: set() for month in months}
         loaded = shares.read([(month,) for month in months])
-        for source_month, month in loaded.select(*BY_MONTH, "month").distinct().collect():
-            now[source_month].add(month)
+        now = {month: set() for month in months} | _Reach.of(loaded)
         # Both editions stay noted until gold is right, so this holds after an interrupted load.
         either = {month: now[month] | before.get(month, set()) for month in months}
         reach.note(either)
@@ -162,6 +162,11 @@ class _Reach:
     spark: SparkSession
     folder: str
 
+    @staticmethod
+    def of(shares: DataFrame) -> dict[str, set[str]]:
+        reached = shares.groupBy(*BY_MONTH).agg(F.collect_set("month")).collect()
+        return {month: set(gold_months) for month, gold_months in reached}
+
     def read(self) -> dict[str, set[str]]:
         paths = filesystem.glob(self.spark, f"{self.folder}/month-*.json")
         notes = (json.loads(filesystem.read_text(self.spark, path)) for path in paths)
