@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from farebox.plans.bronze_catalog import refresh_catalog
 from farebox.plans.landed import compact_landed
@@ -73,6 +74,18 @@ def test_the_monitor_follows_new_replaced_and_removed_files(spark, bronze, tmp_p
     assert january() == (2, 0, False)
 
 
+def test_a_running_monitor_sees_a_file_that_lands_between_its_turns(spark, bronze, tmp_path):
+    def land_then_stop(turn: int) -> None:
+        if turn:
+            raise InterruptedError("a stop made up for the test")
+        write_landed(bronze, "2025-01", [record()] * 4, batch_id=2)
+
+    job = StreamJob(str(tmp_path / "job"), "1 second", after_write=land_then_stop)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        follow_bronze_quality(spark, str(bronze), job, months=["2025-01"])
+    assert rows_of(spark.read.parquet(job.path("quality")), "records") == [(6,)]
+
+
 def test_a_refresh_of_the_catalog_changes_only_its_months(spark, bronze, tmp_path):
     def refresh(*scope) -> list[tuple]:
         entries = refresh_catalog(spark, str(bronze), str(tmp_path / "catalog"), *scope)
