@@ -29,7 +29,8 @@ from farebox.operators.joins import join_lookup
 from farebox.session import materialize, scratch_folder
 from farebox.sources.filesystem import working_folder
 
-# One text in so many is probed for hot keys, and so many of those keys are broadcast.
+# One text in so many is probed. A key is hot if it is more than one in so many of those probed,
+# which also bounds the number of hot keys.
 _PROBE_STRIDE = 64
 _HOT_KEYS = 100_000
 
@@ -225,8 +226,9 @@ def _shared_parts(sketched: DataFrame) -> DataFrame:
     """
     by_band = sketched.select("node", F.posexplode("keys").alias("band", "keys"))
     parts = by_band.select(F.explode("keys").alias("key"), "node", "band")
-    probed = parts.where(F.xxhash64("node") % _PROBE_STRIDE == 0).groupBy("key").count()
-    hot = materialize(probed.where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS))
+    probed = parts.where(F.xxhash64("node") % _PROBE_STRIDE == 0)
+    is_hot = F.col("count") > max(1, probed.count() // _HOT_KEYS)
+    hot = materialize(probed.groupBy("key").count().where(is_hot))
     hot = F.broadcast(hot.select("key", (F.col("count") * _PROBE_STRIDE).alias("frequency")))
     counted = parts.join(hot, "key", "anti").withColumn(
         "frequency", F.count("*").over(Window.partitionBy("key"))
