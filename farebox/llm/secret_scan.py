@@ -25,7 +25,8 @@ _TRIGRAM = r"(?=(\p{ASCII}{3}))"
 class SecretRule:
     """A kind of secret: a Java pattern that cannot match the empty text.
 
-    A match counts only if its capture ``group`` has ``min_length`` characters or more.
+    The secret is the capture ``group``, which must end where the match ends. A match whose secret
+    has fewer than ``min_length`` characters is dropped.
     """
 
     kind: str
@@ -52,8 +53,8 @@ DEFAULT_RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
-    SecretRule("bearer", r"(?i)\bbearer [\w.~+/-]{20,}=*"),
-    SecretRule("url_login", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
+    SecretRule("bearer", r"(?i)\bbearer ([\w.~+/-]{20,}=*)", group=1),
+    SecretRule("url_login", r"://[^\s/:@]+:([^\s/:@]{3,})(?=@)", group=1),
 )
 
 
@@ -78,10 +79,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of ``start``, ``kind`` and ``end``, by start and then by rule.
 
-    A span is a whole match, in code points from 0 with the end excluded. The matches of a rule are
-    leftmost and do not overlap; those of different rules may. Every row is verified on its own
-    text, and a null or empty one has no secrets. Without a stored ``index`` of ``docs``, postings
-    are gathered on the way, for just the trigrams that the rules ask about.
+    A span covers the secret alone, in code points from 0 with the end excluded. The matches of a
+    rule are leftmost and do not overlap; those of different rules may. Every row is verified on
+    its own text, and a null or empty one has no secrets. Without a stored ``index`` of ``docs``,
+    postings are gathered on the way, for just the trigrams that the rules ask about.
     """
     if not rules:
         raise ValueError("At least one rule is needed")
@@ -133,22 +134,19 @@ def _candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 
 
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """A rule's matches. Each ends after all gaps and matches up to itself."""
+    """A rule's secrets. Each ends after all gaps and matches up to its own."""
 
     def lengths(texts: Column) -> Column:
         return F.transform(texts, lambda piece: F.length(piece))
 
-    def place(sizes: Column) -> Column:
-        gaps = F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(sizes))
-        ends = running_sums(F.zip_with(gaps, sizes, lambda gap, size: gap + size))
-        return F.zip_with(ends, sizes, describe)
-
-    def describe(end: Column, size: Column) -> Column:
+    def span(end: Column, size: Column) -> Column:
         order = (end - size).alias("start"), F.lit(rank).alias("rank")
-        return F.struct(*order, F.lit(rule.kind).alias("kind"), end.alias("end"))
+        found = F.struct(*order, F.lit(rule.kind).alias("kind"), end.alias("end"))
+        return F.when(size >= rule.min_length, found)
 
-    spans = let(lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0)), place)
-    measured = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group))
-    return F.array_compact(
-        F.zip_with(spans, measured, lambda span, size: F.when(size >= rule.min_length, span))
+    gaps = lengths(F.split(text, rule.pattern))
+    matches, secrets = (
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group)) for group in (0, rule.group)
     )
+    ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: gap + match))
+    return F.array_compact(F.zip_with(ends, secrets, span))

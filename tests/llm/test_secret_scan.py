@@ -34,7 +34,7 @@ PATTERNS = st.recursive(
 
 def plain_search(text, rules=DEFAULT_RULES) -> tuple:
     found = [
-        (match.start(), rank, rule.kind, match.end())
+        (match.start(rule.group), rank, rule.kind, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -77,7 +77,7 @@ def test_hand_worked_spans(spark):
     too_short = ACCESS_KEY[:-1]
     texts = ["😀 Token = 'abcdef'", "token=token: abcdefg", f"secret:{'0' * 24} {too_short}"]
     found = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
-    expected = [[(2, "assign", 17)], [], [(0, "assign", 31), (7, "hex", 31)]]
+    expected = [[(11, "assign", 17)], [], [(7, "assign", 31), (7, "hex", 31)]]
     assert [row.secrets for row in found.collect()] == expected
 
 
