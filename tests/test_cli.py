@@ -7,6 +7,7 @@ import pytest
 
 from farebox.catalog import named_queries
 from farebox.cli import main
+from farebox.data_folder import read_table, table_path
 from tests.builders import record, rows_of, trip, write_landed, write_source
 
 
@@ -68,6 +69,14 @@ def test_a_logged_publish_can_be_landed_reconciled_and_promoted(run):
     assert run("quality --bronze ~/product --months 2025-01 --min-rows 3").count("pass") == 5
 
 
+def test_missing_batches_are_resent_once(run, spark, home, scales):
+    trips = [f"{dataset}_trips" for dataset in ("yellow", "green", "fhv")]
+    for name in ["queue_messages", "publish_receipts", "batch_manifest", *trips]:
+        read_table(spark, str(scales / "sf0.001"), name).write.parquet(table_path(str(home), name))
+    resend = "resend --queue ~/queue_messages.parquet --data ~"
+    assert [int(run(resend).split()[0]) > 0 for _ in range(2)] == [True, False]
+
+
 def test_a_synced_bronze_is_catalogued_and_typed(run):
     sync = "sync --source ~/source --queue ~/queue --bronze ~/bronze"
     assert "1 messages" in run(sync) and "up to date" in run(sync)

@@ -7,11 +7,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farebox.schemas import QUEUE_SCHEMA
-from farebox.sources.queues import FolderQueue
+from farebox.schemas import QUEUE_SCHEMA, RECEIPTS_SCHEMA
+from farebox.sources.parquet import stream_parquet
+from farebox.sources.queues import FolderQueue, KafkaQueue
 from farebox.streaming import landing, live_tables, monitors
 from farebox.streaming.job import StreamJob
-from tests.builders import MORNING, arrive, arrow_table, deliver, envelope, frame, record, rows_of
+from tests.builders import (
+    MORNING,
+    arrive,
+    arrow_table,
+    column_of,
+    deliver,
+    envelope,
+    frame,
+    record,
+    rows_of,
+)
 from tests.stops import run_with_a_stop, stopping_in_mid_swap
 
 
@@ -180,6 +191,25 @@ def test_a_new_batch_leaves_the_stored_files_of_a_live_table_untouched(topic, qu
     assert follow(1) < follow(2)
 
 
+def test_matched_receipts_are_written_once_and_in_large_blocks(spark, topic, job, tmp_path):
+    class SparseQueue(FolderQueue):
+        offset_step = KafkaQueue.offset_step
+
+    def match(message: int, receipt: int) -> list[tuple]:
+        deliver(topic, {message * SparseQueue.offset_step: None})
+        acknowledged = (receipt * SparseQueue.offset_step, "a", receipt, 1, MORNING)
+        arrive(tmp_path / "receipts", arrow_table(RECEIPTS_SCHEMA, [acknowledged]))
+        receipts = stream_parquet(spark, str(tmp_path / "receipts"), RECEIPTS_SCHEMA)
+        matches = monitors.match_receipts(receipts, SparseQueue(spark, str(topic)), job)
+        return column_of(matches, "status", by="queue_offset")
+
+    assert match(message=0, receipt=0) == ["ok"]
+    first_files = set(Path(job.path("matches")).rglob("*.parquet"))
+    assert match(message=1000, receipt=2000) == ["ok", "unacknowledged", "lost"]
+    assert match(message=2000, receipt=0) == ["ok", "unacknowledged", "ok"]
+    assert first_files < set(Path(job.path("matches/block=0")).glob("*.parquet"))
+
+
 def test_a_repeat_is_counted_in_its_own_minute_whatever_arrives_first(topic, queue, tmp_path):
     later = MORNING + timedelta(minutes=1)
     for sent in ([(5, later), (6, later)], [(7, later)], [(1, MORNING)]):
