@@ -6,28 +6,39 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.expressions import or_empty
 
+# Work by character takes small slices. Work by different word gains from whole batches.
 SLICE_BYTES = 2**18
+WHOLE_BATCH = 2**23
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 
 # Every row counts as this much more than its text, which also bounds the rows of a slice.
 _ROW_BYTES = 64
 
 
-def valid_text(text: Column | str) -> Column:
-    """The text as Python tasks need it: never null, and with broken UTF-8 replaced."""
-    return F.make_valid_utf8(or_empty(text))
+def _task_text(spark: SparkSession) -> Column:
+    """``text`` as tasks need it: never null, valid UTF-8, and by default in batches of 4 MB."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return F.make_valid_utf8(or_empty("text"))
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold at most ``slice_bytes`` besides their first text."""
+    """Runs of whole texts that hold at most ``slice_bytes`` besides their first text.
+
+    Workers outlive tasks, so the memory that a batch took is handed back after its last run.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -38,7 +49,21 @@ def map_texts(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[run]) for run in slices(texts, slice_bytes)])
 
-    return F.arrow_udf(by_slice, result_type)(valid_text("text"))
+    return F.arrow_udf(by_slice, result_type)(_task_text(SparkSession.active()))
+
+
+def map_slices(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """What ``function`` makes of each partition's rows, which it gets in slices by ``text``."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(one[run] for one in batches for run in slices(one["text"], slice_bytes))
+
+    return rows.withColumn("text", _task_text(rows.sparkSession)).mapInArrow(over_slices, schema)
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import characters, map_texts, slices, struct_of, valid_text
+from farebox.llm.batches import characters, map_slices, map_texts, struct_of
 from farebox.llm.bounded import collect_bounded, seeded_sample
 from farebox.session import materialize
 
@@ -150,14 +150,11 @@ def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
-            for run in slices(batch["text"]):
-                texts += np.bincount(_count_ngrams(batch["text"][run]).buckets, minlength=_BUCKETS)
+            texts += np.bincount(_count_ngrams(batch["text"]).buckets, minlength=_BUCKETS)
         seen = np.flatnonzero(texts)
         yield pa.record_batch({"bucket": seen, "texts": texts[seen]})
 
-    by_task = rows.select(valid_text("text").alias("text")).mapInArrow(
-        count_texts, "bucket long, texts long"
-    )
+    by_task = map_slices(rows.select("text"), count_texts, "bucket long, texts long")
     summed = by_task.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(_BUCKETS)
     frequencies[summed["bucket"].to_numpy()] = summed["texts"].to_numpy()

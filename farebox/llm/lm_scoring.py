@@ -15,12 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import map_texts, slices, struct_of, valid_text
+from farebox.llm.batches import WHOLE_BATCH, map_slices, map_texts, slices, struct_of
 from farebox.llm.subword_lattice import PieceModel
 from farebox.session import materialize
 
-# Large slices hold fewer different words for their size.
-_SLICE_BYTES = 2**22
 _LONGEST_BROADCAST_WORD = 64
 
 
@@ -39,12 +37,10 @@ def count_words(docs: DataFrame) -> WordCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in slices(batch["text"], _SLICE_BYTES):
-                words, uses, _ = _split_words(batch["text"][run])
-                yield pa.record_batch({"word": words, "count": np.bincount(uses)})
+            words, uses, _ = _split_words(batch["text"])
+            yield pa.record_batch({"word": words, "count": np.bincount(uses)})
 
-    texts = docs.select(valid_text("text").alias("text"))
-    by_slice = texts.mapInArrow(count, "word string, count long")
+    by_slice = map_slices(docs.select("text"), count, "word string, count long", WHOLE_BATCH)
     table = materialize(by_slice.groupBy("word").agg(F.sum("count").alias("count")))
     words, different = table.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     ends = docs.count()
@@ -79,7 +75,7 @@ def score_by_lattice(docs: DataFrame, model: PieceModel) -> DataFrame:
         totals = np.bincount(owners, log_probs[uses], len(texts)) + model.log_probs[-1]
         return pa.array(totals / math.log(10))
 
-    return docs.withColumn("score", map_texts(score, "double", _SLICE_BYTES))
+    return docs.withColumn("score", map_texts(score, "double", WHOLE_BATCH))
 
 
 def score_by_word_counts(
@@ -108,7 +104,7 @@ def score_by_word_counts(
     fields = "struct<words: long, gain: double, rare: array<string>>"
     found = docs.select(
         F.struct("*").dropFields("text").alias("document"),
-        map_texts(look_up, fields, _SLICE_BYTES).alias("found"),
+        map_texts(look_up, fields, WHOLE_BATCH).alias("found"),
     )
     number = F.monotonically_increasing_id().alias("row")
     rows = materialize(found.select(number, "document", "found.*"))
@@ -143,12 +139,12 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _expected_uses(model: PieceModel, table: DataFrame) -> np.ndarray:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros_like(model.log_probs)
-        for rows in (batch[run] for batch in batches for run in slices(batch["word"])):
-            uses += model.expected_counts(rows["word"], rows["count"].to_numpy())
+        for rows in batches:
+            uses += model.expected_counts(rows["text"], rows["count"].to_numpy())
         used = np.flatnonzero(uses)
         yield pa.record_batch({"piece": used, "uses": uses[used]})
 
-    by_task = table.mapInArrow(expect, "piece long, uses double")
+    by_task = map_slices(table.withColumnRenamed("word", "text"), expect, "piece long, uses double")
     summed = by_task.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(summed["piece"], summed["uses"], len(model.log_probs))
 

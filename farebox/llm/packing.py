@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farebox.llm.batches import slices, valid_text
+from farebox.llm.batches import WHOLE_BATCH, map_slices
 from farebox.llm.tokenizing import ID_TYPE, TextEncoder, WordEncoder, load_tokenizer
 
 _SEQUENCES = (
     "sequence_id long, size_class int, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
-_SLICE_BYTES = 2**22
 _TOKENS_PER_BATCH = 2**20
 _SEQUENCES_PER_TASK = 2**32
 
@@ -120,10 +119,9 @@ def pack_documents(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = (WordEncoder if drops_white_space else TextEncoder)(tokenizer.value)
-        for batch in batches:
-            for rows in (batch[run] for run in slices(batch["text"], _SLICE_BYTES)):
-                for doc_id, ids in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"])):
-                    yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
+        for rows in batches:
+            for doc_id, ids in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"])):
+                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
@@ -132,7 +130,7 @@ def pack_documents(
         for some in batched(rows, 1 + _TOKENS_PER_BATCH // capacity):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return docs.select("doc_id", valid_text("text").alias("text")).mapInArrow(pack, _SEQUENCES)
+    return map_slices(docs.select("doc_id", "text"), pack, _SEQUENCES, WHOLE_BATCH)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def encoders():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\v", "\x7f", "'s", "\u0301", "Σ", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from([*" \v\x7f\u0301Σ", "'s", "<|endoftext|>"])))
 def test_encoding_by_words_equals_encoding_whole_texts(encoders, parts):
     texts = pa.array(["".join(parts), *parts], pa.string())
     whole, by_words = encoders
