@@ -2,31 +2,34 @@
 
 Documents that belong to the same set of sources form a pool. A flow decides how many tokens each
 source draws from each pool, repeating as little as it can. A pool's documents are then read in a
-seeded order, over and over, until its sources have what was routed to them.
+seeded order, over and over, until its sources have what was routed to them. Where each source's
+share ends is found on the sizes alone, so documents are chosen where they are read.
 """
 
 import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.llm.bounded import collect_bounded
 from farebox.llm.quota_flow import Pool, Source, capped_targets, route_tokens
+from farebox.operators.ordering import with_preceding_total
 from farebox.session import materialize
 
 type Weights = Mapping[Source, float]
 
-# The seeded order of every pool is cut into 2**14 blocks, which are summed and sorted apart.
-_BLOCK_SHIFT = 50
+# The seeded order of a pool is summed in 2**20 blocks, and those in 2**10.
+_BLOCK_SHIFTS = (44, 54)
 
-_ROUTES = "pool string, pool_size long, shares array<struct<source: string, until: long>>"
+# A source's share of a pool ends after so many whole epochs, and so many tokens of the next.
+_SHARES = "pool string, turn long, source string, epochs long, tokens long"
 _QUOTAS = "source string, source_size long, target double, routed long"
 
 
@@ -69,21 +72,19 @@ def mix_sources(
     less than one document. Reruns agree, however the input is partitioned.
 
     A null in the array is a source like any other. A document without sources, with only
-    weightless ones, or with a size that is null or not positive is never taken. Repeated rows are
-    documents of their own. More than ``max_pools`` different sets of sources are an error.
+    weightless ones, or with a size that is null or not positive is never taken. Repeated rows
+    all count, and are taken together like one document. More than ``max_pools`` different sets of
+    sources are an error.
     """
     spark = docs.sparkSession
     pool = F.to_json(F.sort_array(F.array_distinct(sources.cast("array<string>"))))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
     rows = docs.select(
         F.struct("*").alias("document"),
         F.coalesce(pool, F.lit("[]")).alias("pool"),
-        F.shiftright(draw, _BLOCK_SHIFT).alias("block"),
-        draw.alias("draw"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    )
-    blocks = materialize(rows.groupBy("pool", "block").agg(F.sum("size").alias("tokens")))
-    totals = sorted(collect_bounded(blocks.groupBy("pool").sum("tokens"), max_pools, "source sets"))
+    ).withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id", "size"))
+    draws = materialize(rows.groupBy("pool", "draw").agg(F.sum("size").alias("size")))
+    totals = sorted(collect_bounded(draws.groupBy("pool").sum("size"), max_pools, "source sets"))
     names = {tuple(json.loads(name)): name for name, _ in totals}
     pools = {pool: tokens for pool, (_, tokens) in zip(names, totals)}
 
@@ -95,15 +96,15 @@ def mix_sources(
     )
     drawn = route_tokens(pools, {source: round(targets[source]) for source in sizes}, max_epochs)
 
-    routes = [
-        (names[pool], tokens, list(zip(pool, accumulate(drawn[source][pool] for source in pool))))
-        for pool, tokens in pools.items()
+    shares = [
+        (names[pool], turn, source, *divmod(until, pools[pool] or 1))
+        for pool in pools
+        for turn, source, until in zip(count(), pool, accumulate(drawn[one][pool] for one in pool))
     ]
-    quotas = [(name, sizes[name], float(targets[name]), drawn[name].total()) for name in sizes]
-    placed = _with_tokens_before(rows, blocks).join(
-        F.broadcast(_small_table(spark, routes, _ROUTES)), "pool"
-    )
+    ends = materialize(_share_ends(draws, _small_table(spark, shares, _SHARES)))
+    placed = rows.join(F.broadcast(ends), "pool", "left")
     decisions = placed.select("document", "size", _drawn_for(max_epochs).alias("drawn_for"))
+    quotas = [(name, sizes[name], float(targets[name]), drawn[name].total()) for name in sizes]
     return Mix(decisions, _small_table(spark, quotas, _QUOTAS))
 
 
@@ -119,23 +120,29 @@ def _small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(schema))))
 
 
-def _with_tokens_before(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``before``: the tokens that precede each row in the seeded order of its pool."""
-    earlier = (Window.unboundedPreceding, -1)
-    in_pool = Window.partitionBy("pool").orderBy("block").rowsBetween(*earlier)
-    in_block = Window.partitionBy("pool", "block").orderBy("draw", "size").rowsBetween(*earlier)
-    starts = blocks.withColumn("start", F.zeroifnull(F.sum("tokens").over(in_pool)))
-    before = F.col("start") + F.zeroifnull(F.sum("size").over(in_block))
-    return rows.join(starts, ["pool", "block"], "left").withColumn("before", before)
+def _share_ends(draws: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each pool's ``shares`` in turn, with the ``last_draw`` whose middle token each reaches."""
+    blocks = [F.shiftright("draw", shift) for shift in _BLOCK_SHIFTS]
+    reached = (
+        with_preceding_total(draws, ["pool"], "draw", F.col("size"), blocks)
+        .join(F.broadcast(shares), "pool")
+        .where("preceding + size DIV 2 < tokens")
+        .groupBy("pool", "turn")
+        .agg(F.max("draw").alias("last_draw"))
+    )
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "source", "epochs", "last_draw")))
+    ends = shares.join(reached, ["pool", "turn"], "left")
+    return ends.groupBy("pool").agg(in_turn.alias("shares"))
 
 
 def _drawn_for(max_epochs: int) -> Column:
-    """Each copy goes to the source in whose share of the repeated pool its middle token lies."""
+    """In each epoch a document goes to the first source whose share has not ended before it."""
+
+    def taker(epoch: Column) -> Column:
+        def lasts(share: Column) -> Column:
+            in_last_epoch = (epoch == share.epochs) & (F.col("draw") <= share.last_draw)
+            return (epoch < share.epochs) | in_last_epoch
 
-    def later_shares(epoch: Column) -> Column:
-        middle = epoch * F.col("pool_size") + F.col("before") + F.shiftright("size", 1)
-        return F.filter("shares", lambda share: (middle < share.until) & (F.col("size") > 0))
+        return F.when(F.col("size") > 0, F.get(F.filter("shares", lasts), 0))
 
-    by_epoch = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), later_shares)
-    taken = F.filter(by_epoch, lambda shares: F.size(shares) > 0)
-    return F.transform(taken, lambda shares: shares[0].source)
+    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), taker)).source
