@@ -47,7 +47,7 @@ class HarmonicPacker:
     """Packs a stream of pieces while holding one open sequence per class.
 
     Plain harmonic packing can leave half a sequence empty. Here a piece whose class would leave
-    more than 1/``classes`` empty is cut down to the longest length of the next class, and its rest
+    more than 1/``classes`` empty is cut down to the longest length of a later class, and its rest
     is packed on its own. The last class holds all smaller pieces and is filled by next fit, as are
     the sequences still open at the end.
     """
@@ -75,11 +75,12 @@ class HarmonicPacker:
         if last := self._open.pop(self._classes, None):
             yield self._classes, last
 
-    def _cut_to_classes(self, piece: Piece) -> Iterator[Piece]:
-        while len(piece.ids) > self._capacity or self._capacity % len(piece.ids) > self._slack:
-            head, piece = piece.cut(self._capacity // (self._capacity // len(piece.ids) + 1))
+    def _cut_to_classes(self, rest: Piece) -> Iterator[Piece]:
+        while length := min(len(rest.ids), self._capacity):
+            while self._capacity % length > self._slack:
+                length = self._capacity // (self._capacity // length + 1)
+            head, rest = rest.cut(length)
             yield head
-        yield piece
 
     def _fit_next(self, piece: Piece) -> Iterator[tuple[int, list[Piece]]]:
         if len(piece.ids) > self._room:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ def test_a_hand_worked_packing():
 
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 300), max_size=200), st.integers(1, 128), st.integers(1, 16))
+@example([28, 270], 11, 12)
 def test_every_id_is_packed_once_with_bounded_padding(lengths, capacity, classes):
     sequences, ids = pack(lengths, capacity, classes), defaultdict(list)
     for size_class, pieces in sequences:
