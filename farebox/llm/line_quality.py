@@ -6,11 +6,12 @@ that its lines are good, weighted by their length: the expected share of good te
 """
 
 from collections import Counter
+from itertools import accumulate
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import characters, map_texts, struct_of
@@ -54,16 +55,7 @@ def fit_quality_model(
         .join(F.broadcast(seeded_sample(present, max_documents, seed)), "doc_id")
         .select("draw_rank", "quality", map_texts(describe, "array<float>").alias("features"))
     )
-    size, budget = F.size("features"), max_lines * _LINE_FEATURES
-    taken = (
-        described.where(size.between(1, budget))
-        .groupBy("draw_rank", "quality")
-        .agg(F.min("features").alias("features"))
-        .withColumn("spent", F.sum(size).over(Window.orderBy("draw_rank")))
-        .where(F.col("spent") <= budget)
-        .toArrow()
-        .sort_by("draw_rank")
-    )
+    taken = _first_that_fit(described, max_lines)
     lists = taken["features"].combine_chunks()
     offsets = lists.offsets.to_numpy() // _LINE_FEATURES
     positions = _positions(np.append(np.delete(offsets, np.s_[2::3]), offsets[-1]))
@@ -93,6 +85,17 @@ def score_quality(docs: DataFrame, model: ChainCrf) -> DataFrame:
     return docs.withColumns({"score": scored.score, "line_scores": scored.line_scores})
 
 
+def _first_that_fit(described: DataFrame, max_lines: int) -> pa.Table:
+    """One row for each of the first drawn documents, with at most ``max_lines`` lines in all."""
+    lines = F.size("features") / _LINE_FEATURES
+    fitting = described.where(lines.between(1, max_lines))
+    sizes = sorted(fitting.groupBy("draw_rank").agg(F.max(lines)).collect())
+    spent = accumulate(size for _, size in sizes)
+    last = max((rank for (rank, _), total in zip(sizes, spent) if total <= max_lines), default=0)
+    taken = fitting.where(F.col("draw_rank") <= last).groupBy("draw_rank", "quality")
+    return taken.agg(F.min("features").alias("features")).toArrow().sort_by("draw_rank")
+
+
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the lines of each text begin, and the length and features of every line."""
     lines, by_words, offsets = [], [], [0]
