@@ -12,6 +12,7 @@ from farebox.sources.queues import FolderQueue
 _DECLARED = {
     "yellow_trips": schemas.TRIPS_SCHEMA,
     "yellow_reissues": schemas.TRIPS_SCHEMA,
+    "yellow_supplement": schemas.TRIPS_SCHEMA,
     "zone_lookup": schemas.LOOKUP_SCHEMA,
     "publish_receipts": schemas.RECEIPTS_SCHEMA,
     "ingest_runs": schemas.RUNS_SCHEMA,

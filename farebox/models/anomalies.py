@@ -25,6 +25,8 @@ _LEAST_SPREAD = 0.1
 # The distance between the 10th and 90th percentile of a normal distribution, in deviations.
 _NORMAL_INTERDECILE = 2.563
 
+_MUST_FIT = ("distance", "duration", "fare")
+
 
 def _finite(measure: str) -> Column:
     """NaN and the infinities count as the measure of the largest number, and null stays null."""
@@ -107,3 +109,23 @@ def score_anomalies(trips: DataFrame, norms: DataFrame | None = None) -> DataFra
         f"greatest({', '.join(sizes)}).name AS main_reason",
         *deviations,
     )
+
+
+def screen_trips(trips: DataFrame, known: DataFrame, false_alarms: float = 0.01) -> DataFrame:
+    """Flag as ``suspect`` the trips whose distance, duration and fare do not fit together.
+
+    Norms come from the ``known`` trips alone, so a faulty delivery cannot pass as its own norm.
+    ``misfit`` is the length of those three deviations, and a suspect's is greater than that of all
+    but the share ``false_alarms`` of the known trips. Without known trips, no trip is suspect.
+    """
+    norms = checkpoint(learn_norms(known).where(F.col("aspect").isin(*_MUST_FIT)))
+    misfit = F.col("anomaly_score")
+    counts = score_anomalies(known, norms).groupBy(F.ceil(misfit * _BINS_PER_UNIT).alias("bin"))
+    last_bin = counts.count().agg(F.percentile("bin", 1 - false_alarms, F.col("count"))).first()[0]
+    return score_anomalies(trips, norms).select(
+        "record_id",
+        "source_month",
+        misfit.alias("misfit"),
+        F.when(misfit > 0, F.col("main_reason")).alias("main_reason"),
+        (misfit * _BINS_PER_UNIT > (last_bin or 0)).alias("suspect"),
+    )

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.data_folder import read_clean_trips
+from farebox.data_folder import read_clean_trips, read_table
 from farebox.functions import money
 from farebox.models import anomalies, forecast, predictions, rhythms
+from farebox.operators.cleansing import clean_trips
 from farebox.session import scratch_folder
 
 HELD_OUT_FROM = "2025-08"
@@ -61,3 +62,9 @@ def cluster_zones_by_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every clean trip is, and in which respect."""
     return anomalies.score_anomalies(read_clean_trips(spark, data_dir))
+
+
+def screen_supplement_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clean trips handed in apart from the monthly files have values that do not fit."""
+    handed_in = clean_trips(read_table(spark, data_dir, "yellow_supplement"))
+    return anomalies.screen_trips(handed_in, known=read_clean_trips(spark, data_dir))

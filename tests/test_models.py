@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farebox.data_folder import read_clean_trips
@@ -197,3 +198,21 @@ def test_very_long_trips_are_judged_among_trips_of_their_own_length(spark):
     scored = anomalies.score_anomalies(silver_trips(spark, overcharged + usual))
     deviations = column_of(scored, "fare_deviation", by="record_id")
     assert max(deviations[3:]) < 1 < deviations[0] < deviations[1] < deviations[2]
+
+
+def test_screening_finds_values_taken_from_other_trips(spark, scales):
+    trips = read_clean_trips(spark, str(scales / "sf0.1"))
+    is_known = F.col("source_month") < queries.HELD_OUT_FROM
+    # These mix-ups are made up for the test: three trips in ten take one value of another trip.
+    turn, other = F.pmod(F.xxhash64("record_id"), F.lit(10)), Window.orderBy(F.hash("record_id"))
+    swapped = {
+        name: F.when(turn == place, F.lag(name).over(other)).otherwise(F.col(name))
+        for place, name in enumerate(["trip_distance", "trip_minutes", "fare_amount"])
+    }
+    handed_in = trips.where(~is_known).withColumns(swapped)
+
+    screened = anomalies.screen_trips(handed_in, trips.where(is_known))
+
+    flagged = dict(screened.groupBy(turn < 3).agg(F.avg(F.col("suspect").cast("int"))).collect())
+    assert flagged[False] < 0.015 and flagged[True] > 0.4
+    assert anomalies.screen_trips(handed_in, trips.limit(0)).where("suspect").isEmpty()
