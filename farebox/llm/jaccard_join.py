@@ -116,13 +116,14 @@ class JaccardJoin:
 
         Of rows that tie, and of rows that repeat both id and text, one stays.
         """
-        followers = self._with_leaders(docs).where("address <> leader").select("address")
+        followers = self._with_leaders(docs).where("address <> leader")
         repeat = F.row_number().over(Window.partitionBy("address").orderBy("address"))
+        # An outer join stays above the window and shares its shuffle; an anti join would not.
         return (
             docs.select(F.struct("*").alias("document"), _address())
-            .join(followers, "address", "anti")
             .withColumn("repeat", repeat)
-            .where("repeat = 1")
+            .join(followers, "address", "left")
+            .where("repeat = 1 AND leader IS NULL")
             .select("document.*")
         )
 
@@ -133,13 +134,17 @@ class JaccardJoin:
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Every row's ``address``, and the smallest address of its component as ``leader``."""
         rows, sets, members, texts = self._candidates(docs)
-        within = _merge_labels(_blocks_with_hub(members, self.block_size), texts, self._rule)
-        divided = within.where("divided").drop("divided").distinct()
-        unsettled = materialize(_hopeful(divided, texts, self._rule))
-        across = _merge_labels(_pairs_of_blocks(unsettled, self.block_size), texts, self._rule)
+        rule, block_size = self._rule, self.block_size
+        labels = _merge_labels(_blocks_with_hub(members, block_size), texts, rule)
+        divided = labels.where("divided").drop("divided").distinct()
+        if not divided.isEmpty():
+            sized = materialize(divided.join(sets.select("node", "n_shingles"), "node"))
+            unsettled = materialize(_hopeful(sized, texts, rule))
+            across = _merge_labels(_pairs_of_blocks(unsettled, block_size), texts, rule)
+            labels = labels.union(across)
 
         linked_with = F.when(F.col("label") == _WITH_HUB, F.col("hub")).otherwise(F.col("label"))
-        links = within.union(across).select("node", linked_with.alias("other"))
+        links = labels.select("node", linked_with.alias("other"))
         led = join_lookup(rows, _leaders(sets, links), ["digest"], "node", "left")
         return led.withColumn("leader", F.coalesce("leader", "address")).fillna(1, "component_size")
 
@@ -207,8 +212,8 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 def _address() -> Column:
     """What finds a row again, even if its id is null or repeated. It sorts by id, nulls last."""
-    fields = F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    return F.struct(*fields).alias("address")
+    address = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return address.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>").alias("address")
 
 
 def _different_sets(rows: DataFrame) -> DataFrame:
@@ -238,9 +243,13 @@ def _shared_parts(sketched: DataFrame) -> DataFrame:
 
 def _bucket_entries(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """The shared keys among each set's ``reach`` + 1 rarest, and how typical that set is."""
-    by_sketch = shared.groupBy("node", "band").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "key"))).key.alias("keys"),
-        F.sum("frequency").alias("typicality"),
+    by_sketch = (
+        shared.repartition("node")
+        .groupBy("node", "band")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "key"))).key.alias("keys"),
+            F.sum("frequency").alias("typicality"),
+        )
     )
     band = F.col("bands")[F.col("band")]
     unshared = band.parts - F.size("keys")
@@ -288,21 +297,21 @@ def _hopeful(members: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFra
 
     Pages of one template end here, after one count and without meeting each other.
     """
-    sized = members.join(texts, "node").withColumn("n_shingles", F.size("shingles").cast("long"))
     private = (
-        sized.select("hub", "node", F.explode("shingles").alias("shingle"))
+        members.join(texts, "node")
+        .select("hub", "node", F.explode("shingles").alias("shingle"))
         .groupBy("hub", "shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
         .where("owners = 1")
         .groupBy("hub", "node")
         .agg(F.count("*").alias("private"))
     )
-    smallest = materialize(sized.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
+    smallest = materialize(members.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
     least, whole = rule.threshold.as_integer_ratio()
     size, shareable = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("private")
     may_link = shareable * (whole + least) >= (size + F.col("smallest")) * least
     return (
-        sized.join(private, ["hub", "node"], "left")
+        members.join(private, ["hub", "node"], "left")
         .join(smallest, "hub")
         .where(may_link | (F.col("node") == F.col("hub")))
         .select("hub", "node", "n_shingles", "label")

@@ -1,12 +1,14 @@
 """Every stage's decisions take effect, on planted cases and on odd rows."""
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from farebox.data_folder import table_path
+from farebox.data_folder import read_table, table_path
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, words
+from tests.plans import plan_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -43,6 +45,14 @@ def test_planted_cases_are_gone_and_sources_have_their_weights(spark, tmp_path):
     assert sum(piece.length for piece in pieces) == whole
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "jaccard_join", "mixing"])
+def test_a_stage_shuffles_its_documents_once(spark, sample_data, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = STAGES[name](session, read_table(session, sample_data, "documents"), sample_data)
+    assert len(re.findall(r"\) Exchange\nInput .*document#", plan_of(kept))) == 1
+
+
 def test_odd_rows_in_the_language_stage(spark):
     kept = kept_by(spark, "language_id")
     assert odd_rows(0, 1, 2, 3, 4, 8, 12) <= kept <= odd_rows(0, 1, 2, 3, 4, 8, 9, 10, 12)
