@@ -1,4 +1,4 @@
-"""The two ways in which rows may leave a large table: a checked collect and a sized sample."""
+"""The ways in which few rows may leave a large table: a checked collect, a top and a sample."""
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def count_beyond(groups: DataFrame, limit: int) -> int:
+    """The greatest ``count`` after the ``limit`` greatest, or 0. At most ``limit`` are above it.
+
+    Only the different counts are sorted, and n rows cannot give more than sqrt(2n) of those.
+    """
+    ties = groups.groupBy("count").agg(F.count("*").alias("ties"))
+    ranked = ties.withColumn("rank", F.sum("ties").over(Window.orderBy(F.desc("count"))))
+    return ranked.where(F.col("rank") > limit).agg(F.max("count")).first()[0] or 0
+
+
 def seeded_sample(rows: DataFrame, size: int, seed: int, per: Column | None = None) -> DataFrame:
     """The ``size`` different rows with the smallest hashes, for each non-null value of ``per``.
 

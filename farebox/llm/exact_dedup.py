@@ -11,38 +11,36 @@ the row with the largest ``doc_id`` stays. A null id ranks last, and of rows tha
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farebox.llm.bounded import count_beyond
 from farebox.llm.expressions import lower_ascii
 from farebox.session import materialize
 
-# The summaries of the partitions are merged into this many, level by level.
-_MERGE_LEVELS = (1024, 32, 1)
-
 
 def misra_gries(rows: DataFrame, column: str, counters: int) -> DataFrame:
     """At most ``counters`` values of ``column``, each with a lower bound ``at_least`` of its count.
 
     Of n rows, no bound is short by more than n / (counters + 1), so every value that is more
-    frequent is there. Each partition is summarized on its own, and summaries are merged in a tree
-    (Agarwal and others, 2012): add the counters, and take the first one too many from them all.
+    frequent is there. This is the mergeable form (Agarwal and others, 2012): where there are too
+    many counters, the first one too many is taken from them all. That is done once in each
+    partition, and once more when the partitions' counters have been added up.
     """
     ranked = (
         Window.partitionBy("summary")
-        .orderBy(F.desc("at_least"))
+        .orderBy(F.desc("count"))
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    decrement = F.zeroifnull(F.nth_value("at_least", counters + 1).over(ranked))
-    merges = [F.pmod("summary", F.lit(summaries)) for summaries in _MERGE_LEVELS]
-    counts = rows.select(F.col(column).alias("value"), F.lit(1).alias("at_least"))
-    for summary in (F.spark_partition_id(), *merges):
-        counts = (
-            counts.withColumn("summary", summary)
-            .repartition("summary")
-            .groupBy("summary", "value")
-            .agg(F.sum("at_least").alias("at_least"))
-            .withColumn("at_least", F.col("at_least") - decrement)
-            .where("at_least > 0")
-        )
-    return counts.select(F.col("value").alias(column), "at_least")
+    decrement = F.zeroifnull(F.nth_value("count", counters + 1).over(ranked))
+    summaries = (
+        rows.select(F.col(column).alias("value"), F.spark_partition_id().alias("summary"))
+        .repartition("summary")
+        .groupBy("summary", "value")
+        .count()
+        .withColumn("count", F.col("count") - decrement)
+        .where("count > 0")
+    )
+    added = materialize(summaries.groupBy("value").agg(F.sum("count").alias("count")))
+    at_least = (F.col("count") - count_beyond(added, counters)).alias("at_least")
+    return added.select(F.col("value").alias(column), at_least).where("at_least > 0")
 
 
 def mark_exact_copies(docs: DataFrame, counters: int = 4096) -> DataFrame:

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import WHOLE_BATCH, map_slices, map_texts, slices, struct_of
+from farebox.llm.bounded import count_beyond
 from farebox.llm.subword_lattice import PieceModel
 from farebox.session import materialize
 
@@ -150,10 +151,5 @@ def _expected_uses(model: PieceModel, table: DataFrame) -> np.ndarray:
 
 
 def _commonest_words(counts: WordCounts, limit: int) -> pa.Table:
-    """At most ``limit`` short words: all from the least count that keeps within the limit."""
     short = counts.table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    # n tokens cannot give more than sqrt(2n) different counts, so this window stays small.
-    ties = short.groupBy("count").agg(F.count("*").alias("words"))
-    so_far = ties.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
-    least = so_far.where(F.col("words") <= limit).agg(F.min("count")).scalar()
-    return short.where(F.col("count") >= least).toArrow().combine_chunks()
+    return short.where(F.col("count") > count_beyond(short, limit)).toArrow().combine_chunks()
