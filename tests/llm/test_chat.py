@@ -1,12 +1,15 @@
 """Folding event logs, and exact round trips through the template. All chats here are made up."""
 
 import random
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm.chat import ChatTemplate, fold_events, render_messages
+from farebox.session import materialize
+from tests.plans import plan_of
 
 EVENTS = "conv_id int, seq int, turn int, message_id string, kind string, role string, text string"
 
@@ -54,6 +57,12 @@ def test_deltas_edits_and_regenerations_fold_in_any_order(spark, turns_per_part)
     assert masked == ["Good day 😀", "<\\/s>"]
 
 
+def test_texts_are_shuffled_once_and_stay_in_the_jvm(spark):
+    plan = plan_of(render_messages(fold_events(materialize(events(spark, LOG)))))
+    assert len(re.findall(r"\) Exchange\nInput .*(text|step|buf)#", plan)) == 1
+    assert not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_any_mix_of_control_strings_survives_the_round_trip(spark):
     atoms = ["<", "\\", "/s>", "</s>", "[INST]", "<|turn|>", "<|text|>", "$1\n"]
     texts = ["".join(parts) for parts in product(atoms, repeat=4)]

@@ -1,5 +1,6 @@
 """The named queries on the sample documents: against SQL, held-out labels, and for their plans."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from farebox.llm import queries, recipe, sql
 from farebox.llm.bounded import seeded_sample
 from farebox.llm.tokenizing import ID_TYPE, tokenizer_file
 from tests.compare import assert_matches_sql
+from tests.plans import plan_of, steps
 
 # Each query's SQL, and its columns that SQL does not state.
 SQL = {
@@ -24,13 +26,10 @@ SQL = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_one_pass_without_shuffle(rows):
     plan = plan_of(rows)
-    assert "Exchange" not in plan and plan.count("by_slice(") + plan.count("MapInArrow") == 1
+    assert (steps(plan, "Exchange"), steps(plan, "(ArrowEvalPython|MapInArrow)")) == (0, 1)
+    assert plan.count("by_slice(") <= 1
 
 
 @pytest.mark.parametrize("query", SQL)
@@ -39,6 +38,12 @@ def test_query_matches_its_sql(spark, sample_data, query):
     assert_matches_sql(query(spark, sample_data).drop(*unstated), sample_data, statement)
 
 
+@pytest.mark.parametrize("query", [queries.exact_copies, queries.secret_spans])
+def test_texts_stay_in_the_jvm_and_are_not_shuffled(spark, sample_data, query):
+    plan = plan_of(query(spark, sample_data))
+    assert not re.search(r"Python|Pandas|Arrow|\) Exchange\nInput .*(text|document)#", plan)
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(spark, sample_data):
     by_source = queries.source_mix(spark, sample_data).groupBy("source", "target")
     found = by_source.agg(F.sum("taken"), F.max("size"), F.sum("size")).orderBy("source").collect()
