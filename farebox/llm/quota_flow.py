@@ -12,6 +12,7 @@ type Source = str | None
 type Pool = tuple[Source, ...]
 
 _STEPS_PER_EPOCH = 8
+_STEPS_PER_QUOTA = 100
 
 
 def capped_targets(
@@ -39,26 +40,55 @@ def route_tokens(
     costs more per token than the one before. No other arc has a cost, so the shortest augmenting
     paths are those that start with the cheapest step still open. Filling step after step is thus
     the method of successive shortest paths, and is optimal for any such convex cost.
+
+    Sources that compete for too few tokens all get about the same share of their quotas.
     """
-    network = _Network(quotas)
-    given = Counter()
+    drawn = _cheapest_flow(pools, quotas, max_epochs)
+    if any(drawn[source].total() < quota for source, quota in quotas.items()):
+        return _cheapest_flow(pools, _fair_quotas(pools, quotas, max_epochs), max_epochs)
+    return drawn
+
+
+def _cheapest_flow(
+    pools: Mapping[Pool, int], quotas: Mapping[Source, int], max_epochs: int
+) -> dict[Source, Counter[Pool]]:
+    network = _Network()
+    network.raise_quotas(quotas)
     for step in range(1, max_epochs * _STEPS_PER_EPOCH + 1):
         for pool, size in pools.items():
-            given[pool] += network.push(pool, size * step // _STEPS_PER_EPOCH - given[pool])
+            network.offer(pool, size * step // _STEPS_PER_EPOCH)
     return {source: +network.drawn[source] for source in quotas}
 
 
+def _fair_quotas(
+    pools: Mapping[Pool, int], quotas: Mapping[Source, int], max_epochs: int
+) -> dict[Source, int]:
+    """What the sources get if all their quotas rise together, a hundredth at a time."""
+    network = _Network()
+    for step in range(1, _STEPS_PER_QUOTA + 1):
+        network.raise_quotas({name: quotas[name] * step // _STEPS_PER_QUOTA for name in quotas})
+        for pool, size in pools.items():
+            network.offer(pool, size * max_epochs)
+    return {source: network.drawn[source].total() for source in quotas}
+
+
 class _Network:
     """The flow so far. A source with a full quota makes room by handing tokens to another one."""
 
-    def __init__(self, quotas: Mapping[Source, int]):
+    def __init__(self):
         self.drawn: dict[Source, Counter[Pool]] = defaultdict(Counter)
-        self._wanted = dict(quotas)
+        self._given: Counter[Pool] = Counter()
+        self._wanted: dict[Source, int] = {}
         self._blocked: set[Source] = set()
 
-    def push(self, pool: Pool, tokens: int) -> int:
-        """Send up to ``tokens`` out of ``pool``, and return how many found a quota."""
-        left = tokens
+    def raise_quotas(self, quotas: Mapping[Source, int]) -> None:
+        """Let each source draw up to so many tokens in all."""
+        self._wanted = {name: quota - self.drawn[name].total() for name, quota in quotas.items()}
+        self._blocked.clear()
+
+    def offer(self, pool: Pool, tokens: int) -> None:
+        """Let ``pool`` give up to ``tokens`` in all, as far as they find a quota."""
+        left = tokens - self._given[pool]
         while left and (path := self._path_to_open_quota(pool)):
             (_, _, last), handovers = path[0], path[:-1]
             amount = min(left, self._wanted[last], *(self.drawn[by][of] for by, of, _ in handovers))
@@ -68,7 +98,7 @@ class _Network:
                 self.drawn[taker][shared] += amount
             self._wanted[last] -= amount
             left -= amount
-        return tokens - left
+        self._given[pool] = tokens - left
 
     def _path_to_open_quota(self, pool: Pool) -> list[tuple[Source, Pool, Source]]:
         """Moves (giver, pool, taker), from the last one back to the one that leaves ``pool``."""

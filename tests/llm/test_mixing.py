@@ -72,10 +72,10 @@ def test_overlapping_sources_get_their_targets_however_rows_are_partitioned(spar
     assert sorted(mix(docs, weights, seed=1).decisions.collect()) != sorted(decisions)
 
 
-def test_sources_that_compete_for_one_pool_show_their_shortfall(spark):
+def test_sources_that_compete_for_one_pool_share_the_shortfall(spark):
     rows = [(1, ["a", "b"], 10), (2, None, 5), (3, ["a", "b"], None), (4, ["unweighted"], 5)]
     mixed = mix(spark.createDataFrame(rows, SIZED), {"a": 1, "b": 1}, budget=60)
-    assert mixed.quotas.groupBy().sum("target", "routed").first() == (60, 30)
+    assert mixed.quotas.collect() == [("a", 10, 30, 15), ("b", 10, 30, 15), ("unweighted", 5, 0, 0)]
     assert [row.doc_id for row in mixed.documents().collect()] == [1, 1, 1]
 
 
