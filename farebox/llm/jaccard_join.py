@@ -23,23 +23,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from farebox.llm.batches import map_texts, struct_of
+from farebox.llm.block_comparison import all_links, spanning_links
 from farebox.llm.components import connected_components
 from farebox.llm.parity_sketch import JaccardRule, shingle_set
+from farebox.llm.sketch_buckets import find_neighbourhoods
 from farebox.operators.joins import join_lookup
 from farebox.session import materialize, scratch_folder
 from farebox.sources.filesystem import working_folder
 
-# One text in so many is probed. A key is hot if it is more than one in so many of those probed,
-# which also bounds the number of hot keys.
-_PROBE_STRIDE = 64
-_HOT_KEYS = 100_000
-
-# In a block, a text counts once for every so many shingles, and at least once.
-_SHINGLES_PER_SLOT = 2048
-
-# The label of the texts that are known to be connected with their hub. Nodes are not negative.
-_WITH_HUB = -1
-
 
 class Links(NamedTuple):
     """Each row's ``doc_id`` and ``class_id``, and the linked ``class_id`` and ``other_id``."""
@@ -94,8 +85,7 @@ class JaccardJoin:
         copies has links in the square of its size, which :meth:`components` never produces.
         """
         rows, sets, members, texts = self._candidates(docs)
-        tiles = _pairs_of_blocks(members, self.block_size)
-        pairs = _list_links(tiles, texts, self._rule)
+        pairs = all_links(members, texts, self._rule, self.block_size)
         for end in ("one", "other"):
             pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"address AS {end}_address"), end)
         ends = "one_address", "other_address"
@@ -134,17 +124,7 @@ class JaccardJoin:
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Every row's ``address``, and the smallest address of its component as ``leader``."""
         rows, sets, members, texts = self._candidates(docs)
-        rule, block_size = self._rule, self.block_size
-        labels = _merge_labels(_blocks_with_hub(members, block_size), texts, rule)
-        divided = labels.where("divided").drop("divided").distinct()
-        if not divided.isEmpty():
-            sized = materialize(divided.join(sets.select("node", "n_shingles"), "node"))
-            unsettled = materialize(_hopeful(sized, texts, rule))
-            across = _merge_labels(_pairs_of_blocks(unsettled, block_size), texts, rule)
-            labels = labels.union(across)
-
-        linked_with = F.when(F.col("label") == _WITH_HUB, F.col("hub")).otherwise(F.col("label"))
-        links = labels.select("node", linked_with.alias("other"))
+        links = spanning_links(members, texts, self._rule, self.block_size)
         led = join_lookup(rows, _leaders(sets, links), ["digest"], "node", "left")
         return led.withColumn("leader", F.coalesce("leader", "address")).fillna(1, "component_size")
 
@@ -155,14 +135,9 @@ class JaccardJoin:
             sketched = spark.read.parquet(folder)
             rows = materialize(sketched.drop("keys"))
             sets = materialize(_different_sets(rows))
-            entries = materialize(_bucket_entries(_shared_parts(sketched), sets))
-        label = F.when(F.col("node") == F.col("hub"), _WITH_HUB).otherwise(F.col("node"))
-        members = materialize(
-            _neighbourhoods(entries)
-            .join(sets, "node")
-            .select("hub", "node", "address", "n_shingles", label.alias("label"))
-        )
-        return _Candidates(rows, sets, members, self._read_again(docs, members))
+            found = find_neighbourhoods(sketched, sets).join(sets, "node")
+            members = materialize(found.select("hub", "node", "n_shingles", "address"))
+        return _Candidates(rows, sets, members.drop("address"), self._read_again(docs, members))
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
         """Each row's set and sketches, under a ``node`` number that holds once it is written."""
@@ -223,155 +198,6 @@ def _different_sets(rows: DataFrame) -> DataFrame:
     return sets.select("digest", "copies", "first.*")
 
 
-def _shared_parts(sketched: DataFrame) -> DataFrame:
-    """The sketch parts that more than one row has, with their ``frequency``.
-
-    Hot keys are not shuffled to be counted, but keep the frequency that a probe estimates. That
-    only affects the order of the keys, and any order that all texts share finds all links.
-    """
-    by_band = sketched.select("node", F.posexplode("keys").alias("band", "keys"))
-    parts = by_band.select(F.explode("keys").alias("key"), "node", "band")
-    probed = parts.where(F.xxhash64("node") % _PROBE_STRIDE == 0)
-    is_hot = F.col("count") > max(1, probed.count() // _HOT_KEYS)
-    hot = materialize(probed.groupBy("key").count().where(is_hot))
-    hot = F.broadcast(hot.select("key", (F.col("count") * _PROBE_STRIDE).alias("frequency")))
-    counted = parts.join(hot, "key", "anti").withColumn(
-        "frequency", F.count("*").over(Window.partitionBy("key"))
-    )
-    return counted.where("frequency > 1").unionByName(parts.join(hot, "key"))
-
-
-def _bucket_entries(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shared keys among each set's ``reach`` + 1 rarest, and how typical that set is."""
-    by_sketch = (
-        shared.repartition("node")
-        .groupBy("node", "band")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("frequency", "key"))).key.alias("keys"),
-            F.sum("frequency").alias("typicality"),
-        )
-    )
-    band = F.col("bands")[F.col("band")]
-    unshared = band.parts - F.size("keys")
-    rarest = F.slice("keys", 1, F.greatest(band.reach + 1 - unshared, F.lit(0)))
-    return by_sketch.join(sets, "node").select("node", "typicality", F.explode(rarest).alias("key"))
-
-
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """Rows of ``hub`` and ``node`` such that all nodes of a bucket, and the hub, share a hub.
-
-    A bucket follows its most typical member to the most typical node which that one meets.
-    """
-    buckets = entries.groupBy("key").agg(
-        F.max(F.struct("typicality", "node")).alias("head"), F.count("*").alias("members")
-    )
-    met = materialize(
-        entries.join(materialize(buckets.where("members > 1")), "key")
-        .select("node", "head")
-        .distinct()
-    )
-    hubs = met.groupBy(F.col("node").alias("via")).agg(F.max("head").node.alias("hub"))
-    members = met.select("node", F.col("head.node").alias("via")).join(materialize(hubs), "via")
-    return members.select("hub", F.explode(F.array("node", "hub")).alias("node")).distinct()
-
-
-def _block_count(among: Column, block_size: int) -> Column:
-    slots = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1.0))
-    return F.ceil(F.sum(F.when(among, slots)) / block_size)
-
-
-def _blocks_with_hub(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, all of which get the hub. Each block is a tile."""
-    counts = members.groupBy("hub").agg(_block_count(F.lit(True), block_size).alias("blocks"))
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    tiles = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
-    divided = (F.col("blocks") > 1).alias("divided")
-    return members.join(materialize(counts), "hub").select(
-        "hub", "node", "label", divided, F.explode(tiles).alias("tile")
-    )
-
-
-def _hopeful(members: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Leave out the members with so many shingles of their own that no neighbour can link them.
-
-    Pages of one template end here, after one count and without meeting each other.
-    """
-    private = (
-        members.join(texts, "node")
-        .select("hub", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("private"))
-    )
-    smallest = materialize(members.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
-    least, whole = rule.threshold.as_integer_ratio()
-    size, shareable = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("private")
-    may_link = shareable * (whole + least) >= (size + F.col("smallest")) * least
-    return (
-        members.join(private, ["hub", "node"], "left")
-        .join(smallest, "hub")
-        .where(may_link | (F.col("node") == F.col("hub")))
-        .select("hub", "node", "n_shingles", "label")
-    )
-
-
-def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which each node that is still apart from its hub meets all its neighbours.
-
-    The nodes connected with the hub get blocks of their own, numbered last, which never meet one
-    another. So a large group of near copies costs no more than a pass over it.
-    """
-    apart = F.col("label") != _WITH_HUB
-    counts = members.groupBy("hub").agg(
-        _block_count(apart, block_size).alias("outer"),
-        _block_count(~apart, block_size).alias("inner"),
-    )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    block = F.when(apart, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    partners = F.sequence(F.lit(0), F.when(apart, outer + inner).otherwise(outer) - 1)
-    tiles = F.transform(
-        F.filter(partners, lambda partner: partner != block),
-        lambda partner: F.least(block, partner) * (outer + inner) + F.greatest(block, partner),
-    )
-    return members.join(materialize(counts.where(outer > 0)), "hub").select(
-        "hub", "node", "label", F.lit(True).alias("divided"), F.explode(tiles).alias("tile")
-    )
-
-
-def _sets_of(tile: pa.Table) -> list[np.ndarray]:
-    return [shingles.view(np.uint64) for shingles in tile["shingles"].to_numpy()]
-
-
-def _merge_labels(tiles: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Merge the labels of linked nodes within each tile of each neighbourhood."""
-
-    def merge(tile: pa.Table) -> pa.Table:
-        labels = rule.merge_linked(_sets_of(tile), tile["label"].to_numpy())
-        return tile.select(["hub", "node", "divided"]).append_column("label", [labels])
-
-    grouped = tiles.join(texts, "node").groupBy("hub", "tile")
-    columns = "hub long, node long, divided boolean, label long"
-    return materialize(grouped.applyInArrow(merge, columns))
-
-
-def _list_links(tiles: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
-    """All different pairs of linked nodes that share a tile."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes = tile["node"].to_numpy()
-        fields = [("one", int), ("other", int), ("similarity", float)]
-        found = np.fromiter(rule.links(_sets_of(tile), nodes), fields)
-        ends = {end: nodes[found[end]] for end in ("one", "other")}
-        return pa.table({**ends, "similarity": found["similarity"]})
-
-    grouped = tiles.join(texts, "node").groupBy("hub", "tile")
-    return grouped.applyInArrow(compare, "one long, other long, similarity double").distinct()
-
-
 def _leaders(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The ``leader`` and ``component_size`` of every set whose row is not alone."""
     placed = sets.join(connected_components(links), "node", "left").select(
