@@ -72,9 +72,9 @@ def fit_language_centroids(
     commonest label of all rows nearest to it, which can outvote a cluster of mislabelled texts.
     More than ``max_languages`` labels are an error.
     """
+    collect_bounded(labelled.select("lang").dropna().distinct(), max_languages, "languages")
     rows = labelled.select("lang", "text").dropna()
-    sizes = collect_bounded(rows.groupBy("lang").count(), max_languages, "languages")
-    idf = _inverse_frequencies(rows, sum(size for _, size in sizes))
+    idf = _inverse_frequencies(rows)
     sample = seeded_sample(rows, texts_per_language, seed, per=F.col("lang"))
     languages, centroids = _cluster_languages(sample, idf, centroids_per_language)
 
@@ -146,19 +146,22 @@ def _vectorize(texts: pa.Array, idf: np.ndarray) -> _Vectors:
     return counts._replace(values=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
-def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
+def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
+    """One more bucket, the last, counts all texts that have a letter."""
+
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(_BUCKETS, np.int64)
+        texts = np.zeros(_BUCKETS + 1, np.int64)
         for batch in batches:
-            texts += np.bincount(_count_ngrams(batch["text"]).buckets, minlength=_BUCKETS)
+            offsets, buckets, _ = _count_ngrams(batch["text"])
+            texts += np.bincount(buckets, minlength=len(texts))
+            texts[-1] += np.count_nonzero(np.diff(offsets))
         seen = np.flatnonzero(texts)
         yield pa.record_batch({"bucket": seen, "texts": texts[seen]})
 
     by_task = map_slices(rows.select("text"), count_texts, "bucket long, texts long")
     summed = by_task.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
-    frequencies = np.zeros(_BUCKETS)
-    frequencies[summed["bucket"].to_numpy()] = summed["texts"].to_numpy()
-    return 1 + np.log((1 + total) / (1 + frequencies))
+    smoothed = 1 + np.bincount(summed["bucket"], summed["texts"], _BUCKETS + 1)
+    return 1 + np.log(smoothed[-1] / smoothed[:-1])
 
 
 def _cluster_languages(

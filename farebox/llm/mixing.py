@@ -68,8 +68,8 @@ def mix_sources(
     function of the sources found, which it gets by code point with null last. The budget defaults
     to the size of the corpus. No document is taken more than ``max_epochs`` times: a target stops
     there and the excess is shared again. Sources that compete for the same documents can still
-    fall short, which ``routed`` shows. What a source takes from a pool misses what was routed by
-    less than one document. Reruns agree, however the input is partitioned.
+    fall short, all alike, which ``routed`` shows. What a source takes from a pool misses what was
+    routed by less than one document. Reruns agree, however the input is partitioned.
 
     A null in the array is a source like any other. A document without sources, with only
     weightless ones, or with a size that is null or not positive is never taken. Repeated rows

@@ -44,7 +44,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
     # "ab" has a, b, _a, ab, b_, _ab and ab_, all of weight 1. "a" has a and _a, and two unseen.
-    model = fit_language_centroids(documents(spark, [(1, "ab", "north")]))
+    model = fit_language_centroids(documents(spark, [(1, "ab", "north"), (2, "12", "north")]))
     cosine = 2 / np.sqrt(7 * (2 + 2 * (1 + np.log(2)) ** 2))
     found = predict(spark, model, [(1, "AB!"), (2, "a")])
     assert [row.score for row in found] == pytest.approx([1, cosine])
