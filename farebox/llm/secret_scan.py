@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.expressions import let, lower_ascii, or_empty, running_sums
+from farebox.llm.expressions import lower_ascii, or_empty, running_sums
 from farebox.llm.trigram_query import Query, derive_query, evaluate, trigrams_of
 from farebox.operators.joins import join_lookup
 

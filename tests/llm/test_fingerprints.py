@@ -1,7 +1,6 @@
 """Bottom-k estimates against the true shingle sets, and exact merging."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from farebox.llm.fingerprints import BottomK, as_hex
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, shingles
