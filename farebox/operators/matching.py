@@ -1,10 +1,10 @@
 """Finding the same trip twice, although trips have no key: copies, reversals and reissues."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.cleansing import BOUNDARY_RULES, TripRules
-from farebox.operators.joins import join_lookup
+from farebox.operators.joins import BROADCAST_ROWS, join_lookup
 from farebox.operators.ordering import with_position
 from farebox.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from farebox.session import checkpoint
@@ -12,20 +12,15 @@ from farebox.session import checkpoint
 _RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 
 
-def _with_namesakes(raw: DataFrame, digest: Column) -> DataFrame:
-    """Add ``namesakes``: how many rows share a row's ``digest``, or null if it is alone.
-
-    Only the digests are shuffled to find that out.
-    """
-    rows = raw.withColumn("digest", digest)
-    shared = rows.groupBy("digest").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
-    return join_lookup(rows, shared, ["digest"], "record_id", "left").drop("digest")
+def _shared_digests(rows: DataFrame) -> DataFrame:
+    """Each ``digest`` that several rows have, with their ``count``. Only digests are shuffled."""
+    return rows.groupBy("digest").count().where("count > 1")
 
 
 def repeated_rides(raw: DataFrame) -> DataFrame:
     """The few rows that may be a copy or a reversal of another row, or have one."""
-    digest = F.xxhash64(*_RIDE, F.abs("fare_amount"), F.abs("total_amount"))
-    return _with_namesakes(raw, digest).where("namesakes > 1").drop("namesakes")
+    rows = raw.withColumn("digest", F.xxhash64(*_RIDE, F.abs("fare_amount"), F.abs("total_amount")))
+    return join_lookup(rows, _shared_digests(rows), ["digest"], "record_id").select(raw.columns)
 
 
 def merge_copies(raw: DataFrame) -> DataFrame:
@@ -47,17 +42,22 @@ def merge_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def drop_copies(raw: DataFrame) -> DataFrame:
+def drop_copies(raw: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Keep the first of all rows whose twenty trip columns are equal, nulls included.
 
     Adds the number of ``copies`` and of months they were seen in. A row with a hash of its own
-    passes straight through, and only the others are compared column by column.
+    passes straight through, and only the others are compared column by column. With more than
+    ``broadcast_rows`` shared hashes, telling them apart would itself shuffle all rows, so all are
+    compared.
     """
-    rows = _with_namesakes(raw, F.xxhash64(*TRIP_COLUMNS))
-    alone = rows.where("namesakes IS NULL").selectExpr(
-        "record_id", "source_month", *TRIP_COLUMNS, "1L AS copies", "1L AS months_seen"
-    )
-    return alone.unionByName(merge_copies(rows.where("namesakes > 1")))
+    rows = raw.withColumn("digest", F.xxhash64(*TRIP_COLUMNS))
+    shared = checkpoint(_shared_digests(rows))
+    if shared.count() > broadcast_rows:
+        return merge_copies(raw)
+    alone, others = (rows.join(F.broadcast(shared), "digest", how) for how in ("anti", "semi"))
+    once = ["1L AS copies", "1L AS months_seen"]
+    kept = alone.selectExpr("record_id", "source_month", *TRIP_COLUMNS, *once)
+    return kept.unionByName(merge_copies(others))
 
 
 def pair_reversals(raw: DataFrame, rules: TripRules = BOUNDARY_RULES) -> DataFrame:
