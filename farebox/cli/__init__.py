@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from farebox.cli.commands import COMMANDS
 from farebox.cli.options import OPTIONS
+from farebox.session import temporary_tables
 from farebox.streaming.reconciliation import ReconciliationError
 
 # Faults in the input, which a message explains better than a stack trace.
@@ -30,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        options.run(options)
+        with temporary_tables():
+            options.run(options)
     except _INPUT_ERRORS as error:
         print(f"farebox: {error}", file=sys.stderr)
         return 1

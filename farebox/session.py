@@ -4,14 +4,20 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.sources.filesystem import working_folder
+
 _CONCURRENT_ACTIONS = 8
 
+# The folders made in the innermost block of ``temporary_tables``.
+_temporary: ContextVar[ExitStack | None] = ContextVar("temporary", default=None)
+
 
 def open_session(name: str = "farebox", settings: dict[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one. Sizing is left to ``spark-submit``."""
@@ -20,6 +26,7 @@ def open_session(name: str = "farebox", settings: dict[str, str] | None = None)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -62,10 +69,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, which spares the large
     table a shuffle, and falls back to a shuffle join if it is not.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    return _store(rows, _new_table(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes in a ``with`` block, if it succeeds.
+
+    Whatever is needed of them must be written elsewhere before the block ends.
+    """
+    with ExitStack() as folders:
+        outer = _temporary.set(folders)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    path = _new_table(spark)
+    with temporary_tables():
+        return _store(compute(), path)
+
+
+def _new_table(spark: SparkSession) -> str:
+    if folders := _temporary.get():
+        return folders.enter_context(working_folder(spark, f"{shared_folder(spark)}/farebox"))
+    return scratch_folder(spark, "rows")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -84,5 +120,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     All of them finish before the first error is raised, so no write outlives a failed call.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import temporary_tables
 from farebox.sinks.folders import replacing_writer
 from farebox.sources import filesystem
 from farebox.sources.parquet import read_stored
@@ -71,13 +72,13 @@ class StreamJob:
         """Call ``write(rows, epoch)`` for each micro-batch; it may return true to end the job.
 
         A micro-batch whose progress was not saved is given to ``write`` again after a restart,
-        so writing it twice must equal writing it once.
+        so writing it twice must equal writing it once. What it materializes goes when it returns.
         """
         finished, last_input = threading.Event(), time.monotonic()
 
         def step(rows: DataFrame, epoch: int) -> None:
             nonlocal last_input
-            with _adaptive_like(stream.sparkSession, rows.sparkSession):
+            with _adaptive_like(stream.sparkSession, rows.sparkSession), temporary_tables():
                 is_last = write(rows, epoch)
             if self.after_write:
                 self.after_write(epoch)

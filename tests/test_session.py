@@ -7,6 +7,12 @@ import pytest
 
 from farebox import session
 from farebox.sources import filesystem
+from farebox.sources.parquet import stream_parquet
+from farebox.streaming.job import StreamJob
+
+
+def scratch_tables(spark) -> set[str]:
+    return set(filesystem.glob(spark, f"{session.shared_folder(spark)}/farebox/*"))
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -14,10 +20,40 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     before = filesystem.glob(spark, f"{shared}/*/rdd-*")
 
     assert session.checkpoint(spark.range(3)).count() == 3
-    assert len(filesystem.glob(spark, f"{shared}/*/rdd-*")) == len(before) + 1
+    assert len(set(filesystem.glob(spark, f"{shared}/*/rdd-*")) - set(before)) == 1
     assert all(shared in path for path in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_result_outlives_the_tables_made_on_its_way(spark):
+    earlier = session.materialize(spark.range(5))
+    before = scratch_tables(spark)
+
+    def compute():
+        wanted = earlier.where("id % 2 = 1")
+        (odd,) = session.run_together(spark, lambda: session.materialize(wanted))
+        return session.materialize_result(spark, lambda: odd.selectExpr("id * 10 AS id"))
+
+    result = session.materialize_result(spark, compute)
+    assert sorted(row.id for row in result.collect()) == [10, 30]
+    assert before <= scratch_tables(spark) and len(scratch_tables(spark) - before) == 1
+
+
+def test_a_failed_block_keeps_its_tables(spark):
+    with pytest.raises(KeyError), session.temporary_tables():
+        kept = session.materialize(spark.range(3))
+        raise KeyError
+    assert kept.count() == 3
+
+
+def test_micro_batches_leave_no_tables_behind(spark, tmp_path):
+    spark.range(4, numPartitions=2).write.parquet(str(tmp_path / "input"))
+    stream = stream_parquet(spark, str(tmp_path / "input"), "id long", files_per_trigger=1)
+    before, counts = scratch_tables(spark), []
+    job = StreamJob(str(tmp_path / "state"))
+    job.run(stream, lambda rows, _: counts.append(session.materialize(rows).count()))
+    assert counts == [2, 2] and scratch_tables(spark) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
