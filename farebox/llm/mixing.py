@@ -2,7 +2,8 @@
 
 Documents that belong to the same set of sources form a pool. A flow decides how many tokens each
 source draws from each pool, repeating as little as it can. A pool's documents are then read in a
-seeded order, over and over, until its sources have what was routed to them. Where each source's
+seeded order, round and round, until its sources have what was routed to them. Of several places
+to enter that circle, the one is taken from which whole documents fit the shares best. Where each
 share ends is found on the sizes alone, so documents are chosen where they are read.
 """
 
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 from itertools import accumulate, count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.llm.bounded import collect_bounded
 from farebox.llm.quota_flow import Pool, Source, capped_targets, route_tokens
+from farebox.operators.joins import join_lookup
 from farebox.operators.ordering import with_preceding_total
 from farebox.session import materialize
 
@@ -28,8 +30,11 @@ type Weights = Mapping[Source, float]
 # The seeded order of a pool is summed in 2**20 blocks, and those in 2**10.
 _BLOCK_SHIFTS = (44, 54)
 
-# A source's share of a pool ends after so many whole epochs, and so many tokens of the next.
-_SHARES = "pool string, turn long, source string, epochs long, tokens long"
+# The order is cut into 2**5 arcs, and may be entered at the first document of any of them.
+_ARC_SHIFT = 59
+
+# Sources take turns, and each reads on until the pool has given so many tokens in all.
+_SHARES = "pool string, pool_size long, turn long, source string, until long"
 _QUOTAS = "source string, source_size long, target double, routed long"
 
 
@@ -97,11 +102,11 @@ def mix_sources(
     drawn = route_tokens(pools, {source: round(targets[source]) for source in sizes}, max_epochs)
 
     shares = [
-        (names[pool], turn, source, *divmod(until, pools[pool] or 1))
+        (names[pool], pools[pool], turn, source, until)
         for pool in pools
         for turn, source, until in zip(count(), pool, accumulate(drawn[one][pool] for one in pool))
     ]
-    ends = materialize(_share_ends(draws, _small_table(spark, shares, _SHARES)))
+    ends = materialize(_share_ends(draws.where("size > 0"), _small_table(spark, shares, _SHARES)))
     placed = rows.join(F.broadcast(ends), "pool", "left")
     decisions = placed.select("document", "size", _drawn_for(max_epochs).alias("drawn_for"))
     quotas = [(name, sizes[name], float(targets[name]), drawn[name].total()) for name in sizes]
@@ -120,28 +125,47 @@ def _small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(schema))))
 
 
+def _entries(draws: DataFrame) -> DataFrame:
+    """Where each pool may be entered: at a ``first_draw``, with so many tokens ``skipped``."""
+    arcs = draws.groupBy("pool", F.shiftright("draw", _ARC_SHIFT)).agg(
+        F.min("draw").alias("first_draw"), F.sum("size").alias("size")
+    )
+    so_far = F.sum("size").over(Window.partitionBy("pool").orderBy("first_draw"))
+    return arcs.select("pool", "first_draw", (so_far - F.col("size")).alias("skipped"))
+
+
 def _share_ends(draws: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each pool's ``shares`` in turn, with the ``last_draw`` whose middle token each reaches."""
+    """Each pool's best ``first_draw``, and the ``lap`` and ``last_draw`` of its ``shares``.
+
+    A share takes the document in which it ends if it covers more than half of it.
+    """
+    entered = _entries(draws).join(shares, "pool")
+    ends = entered.selectExpr("*", "(skipped + until) DIV pool_size AS lap")
     blocks = [F.shiftright("draw", shift) for shift in _BLOCK_SHIFTS]
-    reached = (
-        with_preceding_total(draws, ["pool"], "draw", F.col("size"), blocks)
-        .join(F.broadcast(shares), "pool")
-        .where("preceding + size DIV 2 < tokens")
-        .groupBy("pool", "turn")
-        .agg(F.max("draw").alias("last_draw"))
+    placed = with_preceding_total(draws, ["pool"], "draw", F.col("size"), blocks)
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "source", "lap", "last_draw")))
+    return (
+        join_lookup(placed, ends, ["pool"], "draw")
+        .withColumn("covered", F.expr("(skipped + until) % pool_size - preceding"))
+        .where("covered >= 0 AND covered < size")
+        .withColumn("last_draw", F.expr("if(2 * covered > size, draw, try_subtract(draw, 1))"))
+        .groupBy("pool", "first_draw")
+        .agg(F.expr("sum(least(covered, size - covered)) AS missed"), in_turn.alias("shares"))
+        .groupBy("pool")
+        .agg(F.min(F.struct("missed", "first_draw", "shares")).alias("best"))
+        .select("pool", "best.first_draw", "best.shares")
     )
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "source", "epochs", "last_draw")))
-    ends = shares.join(reached, ["pool", "turn"], "left")
-    return ends.groupBy("pool").agg(in_turn.alias("shares"))
 
 
 def _drawn_for(max_epochs: int) -> Column:
     """In each epoch a document goes to the first source whose share has not ended before it."""
 
     def taker(epoch: Column) -> Column:
+        lap = epoch + (F.col("draw") < F.col("first_draw")).cast("int")
+
         def lasts(share: Column) -> Column:
-            in_last_epoch = (epoch == share.epochs) & (F.col("draw") <= share.last_draw)
-            return (epoch < share.epochs) | in_last_epoch
+            in_last_lap = (lap == share.lap) & (F.col("draw") <= share.last_draw)
+            return (lap < share.lap) | in_last_lap
 
         return F.when(F.col("size") > 0, F.get(F.filter("shares", lasts), 0))
 

@@ -72,6 +72,17 @@ def test_overlapping_sources_get_their_targets_however_rows_are_partitioned(spar
     assert sorted(mix(docs, weights, seed=1).decisions.collect()) != sorted(decisions)
 
 
+def test_a_long_document_does_not_throw_a_small_source_off_its_target(spark):
+    # Each source has a book of 200 tokens and 100 notes of 4. Half of that ends inside the book
+    # for a third of all orders, and would then miss by up to 100.
+    names = [f"source {number}" for number in range(12)]
+    sized = product(names, [200, *[4] * 100])
+    rows = [(number, [name], size) for number, (name, size) in enumerate(sized)]
+    mixed = mix(spark.createDataFrame(rows, SIZED), dict.fromkeys(names, 1), budget=12 * 300)
+    taken = mixed.documents().groupBy(F.col("sources")[0]).sum("tokens")
+    assert dict(taken.collect()) == dict.fromkeys(names, 300)
+
+
 def test_sources_that_compete_for_one_pool_share_the_shortfall(spark):
     rows = [(1, ["a", "b"], 10), (2, None, 5), (3, ["a", "b"], None), (4, ["unweighted"], 5)]
     mixed = mix(spark.createDataFrame(rows, SIZED), {"a": 1, "b": 1}, budget=60)
