@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm.expressions import or_empty
 
+type TextFunction = Callable[[pa.Array], pa.Array]
+
 # Work by character takes small slices. Work by different word gains from whole batches.
 SLICE_BYTES = 2**18
 WHOLE_BATCH = 2**23
@@ -21,6 +23,32 @@ _BATCH_BYTES = 2**22
 # Every row counts as this much more than its text, which also bounds the rows of a slice.
 _ROW_BYTES = 64
 
+# The first words that a task meets include nearly all frequent ones.
+_REMEMBERED_BYTES = 2**22
+
+
+class WordMemo:
+    """Applies a ``function`` that gives one value for each word, once to each different word.
+
+    The first words met are remembered for later calls, up to ``max_bytes`` of them.
+    """
+
+    def __init__(self, function: TextFunction, max_bytes: int = _REMEMBERED_BYTES):
+        self._function, self._max_bytes = function, max_bytes
+        self._words = pa.array([], pa.string())
+        self._values = function(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        # The remembered words come first, so they keep their numbers and new ones follow.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        values = pa.concat_arrays([self._values, self._function(numbered.dictionary[known:])])
+
+        ends = np.cumsum(pc.binary_length(numbered.dictionary).to_numpy())
+        kept = np.searchsorted(ends, self._max_bytes, "right")
+        self._words, self._values = numbered.dictionary[:kept], values[:kept]
+        return values.take(numbered.indices[known:])
+
 
 def _task_text(spark: SparkSession) -> Column:
     """``text`` as tasks need it: never null, valid UTF-8, and by default in batches of 4 MB."""
@@ -41,14 +69,18 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """A column computed from ``text`` by a ``function`` that gives one value for each text."""
+def by_slices(function: TextFunction, slice_bytes: int = SLICE_BYTES) -> TextFunction:
+    """The same function, but working on one of the :func:`slices` at a time."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[run]) for run in slices(texts, slice_bytes)])
 
+    return by_slice
+
+
+def map_texts(function: TextFunction, result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
+    """A column computed from ``text`` by a ``function`` that gives one value for each text."""
+    by_slice = by_slices(function, slice_bytes)
     return F.arrow_udf(by_slice, result_type)(_task_text(SparkSession.active()))
 
 

@@ -2,22 +2,32 @@
 
 import os
 from collections.abc import Sequence
-from itertools import batched
+from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+
+from farebox.llm.batches import WordMemo, by_slices
 
 # Token ids are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The first words that a task meets include nearly all frequent ones.
-_REMEMBERED_WORDS = 2**19
-_WORDS_PER_CALL = 256
+_BYTES_PER_CALL = 2**16
 _MARK = " \x7f "
 
+# How word-level BPE tokenizers cut a text: contractions, runs of letters, digits, and the rest.
+_WORD_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Latin, Cyrillic and Han letters that are composed already and have one plain lower case.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ一-龥"
+_RUN_AND_REST = rf"(?s)^(?P<run>[{_PLAIN_LETTERS}]+)(?P<rest>(?:[[:punct:]0-9].*)?)$"
+_BYTE_LEVEL_SPACE = "Ġ"
+_RUN_END = "</w>"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -42,11 +52,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without any that the tokenizer would put around it."""
-        return self._encode_each(texts.tolist())
-
-    def _encode_each(self, texts: Sequence[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in found]
+        return _encode_each(self._tokenizer, texts.tolist())
 
 
 class WordEncoder(TextEncoder):
@@ -54,28 +60,84 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids_of = WordMemo(by_slices(partial(_encode_words, tokenizer), _BYTES_PER_CALL))
+        if _is_word_level_bpe(tokenizer):
+            self._ids_of = WordMemo(_RunEncoder(tokenizer, self._ids_of).encode)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, put together from those of its words."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # The remembered words come first, so they keep their numbers and new ones follow.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new = batched(numbered.dictionary[known:].tolist(), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
-        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-
-        by_word = ids.take(numbered.indices[known:])
+        by_word = self._ids_of(split.flatten())
         cuts = by_word.offsets.take(split.offsets).to_numpy()
         return np.split(by_word.values.to_numpy(), cuts[1:-1])
 
-    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
-        """Words go faster as one text, with a mark after each, unless one holds the mark itself."""
-        marked, mark = self._encode_each([_MARK.join([*words, ""]), _MARK])
-        ends = np.flatnonzero(np.isin(marked, mark))
-        if len(mark) != 1 or len(ends) != len(words):
-            return pa.array(self._encode_each(words), self._ids.type)
-        offsets = np.append(0, ends - np.arange(len(ends)))
-        return pa.ListArray.from_arrays(offsets, np.delete(marked, ends))
+
+class _RunEncoder:
+    """Hands the run of letters that begins a word straight to the merges of a word-level BPE.
+
+    Normalizing and cutting cost more than merging, and "Word", "word" and "word," share a run.
+    All else, such as marks and letters that may compose, goes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, ids_of_rests: WordMemo):
+        merger = Tokenizer(tokenizer.model)
+        at_spaces = pre_tokenizers.CharDelimiterSplit(_BYTE_LEVEL_SPACE)
+        merger.pre_tokenizer = pre_tokenizers.Sequence([_as_bytes(), at_spaces])
+        vocabulary = tokenizer.get_vocab()
+        is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        is_last[[vocabulary[token] for token in vocabulary if token.endswith(_RUN_END)]] = True
+        merge = by_slices(partial(_merge_runs, merger, is_last), _BYTES_PER_CALL)
+        self._ids_of_runs, self._ids_of_rests = WordMemo(merge), ids_of_rests
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word: those of its run, and then those of its rest."""
+        runs, rests = pc.extract_regex(words, _RUN_AND_REST).flatten()
+        halves = [
+            self._ids_of_runs(pc.utf8_lower(runs.fill_null(""))),
+            self._ids_of_rests(pc.coalesce(rests, words)),
+        ]
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).ravel("F"))
+        return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[np.ndarray]:
+    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, ID_TYPE) for encoding in found]
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Words go faster as one text, with a mark after each, unless one holds the mark itself."""
+    marked, mark = _encode_each(tokenizer, [_MARK.join([*words.tolist(), ""]), _MARK])
+    ends = np.flatnonzero(np.isin(marked, mark))
+    if len(mark) != 1 or len(ends) != len(words):
+        return pa.array(_encode_each(tokenizer, words.tolist()), pa.list_(pa.uint32()))
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return pa.ListArray.from_arrays(offsets, np.delete(marked, ends))
+
+
+def _merge_runs(merger: Tokenizer, is_last: np.ndarray, runs: pa.Array) -> pa.ListArray:
+    """Runs need no marks between them, as ``is_last`` tells the ids that end one."""
+    (ids,) = _encode_each(merger, [" ".join(runs.to_numpy(zero_copy_only=False))])
+    ends = np.append(0, np.flatnonzero(is_last[ids]) + 1)
+    runs_so_far = np.append(0, np.cumsum(pc.binary_length(runs).to_numpy() > 0))
+    return pa.ListArray.from_arrays(ends[runs_so_far], ids)
+
+
+def _as_bytes() -> pre_tokenizers.PreTokenizer:
+    return pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def _is_word_level_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether it lowers texts, cuts them into runs, spells any bytes and marks each run's end."""
+    lowering = [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    cutting = [pre_tokenizers.Split(Regex(_WORD_LEVEL_CUTS), "removed", invert=True), _as_bytes()]
+    added = tokenizer.get_added_tokens_decoder().values()
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    spellings = [byte + end for byte in alphabet for end in ("", _RUN_END)]
+    return (
+        getattr(tokenizer.model, "end_of_word_suffix", None) == _RUN_END
+        and repr(tokenizer.normalizer) == repr(normalizers.Sequence(lowering))
+        and repr(tokenizer.pre_tokenizer) == repr(pre_tokenizers.Sequence(cutting))
+        and all(token.content[0] in punctuation for token in added)
+        and None not in map(tokenizer.token_to_id, spellings)
+    )

@@ -1,13 +1,14 @@
 """Harmonic classes, the bound on padding, and exact round trips of token ids."""
 
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from farebox.llm import recipe
 from farebox.llm.packing import HarmonicPacker, Piece, list_pieces, pack_documents
@@ -64,6 +65,21 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoders, parts):
     assert list(map(list, by_words.encode(texts))) == list(map(list, whole.encode(texts)))
 
 
+def test_every_letter_encodes_alike_in_a_run_and_before_any_rest(encoders):
+    letters = map(chr, [*range(0x21, 0x530), *range(0x4DF0, 0xA010, 7), 0x212A, 0xF900])
+    rests = cycle(["", ".", "'s", "'LL", "7x", "\u0301", "<|endoftext|>a", "=\u0338", "-\u00a0b"])
+    texts = pa.array([f"{letter} A{letter}e{next(rests)} {letter}'t" for letter in letters])
+    whole, by_words = encoders
+    assert list(map(list, by_words.encode(texts))) == list(map(list, whole.encode(texts)))
+
+
+def test_a_tokenizer_that_keeps_case_is_not_given_lowered_runs():
+    tokenizer = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
+    tokenizer.normalizer = normalizers.NFC()
+    (found,) = WordEncoder(tokenizer).encode(pa.array(["Word word"]))
+    assert found.tolist() == tokenizer.encode("Word word", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_from_their_sequences(spark, name):
     path, more = tokenizer_file(name), [(100 + n, prose(n, 3 * n)) for n in range(80)]
