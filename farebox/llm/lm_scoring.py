@@ -2,7 +2,7 @@
 
 Both read a text as its words, with A to Z lowered, and then one end. No piece reaches across
 words, so a document's lattice is the chain of its words' lattices, and its marginal probability
-is the product of theirs. A task therefore walks each different word of a slice only once.
+is the product of theirs. A task therefore walks a word once, and remembers the frequent ones.
 """
 
 import math
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import WHOLE_BATCH, map_slices, map_texts, slices, struct_of
+from farebox.llm.batches import WHOLE_BATCH, WordMemo, map_slices, map_texts, struct_of
 from farebox.llm.bounded import count_beyond
 from farebox.llm.subword_lattice import PieceModel
 from farebox.session import materialize
@@ -69,11 +69,11 @@ def score_by_lattice(docs: DataFrame, model: PieceModel) -> DataFrame:
     It is finite for any text. A null or empty text scores as its end alone, and repeated rows
     score alike. Nothing is shuffled.
     """
+    log_probs_of = WordMemo(lambda words: pa.array(model.word_log_probs(words)))
 
     def score(texts: pa.Array) -> pa.Array:
-        words, uses, owners = _split_words(texts)
-        log_probs = np.concatenate([model.word_log_probs(words[run]) for run in slices(words)])
-        totals = np.bincount(owners, log_probs[uses], len(texts)) + model.log_probs[-1]
+        words, owners = _words_in_turn(texts)
+        totals = np.bincount(owners, log_probs_of(words), len(texts)) + model.log_probs[-1]
         return pa.array(totals / math.log(10))
 
     return docs.withColumn("score", map_texts(score, "double", WHOLE_BATCH))
@@ -128,13 +128,18 @@ def score_by_word_counts(
     return rows.join(joined, "row", "left").select(scored.alias("scored")).select("scored.*")
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different words, and for every word in turn which of them it is and whose it is."""
+def _words_in_turn(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in a row, and for each the position of its text."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     real = pc.greater(pc.binary_length(split.flatten()), 0)
-    encoded = split.flatten().filter(real).dictionary_encode()
-    owners = split.value_parent_indices().filter(real)
-    return encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy()
+    return split.flatten().filter(real), split.value_parent_indices().filter(real).to_numpy()
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words, and for every word in turn which of them it is and whose it is."""
+    words, owners = _words_in_turn(texts)
+    encoded = words.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), owners
 
 
 def _expected_uses(model: PieceModel, table: DataFrame) -> np.ndarray:

@@ -93,21 +93,27 @@ class PieceModel:
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when the words occur ``counts`` times."""
         _, lasts, steps, starts, ends, pieces = lattice = self._lattice(words)
-        forward, weights = self._forward(lattice), self.log_probs[pieces]
-        backward = np.full_like(forward, -np.inf)
-        backward[lasts] = np.log(counts) - forward[lasts]
+        forward = self._forward(lattice)
+        # Going backward, the visits of a node are split among the edges that enter it.
+        shares = np.exp(forward[starts] + self.log_probs[pieces] - forward[ends])
+        visits = np.zeros_like(forward)
+        visits[lasts] = counts
         for edges in reversed(steps):
-            np.logaddexp.at(backward, starts[edges], backward[ends[edges]] + weights[edges])
-        uses = np.exp(forward[starts] + weights + backward[ends])
-        return np.bincount(pieces, uses, len(self.log_probs))
+            np.add.at(visits, starts[edges], visits[ends[edges]] * shares[edges])
+        return np.bincount(pieces, visits[ends] * shares, len(self.log_probs))
 
     def _forward(self, lattice: _Lattice) -> np.ndarray:
         """For each node, the log-probability of all paths from the start of its word."""
         firsts, lasts, steps, starts, ends, pieces = lattice
         forward, weights = np.full(lasts.max(initial=-1) + 1, -np.inf), self.log_probs[pieces]
         forward[firsts] = 0
+        sums = np.zeros_like(forward)
         for edges in steps:
-            np.logaddexp.at(forward, ends[edges], forward[starts[edges]] + weights[edges])
+            nodes, paths = ends[edges].astype(np.intp), forward.take(starts[edges]) + weights[edges]
+            np.maximum.at(forward, nodes, paths)
+            peaks = forward[nodes]
+            np.add.at(sums, nodes, np.exp(paths - peaks))
+            forward[nodes] = peaks + np.log(sums[nodes])
         return forward
 
     def _lattice(self, words: pa.Array) -> _Lattice:
