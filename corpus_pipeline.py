@@ -17,7 +17,7 @@ from farebox.llm.expressions import word_count
 from farebox.llm.jaccard_join import JaccardJoin
 from farebox.llm.language_id import fit_language_centroids, identify_languages
 from farebox.llm.packing import list_pieces
-from farebox.session import materialize, open_session
+from farebox.session import materialize_result, open_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    Once a stage's result is written, its working tables and the result before it are removed, so
+    the shared folder never holds more than two versions of the corpus.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

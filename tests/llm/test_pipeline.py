@@ -7,6 +7,8 @@ import pytest
 
 import corpus_pipeline
 from farebox.data_folder import read_table, table_path
+from farebox.session import shared_folder
+from farebox.sources.filesystem import glob
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, words
 from tests.plans import plan_of
 
@@ -35,7 +37,10 @@ def test_planted_cases_are_gone_and_sources_have_their_weights(spark, tmp_path):
         (102, prose(3, 100) + " And more.", "north", "b"),
     ]
     documents(spark, clean + planted).write.parquet(table_path(str(tmp_path), "documents"))
+    scratch = f"{shared_folder(spark)}/farebox/*/_SUCCESS"
+    tables = len(glob(spark, scratch))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(glob(spark, scratch)) == tables + 1
 
     copies = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert copies.keys() <= set(range(60))
