@@ -1,5 +1,7 @@
 """Named queries that apply one operator each to all ``documents`` of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from farebox.llm.jaccard_join import JaccardJoin
 from farebox.llm.language_id import fit_language_centroids, identify_languages
 from farebox.llm.line_quality import fit_quality_model, score_quality
 from farebox.llm.packing import list_pieces
-from farebox.llm.secret_scan import BASE_RULES, find_secrets
+from farebox.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from farebox.llm.subword_lattice import PieceModel
 from farebox.llm.tokenizing import tokenizer_file
 
@@ -79,7 +81,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of the secrets in each document, with counts and a digest of the base kinds."""
+    """The places of the secrets in each document, with counts and a digest of the base kinds.
+
+    A span of a base kind is its whole match, so that of an assignment begins with the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -89,7 +94,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(names, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(_documents(spark, data_dir)).select(
+    rules = [replace(rule, whole_match=rule.kind in base) for rule in DEFAULT_RULES]
+    return find_secrets(_documents(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -26,13 +26,15 @@ class SecretRule:
     """A kind of secret: a Java pattern that cannot match the empty text.
 
     The secret is the capture ``group``, which must end where the match ends. A match whose secret
-    has fewer than ``min_length`` characters is dropped.
+    has fewer than ``min_length`` characters is dropped. With ``whole_match``, a span also covers
+    what the pattern matches before the secret, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal strings.
@@ -79,10 +81,11 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of ``start``, ``kind`` and ``end``, by start and then by rule.
 
-    A span covers the secret alone, in code points from 0 with the end excluded. The matches of a
-    rule are leftmost and do not overlap; those of different rules may. Every row is verified on
-    its own text, and a null or empty one has no secrets. Without a stored ``index`` of ``docs``,
-    postings are gathered on the way, for just the trigrams that the rules ask about.
+    A span covers the secret alone, or the whole match if its rule says so, in code points from 0
+    with the end excluded. The matches of a rule are leftmost and do not overlap; those of
+    different rules may. Every row is verified on its own text, and a null or empty one has no
+    secrets. Without a stored ``index`` of ``docs``, postings are gathered on the way, for just the
+    trigrams that the rules ask about.
     """
     if not rules:
         raise ValueError("At least one rule is needed")
@@ -140,13 +143,15 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
         return F.transform(texts, lambda piece: F.length(piece))
 
     def span(end: Column, size: Column) -> Column:
-        order = (end - size).alias("start"), F.lit(rank).alias("rank")
+        covered = size.match if rule.whole_match else size.secret
+        order = (end - covered).alias("start"), F.lit(rank).alias("rank")
         found = F.struct(*order, F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.when(size >= rule.min_length, found)
+        return F.when(size.secret >= rule.min_length, found)
 
     gaps = lengths(F.split(text, rule.pattern))
     matches, secrets = (
         lengths(F.regexp_extract_all(text, F.lit(rule.pattern), group)) for group in (0, rule.group)
     )
     ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: gap + match))
-    return F.array_compact(F.zip_with(ends, secrets, span))
+    sizes = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+    return F.array_compact(F.zip_with(ends, sizes, span))

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from farebox.llm import queries, recipe, sql
 from farebox.llm.bounded import seeded_sample
 from farebox.llm.tokenizing import ID_TYPE, tokenizer_file
 from tests.compare import assert_matches_sql
+from tests.llm.corpus import documents
 from tests.plans import plan_of, steps
 
 # Each query's SQL, and its columns that SQL does not state.
@@ -44,6 +46,23 @@ def test_texts_stay_in_the_jvm_and_are_not_shuffled(spark, sample_data, query):
     assert not re.search(r"Python|Pandas|Arrow|\) Exchange\nInput .*(text|document)#", plan)
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 Token = 'abcdef'", (1, 0, 0), "assign:2:17"),
+        ("password = abcde", (0, 0, 0), ""),
+        (f"secret:{'0' * 24}", (1, 0, 1), "assign:0:31,hex:7:31"),
+        (f"token=abc é api_key=AKIA{'X7' * 8}", (1, 1, 0), "assign:12:40,access:20:40"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(spark, sample_data):
     by_source = queries.source_mix(spark, sample_data).groupBy("source", "target")
     found = by_source.agg(F.sum("taken"), F.max("size"), F.sum("size")).orderBy("source").collect()
