@@ -1,6 +1,7 @@
 """From queue messages to batch files and live tables. Faulty messages are made up for the tests."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -106,6 +107,23 @@ def test_a_start_without_new_messages_writes_nothing(topic, queue, bronze, job):
     assert written == []
 
 
+def test_a_replay_renews_equal_files_and_replaces_the_others(topic, queue, bronze, job):
+    deliver(topic, {batch_id: envelope(batch_id, [{"v": 1}]) for batch_id in range(3)})
+    landing.land_queue(queue, bronze, job)
+    month = Path(bronze.folder, "yellow", "2025-01")
+    equal, changed, longer = files = sorted(month.iterdir())
+    changed.write_text(equal.read_text().replace("1", "2"))
+    longer.write_text(equal.read_text() * 2)
+    os.utime(equal, (0, 0))
+    inode = equal.stat().st_ino
+
+    landing.land_queue(queue, bronze, StreamJob(f"{job.folder}-again"))
+
+    assert list(files_in(bronze).values()) == [[{"v": 1}]] * 3
+    assert equal.stat().st_ino == inode and equal.stat().st_mtime > 0
+    assert sorted(month.iterdir()) == files
+
+
 def test_a_stop_inside_the_ledger_does_not_revive_an_old_message(topic, queue, bronze, job):
     deliver(topic, {5: envelope(1, [{"v": 5}]), 6: envelope(2)})
     landing.land_queue(queue, bronze, job)

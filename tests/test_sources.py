@@ -96,6 +96,54 @@ def test_the_same_bytes_give_the_same_lines_at_any_size(spark, tmp_path, whole_f
     assert column_of(lines, "line_text", by="line_no") == ["a", "b\rc", "\ufeffd", "\ufffde"]
 
 
+def test_very_many_files_are_listed_and_opened_by_tasks(spark, tmp_path):
+    expected = [(f"2025-0{1 + number % 3}", 1, str(number)) for number in range(10_050)]
+    for month, _, text in expected:
+        write_landed(tmp_path, month, [text], int(text))
+    lines = landed.read_landed_lines(spark, str(tmp_path))
+    assert not any(path.endswith(".jsonl") for path in lines.inputFiles())
+    assert rows_of(lines, "source_month", "line_no", "line_text") == sorted(expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 20, 2**25])
+def test_tasks_read_the_same_lines_as_a_scan(spark, tmp_path, monkeypatch, whole_file_bytes):
+    # The broken byte, the stray mark and the odd names are made up for the test.
+    contents = {
+        "yellow/2025-01/batch_00001.jsonl": "\ufeffa\r\nb\rc\n\n".encode() + b"\xffe",
+        "yellow/2025-01/batch_00002.jsonl": b"",
+        "yellow/2025-01/é [a]{b}*%20+.json": b"a longer line\n" * 3,
+        "yellow/2025-01/notes.md": b"not landed",
+        "yellow/2025-01/.draft/batch_00003.jsonl": b"hidden",
+        "yellow/2025-01/_batch_00004.jsonl": b"hidden",
+        "_state/ledger/batch_00005.jsonl": b"hidden",
+        "=/%5Fa%20b/batch_00006.jsonl": b"x" * 9 * 2**20,
+        "old/green/source_month=2025-02/part-0.txt": b"1\n2\n",
+    }
+    bronze = tmp_path / "my bronze"
+    for name, content in contents.items():
+        (bronze / name).parent.mkdir(parents=True, exist_ok=True)
+        (bronze / name).write_bytes(content)
+
+    def read() -> list[tuple]:
+        found = [
+            landed.read_landed_lines(spark, str(bronze), whole_file_bytes, months, True)
+            for months in (None, ["2025-01"])
+        ]
+        return [(lines.dtypes, rows_of(lines)) for lines in found]
+
+    scanned = read()
+    assert [len(rows) for _, rows in scanned] == [11, 8]
+    monkeypatch.setattr(landed, "_MOST_SCANNED_FILES", 0)
+    assert read() == scanned
+
+
+def test_many_files_of_other_kinds_are_no_landed_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "notes.md").write_text("not landed")
+    monkeypatch.setattr(landed, "_MOST_SCANNED_FILES", 0)
+    with pytest.raises(FileNotFoundError):
+        landed.read_landed_lines(spark, str(tmp_path))
+
+
 def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide, narrow = spark.range(9, numPartitions=cores), spark.range(9, numPartitions=1)
